@@ -1,0 +1,100 @@
+"""Opening streams and running them into warehouse tables."""
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from aislewise.algorithms.ranking import first_per_group
+from aislewise.schemas import TABLE_SCHEMAS
+from aislewise.session import prepare
+from aislewise.sources.scratch import scratch_scope
+from aislewise.sources.tables import table_files
+from aislewise.sources.warehouse import Table, Warehouse
+
+
+@dataclass(frozen=True)
+class Pace:
+    """When a stream looks for files, and how many it takes at once.
+
+    Without ``every`` it works off the files that are there and stops. With it, it runs until it is stopped.
+    """
+
+    every: timedelta | None = None
+    max_files: int | None = None
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default Spark ignores a new file whose modification time is a week behind that of the newest.
+        reader = prepare(spark).readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
+
+
+ONCE = Pace()
+
+
+def stream_table(spark: SparkSession, source: str, name: str, pace: Pace = ONCE) -> DataFrame:
+    """The Parquet files of an input table as a stream."""
+    return pace.reader(spark).schema(TABLE_SCHEMAS[name]).parquet(table_files(source, name))
+
+
+def run_stream(
+    warehouse: Warehouse,
+    table: Table,
+    stream: DataFrame,
+    store: Callable[[DataFrame, int | None], None],
+    pace: Pace = ONCE,
+) -> DataFrame:
+    """Run the stream that feeds ``table``, going on from its last run, and return the table.
+
+    ``store`` gets each batch of new or changed rows with its id. After a stop the last batch may come again
+    under the same id, which warehouse tables then ignore. If no file has ever arrived, ``store`` gets an
+    empty batch without an id, so that readers find an empty table rather than none.
+    """
+
+    def store_batch(batch: DataFrame, batch_id: int | None) -> None:
+        with scratch_scope(warehouse.spark):
+            store(batch, batch_id)
+
+    trigger = {"processingTime": f"{pace.every.total_seconds()} seconds"} if pace.every else {"availableNow": True}
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(store_batch)
+        .option("checkpointLocation", str(warehouse.progress_folder(table.folder.name) / "checkpoint"))
+        .trigger(**trigger)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if not table.exists():
+        store_batch(warehouse.spark.createDataFrame([], stream.schema).limit(0), None)
+    return table.read()
+
+
+def pinned_schema(warehouse: Warehouse, name: str, first_schema: StructType) -> StructType:
+    """The schema that a stream was first started with, so that a restart cannot read its files differently."""
+    file = warehouse.progress_folder(name) / "schema.json"
+    if not file.exists():
+        file.write_text(first_schema.json())
+    return StructType.fromJson(json.loads(file.read_text()))
+
+
+def stored_rows_for(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share ``keys`` with a batch. For a small batch the table is not shuffled."""
+    return table.read().join(batch.select(*keys).distinct(), list(keys), "semi")
+
+
+def newer_than_stored(table: Table, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """Of each key's rows the last by ``precedence``, unless the table already holds one at least as late."""
+    newest = first_per_group(rows, table.key, [F.desc(column) for column in precedence])
+    if not table.exists():
+        return newest
+    held = stored_rows_for(table, rows, table.key).select(*table.key, F.struct(*precedence).alias("_held"))
+    is_newer = F.col("_held").isNull() | (F.struct(*precedence) > F.col("_held"))
+    return newest.join(held, list(table.key), "left").where(is_newer).select(rows.columns)
