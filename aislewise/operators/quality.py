@@ -48,9 +48,9 @@ def audit_pii(stored: DataFrame, masked: DataFrame, expected: Sequence[str] = PE
     )
 
 
-def high_value_percent() -> Column:
-    """The aggregate percentage of profile rows that are flagged; null if there are none."""
-    return F.try_divide(100 * F.count_if("is_high_value"), F.count("*"))
+def high_value_percent(profile_rows: Column) -> Column:
+    """The flagged rows as an aggregate percentage of the count ``profile_rows``; null if that is 0."""
+    return F.try_divide(100 * F.count_if("is_high_value"), profile_rows)
 
 
 def is_plausible_share(percent: Column, low: float = 9, high: float = 12) -> Column:
@@ -61,7 +61,7 @@ def is_plausible_share(percent: Column, low: float = 9, high: float = 12) -> Col
 def check_segment_share(profiles: DataFrame) -> DataFrame:
     """Whether the share of high-value customers is plausible."""
     plausible = is_plausible_share(F.col("observed"))
-    return _finding(profiles, "high_value_share", "customer_profiles", high_value_percent(), plausible)
+    return _finding(profiles, "high_value_share", "customer_profiles", high_value_percent(F.count("*")), plausible)
 
 
 def _finding(

@@ -129,7 +129,8 @@ def _report(load: Load) -> DataFrame:
         ]
     )
     is_whole = F.count("loaded_rows") + F.count("rejected_rows") == F.count("data_lines")
-    is_plausible = quality.is_plausible_share(quality.high_value_percent()) if is_flagged else F.lit(True)
+    share = quality.high_value_percent(F.count("loaded_rows"))
+    is_plausible = quality.is_plausible_share(share) if is_flagged else F.lit(True)
     return counts.agg(
         F.lit(load.dataset).alias("dataset"),
         *(F.count(name).alias(name) for name in ("data_lines", "loaded_rows", "rejected_rows")),

@@ -5,9 +5,10 @@ WITH offers AS (
     GROUP BY customer_id
 )
 SELECT customer_id, loyalty_tier, loyalty_points, ltv_score, total_orders, total_spend,
-       i.category AS top_interest, r.product_id AS top_product_id, coalesce(held, 0) AS active_offers, best_offer_code
+       top_interest, top_product_id, coalesce(held, 0) AS active_offers, best_offer_code
 FROM customer_profiles
 JOIN {{purchase_summary}} USING (customer_id)
-LEFT JOIN (FROM {{top_interests}} WHERE rank = 1) i USING (customer_id)
-LEFT JOIN (FROM {{recommended_products}} WHERE rank = 1) r USING (customer_id)
+LEFT JOIN (SELECT customer_id, category AS top_interest FROM {{top_interests}} WHERE rank = 1) USING (customer_id)
+LEFT JOIN (SELECT customer_id, product_id AS top_product_id FROM {{recommended_products}} WHERE rank = 1)
+    USING (customer_id)
 LEFT JOIN offers USING (customer_id)

@@ -16,5 +16,5 @@ SELECT customer_id, offer_code, o.offer_id AS previous_offer_id,
        if(n.product_id IS NULL, o.expires_at, TIMESTAMPTZ '2024-02-07 12:00:00+00') AS expires_at,
        coalesce(o.created_at, TIMESTAMPTZ '2024-01-31 12:00:00+00') AS created_at,
        CASE WHEN n.product_id IS NULL THEN 'kept' WHEN o.offer_id IS NULL THEN 'inserted' ELSE 'updated' END AS action
-FROM personalized_offers o
-FULL JOIN proposed n USING (customer_id, offer_code)
+FROM proposed n
+FULL JOIN personalized_offers o USING (customer_id, offer_code)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from aislewise import plain_sql
 from aislewise.clock import SNAPSHOT_TIME
-from aislewise.schemas import TABLE_SCHEMAS
+from aislewise.schemas import LANDING_SCHEMAS, TABLE_SCHEMAS
+from aislewise.sources.warehouse import Table
 
 SQL = plain_sql.statements()
 
@@ -52,6 +54,22 @@ def deliver(source: Path, name: str, *rows: Mapping) -> None:
     hidden.rename(folder / hidden.name[1:])
 
 
+def deliver_csv(landing: Path, dataset: str, *lines: str) -> Path:
+    """Add one CSV file, a header and then ``lines``, to a landing folder."""
+    file = landing / dataset / f"{uuid.uuid4().hex}.csv"
+    file.parent.mkdir(exist_ok=True)
+    file.write_text("\n".join([",".join(LANDING_SCHEMAS[dataset].names), *lines, ""]), encoding="utf-8")
+    return file
+
+
+def deliver_catalog(source: Path) -> None:
+    """Add two products, and vectors for the one word that describes each."""
+    jeans = {"product_id": "jeans", "name": "Jeans", "category": "Denim", "price": 50.0, "description": "denim"}
+    shirt = {"product_id": "shirt", "name": "Shirt", "category": "Tops", "price": 20.0, "description": "tops"}
+    deliver(source, "products", jeans, shirt)
+    deliver(source, "token_vectors", {"token": "denim", "embedding": [1, 0]}, {"token": "tops", "embedding": [0, 1]})
+
+
 def event(event_id: str = "e", **columns) -> dict:
     """A signed-in shopper's page view at the snapshot time, unless ``columns`` say otherwise."""
     usual = {"session_id": "s", "customer_id": "c", "event_type": "page_view", "category": "Denim"}
@@ -104,6 +122,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for the loss of the whole application."""
+
+
+@contextmanager
+def stopping_before(write: str, table_name: str) -> Iterator[None]:
+    """Make a job stop just before it calls the method ``write`` on that table."""
+    original = getattr(Table, write)
+
+    def stop_or_write(table: Table, *arguments, **options) -> None:
+        if table.folder.name == table_name:
+            raise Stopped
+        original(table, *arguments, **options)
+
+    with mock.patch.object(Table, write, stop_or_write):
+        yield
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
