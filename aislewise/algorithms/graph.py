@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup, union_all
+from aislewise.algorithms.sizing import fits_broadcast
 from aislewise.functions.aggregates import sum_or_zero
 from aislewise.sources.scratch import checkpoint, materialize
 
@@ -99,15 +100,17 @@ def page_rank(
     # the random jump plus the gifts of nodes without links, follows from the total received over links.
     state = nodes.join(outgoing.drop("all_weight"), "node", "left").withColumn("received", F.lit(0.0))
     common = 1 / node_count
+    strategy = "broadcast" if fits_broadcast(nodes) else "merge"
     try:
         shares.count()
+        state = checkpoint(state)
         for _ in range(iterations):
             senders = state.select(
                 "node",
                 F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                 (common + damping * F.col("received")).alias("rank"),
             )
-            sent = shares.join(senders, ["node", "part"]).select(
+            sent = shares.join(senders.hint(strategy), ["node", "part"]).select(
                 F.col("target").alias("node"), (F.col("rank") * F.col("share")).alias("received")
             )
             totals = Observation()

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.algorithms.sizing import fits_broadcast
+
 # The most keys that one join treats as hot. Any other key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
@@ -13,12 +15,6 @@ MAX_HOT_KEYS = 1_000
 STREAM_SALTS = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has few rows per key, however skewed the facts are.
 

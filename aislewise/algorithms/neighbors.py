@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.clustering import rough_centers
@@ -109,9 +109,7 @@ class _Cells:
         return cls(materialize(placed), shared, sizes)
 
     def exact(self, queries: DataFrame, k: int) -> DataFrame:
-        widest = self.items.groupBy("cell").agg(F.max("angle").alias("angle")).toArrow()
-        radii = np.full(len(self.centers.value), -np.inf)
-        radii[widest["cell"].to_numpy()] = widest["angle"].to_numpy()
+        radii = self._per_cell(F.max("angle"), if_empty=-np.inf)
 
         def nearest_cell(_: pa.RecordBatch, cosines: np.ndarray) -> np.ndarray:
             return np.arange(cosines.shape[1]) == cosines.argmax(axis=1)[:, None]
@@ -135,13 +133,21 @@ class _Cells:
         visits = self._visits_for(queries, k, recall)
         # A miss on a very popular query would be repeated for all who asked it, so those visit every cell.
         popular = max(1, queries.agg(F.sum("weight")).first()[0] / self.sizes.sampled_queries)
+        fills_a_list = self._per_cell(F.count("*"), if_empty=0) >= k
 
         def nearest_cells(rows: pa.RecordBatch, cosines: np.ndarray) -> np.ndarray:
-            cut = np.partition(cosines, -visits, axis=1)[:, -visits]
+            first_full = np.where(fills_a_list, cosines, -np.inf).max(axis=1)
+            cut = np.minimum(np.partition(cosines, -visits, axis=1)[:, -visits], first_full)
             return cosines >= np.where(rows["weight"].to_numpy() > popular, -np.inf, cut)[:, None]
 
         return _ranked(self._visit(self._route(queries.withColumn("floor", F.lit(-1.0)), nearest_cells), k), k)
 
+    def _per_cell(self, measure: Column, if_empty: float) -> np.ndarray:
+        measured = self.items.groupBy("cell").agg(measure.alias("measure")).toArrow()
+        values = np.full(len(self.centers.value), float(if_empty))
+        values[measured["cell"].to_numpy()] = measured["measure"].to_numpy()
+        return values
+
     def _visits_for(self, queries: DataFrame, k: int, recall: float) -> int:
         """How many of their nearest cells hold the share ``recall`` of some sampled queries' true neighbors."""
         drawn = queries.orderBy(F.xxhash64("query_id")).limit(self.sizes.sampled_queries)
@@ -178,7 +184,7 @@ class _Cells:
         # One row per cell, so at most ``max_cells``.
         grid = query_blocks.join(item_blocks, "cell").toArrow()
 
-        def tiled(rows: DataFrame, side: str, other_side: str):
+        def tiled(rows: DataFrame, side: str, other_side: str) -> GroupedData:
             return (
                 rows.join(F.broadcast(rows.sparkSession.createDataFrame(grid)), "cell")
                 .withColumn(f"{side}_block", F.pmod(F.xxhash64(f"{side}_id"), F.col(f"{side}_blocks")))

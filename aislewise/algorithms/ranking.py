@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup
-from aislewise.algorithms.running import Order, sum_before
+from aislewise.algorithms.running import Order, total_before
 from aislewise.sources.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFra
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     # The ranges come from a sample, so they are stored before two steps rely on them.
     counted = materialize(ranged).withColumn("_one", F.lit(1))
-    numbered = sum_before(counted, "_one", "rank", groups=groups, slices=F.col("_range"), order=order)
+    numbered = total_before(counted, "rank", F.sum, "_one", groups=groups, slices=F.col("_range"), order=order)
     return numbered.withColumn("rank", F.coalesce("rank", F.lit(0)) + 1).drop("_range", "_one")
 
 
@@ -65,7 +65,8 @@ def _histogram(rows: DataFrame, column: str) -> DataFrame:
     # task: under 5,000 for scores from 0 to 100, and under 1.5 million for any doubles at all.
     slices = F.floor(F.signum(column) * F.log1p(F.abs(column)) * 1024)
     counts = rows.groupBy(column).agg(F.count("*").alias("ties"))
-    return sum_before(counts, "ties", "below", groups=[], slices=slices, order=[column]).fillna({"below": 0})
+    placed = total_before(counts, "below", F.sum, "ties", groups=[], slices=slices, order=[column])
+    return placed.fillna({"below": 0})
 
 
 def _row_count(rows: DataFrame) -> Column:

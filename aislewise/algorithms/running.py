@@ -1,65 +1,50 @@
-"""Running totals over groups that are too large for one task.
-
-A window sends a whole group to one task. Here the caller cuts each group into slices that follow its
-order, such as the hours of a customer's history. One window runs inside each slice. A second runs over
-the slices' totals, one row each, to find what every slice inherits from those before it.
-"""
+"""Running totals over groups that are too large for one task."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-Order = Sequence[Column | str]
-
-
-def sum_before(
-    rows: DataFrame, value: str, name: str, *, groups: Sequence[str], slices: Column, order: Order
-) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the group's earlier rows, or null if none has a value."""
-    return _before(rows, value, name, groups, slices, order, F.sum, lambda a, b: F.coalesce(a + b, a, b))
-
-
-def max_before(
-    rows: DataFrame, value: str, name: str, *, groups: Sequence[str], slices: Column, order: Order
-) -> DataFrame:
-    """Add ``name``: the largest ``value`` among the group's earlier rows, or null if none has a value."""
-    return _before(rows, value, name, groups, slices, order, F.max, F.greatest)
+from aislewise.algorithms.joins import union_all
 
-
-def min_before(
-    rows: DataFrame, value: str, name: str, *, groups: Sequence[str], slices: Column, order: Order
-) -> DataFrame:
-    """Add ``name``: the smallest ``value`` among the group's earlier rows, or null if none has a value."""
-    return _before(rows, value, name, groups, slices, order, F.min, F.least)
+Order = Sequence[Column | str]
 
 
-def _before(
+def total_before(
     rows: DataFrame,
-    value: str,
     name: str,
+    total: Callable[[str], Column],
+    value: str,
+    *,
     groups: Sequence[str],
     slices: Column,
     order: Order,
-    total: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    # A struct compares its null fields as equal, so the join below shares the window's one shuffle.
-    sliced = rows.withColumn("_part", F.struct(*groups, slices.alias("_slice")))
-    across_slices = _earlier_rows([f"_part.{group}" for group in groups], ["_part._slice"])
+    """Add ``name``: the ``total`` (sum, min or max) of ``value`` over the group's earlier rows, or null.
+
+    A plain window would send a whole group to one task. Here ``slices`` cuts each group into pieces that
+    follow its ``order``, such as the hours of a customer's history. A first window runs over the slices'
+    totals, one row each, and finds what every slice inherits. That becomes an extra first row of the
+    slice, and a second window runs inside each slice.
+    """
+    sliced = rows.withColumn("_slice", slices)
+    part = [*groups, "_slice"]
     inherited = (
-        sliced.groupBy("_part")
-        .agg(total(value).alias("_total"))
-        .select("_part", total("_total").over(across_slices).alias("_inherited"))
-        .where(F.col("_inherited").isNotNull())
+        sliced.groupBy(part)
+        .agg(total(value).alias(value))
+        .withColumn(value, total(value).over(_earlier_rows(groups, ["_slice"])))
+        .where(F.col(value).isNotNull())
+        .withColumn("_inherited", F.lit(True))
     )
+    # Sorting on a hash first is much faster than on ids, which tend to share a long prefix.
+    within_slice = _earlier_rows([F.xxhash64(*part), *part], [F.desc("_inherited"), *order])
     return (
-        sliced.withColumn("_local", total(value).over(_earlier_rows(["_part"], order)))
-        .join(inherited, "_part", "left")
-        .withColumn(name, combine(F.col("_inherited"), F.col("_local")))
-        .drop("_part", "_local", "_inherited")
+        union_all([sliced, inherited])
+        .withColumn(name, total(value).over(within_slice))
+        .where(F.col("_inherited").isNull())
+        .drop("_slice", "_inherited")
     )
 
 
-def _earlier_rows(groups: Sequence[str], order: Order) -> WindowSpec:
+def _earlier_rows(groups: Order, order: Order) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup, union_all
-from aislewise.algorithms.running import max_before, min_before
+from aislewise.algorithms.running import total_before
 from aislewise.functions.times import HOUR_SECONDS, period_number
+from aislewise.sources.scratch import materialize
 
 
 def asof_join(rows: DataFrame, marks: DataFrame, on: Sequence[str], time: str) -> DataFrame:
@@ -27,9 +28,8 @@ def asof_join(rows: DataFrame, marks: DataFrame, on: Sequence[str], time: str) -
         ]
     )
     is_row = F.col("_row").isNotNull()
-    scanned = max_before(
-        timeline, "_mark", "mark", groups=on, slices=period_number("time", HOUR_SECONDS), order=["time", is_row]
-    )
+    hours = period_number("time", HOUR_SECONDS)
+    scanned = total_before(timeline, "mark", F.max, "_mark", groups=on, slices=hours, order=["time", is_row])
     return union_all([scanned.where(is_row).select("_row.*", "mark"), rows.where(~placed)])
 
 
@@ -56,13 +56,14 @@ def covering_join(points: DataFrame, intervals: DataFrame, on: Sequence[str], ti
     probes = lookup(points, spans.select(*on, "_level").distinct(), on, "inner").select(
         *on, "_level", _ticks(F.col(time)).alias("_tick"), F.struct(*points.columns).alias("_point")
     )
-    halves = union_all([edges, probes]).withColumn("_half", F.expr("shiftright(_tick, _level)"))
+    halves = materialize(union_all([edges, probes])).withColumn("_half", F.expr("shiftright(_tick, _level)"))
     towards_middle = F.when(F.col("_half") % 2 == 0, F.col("_tick")).otherwise(-F.col("_tick"))
     is_point = F.col("_point").isNotNull()
-    scanned = min_before(
+    scanned = total_before(
         halves,
-        "value",
         "_best",
+        F.min,
+        "value",
         groups=[*on, "_level", "_half"],
         slices=F.shiftright(towards_middle, 32),
         order=[towards_middle, is_point],

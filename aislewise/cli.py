@@ -67,13 +67,13 @@ def _parser() -> argparse.ArgumentParser:
         _, source, *parameters = inspect.signature(job).parameters
         command.add_argument("input", metavar=source.upper())
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        for option in _OPTIONS.keys() & parameters:
+        for option in filter(_OPTIONS.get, parameters):
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
         if "warehouse" in parameters:
             command.add_argument("--warehouse", required=True, help="the folder in which tables are stored")
             command.add_argument("--namespace", help="the catalog namespace for published tables")
         if "pace" in parameters:
-            command.add_argument("--every", type=float, default=0, help="keep running, with triggers this many seconds apart")
+            command.add_argument("--every", type=float, default=0, help="keep running, this many seconds apart")
             command.add_argument("--max-files", type=int, help="the most files to take in one trigger")
     # A scheduler learns of a failed check only through the exit code.
     commands.choices["validate_foundation"].set_defaults(strict=True)

@@ -20,6 +20,10 @@ class Scoring:
     default_weight: int = 1
     half_life_hours: float = 48
 
+    def __post_init__(self) -> None:
+        if min(self.default_weight, *self.weights.values(), 0) < 0 or self.half_life_hours <= 0:
+            raise ValueError("weights must not be negative, and the half-life must be positive")
+
     def weight(self, event_type: str = "event_type") -> Column:
         """The weight of the type in that column. Unlisted and missing types get the default."""
         weight = F.lit(self.default_weight)

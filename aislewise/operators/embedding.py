@@ -7,12 +7,21 @@ from typing import Protocol
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from aislewise.algorithms.joins import lookup
+from aislewise.algorithms.sizing import fits_broadcast
 from aislewise.functions.text import tokens
 from aislewise.functions.vectors import unit
+from aislewise.schemas import DOUBLE, INT
+
+# Lower-cases ASCII letters, keeps digits and turns every other byte into a blank, which is what ``tokens`` does.
+_WORD_BYTES = b"".join(byte.lower() if (byte := bytes([code])).isalnum() else b" " for code in range(256))
 
 
 class Embedder(Protocol):
@@ -26,27 +35,65 @@ class Embedder(Protocol):
 class TokenEmbedder:
     """Embeds a text as the sum of its words' vectors, from a table of ``token`` and ``embedding``.
 
-    The words of a text stay together through a broadcast lookup, so they are summed before any shuffle.
+    A table that passes the size check is broadcast, and texts are embedded where they lie. A larger one
+    is joined to the texts word by word.
     """
 
     token_vectors: DataFrame
 
-    @cached_property
-    def dimensions(self) -> int:
-        first = self.token_vectors.select(F.size("embedding")).first()
-        return first[0] if first else 1
-
     def embed(self, rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
+        if self._vocabulary is None:
+            return self._embed_by_join(rows, text, keep)
+        vocabulary = self._vocabulary
+
+        def embed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                known, vectors = _sum_word_vectors(batch["_text"], *vocabulary.value)
+                yield batch.drop_columns("_text").append_column("known_tokens", known).append_column("vector", vectors)
+
+        texts = rows.select(*keep, F.coalesce(text, F.lit("")).alias("_text"))
+        schema = texts.schema[:-1].add("known_tokens", INT).add("vector", ArrayType(DOUBLE))
+        return texts.mapInArrow(embed_batches, schema)
+
+    @cached_property
+    def _vocabulary(self) -> Broadcast | None:
+        """The tokens and a matrix with one column for each, if the table is small enough to share."""
+        if not fits_broadcast(self.token_vectors):
+            return None
+        table = self.token_vectors.toArrow()
+        numbers = table["embedding"].combine_chunks().flatten().to_numpy()
+        matrix = numbers.reshape(len(table), -1 if len(table) else 1).T.astype(np.float64, order="C")
+        return self.token_vectors.sparkSession.sparkContext.broadcast((table["token"].combine_chunks(), matrix))
+
+    def _embed_by_join(self, rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
+        (dimensions,) = self.token_vectors.select(F.size("embedding")).first() or (1,)
+        sums = ", ".join(f"coalesce(sum(embedding[{axis}]), 0)" for axis in range(dimensions))
         words = rows.select(*keep, F.explode_outer(tokens(text)).alias("token"))
-        sums = ", ".join(f"coalesce(sum(embedding[{axis}]), 0)" for axis in range(self.dimensions))
         return (
             lookup(words, self.token_vectors, "token")
-            .groupBy(*words.columns[:-1])
+            .groupBy(*keep)
             .agg(F.count("embedding").cast("int").alias("known_tokens"), F.expr(f"array({sums})").alias("vector"))
             .withColumn("vector", unit(F.col("vector")))
         )
 
 
+def _sum_word_vectors(texts: pa.Array, known_words: pa.Array, matrix: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Each text's number of known words, and the sum of their vectors scaled to length 1."""
+    validity, offsets, characters = texts.buffers()
+    blanked = pa.py_buffer(bytes(characters or b"").translate(_WORD_BYTES))
+    words = pc.ascii_split_whitespace(
+        pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, blanked], offset=texts.offset)
+    )
+    columns = pc.index_in(words.flatten(), known_words)
+    owners = pc.list_parent_indices(words).filter(columns.is_valid()).to_numpy()
+    columns = columns.drop_null().to_numpy().astype(np.intp)
+    sums = np.column_stack([np.bincount(owners, axis[columns], len(texts)) for axis in matrix])
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    units = sums / np.where(lengths > 0, lengths, 1)
+    vectors = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(matrix), units.ravel())
+    return pa.array(np.bincount(owners, minlength=len(texts)), pa.int32()), vectors
+
+
 @dataclass(frozen=True)
 class ModelEmbedder:
     """Embeds with the caller's model.

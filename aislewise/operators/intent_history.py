@@ -2,19 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup, union_all
-from aislewise.algorithms.running import sum_before
+from aislewise.algorithms.running import total_before
 from aislewise.functions.aggregates import sum_or_zero
 from aislewise.functions.scoring import DEFAULT_SCORING, Scoring
 from aislewise.functions.times import HOUR_SECONDS, period_number, utc_date, utc_midnight
 from aislewise.operators.events import filled, identified, with_product_category
-from aislewise.operators.intent import INTEREST_DAYS, rank_interests
+from aislewise.operators.intent import INTEREST_DAYS, TOP_INTERESTS, rank_interests
 from aislewise.session import concurrently
 from aislewise.sources.scratch import materialize
 
+# Scores further apart than this cannot tie when they are ranked.
+_TIE_MARGIN = 1e-6
+
 
 def session_start_interests(
     events: DataFrame, products: DataFrame, days: int = INTEREST_DAYS, scoring: Scoring = DEFAULT_SCORING
@@ -41,13 +44,14 @@ def session_start_interests(
     )
     instants, starts = concurrently(events.sparkSession, lambda: materialize(instants), lambda: materialize(starts))
 
-    carried = materialize(_scores_at_midnight(instants, starts, days, scoring))
+    carried = materialize(_contenders(_scores_at_midnight(instants, starts, days, scoring)))
     probes = lookup(starts, carried, ["customer_id", "day"], "inner")
     is_start = F.col("session_id").isNotNull()
-    scanned = sum_before(
+    scanned = total_before(
         union_all([probes, instants]),
-        "score",
         "today",
+        F.sum,
+        "score",
         groups=["customer_id", "category", "day"],
         slices=period_number("event_time", HOUR_SECONDS),
         order=["event_time", ~is_start],
@@ -64,7 +68,7 @@ def session_start_interests(
 def _scores_at_midnight(instants: DataFrame, starts: DataFrame, days: int, scoring: Scoring) -> DataFrame:
     """For each day on which a customer starts a session: what each category has ``carried`` into it.
 
-    A category that the customer first browses on that very day is listed with null.
+    ``gained`` is what the day itself adds. A category first browsed on that day has carried null.
     """
     after_midnight = F.col("event_time") > utc_midnight("day")
     daily = instants.groupBy("customer_id", "category", F.col("day").alias("past_day")).agg(
@@ -79,7 +83,17 @@ def _scores_at_midnight(instants: DataFrame, starts: DataFrame, days: int, scori
     in_window = F.when(F.col("age") == days, F.col("after_midnight")).when(F.col("age") > 0, F.col("whole_day"))
     carried = F.sum(in_window * scoring.decay(utc_midnight("past_day"), utc_midnight("day")))
     joined = windows.join(daily, ["customer_id", "past_day"])
-    return joined.groupBy("customer_id", "day", "category").agg(carried.alias("carried"))
+    gained = sum_or_zero(F.when(F.col("age") == 0, F.col("whole_day")))
+    return joined.groupBy("customer_id", "day", "category").agg(carried.alias("carried"), gained.alias("gained"))
+
+
+def _contenders(midnight_scores: DataFrame) -> DataFrame:
+    """Leave out the categories that, with all they gain during a day, never catch up with its first leaders."""
+    leaders = Window.partitionBy("customer_id", "day").orderBy(F.desc("carried"))
+    to_beat = F.nth_value("carried", TOP_INTERESTS).over(leaders)
+    at_most = F.coalesce("carried", F.lit(0.0)) + F.col("gained") + _TIE_MARGIN
+    marked = midnight_scores.withColumn("to_beat", F.coalesce(to_beat, F.lit(0.0)))
+    return marked.where(at_most >= F.col("to_beat")).drop("to_beat", "gained")
 
 
 def interest_backtest(

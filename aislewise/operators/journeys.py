@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.algorithms.graph import page_rank
 from aislewise.algorithms.joins import lookup, union_all
 from aislewise.algorithms.ranking import top_k
-from aislewise.algorithms.running import max_before
+from aislewise.algorithms.running import total_before
 from aislewise.algorithms.temporal import asof_join
 from aislewise.clock import days_before
 from aislewise.functions.times import DAY_SECONDS, HOUR_SECONDS, period_number, seconds_between
@@ -167,10 +167,11 @@ def browse_links(events: DataFrame, products: DataFrame) -> DataFrame:
     steps = views.join(products, "product_id", "semi").select(
         "session_id", F.struct("event_time", "event_id", "product_id").alias("view")
     )
-    paths = max_before(
+    paths = total_before(
         materialize(steps),
-        "view",
         "previous",
+        F.max,
+        "view",
         groups=["session_id"],
         slices=period_number("view.event_time", HOUR_SECONDS),
         order=["view.event_time", "view.event_id"],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from aislewise.algorithms.joins import union_all
+from aislewise.algorithms.sizing import spread_out
 from aislewise.functions.aggregates import sum_or_zero
 from aislewise.functions.csv_fields import VALUE_FORMATS, field_text, parse_value, split_fields
 from aislewise.operators.constraints import first_that_holds
@@ -89,7 +90,7 @@ def infer_column_types(
     """
     names = F.create_map(*(F.lit(part) for dataset, schema in schemas.items() for part in (dataset, schema.names)))
     values = (
-        archived_data_lines(archive, *schemas)
+        spread_out(archived_data_lines(archive, *schemas).select("dataset", "line_text"))
         .select("dataset", _split_once().alias("fields"))
         .where(F.size("fields") == F.size(names[F.col("dataset")]))
         .select("dataset", F.posexplode("fields").alias("position", "field"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup
+from aislewise.algorithms.sizing import spread_out
 from aislewise.functions import strict_json
 from aislewise.functions.aggregates import ranked_list
 from aislewise.operators.constraints import accepted, any_longer, any_null, first_that_holds, with_defaults
@@ -38,7 +39,7 @@ def check_session_writes(writes: DataFrame) -> DataFrame:
         "length": any_longer(LENGTH_LIMITS),
         "json": is_broken("cart_items") | is_broken("intent_snapshot"),
     }
-    return with_defaults(writes, defaults).withColumn("failed_rule", first_that_holds(violations))
+    return with_defaults(spread_out(writes), defaults).withColumn("failed_rule", first_that_holds(violations))
 
 
 def mark_repeated_keys(checked: DataFrame) -> DataFrame:

@@ -76,17 +76,19 @@ def accept_answers(answered: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     reply = F.from_json(F.regexp_extract("answer", r"(?s)\A[^{]*+(\{.*\})", 1), _ANSWER_SCHEMA)
     picks = F.col("reply.recommended_products")
 
-    def placed(product: Column) -> Column:
-        place = F.nullif(F.array_position(picks["product_id"], product["product_id"]), F.lit(0))
-        wording = empty_to_null(F.trim(F.get(picks["reasoning"], (place - 1).cast("int"))))
+    def place_of(product: Column) -> Column:
+        return F.coalesce(F.array_position(picks["product_id"], product["product_id"]).cast("int"), F.lit(0))
+
+    def placed(product: Column, place: Column) -> Column:
+        wording = empty_to_null(F.trim(F.get(picks, place - 1)["reasoning"]))
         return F.struct(
-            place.isNull().alias("passed_over"),
-            F.coalesce(place, product["rank"]).alias("place"),
+            (place == 0).alias("passed_over"),
+            place.alias("place"),
             product.withField("reasoning", F.coalesce(wording, product["reasoning"])).alias("product"),
         )
 
     summary = F.coalesce(empty_to_null(F.trim("reply.reasoning")), stock_summary())
-    choices = F.slice(F.sort_array(F.transform("products", placed)), 1, k)
+    choices = F.slice(F.sort_array(F.zip_with("products", F.transform("products", place_of), placed)), 1, k)
     return (
         # Parsing in a generator keeps the optimizer from parsing the answer anew for each of its uses.
         answered.withColumn("reply", F.explode(F.array(reply)))

@@ -95,7 +95,7 @@ def word_embedder(spark: SparkSession, source: Source) -> TokenEmbedder:
 
 def index_table(warehouse: Warehouse) -> Table:
     """Where the warehouse keeps the product index."""
-    return warehouse.table("product_index", key=["product_id"], cluster_by=["product_id"])
+    return warehouse.table("product_index", key=["product_id"])
 
 
 def _scratch_index(products: DataFrame, embedder: Embedder) -> DataFrame:

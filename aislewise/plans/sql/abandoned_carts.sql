@@ -7,7 +7,8 @@ WITH carts AS (
     GROUP BY ALL
 )
 SELECT c.*,
-       EXISTS (FROM {{active_offers}} o WHERE o.customer_id = c.customer_id AND o.product_id = c.product_id) AS has_offer
+       EXISTS (FROM {{active_offers}} o WHERE o.customer_id = c.customer_id AND o.product_id = c.product_id)
+           AS has_offer
 FROM carts c
 ANTI JOIN purchase_history h
   ON h.customer_id = c.customer_id AND h.product_id = c.product_id AND purchase_date >= last_added

@@ -4,7 +4,8 @@ WITH bodies AS (
 ), requests AS (
     SELECT call_id,
            json_extract(body, '$.input[*]') AS messages,
-           [1 FOR m IN messages IF json_type(m, '$.role') = 'VARCHAR' AND json_type(m, '$.content') = 'VARCHAR'] AS sound,
+           [1 FOR m IN messages IF json_type(m, '$.role') = 'VARCHAR' AND json_type(m, '$.content') = 'VARCHAR']
+               AS sound,
            (json_type(body, '$.input') = 'ARRAY' AND len(sound) = len(messages)) IS TRUE AS answered,
            coalesce([(m ->> '$.content') FOR m IN messages IF (m ->> '$.role') = 'user'][1], '') AS asked,
            regexp_replace(asked, '^[\pZ\x09-\x0d\x1c-\x1f\x85]+|[\pZ\x09-\x0d\x1c-\x1f\x85]+$', '', 'g') AS customer_id

@@ -17,4 +17,7 @@ SELECT *, CASE
     WHEN column_name = 'last_purchase_date' THEN 'date'
     WHEN column_name IN ('created_at', 'purchase_date', 'event_time') THEN 'timestamp'
 END AS declared
-FROM (SELECT dataset, len(names) AS width, generate_subscripts(names, 1) AS place, unnest(names) AS column_name FROM datasets)
+FROM (
+    SELECT dataset, len(names) AS width, generate_subscripts(names, 1) AS place, unnest(names) AS column_name
+    FROM datasets
+)

@@ -1,6 +1,7 @@
 WITH wanted AS (
     SELECT lookup_id,
-           regexp_replace(search_text, '^[\pZ\x09-\x0d\x1c-\x1f\x85]+|[\pZ\x09-\x0d\x1c-\x1f\x85]+$', '', 'g') AS typed_id,
+           regexp_replace(search_text, '^[\pZ\x09-\x0d\x1c-\x1f\x85]+|[\pZ\x09-\x0d\x1c-\x1f\x85]+$', '', 'g')
+               AS typed_id,
            list_contains(caller_roles, 'marketing_role') AS masked
     FROM portal_lookups
     WHERE search_by = 'id'

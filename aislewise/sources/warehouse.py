@@ -112,7 +112,7 @@ class Table:
             rows.write.format("noop").mode("append").save()
             return
         if manifest is None:
-            self._commit(rows.sortWithinPartitions(*self.cluster_by or self.key), None, [], batch_id)
+            self._commit(self._laid_out(rows, shuffle=False), None, [], batch_id)
             return
 
         changes = rows.withColumn(_DELETED, F.lit(False))
@@ -120,7 +120,7 @@ class Table:
             removals = delete.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if len(manifest.live) <= MAX_PENDING_UPSERTS:
-            self._commit(changes.sortWithinPartitions(*self.key), manifest, manifest.live, batch_id)
+            self._commit(self._laid_out(changes, shuffle=False), manifest, manifest.live, batch_id)
         else:
             self._fold(changes, manifest, batch_id)
 
@@ -148,9 +148,11 @@ class Table:
             rows = _apply(self._scan(manifest, [base]).select(*columns), changes, self.key)
             self._commit(self._laid_out(rows), manifest, [], batch_id)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
         keys = [*self.partition_by, *self.cluster_by]
-        return clustered(rows, keys) if keys else rows
+        if not keys:
+            return rows
+        return clustered(rows, keys) if shuffle else rows.sortWithinPartitions(*keys)
 
     def _commit(self, rows: DataFrame, last: _Manifest | None, kept: list[int], batch_id: int | None) -> None:
         number = last.live[-1] + 1 if last else 0

@@ -14,11 +14,14 @@ WITH events AS (
     WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL
     GROUP BY ALL
 ), carts AS (
-    SELECT session_id, string_agg(product_id || ':' || quantity, '|' ORDER BY product_id) AS listed, sum(amount) AS total
+    SELECT session_id, string_agg(product_id || ':' || quantity, '|' ORDER BY product_id) AS listed,
+           sum(amount) AS total
     FROM lines
     GROUP BY session_id
 ), snapshots AS (
-    SELECT customer_id, string_agg(category, '|' ORDER BY rank) AS categories FROM {{top_interests}} GROUP BY customer_id
+    SELECT customer_id, string_agg(category, '|' ORDER BY rank) AS categories
+    FROM {{top_interests}}
+    GROUP BY customer_id
 )
 SELECT sessions.*, coalesce(listed, '') AS cart, coalesce(total, 0) AS cart_value,
        coalesce(categories, '') AS intent_snapshot, last_seen > TIMESTAMPTZ '2024-01-31 11:30:00+00' AS is_active

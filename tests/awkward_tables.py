@@ -184,7 +184,7 @@ class _Draw(random.Random):
     def write(self, number: int) -> dict:
         values = [None, "[]", "{}", "null", '"[1]"', " [1, null] ", '{"category": "Tops"}']
         broken = ["", "[", "[] x", "['a']"]
-        cart = '[{"quantity": 2, "price": 1.5}, {"quantity": "2", "price": 1}, {"price": 3}, {"quantity": 1e1, "price": 2}]'
+        cart = '[{"quantity":2,"price":1.5}, {"quantity":"2","price":1}, {"price":3}, {"quantity":1e1,"price":2}]'
         snapshots = ['[{"category": "Denim"}, {"category": "Tops"}]', '[{"category": 5}]', '[{}, {"category": "x"}]']
         return {
             "write_id": number,
@@ -199,7 +199,7 @@ class _Draw(random.Random):
         }
 
     def call(self, number: int) -> dict:
-        asked = {"role": "user", "content": self.choice(["", "\t", " "]) + self.choice(CUSTOMERS) + "\n"}
+        asked = {"role": "user", "content": self.choice(["", "\t", "\u00a0"]) + self.choice(CUSTOMERS) + "\n"}
         others = [{"role": "system", "content": "hello"}, {"role": "User", "content": "c2"}]
         flawed = [{"role": "user", "content": 5}, {"role": "user"}, "text", None]
         messages = self.choices([asked, asked, *others, self.choice(flawed)], k=self.randint(0, 3))
@@ -226,7 +226,7 @@ class _Draw(random.Random):
     def lookup(self, number: int) -> dict:
         patterns = ["an", "N", "a_n", "%", "_", "____", "%_____%", "a%n%", "*", "**_*", "\\", ".", "_x", "É", "nn m"]
         search_by = self.choice(["id", "name", "name", "Name"])
-        typed = [f" {self.choice(CUSTOMERS)}\t", "C1", " "] if search_by == "id" else [*patterns, *_NAMES]
+        typed = [f"\u2003{self.choice(CUSTOMERS)}\t", "C1", " "] if search_by == "id" else [*patterns, *_NAMES]
         return {
             "lookup_id": number,
             "looked_up_at": self.time(optional=False),

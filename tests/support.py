@@ -10,6 +10,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -91,13 +92,15 @@ def duckdb_over(source: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_table(connection: duckdb.DuckDBPyConnection, statement: str) -> pa.Table:
-    return pa.table(connection.sql(statement))
+def query(source: str, statement: str) -> pd.DataFrame:
+    """What a statement gives over the tables of a source folder."""
+    with duckdb_over(source) as connection:
+        return pa.table(connection.sql(statement)).to_pandas()
 
 
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     """The result has the statement's columns and rows, in any order."""
-    actual, expected = result.toArrow(), sql_table(connection, statement)
+    actual, expected = result.toArrow(), pa.table(connection.sql(statement))
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert_same_rows(_sorted_rows(actual), _sorted_rows(expected.select(actual.column_names)))
 

@@ -39,7 +39,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, draw, how):
 
 
 def test_a_lookup_broadcasts_only_what_is_small_and_otherwise_spreads_the_hot_key(spark):
-    facts = spark.range(0, 30_000, numPartitions=16).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("id"))
+    facts = spark.range(0, 30_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS id")
     assert "Broadcast" in physical_plan(lookup(facts, spark.range(100), "id"))
     assert "Broadcast" not in physical_plan(lookup(facts, spark.range(10**9), "id"))
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
@@ -90,7 +90,9 @@ def test_an_asof_join_finds_the_latest_mark(spark, draw):
 
     marks = [(draw.choice(["a", "b", None]), moment(), value) for value in range(40)]
     rows = [(draw.choice(["a", "b", "c", None]), moment(), row) for row in range(80)]
-    joined = asof_join(table(spark, rows, "key", "at", "row"), table(spark, marks, "key", "time", "value"), ["key"], "at")
+    joined = asof_join(
+        table(spark, rows, "key", "at", "row"), table(spark, marks, "key", "time", "value"), ["key"], "at"
+    )
     expected = [
         (row, max(((t, v) for k, t, v in marks if key and k == key and t and at and t <= at), default=(0, None))[1])
         for key, at, row in rows
@@ -107,7 +109,7 @@ def test_a_covering_join_finds_the_best_interval_at_every_scale(spark, draw):
     joined = covering_join(
         table(spark, points, "key", "at"), table(spark, intervals, "key", "start", "end", "value"), ["key"], "at"
     )
-    covers = {point: [v for k, start, end, v in intervals if k == point[0] and start <= point[1] < end] for point in points}
+    covers = {(key, at): [v for k, start, end, v in intervals if k == key and start <= at < end] for key, at in points}
     assert rows_of(joined) == sorted((*point, min(values)) for point, values in covers.items() if values)
 
 
@@ -140,7 +142,8 @@ def test_page_rank_equals_power_iteration_with_a_hub_split_in_parts(spark, draw)
 
 @pytest.mark.parametrize("small_basket", [1, 5, 100])
 def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, draw, small_basket):
-    baskets = [range(60), range(10, 50), range(0, 60, 2), *(draw.sample(range(30), draw.randint(1, 8)) for _ in range(25))]
+    baskets = [range(60), range(10, 50), range(0, 60, 2)]
+    baskets += [draw.sample(range(30), draw.randint(1, 8)) for _ in range(25)]
     shared = Counter(pair for basket in baskets for pair in itertools.permutations(basket, 2))
     expected = []
     for item in range(60):

@@ -27,11 +27,11 @@ def test_validation_fails_the_run_by_default(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["publish_offers", "tables"], ["lifetime_value", "tables", "--as-of", "now"], ["search_customers_by_name", "tables"]],
+    ["publish_offers tables", "lifetime_value tables --as-of now", "search_customers_by_name tables"],
 )
 def test_missing_and_foreign_options_are_refused(arguments):
     with pytest.raises(SystemExit):
-        cli.main(arguments)
+        cli.main(arguments.split())
 
 
 def test_the_readme_lists_every_job():

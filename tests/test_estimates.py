@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from aislewise.plans import journeys, marketing, profiles, quality
-from tests.support import SQL, duckdb_over, rows_of, sample_tables, sql_table
+from tests.support import SQL, query, rows_of, sample_tables
 
 
 @pytest.fixture(scope="module")
@@ -12,24 +12,20 @@ def source() -> str:
     return sample_tables("sf0.1")
 
 
-def exact(source: str, name: str):
-    return sql_table(duckdb_over(source), SQL[name]).to_pandas()
-
-
 def assert_is_quantile(value: float, values: np.ndarray, share: float, error: float) -> None:
     assert value in values
     assert np.mean(values <= value) >= share - error and np.mean(values < value) <= share + error
 
 
 def test_reach_is_within_five_percent(spark, source):
-    truth = sorted(exact(source, "exact_audience_reach").itertuples(index=False, name=None))
+    truth = sorted(query(source, SQL["exact_audience_reach"]).itertuples(index=False, name=None))
     estimates = rows_of(marketing.approx_audience_reach(spark, source))
     assert [row[:3] for row in estimates] == [row[:3] for row in truth]
     assert all(abs(got[3] - wanted[3]) <= max(2, 0.05 * wanted[3]) for got, wanted in zip(estimates, truth))
 
 
 def test_spend_quantiles_are_within_a_tenth_of_a_percentile(spark, source):
-    buyers = exact(source, "spend_by_buyer").fillna({"loyalty_tier": "none"})
+    buyers = query(source, SQL["spend_by_buyer"]).fillna({"loyalty_tier": "none"})
     estimates = rows_of(marketing.approx_spend_quantiles(spark, source).fillna("none"))
     assert len(estimates) == 4 * buyers.loyalty_tier.nunique()
     for tier, percentile, count, spend in estimates:
@@ -39,7 +35,7 @@ def test_spend_quantiles_are_within_a_tenth_of_a_percentile(spark, source):
 
 
 def test_freshness_counts_are_exact_and_its_delays_close(spark, source):
-    days = {day: rows.delay.to_numpy() for day, rows in exact(source, "landing_delays").groupby("landed_date")}
+    days = {day: rows.delay.to_numpy() for day, rows in query(source, SQL["landing_delays"]).groupby("landed_date")}
     report = rows_of(quality.ingest_freshness(spark, source))
     assert [row[0] for row in report] == sorted(days)
     for day, events, fresh, future, median, slow in report:
@@ -62,7 +58,7 @@ def test_browse_rank_equals_twenty_dense_iterations(spark):
     place = {product_id: number for number, product_id in enumerate(ranks)}
     assert len(place) == sql_table(duckdb_over(source), "FROM products").num_rows
     flow = np.zeros((len(place), len(place)))
-    for node, target, weight in exact(source, "browse_links").itertuples(index=False):
+    for node, target, weight in query(source, SQL["browse_links"]).itertuples(index=False):
         flow[place[node], place[target]] = weight
     flow[flow.sum(axis=1) == 0] = 1
     expected = np.full(len(place), 1 / len(place))

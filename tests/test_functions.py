@@ -64,7 +64,7 @@ def test_dates_and_time_text_ignore_the_session_zone(spark):
 
 def test_stripping_agrees_with_python_on_every_kind_of_space(spark):
     spaces = [character for character in map(chr, range(sys.maxunicode)) if character.isspace()]
-    values = [f"{space}{space}a{space}b{space}" for space in [*spaces, "​", "﻿"]] + ["", " \n"]
+    values = [f"{space}{space}a{space}b{space}" for space in [*spaces, "\u200b", "\ufeff"]] + ["", " \n"]
     assert evaluate(spark, text.strip_space, values) == [value.strip() for value in values]
 
 
@@ -110,7 +110,8 @@ def test_json_must_be_exactly_one_strict_value(spark):
 def test_json_fields_are_never_converted_between_types(spark):
     def fields(value):
         parsed = strict_json.parse(value)
-        return F.struct(strict_json.string_at(parsed, "$.a").alias("s"), strict_json.number_at(parsed, "$.a").alias("n"))
+        string, number = strict_json.string_at(parsed, "$.a"), strict_json.number_at(parsed, "$.a")
+        return F.struct(string.alias("s"), number.alias("n"))
 
     documents = [json.dumps({"a": value}) for value in ("7", 7, 0.1, 1e300, True, None, [7], {"b": 7})]
     expected = [("7", None), (None, 7), (None, 0.1), (None, 1e300), *[(None, None)] * 4]
@@ -155,4 +156,5 @@ def test_values_must_be_in_their_type_s_format(spark, data_type, readable, unrea
 @given(many(st.floats(allow_nan=False, allow_infinity=False)))
 def test_every_double_survives_the_landing_format(spark, values):
     values = [*values, 1e7, 12345678.9, -1.25e-4, 5e-324, sys.float_info.max]
-    assert evaluate(spark, lambda v: csv_fields.parse_value(csv_fields.format_value(v, DOUBLE), DOUBLE), values) == values
+    written = evaluate(spark, lambda value: csv_fields.format_value(value, DOUBLE), values)
+    assert evaluate(spark, lambda field: csv_fields.parse_value(field, DOUBLE), written) == values

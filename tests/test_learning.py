@@ -12,7 +12,7 @@ from aislewise.models import buyers, categories, collaborative
 from aislewise.plans import learning, search
 from aislewise.schemas import CATEGORIES, EVENT_TYPES
 from aislewise.sources.tables import read_tables
-from tests.support import SQL, ago, deliver, deliver_catalog, duckdb_over, event, frame, rows_of, sample_tables, sql_table
+from tests.support import SQL, ago, deliver, deliver_catalog, event, frame, query, rows_of, sample_tables
 
 
 @pytest.fixture(scope="module")
@@ -20,10 +20,6 @@ def source() -> str:
     return sample_tables("sf0.1")
 
 
-def query(source: str, statement: str) -> pd.DataFrame:
-    return sql_table(duckdb_over(source), statement).to_pandas()
-
-
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -51,13 +47,14 @@ def test_churn_probabilities_beat_the_base_rate_and_rank_as_well_as_recency(spar
         source,
         """
         SELECT customer_id, -max(day) FILTER (day <= 0) AS idle, count(*) FILTER (day > 0 AND day <= 30) = 0 AS churned
-        FROM (SELECT *, epoch(purchase_date - TIMESTAMPTZ '2024-01-01 12:00:00+00') / 86400 AS day FROM purchase_history)
+        FROM (SELECT *, epoch(purchase_date - TIMESTAMPTZ '2024-01-01 12:00:00Z') / 86400 AS day FROM purchase_history)
         SEMI JOIN customer_profiles USING (customer_id)
         GROUP BY customer_id HAVING idle IS NOT NULL ORDER BY customer_id
         """,
     ).set_index("customer_id")
     assert scored.churned.equals(truth.churned) and scored.churn_probability.between(0, 1).all()
-    assert area_under_curve(scored.churn_probability, truth.churned) >= area_under_curve(truth.idle, truth.churned) - 0.01
+    by_recency = area_under_curve(truth.idle, truth.churned)
+    assert area_under_curve(scored.churn_probability, truth.churned) >= by_recency - 0.01
     assert ((scored.churn_probability - truth.churned) ** 2).mean() < truth.churned.var(ddof=0)
     assert LogisticRegressionModel.load(warehouse.model_folder("churn")).numFeatures == 4
 
@@ -142,7 +139,8 @@ def test_collaborative_lists_are_full_unseen_and_beat_popularity(spark, source):
 def test_a_customer_who_has_seen_nearly_everything_gets_the_rest(spark):
     products = frame(spark, "products", *({"product_id": f"p{n}"} for n in range(30)))
     kiosk = [event(customer_id="kiosk", product_id=f"p{n}") for n in range(27)]
-    events = frame(spark, "clickstream_events", *kiosk, event(product_id="p27"), event(customer_id="d", product_id="p28"))
+    others = [event(product_id="p27"), event(customer_id="d", product_id="p28")]
+    events = frame(spark, "clickstream_events", *kiosk, *others)
     lists = collaborative.recommend_unseen(collaborative.seen_products(events, products, ago(days=0)))
     assert rows_of(lists.where("customer_id = 'kiosk'"), "rank", "product_id") == [(1, "p27"), (2, "p28")]
 

@@ -53,5 +53,6 @@ def test_one_customer_s_page_filters_at_the_scan(spark, source, job):
 def test_sorted_reports_come_in_their_order(spark, source):
     scores = [row.ltv_score for row in marketing.lapsed_top_browsers(spark, source).collect()]
     assert len(scores) > 1 and scores == sorted(scores, reverse=True)
-    tiers = [(row.loyalty_tier or "", -row.event_count) for row in marketing.tier_category_breakdown(spark, source).collect()]
+    breakdown = marketing.tier_category_breakdown(spark, source).collect()
+    tiers = [(row.loyalty_tier or "", -row.event_count) for row in breakdown]
     assert tiers == sorted(tiers)

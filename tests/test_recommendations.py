@@ -24,7 +24,7 @@ def source(tmp_path) -> str:
 
 
 def test_every_customer_gets_a_valid_document_with_the_caller_s_reasons(spark, source, warehouse):
-    writer = TextGenerator(lambda: lambda prompts: ["Made for you." if "Jeans" in p else " " for p in prompts])
+    writer = TextGenerator(lambda: lambda prompts: ["For you." if "Jeans" in p else " " for p in prompts])
     listed = recommendations.recommend_all_customers(spark, source, warehouse=warehouse, generator=writer)
     assert set(rows_of(listed, "customer_id", "query_text")) == {
         ("c", "Tops style recommendations"),
@@ -32,7 +32,7 @@ def test_every_customer_gets_a_valid_document_with_the_caller_s_reasons(spark, s
     }
     document = json.loads(dict(rows_of(warehouse.read("customer_recommendations"), "customer_id", "document"))["c"])
     shirt, hat, jeans = document["recommended_products"]
-    assert jeans == {"product_id": "jeans", "name": "Jeans", "category": "Denim", "price": 50, "reasoning": "Made for you."}
+    assert jeans == {"product_id": "jeans", "name": "Jeans", "category": "Denim", "price": 50, "reasoning": "For you."}
     assert (hat["name"], hat["price"]) == (ODD_NAME, None)
     assert "Tops" in shirt["reasoning"] and "Tops" in document["reasoning"]
 

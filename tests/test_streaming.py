@@ -207,7 +207,8 @@ def test_syncing_embeds_only_new_text_and_a_late_change_revives_nothing(run, tmp
     sync()
     log.write_text("")
     repriced = change(6, "update_postimage", "jeans", description="denim", price=1.0)
-    deliver(tmp_path, "product_changes", change(4, "insert", "shirt"), repriced, change(7, "insert", "hat", description="felt"))
+    added = change(7, "insert", "hat", description="felt")
+    deliver(tmp_path, "product_changes", change(4, "insert", "shirt"), repriced, added)
     with stopping_before("upsert", "product_index_changes"), pytest.raises(StreamingQueryException):
         sync()
     assert log.read_text() == "felt\n"
