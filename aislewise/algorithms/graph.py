@@ -1,12 +1,13 @@
 """Connected components and PageRank over edge tables."""
 
 import itertools
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from aislewise.algorithms.joins import lookup, union_all
+from aislewise.algorithms.joins import lookup
 from aislewise.algorithms.sizing import fits_broadcast
 from aislewise.functions.aggregates import sum_or_zero
 from aislewise.sources.scratch import checkpoint, materialize
@@ -78,49 +79,54 @@ def page_rank(
     """The ``rank`` of every ``node``, given distinct links ``(node, target, weight)`` among them.
 
     A node hands its rank along its links in proportion to their weights or, having none, equally to all.
-    The links are partitioned once and stay in place; a node with very many is split into several parts,
-    each of which gets a copy of its rank.
+    The links are partitioned once and stay in place; only ranks travel.
     """
     node_count = nodes.count()
     if not node_count:
         return nodes.withColumn("rank", F.lit(0.0))
     links = materialize(links)
-    outgoing = links.groupBy("node").agg(
-        F.sum("weight").alias("all_weight"), F.ceil(F.count("*") / edges_per_task).alias("parts")
-    )
-    shares = lookup(links, outgoing, "node").select(
-        "node",
-        F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"),
-        "target",
-        (F.col("weight") / F.col("all_weight")).alias("share"),
-    )
-    shares = shares.repartition("node", "part").sortWithinPartitions("node", "part").persist()
+    outgoing = links.groupBy("node").agg(F.sum("weight").alias("all_weight"), F.count("*").alias("degree"))
+    shares = lookup(links, outgoing, "node").withColumn("share", F.col("weight") / F.col("all_weight"))
+    if fits_broadcast(nodes):
+        shares, meet = _keep_by_target(shares)
+    else:
+        shares, meet = _keep_by_source(shares, outgoing, edges_per_task)
 
     # A node's rank is ``common + damping * received``. Ranks add up to 1, so the common part, which is
     # the random jump plus the gifts of nodes without links, follows from the total received over links.
-    state = nodes.join(outgoing.drop("all_weight"), "node", "left").withColumn("received", F.lit(0.0))
-    common = 1 / node_count
-    strategy = "broadcast" if fits_broadcast(nodes) else "merge"
+    def rank(total_received: float) -> Column:
+        return (1 - damping * total_received) / node_count + damping * F.coalesce("received", F.lit(0.0))
+
+    received, total = nodes.limit(0).withColumn("received", F.lit(0.0)), 0.0
+    shares.persist()
     try:
-        shares.count()
-        state = checkpoint(state)
         for _ in range(iterations):
-            senders = state.select(
-                "node",
-                F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                (common + damping * F.col("received")).alias("rank"),
-            )
-            sent = shares.join(senders.hint(strategy), ["node", "part"]).select(
-                F.col("target").alias("node"), (F.col("rank") * F.col("share")).alias("received")
-            )
-            totals = Observation()
-            state = checkpoint(
-                union_all([sent, state.select("node", "parts")])
-                .groupBy("node")
-                .agg(F.max("parts").alias("parts"), sum_or_zero("received").alias("received"))
-                .observe(totals, F.sum("received").alias("received"))
-            )
-            common = (1 - damping * totals.get["received"]) / node_count
+            sent = meet(received).select(F.col("target").alias("node"), (rank(total) * F.col("share")).alias("gift"))
+            summed, totals = sent.groupBy("node").agg(F.sum("gift").alias("received")), Observation()
+            received = checkpoint(summed.observe(totals, sum_or_zero("received").alias("received")))
+            total = totals.get["received"]
     finally:
         shares.unpersist()
-    return state.select("node", (common + damping * F.col("received")).alias("rank"))
+    return nodes.join(received, "node", "left").select("node", rank(total).alias("rank"))
+
+
+def _keep_by_target(shares: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """For few nodes: their values are broadcast, and each target's gifts are summed without a shuffle."""
+    placed = shares.select("node", "target", "share").repartition("target")
+    return placed, lambda values: placed.join(F.broadcast(values), "node", "left")
+
+
+def _keep_by_source(
+    shares: DataFrame, outgoing: DataFrame, edges_per_task: int
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """For many nodes: their values are shuffled to their links. A hub's links lie in parts that each get a copy."""
+    parts = F.ceil(F.coalesce("degree", F.lit(1)) / edges_per_task)
+    hubs = materialize(outgoing.where(F.col("degree") > edges_per_task).select("node", "degree"))
+    split = shares.select("node", F.pmod(F.xxhash64("target"), parts).alias("part"), "target", "share")
+    placed = split.repartition("node", "part").sortWithinPartitions("node", "part")
+
+    def meet(values: DataFrame) -> DataFrame:
+        copies = lookup(values, hubs, "node").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return placed.join(copies.hint("merge"), ["node", "part"], "left")
+
+    return placed, meet

@@ -21,13 +21,19 @@ from pyspark.sql import functions as F
 
 from aislewise.algorithms.clustering import rough_centers
 from aislewise.algorithms.ranking import top_k
+from aislewise.algorithms.sizing import spread_out
+from aislewise.functions.aggregates import sum_or_zero
 from aislewise.sources.scratch import materialize
 
 # Scores are cosines to this many decimals, so that equal vectors tie exactly.
 SCORE_DECIMALS = 9
 
 _MATCH_SCHEMA = "query_id string, item_id string, score double"
+# Scores are computed in tiles of about this many, which stay in a core's cache.
 _SCORES_IN_CACHE = 1 << 17
+# Up to this many queries, comparing an item with them all costs no more than moving it.
+_CHEAP_SCAN = 2_000
+# More than rounding a score can shift its angle.
 _ANGLE_SLACK = 1e-4
 
 
@@ -35,8 +41,10 @@ _ANGLE_SLACK = 1e-4
 class SearchSizes:
     """Bounds on what is broadcast and on what one task holds. They never change an exact result."""
 
-    broadcast_queries: int = 10_000
+    broadcast_queries: int = 100_000
     broadcast_bytes: int = 64 << 20
+    # With no more queries than this, building cells costs more than an approximate search saves.
+    queries_worth_cells: int = 10_000
     items_per_cell: int = 2_000
     min_cells: int = 16
     max_cells: int = 8_192
@@ -44,39 +52,42 @@ class SearchSizes:
     sampled_queries: int = 500
 
 
+DEFAULT_SIZES = SearchSizes()
+
+
 def nearest(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    *,
-    recall: float | None = None,
-    sizes: SearchSizes = SearchSizes(),
+    queries: DataFrame, items: DataFrame, k: int, *, recall: float | None = None, sizes: SearchSizes = DEFAULT_SIZES
 ) -> DataFrame:
     """The ``k`` best items per query as ``(query_id, item_id, score, rank)``; ties go to the lower id.
 
     ``queries`` has ``query_id``, ``vector`` and ``weight``, the number of people who asked it. ``items``
-    has ``item_id`` and ``vector``. Ids are distinct strings, and vectors have length 1 or 0. The result is
-    exact unless ``recall`` names the share of the true neighbors that is enough.
+    has ``item_id`` and ``vector``. Ids are distinct strings, and vectors have length 1 or 0. Each input is
+    computed once. The result is exact unless ``recall`` names the share of the true neighbors that is enough.
     """
-    few = queries.select("query_id", "vector").limit(sizes.broadcast_queries + 1).toArrow()
-    if few.num_rows <= sizes.broadcast_queries and few.nbytes <= sizes.broadcast_bytes:
-        return _scan(few, items, k)
-    if items.isEmpty():
-        return _scan(few.slice(0, 0), items, k)
-
-    cells = _Cells.build(items, k, sizes)
     queries = materialize(queries)
+    row_bytes = F.octet_length("query_id") + 8 * F.size("vector")
+    count, size = queries.agg(F.count("*"), sum_or_zero(row_bytes)).first()
+    is_few = count <= sizes.broadcast_queries and size <= sizes.broadcast_bytes
+    if is_few and (recall is None or count <= sizes.queries_worth_cells):
+        return _scan(queries.select("query_id", "vector").toArrow(), items, k)
+
+    # Ties go to the lower id, so only the first k copies of a vector can ever be returned.
+    items = materialize(top_k(items, ["vector"], ["item_id"], k).select("item_id", "vector"))
+    if items.isEmpty():
+        return _scan(queries.limit(0).toArrow(), items, k)
+    cells = _Cells.build(items, sizes)
     return cells.exact(queries, k) if recall is None else cells.approximate(queries, k, recall)
 
 
 def _scan(queries: pa.Table, items: DataFrame, k: int) -> DataFrame:
-    shared = items.sparkSession.sparkContext.broadcast(queries)
+    """Compare a bounded table of queries, which Spark broadcasts with the task, with every item."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_matches(shared.value, pa.Table.from_batches([batch]), k).to_batches()
+            yield from _best_matches(queries, pa.Table.from_batches([batch]), k).to_batches()
 
-    return _ranked(items.select("item_id", "vector").mapInArrow(match, _MATCH_SCHEMA), k)
+    vectors = items.select("item_id", "vector")
+    return _ranked((spread_out(vectors) if len(queries) > _CHEAP_SCAN else vectors).mapInArrow(match, _MATCH_SCHEMA), k)
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -92,11 +103,11 @@ class _Cells:
     sizes: SearchSizes
 
     @classmethod
-    def build(cls, items: DataFrame, k: int, sizes: SearchSizes) -> "_Cells":
-        # Ties go to the lower id, so only the first k copies of a vector can ever be returned.
-        items = materialize(top_k(items, ["vector"], ["item_id"], k).select("item_id", "vector"))
+    def build(cls, items: DataFrame, sizes: SearchSizes) -> "_Cells":
         count = items.count()
-        centers = rough_centers(items, count, min(max(count // sizes.items_per_cell, sizes.min_cells), sizes.max_cells))
+        wanted = min(max(count // sizes.items_per_cell, sizes.min_cells), sizes.max_cells)
+        centers = rough_centers(items, count, wanted)
+        # A center at the origin has no direction, and any will do for it.
         centers[~centers.any(axis=1), 0] = 1
         shared = items.sparkSession.sparkContext.broadcast(centers / np.linalg.norm(centers, axis=1)[:, None])
 
@@ -152,6 +163,7 @@ class _Cells:
         """How many of their nearest cells hold the share ``recall`` of some sampled queries' true neighbors."""
         drawn = queries.orderBy(F.xxhash64("query_id")).limit(self.sizes.sampled_queries)
         sample = drawn.select("query_id", "vector").toArrow()
+        # At most k rows for each sampled query.
         found = _scan(sample, self.items, k).select("query_id", "item_id")
         truth = self.items.join(F.broadcast(found), "item_id").select("query_id", "cell").toArrow()
         places = np.argsort(np.argsort(-(_matrix(sample["vector"]) @ self.centers.value.T), axis=1), axis=1)

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.algorithms.joins import union_all
+from aislewise.algorithms.joins import lookup, union_all
 from aislewise.functions import strict_json
 from aislewise.functions.text import strip_space
 from aislewise.operators.recommendations import document
 from aislewise.operators.retrieval import TOP_PRODUCTS
+from aislewise.sources.scratch import materialize
 
 # A request's shape. Role and content stay variants so that a number cannot pass for a string.
 REQUEST_SCHEMA = "struct<input: array<struct<role: variant, content: variant>>>"
@@ -35,7 +36,7 @@ def parse_requests(calls: DataFrame) -> DataFrame:
 def respond(requests: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Each parsed request with its customer's products and response document; nulls if it was malformed."""
     answered = F.col("customer_id").isNotNull()
-    return requests.join(recommendations, "customer_id", "left").select(
+    return lookup(requests, recommendations, "customer_id").select(
         "call_id",
         answered.alias("answered"),
         "customer_id",
@@ -87,7 +88,8 @@ def parse_recommendations(calls: DataFrame) -> DataFrame:
 def audit_recommendations(calls: DataFrame, products: DataFrame, expected: int = TOP_PRODUCTS) -> DataFrame:
     """Per served call: whether it listed ``expected`` different, real products with their true names and prices."""
     catalog = products.select("product_id", F.struct("name", "price").alias("truth"))
-    items = parse_recommendations(calls).where(F.col("item_no") > 0).join(catalog, "product_id", "left")
+    claims = materialize(parse_recommendations(calls).select("call_id", "item_no", "product_id", "name", "price"))
+    items = lookup(claims.where(F.col("item_no") > 0), catalog, "product_id")
     known = F.col("truth").isNotNull()
     price, true_price = F.col("price"), F.col("truth.price")
     price_differs = F.coalesce(F.abs(price - true_price) > 0.005, price.isNull() != true_price.isNull())

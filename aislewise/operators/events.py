@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup
+from aislewise.algorithms.ranking import first_per_group
 from aislewise.clock import days_before, midnight_before
 
 
@@ -38,8 +39,12 @@ def of_type(events: DataFrame, event_type: str) -> DataFrame:
 
 def first_deliveries(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: the delivery that landed first. Deliveries that land together are copies."""
-    others = [column for column in events.columns if column != "event_id"]
-    return events.groupBy("event_id").agg(*(F.min_by(column, "landed_at").alias(column) for column in others))
+    if not events.isStreaming:
+        return first_per_group(events, ["event_id"], ["landed_at"])
+    # A stream cannot rank rows, so each event's earliest delivery so far is its state.
+    delivery = F.struct("landed_at", *events.drop("event_id", "landed_at").columns)
+    earliest = events.groupBy("event_id").agg(F.min(delivery).alias("delivery"))
+    return earliest.select("event_id", "delivery.*").select(events.columns)
 
 
 def enrich_events(events: DataFrame, products: DataFrame) -> DataFrame:

@@ -74,11 +74,16 @@ def abandoned_carts(
     events: DataFrame, purchases: DataFrame, products: DataFrame, offers: DataFrame, as_of: datetime, days: int = 7
 ) -> DataFrame:
     """Catalog products that a customer put in the cart lately and then left without buying."""
-    additions = identified(of_type(recent_events(events, as_of, days), "add_to_cart"))
+    past = recent_events(events, as_of, days).where(F.col("event_time") <= as_of)
+    additions = identified(of_type(past, "add_to_cart"))
     carts = (
-        additions.where(F.col("event_time") <= as_of)
+        lookup(additions, products.select("product_id", "price"), "product_id", "inner")
         .groupBy(_SHOPPER_AND_PRODUCT)
-        .agg(F.max("event_time").alias("last_added"), F.count_distinct("event_id").alias("times_added"))
+        .agg(
+            F.max("event_time").alias("last_added"),
+            F.count_distinct("event_id").alias("times_added"),
+            F.max("price").alias("price"),
+        )
         .where(F.col("last_added") <= as_of - IDLE_TIME)
     )
     bought = (
@@ -91,7 +96,6 @@ def abandoned_carts(
         carts.join(bought, _SHOPPER_AND_PRODUCT, "left")
         .where(F.col("last_bought").isNull() | (F.col("last_bought") < F.col("last_added")))
         .join(offered, _SHOPPER_AND_PRODUCT, "left")
-        .join(products.select("product_id", "price"), "product_id")
         .withColumn("has_offer", F.col("offers").isNotNull())
         .select(*_SHOPPER_AND_PRODUCT, "last_added", "times_added", "price", "has_offer")
     )
@@ -164,11 +168,10 @@ def with_visit_start(fragments: DataFrame) -> DataFrame:
 def browse_links(events: DataFrame, products: DataFrame) -> DataFrame:
     """How often (``weight``) a view of one product (``node``) was followed by one of another (``target``)."""
     views = filled(of_type(first_deliveries(events), "product_view"), "session_id", "event_time")
-    steps = views.join(products, "product_id", "semi").select(
-        "session_id", F.struct("event_time", "event_id", "product_id").alias("view")
-    )
+    view = ("event_time", "event_id", "product_id")
+    steps = lookup(materialize(views.select("session_id", *view)), products.select("product_id"), "product_id", "semi")
     paths = total_before(
-        materialize(steps),
+        steps.select("session_id", F.struct(*view).alias("view")),
         "previous",
         F.max,
         "view",

@@ -81,16 +81,16 @@ def archived_rejects(archive: DataFrame, schemas: Mapping[str, StructType] = LAN
 
 
 def infer_column_types(
-    archive: DataFrame, schemas: Mapping[str, StructType] = LANDING_SCHEMAS, min_share: float = 0.99
+    lines: DataFrame, schemas: Mapping[str, StructType] = LANDING_SCHEMAS, min_share: float = 0.99
 ) -> DataFrame:
     """Count how many of each column's values fit each type, and pick the narrowest that fits ``min_share``.
 
-    Only the column names of ``schemas`` are used. A number with a leading zero counts as text, which keeps
-    card digits from turning into integers.
+    ``lines`` are data lines with their ``dataset``. Only the column names of ``schemas`` are used. A number
+    with a leading zero counts as text, which keeps card digits from turning into integers.
     """
     names = F.create_map(*(F.lit(part) for dataset, schema in schemas.items() for part in (dataset, schema.names)))
     values = (
-        spread_out(archived_data_lines(archive, *schemas).select("dataset", "line_text"))
+        spread_out(lines.select("dataset", "line_text"))
         .select("dataset", _split_once().alias("fields"))
         .where(F.size("fields") == F.size(names[F.col("dataset")]))
         .select("dataset", F.posexplode("fields").alias("position", "field"))
@@ -106,7 +106,7 @@ def infer_column_types(
     counters = {"filled": F.count("text")} | {f"{name}_values": fitting(kind) for name, kind in kinds.items()}
     counts = values.groupBy("dataset", "position").agg(*(count.alias(name) for name, count in counters.items()))
     declared = (
-        archive.sparkSession.range(0, 1, numPartitions=1)
+        lines.sparkSession.range(0, 1, numPartitions=1)
         .select(F.explode(names).alias("dataset", "names"))
         .select("dataset", F.posexplode("names").alias("position", "column_name"))
     )
@@ -117,3 +117,9 @@ def infer_column_types(
         .agg(F.max("column_name").alias("column_name"), *(sum_or_zero(name).alias(name) for name in counters))
         .withColumn("inferred_type", F.coalesce(first_that_holds(fits), F.lit("string")))
     )
+
+
+def inferred_schema(column_types: DataFrame, dataset: str) -> StructType:
+    """One dataset's schema out of the result of ``infer_column_types``, which has a row per column."""
+    columns = sorted(column_types.where(F.col("dataset") == dataset).collect(), key=lambda column: column.position)
+    return StructType.fromDDL(", ".join(f"`{column.column_name}` {column.inferred_type}" for column in columns))

@@ -89,6 +89,7 @@ def search(
     texts = queries.groupBy(F.col("query_text").alias("query_id")).agg(F.count("*").alias("weight"))
     vectors = embedder.embed(texts, "query_id", ["query_id", "weight"]).drop("known_tokens")
     found = nearest(vectors if answer_all else vectors.where(is_nonzero("vector")), _items(index), k, recall=recall)
+    # One product may top many lists. Both sides come from a shuffle, so adaptive execution splits its rows.
     return (
         found.withColumnsRenamed({"query_id": "query_text", "item_id": "product_id"})
         .join(index.select("product_id", *SYNCED_COLUMNS), "product_id")

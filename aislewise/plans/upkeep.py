@@ -43,12 +43,12 @@ def export_landing_csv(
 
 
 def cluster_tables(spark: SparkSession, source: Source, *, warehouse: Target = None) -> DataFrame:
-    """Store the core tables ordered by their lookup keys, and summarize the copies by those keys."""
+    """Store copies of the core tables ordered by their lookup keys, and summarize them by those keys."""
     warehouse = open_warehouse(spark, warehouse)
 
     def rewrite(name: str) -> DataFrame:
         first_key, second_key = CLUSTER_KEYS[name]
-        copy = warehouse.replace(name, read_table(spark, source, name), CLUSTER_KEYS[name])
+        copy = warehouse.replace(f"{name}_clustered", read_table(spark, source, name), CLUSTER_KEYS[name])
         return copy.groupBy(F.lit(name).alias("table_name"), F.col(first_key).alias("first_key")).agg(
             F.count("*").alias("row_count"), F.count_distinct(second_key).alias("second_keys")
         )
@@ -64,11 +64,11 @@ def landing_rejects(spark: SparkSession, source: Source, *, warehouse: Target =
 
 def infer_landing_schema(spark: SparkSession, source: Source, *, warehouse: Target = None) -> DataFrame:
     """Infer and store the column types of each landing dataset from all of its archived lines."""
-    columns = parsing.infer_column_types(read_table(spark, source, "landing_lines"))
+    lines = parsing.archived_data_lines(read_table(spark, source, "landing_lines"), *CORE_TABLES)
+    columns = parsing.infer_column_types(lines)
     return open_warehouse(spark, warehouse).replace(_INFERRED_SCHEMAS, columns).drop("position")
 
 
 def inferred_schema(warehouse: Warehouse, dataset: str) -> StructType:
     """The schema that ``infer_landing_schema`` stored for a dataset."""
-    columns = warehouse.read(_INFERRED_SCHEMAS).where(F.col("dataset") == dataset).orderBy("position").collect()
-    return StructType.fromDDL(", ".join(f"`{column.column_name}` {column.inferred_type}" for column in columns))
+    return parsing.inferred_schema(warehouse.read(_INFERRED_SCHEMAS), dataset)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,14 @@ class SharedPath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self._spark, self._path.getParent().toString())
+
+    def draft(self) -> SharedPath:
+        """A fresh name in this folder that Spark's readers skip, to write under before renaming."""
+        return self / f"_draft-{uuid.uuid4().hex}"
+
     def absolute(self) -> SharedPath:
         """The same path with its scheme, no longer relative to any working folder."""
         return SharedPath(self._spark, self._files.makeQualified(self._path).toString())
@@ -38,22 +47,17 @@ class SharedPath:
         return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create this file, which must not exist yet."""
-        stream = self._files.create(self._path, False)
-        try:
+        with closing(self._files.create(self._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def rename(self, target: SharedPath) -> None:
         """Give this file or folder a name that must not be taken yet."""
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot rename {self} to {target}; is another job writing there?")
 

@@ -1,5 +1,6 @@
 """Folders of landing CSV files: every file starts with a header, and every further line is one record."""
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from aislewise.functions.csv_fields import format_value, parse_value
 from aislewise.schemas import TEXT
+from aislewise.sources.files import SharedPath
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -67,12 +69,18 @@ def with_line_numbers(chosen: DataFrame, all_lines: DataFrame) -> DataFrame:
 def write_csv(rows: DataFrame, folder: str, *, single_file: bool = False) -> None:
     """Write rows in the landing format, in place of the folder's earlier export.
 
+    That export stays readable until the new one is complete, and is then kept in ``_superseded`` beside it.
     ``single_file`` sends every row through one task, so it suits only small tables.
     """
     fields = rows.select(*(format_value(F.col(f.name), f.dataType).alias(f.name) for f in rows.schema))
     if single_file:
         fields = fields.repartition(1)
-    fields.write.options(**_CSV_OPTIONS).mode("overwrite").csv(folder)
+    target = SharedPath(rows.sparkSession, folder).absolute()
+    draft = target.parent.draft()
+    fields.write.options(**_CSV_OPTIONS).csv(str(draft))
+    if target.exists():
+        target.rename(target.parent / f"_superseded/{target.name}-{uuid.uuid4().hex}")
+    draft.rename(target)
 
 
 def read_csv_text(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:

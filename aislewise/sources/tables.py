@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.schemas import TABLE_SCHEMAS
 from aislewise.session import prepare
+from aislewise.sources.files import SharedPath
 from aislewise.sources.warehouse import Warehouse
 
 # A folder that holds each table as a file or folder ``<name>.parquet``, or a warehouse they were loaded into.
@@ -22,6 +23,11 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
-def table_files(folder: str, name: str) -> str:
+def table_files(spark: SparkSession, source: Source, name: str) -> str:
     """A path under which a stream finds a table's files, whether it is one file or a growing folder."""
-    return f"{folder}/{{{name}.parquet}}"
+    if isinstance(source, Warehouse):
+        raise TypeError("a stream reads the folder in which files arrive, not a warehouse")
+    if not SharedPath(spark, f"{source}/{name}.parquet").exists():
+        raise FileNotFoundError(f"{source}/{name}.parquet")
+    # A stream accepts a single file only through a pattern.
+    return f"{source}/{{{name}.parquet}}"

@@ -160,7 +160,7 @@ class Table:
             batch_id = last.batch_id
         schema = StructType([field for field in rows.schema if field.name != _DELETED])
         manifest = _Manifest([*kept, number], list(self.key), batch_id, schema.jsonValue())
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+        draft = self.folder.draft()
         rows.write.partitionBy(*self.partition_by).parquet(str(draft))
         (draft / _MANIFEST).write_text(json.dumps(asdict(manifest)))
         draft.rename(self._commit_folder(number))
@@ -268,7 +268,7 @@ class Warehouse:
         """Store a fitted model, if there is one, as the newest version of ``name``."""
         if model is not None:
             versions = self.folder / f"_models/{name}"
-            draft = versions / f"_draft-{uuid.uuid4().hex}"
+            draft = versions.draft()
             model.save(str(draft))
             draft.rename(versions / f"version={_count_numbered(versions, 'version')}")
 

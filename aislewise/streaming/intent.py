@@ -34,16 +34,20 @@ _EVENTS = "clickstream_events"
 
 @dataclass(frozen=True)
 class EventFiles:
-    """A folder in which event files arrive, as landing CSV or as Parquet."""
+    """A folder in which event files arrive, as landing CSV or as Parquet.
+
+    They have the clickstream's columns unless ``schema`` says otherwise. With ``infer_types``, the types of
+    CSV columns are inferred from the files that are there when the stream first starts.
+    """
 
     folder: str
     format: Literal["csv", "parquet"] = "csv"
     schema: StructType | None = None
+    infer_types: bool = False
 
     def append_to_bronze(self, warehouse: Warehouse, pace: Pace = ONCE) -> DataFrame:
         """Append the files that are new to bronze, and return it. A faulty line is kept in ``rescued_line``."""
-        declared = LANDING_SCHEMAS if self.format == "csv" else TABLE_SCHEMAS
-        schema = pinned_schema(warehouse, BRONZE_TABLE, self.schema or declared[_EVENTS])
+        schema = pinned_schema(warehouse, BRONZE_TABLE, lambda: self._first_schema(warehouse.spark))
         reader = pace.reader(warehouse.spark)
         if self.format == "csv":
             lines = read_lines(reader, self.folder).where("is_data")
@@ -53,12 +57,21 @@ class EventFiles:
         bronze = warehouse.table(BRONZE_TABLE, cluster_by=["customer_id"])
         return run_stream(warehouse, bronze, events, bronze.append, pace)
 
+    def _first_schema(self, spark: SparkSession) -> StructType:
+        if self.format == "parquet":
+            return self.schema or TABLE_SCHEMAS[_EVENTS]
+        declared = self.schema or LANDING_SCHEMAS[_EVENTS]
+        if not self.infer_types:
+            return declared
+        lines = read_lines(spark.read, self.folder).where("is_data").withColumn("dataset", F.lit(_EVENTS))
+        return parsing.inferred_schema(parsing.infer_column_types(lines, {_EVENTS: declared}), _EVENTS)
+
 
 def stream_bronze_ingest(
     spark: SparkSession, landing: str, *, warehouse: Target = None, pace: Pace = ONCE
 ) -> DataFrame:
     """Append a landing folder's new clickstream CSV files to the bronze table, losing no line."""
-    return _event_files(None, landing).append_to_bronze(open_warehouse(spark, warehouse), pace)
+    return EventFiles(f"{landing}/{_EVENTS}").append_to_bronze(open_warehouse(spark, warehouse), pace)
 
 
 def stream_silver_scoring(
@@ -70,7 +83,7 @@ def stream_silver_scoring(
     landing: EventFiles | str | None = None,
 ) -> DataFrame:
     """Take new event files through bronze into silver, where each event has its product and score."""
-    flow = IntentFlow(open_warehouse(spark, warehouse), source, _event_files(source, landing))
+    flow = IntentFlow(open_warehouse(spark, warehouse), source, _event_files(spark, source, landing))
     return flow.score_new_events(as_of).select(*intent.SILVER_COLUMNS)
 
 
@@ -88,7 +101,7 @@ def refresh_current_interests(
     The files are those of ``landing`` or, without one, the source's own. With ``pace.every`` the update
     repeats until the process is stopped, its clock running on from ``as_of``.
     """
-    flow = IntentFlow(open_warehouse(spark, warehouse), source, _event_files(source, landing), pace.max_files)
+    flow = IntentFlow(open_warehouse(spark, warehouse), source, _event_files(spark, source, landing), pace.max_files)
     if pace.every:
         behind = now() - as_of
         return flow.keep_updating(pace.every, clock=lambda: now() - behind)
@@ -135,9 +148,9 @@ class IntentFlow:
         return run_stream(warehouse, silver, warehouse.table(BRONZE_TABLE).stream(), store)
 
 
-def _event_files(source: Source | None, landing: EventFiles | str | None) -> EventFiles:
+def _event_files(spark: SparkSession, source: Source, landing: EventFiles | str | None) -> EventFiles:
     if landing is None:
-        return EventFiles(table_files(source, _EVENTS), "parquet")
+        return EventFiles(table_files(spark, source, _EVENTS), "parquet")
     return landing if isinstance(landing, EventFiles) else EventFiles(f"{landing}/{_EVENTS}")
 
 

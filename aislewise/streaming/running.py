@@ -39,7 +39,7 @@ ONCE = Pace()
 
 def stream_table(spark: SparkSession, source: str, name: str, pace: Pace = ONCE) -> DataFrame:
     """The Parquet files of an input table as a stream."""
-    return pace.reader(spark).schema(TABLE_SCHEMAS[name]).parquet(table_files(source, name))
+    return pace.reader(spark).schema(TABLE_SCHEMAS[name]).parquet(table_files(spark, source, name))
 
 
 def run_stream(
@@ -77,11 +77,13 @@ def run_stream(
     return table.read()
 
 
-def pinned_schema(warehouse: Warehouse, name: str, first_schema: StructType) -> StructType:
+def pinned_schema(warehouse: Warehouse, name: str, first_schema: Callable[[], StructType]) -> StructType:
     """The schema that a stream was first started with, so that a restart cannot read its files differently."""
     file = warehouse.progress_folder(name) / "schema.json"
     if not file.exists():
-        file.write_text(first_schema.json())
+        draft = file.parent.draft()
+        draft.write_text(first_schema().json())
+        draft.rename(file)
     return StructType.fromJson(json.loads(file.read_text()))
 
 

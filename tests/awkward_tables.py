@@ -20,7 +20,7 @@ PRODUCTS = ["", "😀", "Ａ", *(f"p{number}" for number in range(1, 13))]
 WORDS = [*(category.lower() for category in CATEGORIES), "style", "casual", "summer", "wool", "30"]
 
 _CATEGORIES = [*CATEGORIES, "Denim", "Denim", "denim", "Denim ", "", None]
-_TEXTS = ['say "hi", ok', "back\\slash\\", "two\nlines", "cr\r\nlf", " padded ", "#", '"', "ünï😀", "", None]
+_TEXTS = ['say "hi", ok', "back\\slash\\", "two\nlines", "cr\r\nlf", "\r", "\0", " padded ", "#", '"', "ünï😀", "", None]
 _AMOUNTS = [None, 0.0, 9.99, 10.25, 19.98, 299.99, 1234.5, -9.99]
 _NAMES = ["Ann", "ANN ", "Aaron", "Anna", "Lena Vo", "Renévo", "a\\b", "a.c", "100%", "😀x", "", None]
 _ROLES = [None, [], [None], ["marketing_role"], ["support_role"], [None, "marketing_role"], ["Marketing_Role"]]

@@ -14,7 +14,7 @@ from aislewise.algorithms.graph import connected_components, page_rank
 from aislewise.algorithms.joins import lookup
 from aislewise.algorithms.neighbors import SearchSizes, nearest
 from aislewise.algorithms.ranking import exact_percentile, number_rows, reaches_percent_rank, with_percent_rank
-from aislewise.algorithms.running import sum_before
+from aislewise.algorithms.running import total_before
 from aislewise.algorithms.temporal import asof_join, covering_join
 from tests.support import NO_BROADCAST, ago, assert_same_rows, physical_plan, rows_of, settings
 
@@ -49,10 +49,11 @@ def test_a_lookup_broadcasts_only_what_is_small_and_otherwise_spreads_the_hot_ke
 
 def test_running_sums_cross_slices_and_treat_null_as_a_group(spark, draw):
     rows = [(draw.choice(["a", "a", "b", None]), place, draw.choice([None, 1, 5])) for place in range(200)]
-    summed = sum_before(
+    summed = total_before(
         table(spark, rows, "key", "place", "value"),
-        "value",
         "before",
+        F.sum,
+        "value",
         groups=["key"],
         slices=F.floor(F.col("place") / 7),
         order=["place"],
@@ -124,7 +125,8 @@ def test_components_follow_long_chains_and_stars(spark, draw, edges_per_task):
     assert sorted(groups.values()) == [sorted(chain), sorted(star), ["x", "y"]]
 
 
-def test_page_rank_equals_power_iteration_with_a_hub_split_in_parts(spark, draw):
+@pytest.mark.parametrize("conditions", [{}, NO_BROADCAST])
+def test_page_rank_equals_power_iteration_also_with_a_hub_split_in_parts(spark, draw, conditions):
     size = 30
     pairs = {(0, target) for target in range(1, 25)} | {(draw.randrange(20), draw.randrange(25)) for _ in range(50)}
     links = [(node, target, draw.randint(1, 5)) for node, target in pairs]
@@ -137,7 +139,8 @@ def test_page_rank_equals_power_iteration_with_a_hub_split_in_parts(spark, draw)
         ranks = 0.15 / size + 0.85 * ranks @ (flow / flow.sum(axis=1, keepdims=True))
 
     nodes, links = spark.range(size).toDF("node"), table(spark, links, "node", "target", "weight")
-    assert_same_rows(rows_of(page_rank(nodes, links, iterations=7, edges_per_task=5)), list(enumerate(ranks)))
+    with settings(spark, conditions):
+        assert_same_rows(rows_of(page_rank(nodes, links, iterations=7, edges_per_task=5)), list(enumerate(ranks)))
 
 
 @pytest.mark.parametrize("small_basket", [1, 5, 100])

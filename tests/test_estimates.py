@@ -56,7 +56,7 @@ def test_browse_rank_equals_twenty_dense_iterations(spark):
     source = sample_tables("sf0.01")
     ranks = dict(rows_of(journeys.product_browse_rank(spark, source)))
     place = {product_id: number for number, product_id in enumerate(ranks)}
-    assert len(place) == sql_table(duckdb_over(source), "FROM products").num_rows
+    assert len(place) == len(query(source, "FROM products"))
     flow = np.zeros((len(place), len(place)))
     for node, target, weight in query(source, SQL["browse_links"]).itertuples(index=False):
         flow[place[node], place[target]] = weight

@@ -9,9 +9,11 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from aislewise.algorithms.joins import lookup
 from aislewise.plans import upkeep
 from aislewise.schemas import CLUSTER_KEYS, CORE_TABLES, LANDING_SCHEMAS
 from aislewise.sources import warehouse as warehouse_module
@@ -20,7 +22,7 @@ from aislewise.sources.scratch import materialize, scratch_scope, shared_folder
 from aislewise.sources.tables import read_table
 from aislewise.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, duckdb_over, rows_of, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, duckdb_over, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,19 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert rows_of(warehouse.read("numbers")) == [(0,), (1,)]
 
 
+def test_tasks_that_are_lost_halfway_neither_lose_nor_double_rows(spark, warehouse):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = spark.range(0, 900, numPartitions=3).selectExpr("id", "id % 2 AS key")
+    with settings(spark, NO_BROADCAST):
+        joined = lookup(rows.mapInArrow(lose_first_attempt, rows.schema), spark.range(2).toDF("key"), "key", "inner")
+        stored = warehouse.replace("numbers", joined.mapInArrow(lose_first_attempt, joined.schema))
+    assert rows_of(stored, "id", "key") == rows_of(rows)
+
+
 def test_a_replayed_batch_is_appended_once(spark, warehouse):
     table = warehouse.table("log")
     for batch_id in (0, 0, 1, 1):
@@ -116,7 +131,7 @@ def test_clustered_copies_hold_all_rows_in_files_whose_ranges_only_touch(spark,
     )
     assert_matches_sql(summary, duckdb_over(awkward), " UNION ALL ".join(counts))
     for name, keys in CLUSTER_KEYS.items():
-        copy = warehouse.read(name)
+        copy = warehouse.read(f"{name}_clustered")
         assert rows_of(copy) == rows_of(read_table(spark, awkward, name))
         files = [pq.ParquetFile(local(file)).read(keys).to_pylist() for file in sorted(copy.inputFiles())]
         in_order = [[(row[key] is not None, row[key]) for key in keys] for row in itertools.chain(*files)]
@@ -129,6 +144,7 @@ def test_an_export_reads_back_whole_and_a_rerun_replaces_it(spark, awkward, ware
     for name in CORE_TABLES:
         folder, schema = warehouse.folder / f"export/{name}", LANDING_SCHEMAS[name]
         (file,) = local(folder).glob("*.csv")
+        assert list(local(folder.parent).glob(f"_superseded/{name}-*/*.csv"))
         assert file.read_text(encoding="utf-8").startswith(",".join(schema.names) + "\n")
         scalars = [field.name for field in schema if field.dataType.typeName() != "array"]
         original = read_table(spark, awkward, name).select(scalars).replace("", None)

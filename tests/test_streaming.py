@@ -57,6 +57,19 @@ def test_bronze_takes_each_file_once_and_loses_no_line(run, tmp_path, warehouse)
     assert rows_of(other_schema.append_to_bronze(warehouse), "event_id") == [(None,), ("e1",), ("e1",), ("e2",)]
 
 
+def test_bronze_can_infer_its_types_once_and_then_rescues_what_does_not_fit(tmp_path, warehouse):
+    files = intent.EventFiles(str(tmp_path / "clickstream_events"), infer_types=True)
+    for line in ("1,s,c,,search,,Denim,2024-01-31T12:00:00,,", "two,s,c,,search,,Denim,,,"):
+        deliver_csv(tmp_path, "clickstream_events", line)
+        bronze = files.append_to_bronze(warehouse)
+    assert rows_of(bronze, "event_id", "event_time", "rescued_line") == [(None, None, line), (1, SNAPSHOT_TIME, None)]
+
+
+def test_a_stream_refuses_a_source_without_its_table(run):
+    with pytest.raises(FileNotFoundError, match="clickstream_events"):
+        run(clickstream.stream_dedupe_events)
+
+
 def test_scores_stay_as_ingested_and_customers_age_out(run, arrive, warehouse):
     def interests(as_of):
         return run(intent.refresh_current_interests, as_of=as_of)
