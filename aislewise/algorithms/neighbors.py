@@ -72,7 +72,7 @@ def nearest(
         return _scan(queries.select("query_id", "vector").toArrow(), items, k)
 
     # Ties go to the lower id, so only the first k copies of a vector can ever be returned.
-    items = materialize(top_k(items, ["vector"], ["item_id"], k).select("item_id", "vector"))
+    items = materialize(top_k(items, [F.xxhash64("vector"), "vector"], ["item_id"], k).select("item_id", "vector"))
     if items.isEmpty():
         return _scan(queries.limit(0).toArrow(), items, k)
     cells = _Cells.build(items, sizes)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup
-from aislewise.algorithms.running import Order, total_before
+from aislewise.algorithms.running import Columns, total_before
 from aislewise.sources.scratch import materialize
 
 
-def top_k(rows: DataFrame, groups: Sequence[str], order: Order, k: int, *, ties: bool = False) -> DataFrame:
+def top_k(rows: DataFrame, groups: Columns, order: Columns, k: int, *, ties: bool = False) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``rank``. With ``ties``, equal rows share a rank.
 
     Spark applies a limit on a rank before the shuffle too, so each task sends on only its own best rows.
@@ -19,12 +19,12 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Order, k: int, *, ties:
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def first_per_group(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+def first_per_group(rows: DataFrame, groups: Sequence[str], order: Columns) -> DataFrame:
     """The first row of each group."""
     return top_k(rows, groups, order, 1).drop("rank")
 
 
-def number_rows(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+def number_rows(rows: DataFrame, groups: Sequence[str], order: Columns) -> DataFrame:
     """Number all rows of each group from 1 in ``rank``. A large group is numbered in sorted ranges."""
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     # The ranges come from a sample, so they are stored before two steps rely on them.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import union_all
 
-Order = Sequence[Column | str]
+Columns = Sequence[Column | str]
 
 
 def total_before(
@@ -18,7 +18,7 @@ def total_before(
     *,
     groups: Sequence[str],
     slices: Column,
-    order: Order,
+    order: Columns,
 ) -> DataFrame:
     """Add ``name``: the ``total`` (sum, min or max) of ``value`` over the group's earlier rows, or null.
 
@@ -46,5 +46,5 @@ def total_before(
     )
 
 
-def _earlier_rows(groups: Order, order: Order) -> WindowSpec:
+def _earlier_rows(groups: Columns, order: Columns) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

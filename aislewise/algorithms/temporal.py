@@ -1,6 +1,8 @@
 """Joins on time that pick one partner per row without pairing up all rows of a key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +20,25 @@ def asof_join(rows: DataFrame, marks: DataFrame, on: Sequence[str], time: str) -
     wins. ``mark`` is a struct of ``time`` and ``value``, or null. Null keys and times never match.
 
     Rows and marks are merged into one timeline per key, which is scanned hour by hour in parallel.
+    ``rows`` is read several times, so it should be stored.
     """
-    placed = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in [*on, time]))
-    per_instant = marks.dropna(subset=[*on, "time"]).groupBy(*on, "time").agg(F.max("value").alias("value"))
-    timeline = union_all(
-        [
-            per_instant.select(*on, "time", F.struct("time", "value").alias("_mark")),
-            rows.where(placed).select(*on, F.col(time).alias("time"), F.struct("*").alias("_row")),
-        ]
+    is_placed = reduce(and_, (F.col(name).isNotNull() for name in [*on, time]))
+    probes = rows.where(is_placed).select(*on, F.col(time).alias("time"), F.struct("*").alias("_row"))
+    hour = period_number("time", HOUR_SECONDS)
+    probed_hours = probes.groupBy(*on, hour.alias("_hour")).agg(F.min("time").alias("_first"))
+
+    # Of an hour's marks up to its first row, or of all if it has none, only the latest can ever be chosen.
+    rivals = F.when(F.col("time") > F.col("_first"), F.col("time"))
+    contenders = (
+        lookup(marks.dropna(subset=[*on, "time"]).withColumn("_hour", hour), materialize(probed_hours), [*on, "_hour"])
+        .groupBy(*on, "_hour", rivals)
+        .agg(F.max(F.struct("time", "value")).alias("_mark"))
+        .select(*on, "_mark.time", "_mark")
     )
     is_row = F.col("_row").isNotNull()
-    hours = period_number("time", HOUR_SECONDS)
-    scanned = total_before(timeline, "mark", F.max, "_mark", groups=on, slices=hours, order=["time", is_row])
-    return union_all([scanned.where(is_row).select("_row.*", "mark"), rows.where(~placed)])
+    timeline = union_all([contenders, probes])
+    scanned = total_before(timeline, "mark", F.max, "_mark", groups=on, slices=hour, order=["time", is_row])
+    return union_all([scanned.where(is_row).select("_row.*", "mark"), rows.where(~is_placed)])
 
 
 def covering_join(points: DataFrame, intervals: DataFrame, on: Sequence[str], time: str) -> DataFrame:

@@ -15,7 +15,7 @@ from aislewise.sources.scratch import materialize
 # A product is linked to this many that its viewer discovered right after it within the hour.
 _FOLLOWERS = 4
 # The model keeps this many related products for each product.
-_RELATED = 15
+_RELATED = 10
 # Viewers added to each product's own, so that one coincidence on a rare product counts for little.
 _SHRINKAGE = 10
 # Popularity is scaled down so far that it only fills lists and breaks ties.

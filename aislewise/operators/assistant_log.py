@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from aislewise.algorithms.joins import lookup, union_all
 from aislewise.functions import strict_json
 from aislewise.functions.text import strip_space
-from aislewise.operators.recommendations import document
 from aislewise.operators.retrieval import TOP_PRODUCTS
 from aislewise.sources.scratch import materialize
 
@@ -35,14 +34,13 @@ def parse_requests(calls: DataFrame) -> DataFrame:
 
 def respond(requests: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Each parsed request with its customer's products and response document; nulls if it was malformed."""
-    answered = F.col("customer_id").isNotNull()
     return lookup(requests, recommendations, "customer_id").select(
         "call_id",
-        answered.alias("answered"),
+        F.col("customer_id").isNotNull().alias("answered"),
         "customer_id",
         "query_text",
         F.array_join("products.product_id", "|").alias("product_ids"),
-        F.when(answered, document()).alias("response_text"),
+        F.col("document").alias("response_text"),
     )
 
 

@@ -1,8 +1,9 @@
 """Interests as they stood at many moments in the past."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup, union_all
@@ -28,24 +29,27 @@ def session_start_interests(
     day's midnight and decayed as a whole afterwards. A session's history is then the totals of the days
     before, plus a running sum through its own day.
     """
-    timed = filled(events, "customer_id", "event_time")
+    customer_day = ["customer_id", "day"]
     midnight = utc_midnight("day")
-    instants = (
-        with_product_category(timed, products)
-        .withColumn("day", utc_date("event_time"))
-        .groupBy("customer_id", "category", "day", "event_time")
-        .agg(F.sum(scoring.score(midnight)).alias("score"))
-    )
-    starts = (
+    timed = filled(events, "customer_id", "event_time").withColumn("day", utc_date("event_time"))
+    starts = materialize(
         filled(timed, "session_id")
         .groupBy("session_id", "customer_id")
-        .agg(F.min("event_time").alias("event_time"))
-        .withColumn("day", utc_date("event_time"))
+        .agg(F.min("event_time").alias("event_time"), F.min("day").alias("day"))
     )
-    instants, starts = concurrently(events.sparkSession, lambda: materialize(instants), lambda: materialize(starts))
+    start_days = starts.groupBy(customer_day).agg(F.max("event_time").alias("last_start"))
+    carried = _contenders(_scores_at_midnight(with_product_category(timed, products), start_days, days, scoring))
 
-    carried = materialize(_contenders(_scores_at_midnight(instants, starts, days, scoring)))
-    probes = lookup(starts, carried, ["customer_id", "day"], "inner")
+    # Most events come after the last start of their day, and count only through that day's total.
+    ahead_of_a_start = lookup(timed, start_days, customer_day, "inner").where(F.col("event_time") < F.col("last_start"))
+    instants = (
+        with_product_category(ahead_of_a_start, products)
+        .groupBy(*customer_day, "category", "event_time")
+        .agg(F.sum(scoring.score(midnight)).alias("score"))
+    )
+    carried, instants = concurrently(events.sparkSession, partial(materialize, carried), partial(materialize, instants))
+
+    probes = lookup(starts, carried, customer_day, "inner")
     is_start = F.col("session_id").isNotNull()
     scanned = total_before(
         union_all([probes, instants]),
@@ -65,26 +69,33 @@ def session_start_interests(
     )
 
 
-def _scores_at_midnight(instants: DataFrame, starts: DataFrame, days: int, scoring: Scoring) -> DataFrame:
+def _scores_at_midnight(events: DataFrame, start_days: DataFrame, days: int, scoring: Scoring) -> DataFrame:
     """For each day on which a customer starts a session: what each category has ``carried`` into it.
 
     ``gained`` is what the day itself adds. A category first browsed on that day has carried null.
     """
-    after_midnight = F.col("event_time") > utc_midnight("day")
-    daily = instants.groupBy("customer_id", "category", F.col("day").alias("past_day")).agg(
-        F.sum("score").alias("whole_day"), F.sum(F.when(after_midnight, F.col("score"))).alias("after_midnight")
+    score = scoring.score(utc_midnight("day"))
+    daily = events.groupBy("customer_id", "category", F.col("day").alias("past_day")).agg(
+        F.sum(score).alias("whole_day"),
+        F.sum(F.when(F.col("event_time") > utc_midnight("day"), score)).alias("after_midnight"),
     )
-    windows = (
-        starts.select("customer_id", "day")
-        .distinct()
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
-        .withColumn("past_day", F.date_sub("day", "age"))
+
+    # In a calendar cut into periods as long as a window, each window lies within two adjacent ones.
+    def period_of(day: str) -> Column:
+        return F.floor(F.unix_date(day) / (days + 1))
+
+    age = F.datediff("day", "past_day")
+    in_window = F.when(age == days, F.col("after_midnight")).when(age > 0, F.col("whole_day"))
+    return (
+        start_days.withColumn("period", F.explode(F.array(period_of("day") - 1, period_of("day"))))
+        .join(daily.withColumn("period", period_of("past_day")), ["customer_id", "period"])
+        .where(age.between(0, days))
+        .groupBy("customer_id", "day", "category")
+        .agg(
+            F.sum(in_window * scoring.decay(utc_midnight("past_day"), utc_midnight("day"))).alias("carried"),
+            sum_or_zero(F.when(age == 0, F.col("whole_day"))).alias("gained"),
+        )
     )
-    in_window = F.when(F.col("age") == days, F.col("after_midnight")).when(F.col("age") > 0, F.col("whole_day"))
-    carried = F.sum(in_window * scoring.decay(utc_midnight("past_day"), utc_midnight("day")))
-    joined = windows.join(daily, ["customer_id", "past_day"])
-    gained = sum_or_zero(F.when(F.col("age") == 0, F.col("whole_day")))
-    return joined.groupBy("customer_id", "day", "category").agg(carried.alias("carried"), gained.alias("gained"))
 
 
 def _contenders(midnight_scores: DataFrame) -> DataFrame:

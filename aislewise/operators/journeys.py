@@ -107,7 +107,7 @@ def purchase_attribution(purchases: DataFrame, events: DataFrame, days: int = 7)
     precedence = F.struct("event_id", (-F.unix_micros("landed_at")).alias("earliness"), "referrer")
     touches = identified(events).where(~F.col("event_type").eqNullSafe("purchase"))
     marks = touches.select("customer_id", F.col("event_time").alias("time"), precedence.alias("value"))
-    sales = distinct_purchases(purchases, "customer_id", "total_amount", "purchase_date")
+    sales = materialize(distinct_purchases(purchases, "customer_id", "total_amount", "purchase_date"))
     is_recent = seconds_between("mark.time", "purchase_date") < days * DAY_SECONDS
     return (
         asof_join(sales, marks, ["customer_id"], "purchase_date")

@@ -9,7 +9,7 @@ from aislewise.functions.text import empty_to_null, strip_space
 from aislewise.operators.embedding import Embedder
 from aislewise.operators.events import filled
 from aislewise.operators.generation import TextGenerator
-from aislewise.operators.retrieval import SYNCED_COLUMNS, TOP_PRODUCTS, search, with_products
+from aislewise.operators.retrieval import SYNCED_COLUMNS, TOP_PRODUCTS, product_lists, search, with_products
 from aislewise.sources.scratch import materialize
 
 # The categories assumed for a customer without interests, and the words that end every search text.
@@ -40,7 +40,7 @@ def recommend(
     generator: TextGenerator | None = None,
     k: int = TOP_PRODUCTS,
 ) -> DataFrame:
-    """One row per customer with the ``query_text`` and the list of ``products``, each with its ``reasoning``.
+    """One row per customer with ``query_text``, the list of ``products`` and the JSON ``document`` for the portal.
 
     Customers with the same interests share one search and one set of reasons, so the calls to a costly
     ``generator`` do not grow with the number of customers. Products already bought stay eligible.
@@ -56,7 +56,9 @@ def recommend(
         )
         matches = matches.withColumn("reasoning", generator.answer(request))
         reason = F.coalesce(empty_to_null(strip_space("reasoning")), reason)
-    return with_products(queries, matches.withColumn("reasoning", reason))
+    lists = product_lists(matches.withColumn("reasoning", reason)).withColumn("document", _document())
+    # An empty catalog leaves no lists, but every customer still gets a document.
+    return with_products(queries, lists).withColumn("document", F.coalesce("document", _document()))
 
 
 def _stock_reason() -> Column:
@@ -77,7 +79,6 @@ def only_fields(records: Column | str, *fields: str) -> Column:
     return F.transform(records, lambda record: F.struct(*(record[name].alias(name) for name in fields)))
 
 
-def document() -> Column:
-    """A row of ``recommend`` as the JSON document that the portal reads."""
+def _document() -> Column:
     products = only_fields("products", *DOCUMENT_FIELDS).alias("recommended_products")
     return strict_json.render(F.struct(products, stock_summary().alias("reasoning")))

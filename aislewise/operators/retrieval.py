@@ -97,11 +97,15 @@ def search(
     )
 
 
-def with_products(queries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add ``products`` to every row: the ``matches`` for its ``query_text`` as a list, in rank order."""
-    details = [name for name in matches.columns if name not in ("query_text", "rank")]
-    lists = materialize(matches.groupBy("query_text").agg(ranked_list(*details).alias("products")))
-    return lookup(queries, lists, "query_text").withColumn("products", F.coalesce("products", F.array()))
+def product_lists(matches: DataFrame) -> DataFrame:
+    """One row per ``query_text``, with its matches as the list ``products`` in rank order."""
+    details = matches.drop("query_text", "rank").columns
+    return matches.groupBy("query_text").agg(ranked_list(*details).alias("products"))
+
+
+def with_products(queries: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add to every row the columns of its text's row of ``product_lists``. Without one, ``products`` is empty."""
+    return lookup(queries, materialize(lists), "query_text").withColumn("products", F.coalesce("products", F.array()))
 
 
 def product_rows(customers: DataFrame) -> DataFrame:
@@ -115,7 +119,7 @@ def match_customers(
     queries: DataFrame, index: DataFrame, embedder: Embedder, k: int = TOP_PRODUCTS, recall: float | None = None
 ) -> DataFrame:
     """``search`` for each customer's ``query_text``. A text that many share is searched once."""
-    return product_rows(with_products(queries, search(queries, index, embedder, k, recall=recall)))
+    return product_rows(with_products(queries, product_lists(search(queries, index, embedder, k, recall=recall))))
 
 
 def product_neighbors(index: DataFrame, k: int = TOP_PRODUCTS, recall: float | None = TARGET_RECALL) -> DataFrame:

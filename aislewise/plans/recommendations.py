@@ -75,8 +75,7 @@ def recommend_all_customers(
     warehouse = open_warehouse(spark, warehouse)
     recommender = Recommender.refresh(spark, source, as_of, warehouse, embedder)
     recommended = recommender.recommend(read_table(spark, source, "customer_profiles"), generator)
-    documents = recommended.withColumn("document", recommendations.document())
-    return retrieval.product_rows(warehouse.replace("customer_recommendations", documents))
+    return retrieval.product_rows(warehouse.replace("customer_recommendations", recommended))
 
 
 def recommendation_context(
