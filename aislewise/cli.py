@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from aislewise import clock, plans, streaming
 from aislewise.session import build_session
+from aislewise.sources.jdbc import Database
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.running import Pace
 
@@ -52,6 +53,7 @@ _OPTIONS = {
     "candidates": {"type": int, "help": "how many products the model may choose from"},
     "strict": {"action": argparse.BooleanOptionalAction, "help": "fail on a faulty line or a failed check"},
     "single_file": {"action": "store_true", "help": "write one file per table; only for small tables"},
+    "database": {"type": Database, "help": "also publish to the offer table at this JDBC URL"},
     "embedder": {"type": pkgutil.resolve_name, "help": "your own Embedder, as module:name"},
     "generator": {"type": pkgutil.resolve_name, "help": "your own TextGenerator, as module:name"},
 }

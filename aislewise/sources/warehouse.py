@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -66,8 +65,13 @@ class Table:
     cluster_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
+    @property
+    def progress_folder(self) -> SharedPath:
+        """Where the stream that feeds this table keeps its checkpoint and schema, so that they go with it."""
+        return self.folder / "_progress"
+
     def exists(self) -> bool:
-        return self._commit_folder(0).exists()
+        return bool(self.folder.numbered("commit"))
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -96,8 +100,10 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table."""
+        if self.key:
+            raise ValueError(f"{self.folder} has a key, so it is changed by upsert")
         manifest = self._manifest()
-        if not _is_stored(manifest, batch_id):
+        if not self._has_batch(manifest, batch_id):
             self._commit(self._laid_out(rows), manifest, manifest.live if manifest else [], batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, delete: DataFrame | None = None) -> None:
@@ -106,8 +112,10 @@ class Table:
         Keys must be distinct. Only the changes are written; readers apply them until there are enough
         to be worth folding in.
         """
+        if not self.key:
+            raise ValueError(f"{self.folder} has no key to upsert by")
         manifest = self._manifest()
-        if _is_stored(manifest, batch_id):
+        if self._has_batch(manifest, batch_id):
             # A stateful stream saves its state only when the batch is computed in full.
             rows.write.format("noop").mode("append").save()
             return
@@ -133,8 +141,15 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The commit folders that new readers no longer need."""
-        live = set(self._required_manifest().live)
-        return [str(self._commit_folder(number)) for number in range(max(live)) if number not in live]
+        stored, live = self.folder.numbered("commit"), set(self._required_manifest().live)
+        return [str(self._commit_folder(number)) for number in stored if number not in live]
+
+    def _has_batch(self, manifest: _Manifest | None, batch_id: int | None) -> bool:
+        if batch_id is None or manifest is None or manifest.batch_id is None:
+            return False
+        if batch_id < manifest.batch_id:
+            raise RuntimeError(f"{self.folder} is ahead of its stream; was the stream's checkpoint lost?")
+        return batch_id == manifest.batch_id
 
     def _fold(self, changes: DataFrame, manifest: _Manifest, batch_id: int | None) -> None:
         """Fold the pending upserts into one, and into the base once they reach a quarter of its size."""
@@ -159,6 +174,10 @@ class Table:
         if batch_id is None and last:
             batch_id = last.batch_id
         schema = StructType([field for field in rows.schema if field.name != _DELETED])
+        if kept:
+            offered, schema = schema, StructType.fromJson(last.schema)
+            if {field.simpleString() for field in offered} != {field.simpleString() for field in schema}:
+                raise ValueError(f"{offered.simpleString()} differs from the schema of {self.folder}")
         manifest = _Manifest([*kept, number], list(self.key), batch_id, schema.jsonValue())
         draft = self.folder.draft()
         rows.write.partitionBy(*self.partition_by).parquet(str(draft))
@@ -169,10 +188,10 @@ class Table:
         return self.folder / f"commit={number}"
 
     def _manifest(self) -> _Manifest | None:
-        commits = _count_numbered(self.folder, "commit")
+        commits = self.folder.numbered("commit")
         if not commits:
             return None
-        return _Manifest(**json.loads((self._commit_folder(commits - 1) / _MANIFEST).read_text()))
+        return _Manifest(**json.loads((self._commit_folder(commits[-1]) / _MANIFEST).read_text()))
 
     def _required_manifest(self) -> _Manifest:
         manifest = self._manifest()
@@ -186,23 +205,6 @@ class Table:
         return reader.parquet(*(f"{self.folder}/commit={number}" for number in commits))
 
 
-def _count_numbered(folder: SharedPath, label: str) -> int:
-    """How many folders ``label=0``, ``label=1`` and so on exist. They have no gaps, so none need be listed."""
-
-    def is_missing(number: int) -> bool:
-        return not (folder / f"{label}={number}").exists()
-
-    bound = 0
-    while not is_missing(bound):
-        bound = 2 * bound + 1
-    return bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_missing)
-
-
-def _is_stored(manifest: _Manifest | None, batch_id: int | None) -> bool:
-    stored_up_to = manifest.batch_id if manifest else None
-    return batch_id is not None and stored_up_to is not None and batch_id <= stored_up_to
-
-
 def _newest(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     values = F.struct(*(name for name in columns if name not in key), _DELETED)
     return changes.groupBy(*key).agg(F.max_by(values, "commit").alias("_values")).select(*key, "_values.*")
@@ -270,19 +272,16 @@ class Warehouse:
             versions = self.folder / f"_models/{name}"
             draft = versions.draft()
             model.save(str(draft))
-            draft.rename(versions / f"version={_count_numbered(versions, 'version')}")
+            number = max(versions.numbered("version"), default=-1) + 1
+            draft.rename(versions / f"version={number}")
 
     def model_folder(self, name: str) -> str:
         """Where the newest version of a model lies, for its class's ``load``."""
         versions = self.folder / f"_models/{name}"
-        count = _count_numbered(versions, "version")
-        if not count:
+        numbers = versions.numbered("version")
+        if not numbers:
             raise FileNotFoundError(f"no model is stored at {versions}")
-        return f"{versions}/version={count - 1}"
-
-    def progress_folder(self, stream: str) -> SharedPath:
-        """Where a stream keeps its checkpoint and schema."""
-        return self.folder / f"_progress/{stream}"
+        return f"{versions}/version={numbers[-1]}"
 
 
 # Where a job stores its results: a warehouse, a warehouse's folder, or ``None`` for a temporary one.

@@ -19,7 +19,7 @@ def stream_dedupe_events(spark: SparkSession, source: str, *, warehouse: Target
     warehouse = open_warehouse(spark, warehouse)
     table = warehouse.table("distinct_events", key=["event_id"])
     earliest = first_deliveries(stream_table(spark, source, "clickstream_events", pace))
-    return run_stream(warehouse, table, earliest, table.upsert, pace)
+    return run_stream(table, earliest, table.upsert, pace)
 
 
 def stream_category_trends(
@@ -30,7 +30,7 @@ def stream_category_trends(
     table = warehouse.table("category_trends", key=["window_start", "category"])
     events = stream_table(spark, source, "clickstream_events", pace)
     windows = activity.sliding_category_interest(events, read_table(spark, source, "products"))
-    return run_stream(warehouse, table, windows, table.upsert, pace)
+    return run_stream(table, windows, table.upsert, pace)
 
 
 def stream_churn_alerts(
@@ -49,7 +49,7 @@ def stream_churn_alerts(
         news = seen.join(alerts.read(), ["customer_id", "first_landed_at"], "anti") if alerts.exists() else seen
         alerts.upsert(news, batch_id)
 
-    return run_stream(warehouse, alerts, first_sightings, store, pace)
+    return run_stream(alerts, first_sightings, store, pace)
 
 
 def stream_customer_visits(
@@ -77,4 +77,4 @@ def stream_customer_visits(
         absorbed = grouped.where(~F.col("is_new") & (F.col("started_at") != F.col("visit_start")))
         visits.upsert(merged.where("has_changed").drop("has_changed"), batch_id, delete=absorbed)
 
-    return run_stream(warehouse, visits, stream_table(spark, source, "clickstream_events", pace), store, pace)
+    return run_stream(visits, stream_table(spark, source, "clickstream_events", pace), store, pace)

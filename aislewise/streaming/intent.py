@@ -47,15 +47,15 @@ class EventFiles:
 
     def append_to_bronze(self, warehouse: Warehouse, pace: Pace = ONCE) -> DataFrame:
         """Append the files that are new to bronze, and return it. A faulty line is kept in ``rescued_line``."""
-        schema = pinned_schema(warehouse, BRONZE_TABLE, lambda: self._first_schema(warehouse.spark))
+        bronze = warehouse.table(BRONZE_TABLE, cluster_by=["customer_id"])
+        schema = pinned_schema(bronze, lambda: self._first_schema(warehouse.spark))
         reader = pace.reader(warehouse.spark)
         if self.format == "csv":
             lines = read_lines(reader, self.folder).where("is_data")
             events = parsing.rescued_records(parsing.parse_lines(lines, schema))
         else:
             events = reader.schema(schema).parquet(self.folder)
-        bronze = warehouse.table(BRONZE_TABLE, cluster_by=["customer_id"])
-        return run_stream(warehouse, bronze, events, bronze.append, pace)
+        return run_stream(bronze, events, bronze.append, pace)
 
     def _first_schema(self, spark: SparkSession) -> StructType:
         if self.format == "parquet":
@@ -145,7 +145,7 @@ class IntentFlow:
             scored = intent.silver_events(events, products, as_of, self.scoring)
             silver.append(scored.withColumn("event_week", _week_of(F.col("event_time"))), batch_id)
 
-        return run_stream(warehouse, silver, warehouse.table(BRONZE_TABLE).stream(), store)
+        return run_stream(silver, warehouse.table(BRONZE_TABLE).stream(), store)
 
 
 def _event_files(spark: SparkSession, source: Source, landing: EventFiles | str | None) -> EventFiles:

@@ -36,7 +36,7 @@ def stream_lifetime_value(
             F.max("purchase_date").alias("last_purchase_at"),
         )
     )
-    return run_stream(warehouse, table, totals, table.upsert, pace)
+    return run_stream(table, totals, table.upsert, pace)
 
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +80,7 @@ def stream_cart_conversions(
         pairs.upsert(found, batch_id, delete=withdrawn)
 
     events, purchases = (stream_table(spark, source, name, pace) for name in ("clickstream_events", "purchase_history"))
-    return run_stream(warehouse, pairs, _distinct_carts_and_sales(events, purchases), store, pace)
+    return run_stream(pairs, _distinct_carts_and_sales(events, purchases), store, pace)
 
 
 def _distinct_carts_and_sales(events: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from aislewise.schemas import TABLE_SCHEMAS
 from aislewise.session import prepare
 from aislewise.sources.scratch import scratch_scope
 from aislewise.sources.tables import table_files
-from aislewise.sources.warehouse import Table, Warehouse
+from aislewise.sources.warehouse import Table
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,7 @@ def stream_table(spark: SparkSession, source: str, name: str, pace: Pace = ONCE)
 
 
 def run_stream(
-    warehouse: Warehouse,
-    table: Table,
-    stream: DataFrame,
-    store: Callable[[DataFrame, int | None], None],
-    pace: Pace = ONCE,
+    table: Table, stream: DataFrame, store: Callable[[DataFrame, int | None], None], pace: Pace = ONCE
 ) -> DataFrame:
     """Run the stream that feeds ``table``, going on from its last run, and return the table.
 
@@ -57,14 +53,14 @@ def run_stream(
     """
 
     def store_batch(batch: DataFrame, batch_id: int | None) -> None:
-        with scratch_scope(warehouse.spark):
+        with scratch_scope(table.spark):
             store(batch, batch_id)
 
     trigger = {"processingTime": f"{pace.every.total_seconds()} seconds"} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(store_batch)
-        .option("checkpointLocation", str(warehouse.progress_folder(table.folder.name) / "checkpoint"))
+        .option("checkpointLocation", str(table.progress_folder / "checkpoint"))
         .trigger(**trigger)
         .start()
     )
@@ -73,13 +69,13 @@ def run_stream(
     finally:
         query.stop()
     if not table.exists():
-        store_batch(warehouse.spark.createDataFrame([], stream.schema).limit(0), None)
+        store_batch(table.spark.createDataFrame([], stream.schema).limit(0), None)
     return table.read()
 
 
-def pinned_schema(warehouse: Warehouse, name: str, first_schema: Callable[[], StructType]) -> StructType:
-    """The schema that a stream was first started with, so that a restart cannot read its files differently."""
-    file = warehouse.progress_folder(name) / "schema.json"
+def pinned_schema(table: Table, first_schema: Callable[[], StructType]) -> StructType:
+    """The schema that a table's stream first started with, so that a restart cannot read its files differently."""
+    file = table.progress_folder / "schema.json"
     if not file.exists():
         draft = file.parent.draft()
         draft.write_text(first_schema().json())

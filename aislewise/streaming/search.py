@@ -41,7 +41,7 @@ def sync_product_index(
         index.upsert(rows, batch_id, delete=changes.where(is_delete))
         applied.upsert(changes.select("product_id", "change_id"), batch_id)
 
-    synced = run_stream(warehouse, index, stream_table(spark, source, "product_changes", pace), store, pace)
+    synced = run_stream(index, stream_table(spark, source, "product_changes", pace), store, pace)
     return retrieval.probe_index(retrieval.with_sync_state(synced, products), PROBE_TEXT, embedder)
 
 
@@ -82,4 +82,4 @@ def stream_live_offers(
     events = identified(stream_table(spark, source, "clickstream_events", pace))
     recent = retrieval.recent_searches(events, as_of, terms.valid_days)
     searches = recent.select("customer_id", "session_id", *EVENT_ORDER, F.col("search_term").alias("query_text"))
-    return run_stream(warehouse, live, searches, store, pace).drop("event_id", "landed_at")
+    return run_stream(live, searches, store, pace).drop("event_id", "landed_at")

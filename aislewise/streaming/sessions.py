@@ -36,7 +36,7 @@ def maintain_active_sessions(
         table.upsert(sessions.merge_sessions(contributions, products, snapshots), batch_id)
 
     arriving = sessions.event_contributions(stream_table(spark, source, "clickstream_events", pace))
-    return sessions.describe_sessions(run_stream(warehouse, table, arriving, store, pace), as_of)
+    return sessions.describe_sessions(run_stream(table, arriving, store, pace), as_of)
 
 
 def upsert_session_store(spark: SparkSession, source: str, *, warehouse: Target = None, pace: Pace = ONCE) -> DataFrame:
@@ -54,6 +54,6 @@ def upsert_session_store(spark: SparkSession, source: str, *, warehouse: Target
             partial(quarantine.append, rejected(checked), batch_id),
         )
 
-    current = run_stream(warehouse, table, stream_table(spark, source, "session_writes", pace), store, pace)
+    current = run_stream(table, stream_table(spark, source, "session_writes", pace), store, pace)
     shown = ("customer_id", "last_seen", "current_category", "cart_lines", "cart_value", "top_interest")
     return sessions.read_session_json(current).select("session_id", "write_id", *shown)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -44,6 +45,16 @@ def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, warehouse):
     assert warehouse.table("numbers").superseded() == [f"{warehouse.folder}/numbers/commit=0"]
 
 
+def test_a_table_carries_on_without_its_superseded_commits(spark, warehouse, tmp_path):
+    for size in (1, 2, 3):
+        warehouse.replace("numbers", spark.range(size))
+    cleared = [local(folder).name for folder in warehouse.table("numbers").superseded()]
+    shutil.copytree(local(warehouse.folder), tmp_path / "kept", ignore=shutil.ignore_patterns(*cleared))
+    table = Warehouse(spark, str(tmp_path / "kept")).table("numbers")
+    table.append(spark.range(1))
+    assert len(cleared) == 2 and table.read().count() == 4 and table.superseded() == []
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("numbers", spark.range(2))
     with pytest.raises(PySparkException):
@@ -64,10 +75,14 @@ def test_tasks_that_are_lost_halfway_neither_lose_nor_double_rows(spark, warehou
     assert rows_of(stored, "id", "key") == rows_of(rows)
 
 
-def test_a_replayed_batch_is_appended_once(spark, warehouse):
+def test_a_replayed_batch_is_appended_once_and_a_stray_one_refused(spark, warehouse):
     table = warehouse.table("log")
     for batch_id in (0, 0, 1, 1):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.append(spark.range(5), batch_id=0)
+    with pytest.raises(ValueError, match="schema"):
+        table.append(spark.range(5).toDF("other"), batch_id=2)
     assert rows_of(table.read()) == [(0,), (1,)]
 
 

@@ -160,7 +160,7 @@ def test_a_customer_is_alerted_once_across_restarts(spark, run, arrive, tmp_path
     deliver(tmp_path, "customer_profiles", lapsed)
     for hours in (2, 1):
         arrive(event(landed_at=ago(hours=hours)))
-        assert rows_of(run(clickstream.stream_churn_alerts), "first_landed_at") == [(ago(hours=2),)]
+        assert rows_of(run(clickstream.stream_churn_alerts)) == [(*lapsed.values(), ago(hours=2))]
     assert spark.read.parquet(f"{warehouse.folder}/churn_alerts/commit=1").isEmpty()
 
 
