@@ -61,9 +61,9 @@ def _standings(rows: DataFrame, column: str) -> DataFrame:
 
 def _histogram(rows: DataFrame, column: str) -> DataFrame:
     """Each distinct number with its count of ``ties`` and of the rows ``below`` it."""
-    # Numbers within about a thousandth of each other share a slice. Only the slices' totals meet in one
-    # task: under 5,000 for scores from 0 to 100, and under 1.5 million for any doubles at all.
-    slices = F.floor(F.signum(column) * F.log1p(F.abs(column)) * 1024)
+    # Numbers within about a hundredth of each other share a slice. Only the slices' totals meet in one
+    # task: under 600 for scores from 0 to 100, and under 200,000 for any doubles at all.
+    slices = F.floor(F.signum(column) * F.log1p(F.abs(column)) * 128)
     counts = rows.groupBy(column).agg(F.count("*").alias("ties"))
     placed = total_before(counts, "below", F.sum, "ties", groups=[], slices=slices, order=[column])
     return placed.fillna({"below": 0})

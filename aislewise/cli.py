@@ -13,7 +13,7 @@ from aislewise import clock, plans, streaming
 from aislewise.session import build_session
 from aislewise.sources.jdbc import Database
 from aislewise.sources.warehouse import Warehouse
-from aislewise.streaming.running import Pace
+from aislewise.streaming.triggers import Pace
 
 Job = Callable[..., DataFrame]
 

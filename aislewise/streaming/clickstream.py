@@ -11,7 +11,7 @@ from aislewise.operators import activity, cohorts, journeys
 from aislewise.operators.events import first_deliveries, recent_events
 from aislewise.sources.tables import read_table
 from aislewise.sources.warehouse import Target, open_warehouse
-from aislewise.streaming.running import ONCE, Pace, run_stream, stored_rows_for, stream_table
+from aislewise.streaming.triggers import ONCE, Pace, run_stream, stored_rows_for, stream_table
 
 
 def stream_dedupe_events(spark: SparkSession, source: str, *, warehouse: Target = None, pace: Pace = ONCE) -> DataFrame:

@@ -24,7 +24,7 @@ from aislewise.schemas import LANDING_SCHEMAS, TABLE_SCHEMAS
 from aislewise.sources.landing import read_lines
 from aislewise.sources.tables import Source, read_table, table_files
 from aislewise.sources.warehouse import Target, Warehouse, open_warehouse
-from aislewise.streaming.running import ONCE, Pace, pinned_schema, run_stream
+from aislewise.streaming.triggers import ONCE, Pace, pinned_schema, run_stream
 
 BRONZE_TABLE = "clickstream_bronze"
 SILVER_TABLE = "clickstream_silver"

@@ -14,7 +14,7 @@ from aislewise.operators.journeys import cart_conversions
 from aislewise.session import concurrently
 from aislewise.sources.scratch import materialize
 from aislewise.sources.warehouse import Target, open_warehouse
-from aislewise.streaming.running import ONCE, Pace, run_stream, stream_table
+from aislewise.streaming.triggers import ONCE, Pace, run_stream, stream_table
 
 
 def stream_lifetime_value(

@@ -16,7 +16,7 @@ from aislewise.plans.search import PROBE_TEXT, index_table, word_embedder
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import read_table
 from aislewise.sources.warehouse import Target, open_warehouse
-from aislewise.streaming.running import ONCE, Pace, newer_than_stored, run_stream, stream_table
+from aislewise.streaming.triggers import ONCE, Pace, newer_than_stored, run_stream, stream_table
 
 
 def sync_product_index(

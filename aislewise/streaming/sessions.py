@@ -14,7 +14,7 @@ from aislewise.session import concurrently
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import read_tables
 from aislewise.sources.warehouse import Target, open_warehouse
-from aislewise.streaming.running import ONCE, Pace, newer_than_stored, run_stream, stored_rows_for, stream_table
+from aislewise.streaming.triggers import ONCE, Pace, newer_than_stored, run_stream, stored_rows_for, stream_table
 
 
 def maintain_active_sessions(

@@ -77,6 +77,12 @@ def event(event_id: str = "e", **columns) -> dict:
     return {"event_id": event_id, "event_time": SNAPSHOT_TIME, "landed_at": SNAPSHOT_TIME, **usual, **columns}
 
 
+def sale(transaction_id: str, **columns) -> dict:
+    """That shopper's purchase of jeans at the snapshot time, unless ``columns`` say otherwise."""
+    usual = {"customer_id": "c", "product_id": "jeans", "total_amount": 10.0, "purchase_date": SNAPSHOT_TIME}
+    return {"transaction_id": transaction_id, **usual, **columns}
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows in a fixed order, with times in UTC whatever the local zone."""
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())

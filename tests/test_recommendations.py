@@ -1,4 +1,4 @@
-"""Recommendation documents, prompts and callers' models. All model answers are made up for the tests."""
+"""Recommendation documents, prompts and callers' models. All requests and answers are made up for the tests."""
 
 import json
 

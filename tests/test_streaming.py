@@ -17,8 +17,18 @@ from aislewise.operators.intent import category_intent, recent_interest
 from aislewise.schemas import LANDING_SCHEMAS
 from aislewise.sources.warehouse import Table
 from aislewise.streaming import clickstream, intent, purchases, search, sessions
-from aislewise.streaming.running import Pace
-from tests.support import ago, deliver, deliver_catalog, deliver_csv, event, physical_plan, rows_of, stopping_before
+from aislewise.streaming.triggers import Pace
+from tests.support import (
+    ago,
+    deliver,
+    deliver_catalog,
+    deliver_csv,
+    event,
+    physical_plan,
+    rows_of,
+    sale,
+    stopping_before,
+)
 
 
 @pytest.fixture
@@ -33,11 +43,6 @@ def arrive(tmp_path):
     return lambda *events: deliver(tmp_path, "clickstream_events", *events)
 
 
-def sale(transaction_id: str, **columns) -> dict:
-    usual = {"customer_id": "c", "product_id": "jeans", "total_amount": 10.0, "purchase_date": SNAPSHOT_TIME}
-    return {"transaction_id": transaction_id, **usual, **columns}
-
-
 def change(change_id: int, change_type: str, product_id: str, **columns) -> dict:
     return {"change_id": change_id, "change_type": change_type, "product_id": product_id, **columns}
 
