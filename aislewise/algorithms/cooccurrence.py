@@ -1,5 +1,7 @@
 """Each item's most frequent partners in baskets, exactly, even when some baskets are enormous."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ SMALL_BASKET = 64
 # Two items are partners if they share at least this many baskets. The search in large baskets relies on it.
 _MIN_SHARED = 2
 
+# The work on a large basket is divided among tasks in blocks of about this many items.
+_ITEMS_PER_BLOCK = 1_000
+
 
 def top_partners(contents: DataFrame, k: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """The ``k`` items that share the most baskets with each item, and at least two.
@@ -20,7 +25,7 @@ def top_partners(contents: DataFrame, k: int, small_basket: int = SMALL_BASKET)
     ``contents`` holds distinct ``(basket, item)`` rows and is read several times, so it should be stored.
     Returns ``(item, partner, shared, rank)``; ties go to the lower partner.
 
-    Small baskets are paired up and counted. Large ones never are: they add to the counts of pairs that are
+    Small baskets are paired up and counted. Large ones add to the counts of pairs that are
     already known, and are searched for the few further partners that could still reach a top list.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
@@ -41,52 +46,70 @@ def _pair_counts(contents: DataFrame) -> DataFrame:
 
 
 def _add_large_baskets(counts: DataFrame, contents: DataFrame, k: int) -> DataFrame:
-    # Items that lie in the very same large baskets are of one kind, named by a 128-bit hash of that set.
-    kind = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
-    items = materialize(
-        contents.groupBy("item").agg(
-            kind.alias("kind"),
-            F.count("*").alias("baskets"),
-            F.max(F.struct("size", "basket"))["basket"].alias("largest"),
-        )
-    )
-    further = _partners_in_large_baskets(items, contents, k).withColumn("shared", F.lit(0))
-    pairs = materialize(union_all([counts, further]).groupBy("item", "partner").agg(F.sum("shared").alias("shared")))
-    in_large = _shared_baskets(pairs.drop("shared"), items, contents)
-    return union_all([pairs, in_large]).groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
+    large = _LargeBaskets.of(contents)
+    further = large.best_partners(k).withColumn("shared", F.lit(0))
+    pairs = union_all([counts, further]).groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
+    counted = large.count_shared(materialize(pairs))
+    return counted.select("item", "partner", (F.col("shared") + F.col("in_large")).alias("shared"))
 
 
-def _partners_in_large_baskets(items: DataFrame, contents: DataFrame, k: int) -> DataFrame:
-    """Each item's best ``k`` partners by large baskets alone. No other pair can gain a place from them.
+@dataclass(frozen=True)
+class _LargeBaskets:
+    """The large baskets, reduced in two ways that lose nothing.
 
-    Items of one kind have the same counts, so only a kind's first ``k + 1`` can be anybody's partner.
-    Two items that share two baskets share one that is the largest of neither, so an item's largest
-    basket need not be searched.
+    Items that lie in the very same baskets are of one ``kind`` and have the same counts, so only kinds
+    meet. And two items that share two baskets share one that is the ``largest`` of neither, so kinds do not
+    meet in their largest basket. One enormous basket, or any number of equal ones, thus costs linear time.
     """
-    items = items.where(F.col("baskets") >= _MIN_SHARED)
-    delegates = materialize(top_k(items, ["kind"], ["item"], k + 1))
-    searched = lookup(contents, delegates, "item", "inner").where(F.col("basket") != F.col("largest"))
-    firsts = searched.where(F.col("rank") == 1).select("basket", "item")
-    met = firsts.join(searched.select("basket", F.col("item").alias("partner")), "basket")
-    counts = _shared_baskets(materialize(met.select("item", "partner").distinct()), items, contents)
-    best = top_k(counts, ["item"], [F.desc("shared"), "partner"], k + 1).select("item", "partner")
-    per_kind = materialize(best.join(delegates, "item").select("kind", "partner"))
-    pairs = lookup(items, per_kind, "kind", "inner").select("item", "partner")
-    return pairs.where(F.col("item") != F.col("partner"))
-
-
-def _shared_baskets(pairs: DataFrame, items: DataFrame, contents: DataFrame) -> DataFrame:
-    """Count the baskets that hold both items of a pair, by walking those of the rarer item."""
-    for end in ("item", "partner"):
-        spread = items.select(F.col("item").alias(end), F.col("baskets").alias(f"{end}_baskets"))
-        pairs = lookup(pairs, spread, end, "inner")
-    item_is_rarer = F.col("item_baskets") <= F.col("partner_baskets")
-    oriented = pairs.select(
-        "item",
-        "partner",
-        F.when(item_is_rarer, F.col("item")).otherwise(F.col("partner")).alias("rare"),
-        F.when(item_is_rarer, F.col("partner")).otherwise(F.col("item")).alias("common"),
-    )
-    walked = lookup(oriented, contents.select("basket", F.col("item").alias("rare")), "rare", "inner")
-    both = lookup(walked, contents.select("basket", F.col("item").alias("common")), ["basket", "common"], "semi")
-    return both.groupBy("item", "partner").agg(F.count("*").alias("shared"))
+
+    contents: DataFrame
+    items: DataFrame
+    meetings: DataFrame
+
+    @classmethod
+    def of(cls, contents: DataFrame) -> "_LargeBaskets":
+        # A kind is named by a 128-bit hash of its set of baskets.
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))
+        largest = F.max(F.struct("size", "basket")).alias("largest")
+        items = materialize(contents.groupBy("item").agg(F.concat_ws(":", *halves).alias("kind"), largest))
+        guests = materialize(
+            lookup(contents, items, "item")
+            .where(F.col("basket") != F.col("largest.basket"))
+            .select("basket", F.ceil(F.col("size") / _ITEMS_PER_BLOCK).alias("blocks"), "kind")
+            .distinct()
+        )
+        hosts = guests.select("basket", F.pmod(F.xxhash64("kind"), F.col("blocks")).alias("block"), "kind")
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        met = hosts.join(guests.select("basket", every_block, F.col("kind").alias("partner_kind")), ["basket", "block"])
+        return cls(contents, items, materialize(met.groupBy("kind", "partner_kind").agg(F.count("*").alias("met"))))
+
+    def count_shared(self, pairs: DataFrame) -> DataFrame:
+        """Add ``in_large``: how many of these baskets hold both ``item`` and ``partner``."""
+        partners = self.items.toDF("partner", "partner_kind", "partner_largest")
+        described = lookup(lookup(pairs, self.items, "item"), partners, "partner")
+        # The only shared basket in which they have not met is the lesser of their two largest.
+        is_lesser = F.col("largest") < F.col("partner_largest")
+        probes = lookup(described, self.meetings, ["kind", "partner_kind"]).withColumns(
+            {
+                "basket": F.when(is_lesser, F.col("largest.basket")).otherwise(F.col("partner_largest.basket")),
+                "other": F.when(is_lesser, F.col("partner")).otherwise(F.col("item")),
+            }
+        )
+        probed = lookup(probes, self.contents.withColumnRenamed("item", "other"), ["basket", "other"])
+        in_large = F.coalesce("met", F.lit(0)) + F.col("size").isNotNull().cast("int")
+        return probed.select(*pairs.columns, in_large.alias("in_large"))
+
+    def best_partners(self, k: int) -> DataFrame:
+        """Each item's best ``k`` partners by these baskets alone. No other pair can gain a place from them."""
+        # Ties go to the lower partner, and an item may be among the first of its own kind.
+        delegates = materialize(top_k(self.items, ["kind"], ["item"], k + 1).select("kind", "item", "rank"))
+        firsts = delegates.where(F.col("rank") == 1).drop("rank")
+        kinds = lookup(lookup(self.meetings, firsts, "kind"), firsts.toDF("partner_kind", "partner"), "partner_kind")
+        named = kinds.select("item", "partner", F.struct("kind", "partner_kind").alias("kinds"))
+        best_first = [F.desc("in_large"), "partner"]
+        best_kinds = top_k(self.count_shared(materialize(named)), ["item"], best_first, k + 1)
+        members = delegates.drop("rank").toDF("partner_kind", "partner")
+        offered = lookup(materialize(best_kinds.select("kinds.*", "in_large")), members, "partner_kind")
+        best = top_k(offered, ["kind"], best_first, k + 1).select("kind", "partner")
+        pairs = lookup(self.items, materialize(best), "kind", "inner").select("item", "partner")
+        return pairs.where(F.col("item") != F.col("partner"))

@@ -144,7 +144,8 @@ def test_page_rank_equals_power_iteration_also_with_a_hub_split_in_parts(spark,
 
 
 @pytest.mark.parametrize("small_basket", [1, 5, 100])
-def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, draw, small_basket):
+def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, draw, monkeypatch, small_basket):
+    monkeypatch.setattr("aislewise.algorithms.cooccurrence._ITEMS_PER_BLOCK", 7)
     baskets = [range(60), range(10, 50), range(0, 60, 2)]
     baskets += [draw.sample(range(30), draw.randint(1, 8)) for _ in range(25)]
     shared = Counter(pair for basket in baskets for pair in itertools.permutations(basket, 2))
