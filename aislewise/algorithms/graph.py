@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup
-from aislewise.algorithms.sizing import fits_broadcast
+from aislewise.algorithms.sizing import fits_broadcast, shuffle_partitions
 from aislewise.functions.aggregates import sum_or_zero
 from aislewise.sources.scratch import checkpoint, materialize
 
@@ -88,7 +88,7 @@ def page_rank(
     outgoing = links.groupBy("node").agg(F.sum("weight").alias("all_weight"), F.count("*").alias("degree"))
     shares = lookup(links, outgoing, "node").withColumn("share", F.col("weight") / F.col("all_weight"))
     if fits_broadcast(nodes):
-        shares, meet = _keep_by_target(shares)
+        shares, meet = _keep_by_target(shares, min(links.count() // edges_per_task + 1, shuffle_partitions(links)))
     else:
         shares, meet = _keep_by_source(shares, outgoing, edges_per_task)
 
@@ -110,9 +110,9 @@ def page_rank(
     return nodes.join(received, "node", "left").select("node", rank(total).alias("rank"))
 
 
-def _keep_by_target(shares: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+def _keep_by_target(shares: DataFrame, tasks: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """For few nodes: their values are broadcast, and each target's gifts are summed without a shuffle."""
-    placed = shares.select("node", "target", "share").repartition("target")
+    placed = shares.select("node", "target", "share").repartition(tasks, "target")
     return placed, lambda values: placed.join(F.broadcast(values), "node", "left")
 
 

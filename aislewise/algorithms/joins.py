@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.algorithms.sizing import fits_broadcast
+from aislewise.algorithms.sizing import fits_broadcast, shuffle_partitions
 
 # The most keys that one join treats as hot. Any other key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -39,7 +39,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
 
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts)
     key_hash = F.xxhash64(*keys)
     share = 1 / min(2 * partitions, MAX_HOT_KEYS)
     hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]

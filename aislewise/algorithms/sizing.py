@@ -20,6 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session gives a large shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_out(rows: DataFrame) -> DataFrame:
     """Let more cores share costly per-row work on a small input. A large input is split well enough as it is."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

@@ -112,6 +112,13 @@ def merge_sessions(contributions: DataFrame, products: DataFrame, snapshots: Dat
     )
 
 
+def keep_first_snapshots(merged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give sessions back the snapshot they were stored with, unless another customer has taken them over."""
+    kept = stored.select("session_id", "customer_id", F.col("intent_snapshot").alias("first_snapshot"))
+    joined = merged.join(kept, ["session_id", "customer_id"], "left")
+    return joined.withColumn("intent_snapshot", F.coalesce("first_snapshot", "intent_snapshot")).drop("first_snapshot")
+
+
 def describe_sessions(sessions: DataFrame, as_of: datetime) -> DataFrame:
     """Sessions from ``merge_sessions`` with cart and snapshot as plain text, and whether they are still active."""
     cart = F.transform("lines", lambda line: F.concat_ws(":", line["product_id"], line["quantity"]))

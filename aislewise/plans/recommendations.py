@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.algorithms.sizing import shuffle_partitions
 from aislewise.clock import SNAPSHOT_TIME
 from aislewise.operators import assistant_log, intent, recommendations, retrieval, stylist
 from aislewise.operators.embedding import Embedder
@@ -101,7 +102,7 @@ def generate_recommendation_reasons(
     warehouse = open_warehouse(spark, warehouse)
     context = _context(spark, source, as_of, warehouse, candidates)
     # A model's time per row dwarfs the row's size, so all cores take part however small the input is.
-    spread = context.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "customer_id")
+    spread = context.repartition(shuffle_partitions(context), "customer_id")
     return stylist.accept_answers(warehouse.replace("stylist_answers", stylist.ask_stylist(spread, generator)))
 
 

@@ -22,7 +22,7 @@ def maintain_active_sessions(
 ) -> DataFrame:
     """Keep each browsing session's last activity, category, cart and interest snapshot current.
 
-    A session's snapshot is its customer's interests at the start of the last run that touched the session.
+    A session's snapshot is its customer's interests at the start of the run that first saw them in it.
     """
     warehouse = open_warehouse(spark, warehouse)
     table = warehouse.table("active_sessions", key=["session_id"], cluster_by=["session_id"])
@@ -30,10 +30,13 @@ def maintain_active_sessions(
     snapshots = materialize(sessions.intent_snapshots(intent.interests_from_events(history, products, as_of)))
 
     def store(contributions: DataFrame, batch_id: int | None) -> None:
-        if table.exists():
-            known = sessions.stored_contributions(stored_rows_for(table, contributions, ["session_id"]))
-            contributions = union_all([contributions, known])
-        table.upsert(sessions.merge_sessions(contributions, products, snapshots), batch_id)
+        if not table.exists():
+            table.upsert(sessions.merge_sessions(contributions, products, snapshots), batch_id)
+            return
+        known = materialize(stored_rows_for(table, contributions, ["session_id"]))
+        combined = union_all([contributions, sessions.stored_contributions(known)])
+        merged = sessions.merge_sessions(combined, products, snapshots)
+        table.upsert(sessions.keep_first_snapshots(merged, known), batch_id)
 
     arriving = sessions.event_contributions(stream_table(spark, source, "clickstream_events", pace))
     return sessions.describe_sessions(run_stream(table, arriving, store, pace), as_of)

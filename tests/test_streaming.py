@@ -185,10 +185,11 @@ def test_cart_pairs_form_from_either_side_and_follow_the_earliest_delivery(run,
     assert pairs() == [("e2", "t2")]
 
 
-def test_a_session_s_cart_grows_across_restarts_and_is_stored_as_json(run, arrive, warehouse):
+def test_across_restarts_a_session_s_cart_grows_and_its_snapshot_stays(run, arrive, warehouse):
     arrive(event("2", event_type="add_to_cart", product_id="jeans", category=None))
     run(sessions.maintain_active_sessions)
     arrive(event("1", event_type="add_to_cart", product_id="jeans", customer_id="before", event_time=ago(days=1)))
+    arrive(event("3", session_id=None, category="Tops"))
     state = ("s", "c", SNAPSHOT_TIME, "Denim", "jeans:2", 100, "Denim", True)
     assert rows_of(run(sessions.maintain_active_sessions)) == [state]
     ((cart, snapshot),) = rows_of(warehouse.read("active_sessions"), "cart_items", "intent_snapshot")
