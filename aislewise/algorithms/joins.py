@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    salts = F.lit(STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, keys)
+    salts = _salts_per_key(facts, keys)
     # Unlike a random salt, the source partition is the same when a lost task runs again.
     spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -40,6 +41,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     partitions = shuffle_partitions(facts)
+    if facts.isStreaming:
+        # A null key matches nothing, so it can go anywhere without a copy of the dimension.
+        return F.when(reduce(or_, map(F.isnull, keys)), partitions).otherwise(STREAM_SALTS)
     key_hash = F.xxhash64(*keys)
     share = 1 / min(2 * partitions, MAX_HOT_KEYS)
     hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]

@@ -80,14 +80,21 @@ def landing_to_marketing_cohort(
 
 
 def load_dataset(
-    warehouse: Warehouse, landing: str, dataset: str, *, strict: bool = False, govern: bool = False
+    warehouse: Warehouse,
+    landing: str,
+    dataset: str,
+    *,
+    strict: bool = False,
+    govern: bool = False,
+    line_end: str = "\n",
 ) -> Load:
     """Replace the table ``dataset`` with the files' sound lines, and ``<dataset>_rejects`` with the others.
 
-    With ``strict``, a faulty line raises ``RejectedLineError`` before anything is stored.
+    With ``strict``, a faulty line raises ``RejectedLineError`` before anything is stored. With ``govern``,
+    profiles are tagged and flagged on the way. Nothing is trimmed, so ``line_end`` must be the files' own.
     """
     spark = warehouse.spark
-    parsed = parsing.parse_lines(read_lines(spark.read, f"{landing}/{dataset}"), LANDING_SCHEMAS[dataset])
+    parsed = parsing.parse_lines(read_lines(spark.read, f"{landing}/{dataset}", line_end), LANDING_SCHEMAS[dataset])
     # Parsing is the costly step and feeds both tables. Only faulty lines need their text afterwards.
     lines = materialize(parsed.withColumn("line_text", parsing.faulty_text()))
     data_lines = lines.where("is_data")

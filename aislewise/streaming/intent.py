@@ -11,8 +11,9 @@ from datetime import datetime, timedelta
 from threading import Event
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from aislewise.clock import SNAPSHOT_TIME, midnight_before, now
@@ -44,6 +45,7 @@ class EventFiles:
     format: Literal["csv", "parquet"] = "csv"
     schema: StructType | None = None
     infer_types: bool = False
+    line_end: str = "\n"
 
     def append_to_bronze(self, warehouse: Warehouse, pace: Pace = ONCE) -> DataFrame:
         """Append the files that are new to bronze, and return it. A faulty line is kept in ``rescued_line``."""
@@ -51,19 +53,22 @@ class EventFiles:
         schema = pinned_schema(bronze, lambda: self._first_schema(warehouse.spark))
         reader = pace.reader(warehouse.spark)
         if self.format == "csv":
-            lines = read_lines(reader, self.folder).where("is_data")
+            lines = self._data_lines(reader)
             events = parsing.rescued_records(parsing.parse_lines(lines, schema))
         else:
             events = reader.schema(schema).parquet(self.folder)
         return run_stream(bronze, events, bronze.append, pace)
 
+    def _data_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return read_lines(reader, self.folder, self.line_end).where("is_data")
+
     def _first_schema(self, spark: SparkSession) -> StructType:
         if self.format == "parquet":
             return self.schema or TABLE_SCHEMAS[_EVENTS]
         declared = self.schema or LANDING_SCHEMAS[_EVENTS]
         if not self.infer_types:
             return declared
-        lines = read_lines(spark.read, self.folder).where("is_data").withColumn("dataset", F.lit(_EVENTS))
+        lines = self._data_lines(spark.read).withColumn("dataset", F.lit(_EVENTS))
         return parsing.inferred_schema(parsing.infer_column_types(lines, {_EVENTS: declared}), _EVENTS)
 
 

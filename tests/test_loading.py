@@ -1,5 +1,6 @@
 """Loading landing folders. The people, card digits and damaged lines are made up for the tests."""
 
+import gzip
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -48,6 +49,13 @@ def test_a_file_read_in_many_blocks_loses_only_its_header(spark, tmp_path, wareh
     assert rows_of(warehouse.read("purchase_history_rejects"), "line_no") == [(100,), (200,), (300,), (400,)]
 
 
+def test_compressed_files_with_windows_line_ends_load_too(tmp_path, warehouse):
+    (tmp_path / "purchase_history").mkdir()
+    (tmp_path / "purchase_history/day.csv.gz").write_bytes(gzip.compress(b"header\r\nt1,c,p,1,1,1,,web\r\n\r\n"))
+    load = loading.load_dataset(warehouse, str(tmp_path), "purchase_history", strict=True, line_end="\r\n")
+    assert rows_of(load.loaded, "transaction_id", "channel") == [("t1", "web")]
+
+
 def test_a_strict_load_names_the_fault_and_stores_nothing(spark, landing, warehouse):
     with pytest.raises(loading.RejectedLineError, match="line 3: field_count"):
         loading.load_products(spark, str(landing), warehouse=warehouse, strict=True)
