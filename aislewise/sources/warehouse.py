@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from aislewise.session import prepare
 from aislewise.sources.files import SharedPath
-from aislewise.sources.scratch import scratch_folder
+from aislewise.sources.scratch import materialize, scratch_folder
 
 _MANIFEST = "_manifest.json"
 _DELETED = "_deleted"
@@ -130,7 +130,8 @@ class Table:
         if len(manifest.live) <= MAX_PENDING_UPSERTS:
             self._commit(self._laid_out(changes, shuffle=False), manifest, manifest.live, batch_id)
         else:
-            self._fold(changes, manifest, batch_id)
+            # Folding reads the changes several times, and a stateful stream's batch must run only once.
+            self._fold(materialize(changes), manifest, batch_id)
 
     def snapshot_folder(self) -> str:
         """The one Parquet folder that holds a replaced table, for other tools to read."""

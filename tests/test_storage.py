@@ -104,6 +104,21 @@ def test_upserts_and_deletes_act_like_a_dictionary_through_folding(spark, wareho
     assert (f"{table.folder}/commit=0" in table.superseded()) == (base_rows == 3)
 
 
+def test_folding_computes_its_batch_only_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 1)
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    table = warehouse.table("state", key=["id"], cluster_by=["id"])
+    rows = spark.range(0, 3, numPartitions=1).selectExpr("id", "-id AS value")
+    for batch_id in range(3):
+        table.upsert(rows.mapInArrow(counted, rows.schema), batch_id)
+    assert len(table.superseded()) == 2 and passes.value == 3
+
+
 def test_publishing_follows_replacements_and_spares_other_tables(spark, warehouse):
     for size in (2, 5):
         warehouse.replace("numbers", spark.range(size))
