@@ -1,9 +1,7 @@
 """Connected components and PageRank over edge tables."""
 
-import itertools
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -16,31 +14,28 @@ from aislewise.sources.scratch import checkpoint, materialize
 EDGES_PER_TASK = 100_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label the ends of undirected edges ``(node, other)`` as ``(node, component)``; nodes are strings.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the ends of undirected edges ``(node, other)`` as ``(node, component)``; a label is one of its nodes.
 
-    The graph is contracted again and again: every node merges into the neighbor that comes first in a
-    freshly hashed order. Even a long chain shrinks by a constant factor each time (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", ICDE 2020). One task labels what is left once that
-    is no more than ``edges_per_task`` edges.
+    The graph is contracted until no edge is left: every node takes the name of the neighbor that comes first
+    in a hashed order. With a fresh order, even a long chain shrinks by a constant factor (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", ICDE 2020). Each order is used twice, which finishes
+    a star of any size. Both sides of every join are stored, so Spark splits the partitions of a hub.
     """
     edges = materialize(_without_repeats(edges))
     contractions = []
-    for step in itertools.count():
-        if edges.count() <= edges_per_task:
-            break
-        leaders = materialize(_leaders(edges, step))
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, len(contractions) // 2))
         contractions.append(leaders)
         for _ in range(2):
-            relabeled = lookup(edges, leaders, "node")
-            edges = relabeled.select(F.col("other").alias("node"), F.col("leader").alias("other"))
+            edges = edges.join(leaders, "node").select(F.col("other").alias("node"), F.col("leader").alias("other"))
         edges = materialize(_without_repeats(edges))
 
-    labels = edges.groupBy().applyInArrow(_label_remainder, "node string, component string")
+    labels = (contractions.pop() if contractions else edges).toDF("node", "component")
     for leaders in reversed(contractions):
-        merged = lookup(leaders, materialize(labels.withColumnRenamed("node", "leader")), "leader")
+        merged = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = merged.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+    return materialize(labels) if contractions else labels
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:
@@ -48,27 +43,12 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(*ordered).distinct()
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("id")) for end in edges.columns]
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in edges.columns]
     offers = edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
-def _label_remainder(edges: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for node, other in zip(edges["node"].to_pylist(), edges["other"].to_pylist()):
-        parents[root(other)] = root(node)
-    nodes = list(parents)
-    return pa.table({"node": nodes, "component": [root(node) for node in nodes]})
-
-
 def page_rank(
     nodes: DataFrame,
     links: DataFrame,

@@ -114,14 +114,15 @@ def test_a_covering_join_finds_the_best_interval_at_every_scale(spark, draw):
     assert rows_of(joined) == sorted((*point, min(values)) for point, values in covers.items() if values)
 
 
-@pytest.mark.parametrize("edges_per_task", [3, 10_000])
-def test_components_follow_long_chains_and_stars(spark, draw, edges_per_task):
+@pytest.mark.parametrize("conditions", [{}, NO_BROADCAST])
+def test_components_follow_long_chains_and_stars(spark, draw, conditions):
     chain = [f"n{number}" for number in draw.sample(range(60), 60)]
     star = [f"s{number}" for number in range(40)]
     edges = [*itertools.pairwise(chain), *((star[7], leaf) for leaf in star), ("x", "y"), ("y", "x")]
     groups = defaultdict(list)
-    for node, component in rows_of(connected_components(table(spark, edges, "node", "other"), edges_per_task)):
-        groups[component].append(node)
+    with settings(spark, conditions):
+        for node, component in rows_of(connected_components(table(spark, edges, "node", "other"))):
+            groups[component].append(node)
     assert sorted(groups.values()) == [sorted(chain), sorted(star), ["x", "y"]]
 
 
