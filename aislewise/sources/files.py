@@ -43,15 +43,19 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def numbered(self, label: str) -> list[int]:
-        """The numbers of the entries ``label=0``, ``label=1`` and so on in this folder, in order."""
+    def names(self) -> list[str]:
+        """The names in this folder, or none if it does not exist."""
         if not self.exists():
             return []
         java = self._spark._jvm
         paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
         # One string, like "{a,b}", crosses from the JVM much faster than thousands of paths do.
         listing = getattr(java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(int(number) for number in re.findall(rf"/{label}=(\d+)[,}}]", listing))
+        return f",{listing[1:-1]}".split(f",{self.absolute()}/")[1:]
+
+    def numbered(self, label: str) -> list[int]:
+        """The numbers of the entries ``label=0``, ``label=1`` and so on in this folder, in order."""
+        return sorted(int(match[1]) for name in self.names() if (match := re.fullmatch(rf"{label}=(\d+)", name)))
 
     def size(self) -> int:
         """The bytes in this file or under this folder."""
