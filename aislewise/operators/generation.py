@@ -16,14 +16,15 @@ Complete = Callable[[list[str]], Sequence[str | None]]
 class TextGenerator:
     """A language model. ``load`` runs once in each task and returns a function from prompts to answers.
 
-    A call that raises is tried again after a growing pause. If every attempt fails, its prompts get null
-    answers, and the jobs put their own wording in those places: a model's outage leaves no customer out.
+    A call that raises is tried again after a growing pause. If every attempt fails, so does the job. With
+    ``fall_back``, those prompts get null answers instead, and the jobs put their own wording there and mark it.
     """
 
     load: Callable[[], Complete]
     prompts_per_call: int = 32
     attempts: int = 3
     first_pause_seconds: float = 1.0
+    fall_back: bool = False
 
     def answer(self, prompt: Column | str) -> Column:
         """The model's answer to each prompt. Store the result before using it twice."""
@@ -45,6 +46,8 @@ class TextGenerator:
             try:
                 answers = complete(prompts)
             except Exception:
+                if attempt + 1 == self.attempts and not self.fall_back:
+                    raise
                 logging.getLogger(__name__).warning("model call %d failed", attempt + 1, exc_info=True)
                 continue
             if len(answers) != len(prompts):
