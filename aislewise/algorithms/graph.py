@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup
@@ -13,6 +13,9 @@ from aislewise.sources.scratch import checkpoint, materialize
 # The most edges that one task is asked to hold.
 EDGES_PER_TASK = 100_000
 
+# A lost executor costs at most this many steps of an iteration.
+_STEPS_PER_CHECKPOINT = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges ``(node, other)`` as ``(node, component)``; a label is one of its nodes.
@@ -80,11 +83,12 @@ def page_rank(
     received, total = nodes.limit(0).withColumn("received", F.lit(0.0)), 0.0
     shares.persist()
     try:
-        for _ in range(iterations):
+        for done in range(1, iterations + 1):
             sent = meet(received).select(F.col("target").alias("node"), (rank(total) * F.col("share")).alias("gift"))
-            summed, totals = sent.groupBy("node").agg(F.sum("gift").alias("received")), Observation()
-            received = checkpoint(summed.observe(totals, sum_or_zero("received").alias("received")))
-            total = totals.get["received"]
+            previous, summed = received, sent.groupBy("node").agg(F.sum("gift").alias("received"))
+            received = summed.persist() if (iterations - done) % _STEPS_PER_CHECKPOINT else checkpoint(summed)
+            total = received.agg(sum_or_zero("received")).first()[0]
+            previous.unpersist()
     finally:
         shares.unpersist()
     return nodes.join(received, "node", "left").select("node", rank(total).alias("rank"))
