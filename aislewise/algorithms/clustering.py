@@ -1,6 +1,5 @@
 """K-means over a ``vector`` column of doubles."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -14,7 +13,7 @@ _SEED = 7
 
 def assign_clusters(rows: DataFrame, k: int, name: str) -> DataFrame:
     """Add ``name``: the number, below ``k``, of each row's cluster. Equal vectors share a cluster."""
-    model = _fit(rows, k, max_iterations=25, careful_start=True)
+    model = _fit(rows, k)
     if model is None:
         return rows.withColumn(name, F.lit(0))
     assigned = model.setPredictionCol(name).transform(rows.withColumn("features", array_to_vector("vector")))
@@ -27,14 +26,7 @@ def cluster_centers(clustered: DataFrame, name: str) -> DataFrame:
     return clustered.groupBy(name).agg(F.count("*").alias("members"), center.alias("center"))
 
 
-def rough_centers(rows: DataFrame, row_count: int, k: int, rows_per_center: int = 64) -> np.ndarray:
-    """At most ``k`` centers from a few iterations on a sample: enough to divide a search space."""
-    sample = rows.sample(min(1.0, rows_per_center * k / row_count), seed=_SEED)
-    model = _fit(sample, k, max_iterations=6, careful_start=False)
-    return np.array(model.clusterCenters() if model else [rows.first()["vector"]])
-
-
-def _fit(rows: DataFrame, k: int, max_iterations: int, careful_start: bool) -> KMeansModel | None:
+def _fit(rows: DataFrame, k: int) -> KMeansModel | None:
     """Cluster the distinct vectors, weighted by their copies; ``None`` if there is nothing to tell apart."""
     points = materialize(rows.groupBy("vector").count())
     distinct = points.count()
@@ -42,6 +34,6 @@ def _fit(rows: DataFrame, k: int, max_iterations: int, careful_start: bool) -> K
     if k < 2:
         return None
     # Spark fails when it starts with fewer than k centers, and its careful start can among few points.
-    start = "k-means||" if careful_start and distinct >= 8 * k else "random"
-    kmeans = KMeans(k=k, initMode=start, maxIter=max_iterations, tol=1e-3, weightCol="count", seed=_SEED)
+    start = "k-means||" if distinct >= 8 * k else "random"
+    kmeans = KMeans(k=k, initMode=start, maxIter=25, tol=1e-3, weightCol="count", seed=_SEED)
     return kmeans.fit(points.withColumn("features", array_to_vector("vector")))

@@ -2,52 +2,54 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.algorithms.sizing import fits_broadcast, shuffle_partitions
+from aislewise.algorithms.sizing import fits_broadcast, is_plain_scan, shuffle_partitions, splits_skewed_joins
+from aislewise.sources.scratch import materialize
 
 # The most keys that one join treats as hot. Any other key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
-# A stream's hot keys cannot be known beforehand, so each of its keys is spread over this many tasks.
-STREAM_SALTS = 16
-
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a ``dimension`` that has few rows per key, however skewed the facts are.
-
-    A dimension that passes the size check is broadcast. Otherwise one pass over the key column finds the
-    hot keys, null among them; their facts are spread over many tasks and their dimension rows are copied
-    to each. Adaptive execution alone is not enough: it leaves a skewed join whole when a side comes
-    straight from an aggregate, and it is off in stateful streams.
+    """Join ``facts``, which may be a stateless stream, to a ``dimension`` that has few rows per key.
 
-    The size estimate is only tight for stored data, so ``materialize`` a dimension that comes from a join.
+    A dimension that passes the size check is broadcast. Otherwise adaptive execution splits the partitions of
+    hot keys, null among them. It does that only for a side that is shuffled for the join, so a computed
+    dimension is stored first, which also shows its true size. The facts are computed once, unless the
+    session has turned that splitting off; then a first pass finds the hot keys, and they are salted.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup keeps no unmatched dimension rows, so it cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
+    if not (fits_broadcast(dimension) or is_plain_scan(dimension)):
+        dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    if facts.isStreaming or splits_skewed_joins(facts):
+        return facts.join(dimension, keys, how)
 
-    salts = _salts_per_key(facts, keys)
+    partitions, key_hash = shuffle_partitions(facts), F.xxhash64(*keys)
+    hot = facts.select(key_hash.alias("key")).freqItems(["key"], 1 / min(2 * partitions, MAX_HOT_KEYS)).first()[0]
+    salts = F.when(key_hash.isin(hot), partitions).otherwise(1)
     # Unlike a random salt, the source partition is the same when a lost task runs again.
     spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    partitions = shuffle_partitions(facts)
-    if facts.isStreaming:
-        # A null key matches nothing, so it can go anywhere without a copy of the dimension.
-        return F.when(reduce(or_, map(F.isnull, keys)), partitions).otherwise(STREAM_SALTS)
-    key_hash = F.xxhash64(*keys)
-    share = 1 / min(2 * partitions, MAX_HOT_KEYS)
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
-    return F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: list[str], row_id: str, block_rows: int = 200) -> DataFrame:
+    """An inner join for keys with many rows on both sides, whose input is too small for Spark to see the skew.
+
+    A crowded key's left rows are cut into blocks by ``row_id``, and each block meets a copy of its right rows.
+    """
+    crowded = left.groupBy(keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).where(F.col("_blocks") > 1)
+    crowded, blocks = materialize(crowded), F.coalesce("_blocks", F.lit(1))
+    cut = lookup(left, crowded, keys).withColumn("_block", F.pmod(F.xxhash64(row_id), blocks))
+    copied = lookup(right, crowded, keys).withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return cut.drop("_blocks").join(copied.drop("_blocks"), [*keys, "_block"]).drop("_block")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,227 +1,164 @@
-"""Nearest neighbors by cosine, for any number of queries against any number of items.
+"""Nearest neighbors by cosine, by one method for any number of queries and items.
 
-A few queries are broadcast and compared with the items where they lie. Beyond that, the items are divided
-into cells of similar vectors and each query travels only to the cells that matter to it:
-
-* An exact search visits the nearest cell first. Then it visits every other cell that, by the triangle
-  inequality, could still hold something as good as what it found there.
-* An approximate search visits the nearest few cells. How many is measured on a sample of the queries.
-
-Either way a task multiplies two blocks of bounded size and passes on only the best ``k`` per query.
+The items lie in cells around centers. A query first visits its nearest cell, which gives a score that its
+neighbors must reach. It then goes to the cells that could hold such an item: those whose radius allows it, and
+whose border with the nearest cell is no farther away than that item could be. A task multiplies two blocks
+of bounded size and passes on only the best ``k`` per query.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from aislewise.algorithms.clustering import rough_centers
+from aislewise.algorithms.cells import against_centers, angle, matrix
 from aislewise.algorithms.ranking import top_k
-from aislewise.algorithms.sizing import spread_out
-from aislewise.functions.aggregates import sum_or_zero
 from aislewise.sources.scratch import materialize
 
 # Scores are cosines to this many decimals, so that equal vectors tie exactly.
 SCORE_DECIMALS = 9
 
-_MATCH_SCHEMA = "query_id string, item_id string, score double"
+# How far across a border a search looks, as a share of the distance to its last neighbor. In many dimensions
+# a neighbor seldom lies straight across, so a small share finds nearly all.
+EXACT = 1.0
+APPROXIMATE = 0.35
+
 # Scores are computed in tiles of about this many, which stay in a core's cache.
 _SCORES_IN_CACHE = 1 << 17
-# Up to this many queries, comparing an item with them all costs no more than moving it.
-_CHEAP_SCAN = 2_000
 # More than rounding a score can shift its angle.
-_ANGLE_SLACK = 1e-4
+_SLACK = 1e-4
 
+_QUERY = ["query_id", "vector", "excluded"]
+_ROUTED = "query_id string, vector array<double>, excluded array<string>, floor double, cells array<long>"
 
-@dataclass(frozen=True)
-class SearchSizes:
-    """Bounds on what is broadcast and on what one task holds. They never change an exact result."""
 
-    broadcast_queries: int = 100_000
-    broadcast_bytes: int = 64 << 20
-    # With no more queries than this, building cells costs more than an approximate search saves.
-    queries_worth_cells: int = 10_000
-    items_per_cell: int = 2_000
-    min_cells: int = 16
-    max_cells: int = 8_192
-    rows_per_block: int = 20_000
-    sampled_queries: int = 500
+class _Cells(NamedTuple):
+    """The cells that hold an item. Their number grows with the root of the number of items."""
 
-
-DEFAULT_SIZES = SearchSizes()
+    names: np.ndarray
+    sizes: np.ndarray
+    radii: np.ndarray
+    centers: np.ndarray
 
 
 def nearest(
-    queries: DataFrame, items: DataFrame, k: int, *, recall: float | None = None, sizes: SearchSizes = DEFAULT_SIZES
+    queries: DataFrame, items: DataFrame, centers: DataFrame, k: int, reach: float = EXACT, block_rows: int = 20_000
 ) -> DataFrame:
     """The ``k`` best items per query as ``(query_id, item_id, score, rank)``; ties go to the lower id.
 
-    ``queries`` has ``query_id``, ``vector`` and ``weight``, the number of people who asked it. ``items``
-    has ``item_id`` and ``vector``. Ids are distinct strings, and vectors have length 1 or 0. Each input is
-    computed once. The result is exact unless ``recall`` names the share of the true neighbors that is enough.
+    ``queries`` has ``query_id``, ``vector`` and perhaps ``excluded``, the ids that it must not get. ``items``
+    has ``item_id`` and ``vector``, placed in the cells of ``centers``. Ids are distinct strings, and vectors have
+    length 1 or 0. Lists are full and scores are true at any ``reach``.
     """
-    queries = materialize(queries)
-    row_bytes = F.octet_length("query_id") + 8 * F.size("vector")
-    count, size = queries.agg(F.count("*"), sum_or_zero(row_bytes)).first()
-    is_few = count <= sizes.broadcast_queries and size <= sizes.broadcast_bytes
-    if is_few and (recall is None or count <= sizes.queries_worth_cells):
-        return _scan(queries.select("query_id", "vector").toArrow(), items, k)
-
-    # Ties go to the lower id, so only the first k copies of a vector can ever be returned.
-    items = materialize(top_k(items, [F.xxhash64("vector"), "vector"], ["item_id"], k).select("item_id", "vector"))
-    if items.isEmpty():
-        return _scan(queries.limit(0).toArrow(), items, k)
-    cells = _Cells.build(items, sizes)
-    return cells.exact(queries, k) if recall is None else cells.approximate(queries, k, recall)
-
-
-def _scan(queries: pa.Table, items: DataFrame, k: int) -> DataFrame:
-    """Compare a bounded table of queries, which Spark broadcasts with the task, with every item."""
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_matches(queries, pa.Table.from_batches([batch]), k).to_batches()
-
-    vectors = items.select("item_id", "vector")
-    return _ranked((spread_out(vectors) if len(queries) > _CHEAP_SCAN else vectors).mapInArrow(match, _MATCH_SCHEMA), k)
-
-
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    return top_k(matches, ["query_id"], [F.desc("score"), "item_id"], k)
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """Items with the ``cell`` whose center is nearest to them, and their ``angle`` to that center."""
-
-    items: DataFrame
-    centers: Broadcast
-    sizes: SearchSizes
-
-    @classmethod
-    def build(cls, items: DataFrame, sizes: SearchSizes) -> "_Cells":
-        count = items.count()
-        wanted = min(max(count // sizes.items_per_cell, sizes.min_cells), sizes.max_cells)
-        centers = rough_centers(items, count, wanted)
-        # A center at the origin has no direction, and any will do for it.
-        centers[~centers.any(axis=1), 0] = 1
-        shared = items.sparkSession.sparkContext.broadcast(centers / np.linalg.norm(centers, axis=1)[:, None])
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, cosines in _against_centers(batches, shared.value):
-                placed = rows.append_column("cell", pa.array(cosines.argmax(axis=1), pa.int32()))
-                yield placed.append_column("angle", pa.array(_angle(cosines.max(axis=1))))
-
-        placed = items.mapInArrow(place, "item_id string, vector array<double>, cell int, angle double")
-        return cls(materialize(placed), shared, sizes)
-
-    def exact(self, queries: DataFrame, k: int) -> DataFrame:
-        radii = self._per_cell(F.max("angle"), if_empty=-np.inf)
-
-        def nearest_cell(_: pa.RecordBatch, cosines: np.ndarray) -> np.ndarray:
-            return np.arange(cosines.shape[1]) == cosines.argmax(axis=1)[:, None]
-
-        def cells_in_reach(rows: pa.RecordBatch, cosines: np.ndarray) -> np.ndarray:
-            reach = _angle(rows["floor"].to_numpy()) + _ANGLE_SLACK
-            visited = np.arange(cosines.shape[1]) == rows["visited"].to_numpy()[:, None]
-            return (_angle(cosines) - radii <= reach[:, None]) & ~visited
-
-        routed = self._route(queries.withColumn("floor", F.lit(-1.0)), nearest_cell)
-        first = materialize(_ranked(self._visit(routed, k), k))
-        floors = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        bounded = (
-            routed.select("query_id", "vector", F.col("cells")[0].alias("visited"))
-            .join(floors, "query_id", "left")
-            .fillna({"floor": -1.0})
+    copies = k
+    if "excluded" in queries.columns:
+        copies += queries.agg(F.max(F.size("excluded"))).first()[0] or 0
+    else:
+        queries = queries.withColumn("excluded", F.array().cast("array<string>"))
+    # Ties go to the lower id, so only the first copies of a vector can ever be returned.
+    distinct = top_k(items, [F.xxhash64("vector"), "vector"], ["item_id"], copies)
+    items = materialize(distinct.select("item_id", "vector", "cell", "angle"))
+    measured = items.groupBy("cell").agg(F.count("*").alias("size"), F.max("angle")).join(centers, "cell").toArrow()
+    if not len(measured):
+        queries = queries.limit(0)
+    columns = (*(column.to_numpy() for column in measured.columns[:3]), matrix(measured["center"]))
+    shared = items.sparkSession.sparkContext.broadcast(columns)
+
+    def to_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = _Cells(*shared.value)
+        for rows, cosines in against_centers(batches, cells.centers):
+            home = np.where(cells.sizes >= k, cosines, cosines - 2).argmax(axis=1)
+            asked = rows.append_column("floor", pa.array(np.full(len(rows), -1.0)))
+            yield _routed(asked, cells, np.arange(len(cells.names)) == home[:, None])
+
+    def onward(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        cells, scores = _Cells(*shared.value), _best_matches(asked, offered, k)[1]
+        floors = np.maximum(scores[:, -1], -1) if scores.shape[1] == k else np.full(len(asked), -1.0)
+        bounded = asked.select(_QUERY).append_column("floor", [floors])
+        parts = [
+            _routed(rows, cells, _in_reach(rows, cosines, cells, reach) | (cells.names == asked["cell"][0].as_py()))
+            for rows, cosines in against_centers(bounded.to_batches(), cells.centers)
+        ]
+        return pa.Table.from_batches(parts, bounded.schema.append(pa.field("cells", pa.list_(pa.int64()))))
+
+    def matches(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        ids, scores = _best_matches(asked, offered, k)
+        kept = scores >= asked["floor"].to_numpy()[:, None]
+        askers = asked["query_id"].take(np.nonzero(kept)[0])
+        return pa.table({"query_id": askers, "item_id": ids.filter(kept.ravel()), "score": scores[kept]})
+
+    tiles = partial(_tiles, items, items.sparkSession.createDataFrame(measured.select(["cell", "size"])), block_rows)
+    bounded = tiles(queries.select(_QUERY).mapInArrow(to_home, _ROUTED), one_block=True).applyInArrow(onward, _ROUTED)
+    found = tiles(bounded).applyInArrow(matches, "query_id string, item_id string, score double")
+    return top_k(found, ["query_id"], [F.desc("score"), "item_id"], k)
+
+
+def _in_reach(queries: pa.RecordBatch, cosines: np.ndarray, cells: _Cells, reach: float) -> np.ndarray:
+    """Which cells could hold an item that reaches each query's floor. A query without a full list goes to all."""
+    floors = queries["floor"].to_numpy()[:, None]
+    within_radius = angle(cosines) - cells.radii <= angle(floors) + _SLACK
+    # The border of two cells is the plane halfway between their centers.
+    apart = _chord(cells.centers[cosines.argmax(axis=1)] @ cells.centers.T)
+    within_border = cosines.max(axis=1, keepdims=True) - cosines <= reach * _chord(floors) * apart + _SLACK
+    return within_radius & (within_border | (floors <= -1))
+
+
+def _chord(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+
+def _routed(queries: pa.RecordBatch, cells: _Cells, chosen: np.ndarray) -> pa.RecordBatch:
+    offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()])
+    return queries.append_column("cells", pa.ListArray.from_arrays(offsets, cells.names[np.nonzero(chosen)[1]]))
+
+
+def _tiles(
+    items: DataFrame, sizes: DataFrame, block_rows: int, routed: DataFrame, one_block: bool = False
+) -> PandasCogroupedOps:
+    """Queries together with the items of their cells, or with ``one_block`` of each. Crowded cells are cut up."""
+    visitors = materialize(routed).withColumn("cell", F.explode("cells")).drop("cells")
+    query_blocks = visitors.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("query_blocks"))
+    item_blocks = sizes.select("cell", F.ceil(F.col("size") / block_rows).alias("item_blocks"))
+    # One row per cell.
+    grid = F.broadcast(query_blocks.join(F.broadcast(item_blocks), "cell"))
+
+    def tiled(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+        return (
+            rows.join(grid, "cell")
+            .withColumn(f"{side}_block", F.pmod(F.xxhash64(f"{side}_id"), F.col(f"{side}_blocks")))
+            .withColumn(f"{other_side}_block", F.expr(f"explode(sequence(0, {other_side}_blocks - 1))"))
+            .where(F.lit(not one_block) | (F.col("item_block") == 0))
+            .drop("query_blocks", "item_blocks")
         )
-        return _ranked(self._visit(self._route(bounded, cells_in_reach), k).unionByName(first.drop("rank")), k)
-
-    def approximate(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
-        visits = self._visits_for(queries, k, recall)
-        # A miss on a very popular query would be repeated for all who asked it, so those visit every cell.
-        popular = max(1, queries.agg(F.sum("weight")).first()[0] / self.sizes.sampled_queries)
-        fills_a_list = self._per_cell(F.count("*"), if_empty=0) >= k
-
-        def nearest_cells(rows: pa.RecordBatch, cosines: np.ndarray) -> np.ndarray:
-            first_full = np.where(fills_a_list, cosines, -np.inf).max(axis=1)
-            cut = np.minimum(np.partition(cosines, -visits, axis=1)[:, -visits], first_full)
-            return cosines >= np.where(rows["weight"].to_numpy() > popular, -np.inf, cut)[:, None]
-
-        return _ranked(self._visit(self._route(queries.withColumn("floor", F.lit(-1.0)), nearest_cells), k), k)
-
-    def _per_cell(self, measure: Column, if_empty: float) -> np.ndarray:
-        measured = self.items.groupBy("cell").agg(measure.alias("measure")).toArrow()
-        values = np.full(len(self.centers.value), float(if_empty))
-        values[measured["cell"].to_numpy()] = measured["measure"].to_numpy()
-        return values
-
-    def _visits_for(self, queries: DataFrame, k: int, recall: float) -> int:
-        """How many of their nearest cells hold the share ``recall`` of some sampled queries' true neighbors."""
-        drawn = queries.orderBy(F.xxhash64("query_id")).limit(self.sizes.sampled_queries)
-        sample = drawn.select("query_id", "vector").toArrow()
-        # At most k rows for each sampled query.
-        found = _scan(sample, self.items, k).select("query_id", "item_id")
-        truth = self.items.join(F.broadcast(found), "item_id").select("query_id", "cell").toArrow()
-        places = np.argsort(np.argsort(-(_matrix(sample["vector"]) @ self.centers.value.T), axis=1), axis=1)
-        row_of = {query_id: row for row, query_id in enumerate(sample["query_id"].to_pylist())}
-        needed = places[[row_of[query_id] for query_id in truth["query_id"].to_pylist()], truth["cell"].to_numpy()]
-        return int(np.quantile(needed, recall, method="higher")) + 1
-
-    def _route(
-        self, queries: DataFrame, choose: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
-    ) -> DataFrame:
-        """List in ``cells`` where each query goes; ``choose`` marks them, given the cosines to the centers."""
-        centers = self.centers
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, cosines in _against_centers(batches, centers.value):
-                chosen = choose(rows, cosines)
-                offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()])
-                cells = pa.ListArray.from_arrays(offsets, pa.array(np.nonzero(chosen)[1], pa.int32()))
-                yield rows.select(["query_id", "vector", "floor"]).append_column("cells", cells)
-
-        schema = "query_id string, vector array<double>, floor double, cells array<int>"
-        return materialize(queries.mapInArrow(route, schema))
-
-    def _visit(self, routed: DataFrame, k: int) -> DataFrame:
-        """Match queries with the items of their cells. A crowded cell is cut into blocks on both sides."""
-        visitors = routed.select("query_id", "vector", "floor", F.explode("cells").alias("cell"))
-        blocks = F.ceil(F.count("*") / self.sizes.rows_per_block)
-        query_blocks = visitors.groupBy("cell").agg(blocks.alias("query_blocks"))
-        item_blocks = self.items.groupBy("cell").agg(blocks.alias("item_blocks"))
-        # One row per cell, so at most ``max_cells``.
-        grid = query_blocks.join(item_blocks, "cell").toArrow()
 
-        def tiled(rows: DataFrame, side: str, other_side: str) -> GroupedData:
-            return (
-                rows.join(F.broadcast(rows.sparkSession.createDataFrame(grid)), "cell")
-                .withColumn(f"{side}_block", F.pmod(F.xxhash64(f"{side}_id"), F.col(f"{side}_blocks")))
-                .withColumn(f"{other_side}_block", F.expr(f"explode(sequence(0, {other_side}_blocks - 1))"))
-                .drop("query_blocks", "item_blocks")
-                .groupBy("cell", "query_block", "item_block")
-            )
+    tile = ["cell", "query_block", "item_block"]
+    return tiled(visitors, "query", "item").groupBy(tile).cogroup(tiled(items, "item", "query").groupBy(tile))
 
-        tiles = tiled(visitors, "query", "item").cogroup(tiled(self.items.drop("angle"), "item", "query"))
-        return tiles.applyInArrow(lambda queries, items: _best_matches(queries, items, k), _MATCH_SCHEMA)
 
-
-def _best_matches(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Each query's best ``k`` of one block of items, without those that score below its ``floor``."""
+def _best_matches(queries: pa.Table, items: pa.Table, k: int) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The ids, query by query, and the scores of the best ``k`` of a block. An excluded item scores minus infinity."""
     k = min(k, items.num_rows)
     items = items.select(["item_id", "vector"]).sort_by("item_id")
-    positions = np.zeros((queries.num_rows, k), np.int64)
-    scores = np.zeros((queries.num_rows, k))
+    positions, scores = np.zeros((queries.num_rows, k), np.int64), np.zeros((queries.num_rows, k))
     if scores.size:
+        excluded = queries["excluded"].combine_chunks()
+        barred = pc.index_in(excluded.flatten(), items["item_id"].combine_chunks())
+        barring = pc.list_parent_indices(excluded).filter(barred.is_valid()).to_numpy()
+        barred = barred.drop_null().to_numpy()
+
         scale = 10.0**SCORE_DECIMALS
-        asked, offered = _matrix(queries["vector"]) * scale, np.ascontiguousarray(_matrix(items["vector"]).T)
+        asked, offered = matrix(queries["vector"]) * scale, np.ascontiguousarray(matrix(items["vector"]).T)
         step = max(16, _SCORES_IN_CACHE // items.num_rows)
         for start in range(0, len(asked), step):
             grid = asked[start : start + step] @ offered
             np.rint(grid, out=grid)
+            here = slice(*np.searchsorted(barring, [start, start + step]))
+            grid[barring[here] - start, barred[here]] = -np.inf
             rows = np.arange(len(grid))
             for place in range(k):
                 # The first of equal scores is the lowest id.
@@ -229,34 +166,4 @@ def _best_matches(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
                 positions[start + rows, place] = best
                 scores[start + rows, place] = grid[rows, best] / scale + 0.0
                 grid[rows, best] = -np.inf
-
-    floors = queries["floor"].to_numpy()[:, None] if "floor" in queries.column_names else -np.inf
-    kept = scores >= floors
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(np.nonzero(kept)[0]),
-            "item_id": items["item_id"].take(positions[kept]),
-            "score": scores[kept],
-        }
-    )
-
-
-def _against_centers(
-    batches: Iterator[pa.RecordBatch], centers: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Rows in portions small enough to hold their cosines to all centers, together with those cosines."""
-    step = max(1, 8 * _SCORES_IN_CACHE // len(centers))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            rows = batch.slice(start, step)
-            yield rows, _matrix(rows["vector"]) @ centers.T
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _angle(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosines, -1, 1))
+    return items["item_id"].take(positions.ravel()), scores

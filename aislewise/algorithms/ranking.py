@@ -24,6 +24,11 @@ def first_per_group(rows: DataFrame, groups: Sequence[str], order: Columns) -> D
     return top_k(rows, groups, order, 1).drop("rank")
 
 
+def last_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each group; nulls come first."""
+    return first_per_group(rows, groups, [F.desc(name) for name in order])
+
+
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Columns) -> DataFrame:
     """Number all rows of each group from 1 in ``rank``. A large group is numbered in sorted ranges."""
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())

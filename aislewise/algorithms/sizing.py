@@ -1,5 +1,7 @@
 """Decisions that depend on how large a ``DataFrame`` is expected to be."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 # Spark reads small files in pieces of about this size.
@@ -20,13 +22,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are merely read, filtered and projected."""
+    steps = re.findall(r"(?m)^\W*(\w+)", rows._jdf.queryExecution().optimizedPlan().toString())
+    return set(steps) <= {"Project", "Filter", "Relation", "LocalRelation", "Range"}
+
+
+def splits_skewed_joins(rows: DataFrame) -> bool:
+    """Whether the session's adaptive execution splits the large partitions of every join."""
+    switches = ("enabled", "skewJoin.enabled", "forceOptimizeSkewedJoin")
+    return all(rows.sparkSession.conf.get(f"spark.sql.adaptive.{name}").lower() == "true" for name in switches)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session gives a large shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
-    """Let more cores share costly per-row work on a small input. A large input is split well enough as it is."""
+    """Let more cores share costly per-row work on a few small files. Any other input is split well enough."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _COSTLY_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+    is_narrow = size < cores * _SPLIT_BYTES and tasks > max(1, len(rows.inputFiles()))
+    return rows.repartition(tasks) if is_narrow else rows

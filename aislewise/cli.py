@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from aislewise import clock, plans, streaming
 from aislewise.session import build_session
 from aislewise.sources.jdbc import Database
+from aislewise.sources.tables import Source
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.triggers import Pace
 
@@ -53,7 +54,10 @@ _OPTIONS = {
     "candidates": {"type": int, "help": "how many products the model may choose from"},
     "strict": {"action": argparse.BooleanOptionalAction, "help": "fail on a faulty line or a failed check"},
     "single_file": {"action": "store_true", "help": "write one file per table; only for small tables"},
-    "database": {"type": Database, "help": "also publish to the offer table at this JDBC URL"},
+    "database": {"type": Database, "help": "the JDBC URL of the state store's offer table"},
+    "word_vectors": {"help": "the Parquet table of word vectors to store for searches"},
+    "reach": {"type": float, "help": "how far a search looks into other cells; 1 is exact"},
+    "sync": {"action": argparse.BooleanOptionalAction, "help": "also take in the catalog's change feed"},
     "embedder": {"type": pkgutil.resolve_name, "help": "your own Embedder, as module:name"},
     "generator": {"type": pkgutil.resolve_name, "help": "your own TextGenerator, as module:name"},
 }
@@ -66,11 +70,15 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        _, source, *parameters = inspect.signature(job).parameters
+        signature = inspect.signature(job, eval_str=True).parameters
+        _, source, *parameters = signature
         command.add_argument("input", metavar=source.upper())
+        if signature[source].annotation == Source:
+            command.add_argument("--stored", action="store_true", help="the source is a warehouse folder")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         for option in filter(_OPTIONS.get, parameters):
-            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
+            settings = {"required": signature[option].default is inspect.Parameter.empty, **_OPTIONS[option]}
+            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **settings)
         if "warehouse" in parameters:
             command.add_argument("--warehouse", required=True, help="the folder in which tables are stored")
             command.add_argument("--namespace", help="the catalog namespace for published tables")
@@ -92,7 +100,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "every" in given:
         options["pace"] = Pace(timedelta(seconds=given.every) or None, given.max_files)
 
-    result = given.job(spark, given.input, **options)
+    source = Warehouse(spark, given.input) if getattr(given, "stored", False) else given.input
+    result = given.job(spark, source, **options)
     if given.output:
         result.write.parquet(given.output)
     else:

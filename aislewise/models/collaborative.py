@@ -1,86 +1,72 @@
-"""Recommending the products that other shoppers looked at next to those that a customer has seen."""
+"""Recommending unseen products from a low-rank model of everything that every shopper has looked at."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.algorithms.joins import lookup, union_all
-from aislewise.algorithms.ranking import number_rows, top_k
-from aislewise.functions.times import HOUR_SECONDS, period_number
+from aislewise.algorithms.cells import fit_centers, place_in_cells
+from aislewise.algorithms.joins import lookup
+from aislewise.algorithms.neighbors import nearest
+from aislewise.algorithms.ranking import number_rows
+from aislewise.functions.vectors import dot, unit
 from aislewise.operators.events import filled
 from aislewise.session import concurrently
 from aislewise.sources.scratch import materialize
 
-# A product is linked to this many that its viewer discovered right after it within the hour.
-_FOLLOWERS = 4
-# The model keeps this many related products for each product.
-_RELATED = 10
-# Viewers added to each product's own, so that one coincidence on a rare product counts for little.
-_SHRINKAGE = 10
-# Popularity is scaled down so far that it only fills lists and breaks ties.
-_POPULARITY_WEIGHT = 1e-6
-_PLACES_PER_BLOCK = 10_000
+_PAIRS_PER_BLOCK = 2_000_000
+_RESULT = "customer_id string, rank int, product_id string, score double"
 
 
 def seen_products(events: DataFrame, products: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each customer's distinct catalog products up to ``cutoff``, with when they were ``first_seen``."""
+    """Each customer's distinct catalog products up to ``cutoff``."""
     known = filled(events, "customer_id", "product_id").where(F.col("event_time") <= cutoff)
     in_catalog = lookup(known, products.select("product_id"), "product_id", "semi")
-    return in_catalog.groupBy("customer_id", "product_id").agg(F.min("event_time").alias("first_seen"))
-
-
-def related_products(seen: DataFrame) -> DataFrame:
-    """The model: for each product, those (``related_id``) that the largest ``share`` of its viewers saw nearby."""
-    sitting = Window.partitionBy("customer_id", period_number("first_seen", HOUR_SECONDS))
-    ahead = sitting.orderBy("first_seen", "product_id").rowsBetween(1, _FOLLOWERS)
-    both_ways = F.array(F.array("product_id", "follower"), F.array("follower", "product_id"))
-    together = (
-        seen.withColumn("followers", F.collect_list("product_id").over(ahead))
-        .select("product_id", F.explode("followers").alias("follower"))
-        .select(F.explode(both_ways).alias("pair"))
-        .groupBy(F.col("pair")[0].alias("product_id"), F.col("pair")[1].alias("related_id"))
-        .agg(F.count("*").alias("together"))
-    )
-    strongest = top_k(together, ["product_id"], [F.desc("together"), "related_id"], _RELATED)
-    share = F.col("together") / (F.col("viewers") + _SHRINKAGE)
-    return strongest.join(_viewers(seen), "product_id").select("product_id", "related_id", share.alias("share"))
+    return in_catalog.select("customer_id", "product_id").distinct()
 
 
-def recommend_unseen(seen: DataFrame, k: int = 5) -> DataFrame:
-    """For each customer in ``seen``, the ``k`` likeliest products that others have seen and they have not."""
-    seen = materialize(seen)
-    related, chart = concurrently(
-        seen.sparkSession,
-        lambda: materialize(related_products(seen)),
-        lambda: materialize(number_rows(_viewers(seen), [], [F.desc("viewers"), "product_id"])),
-    )
-    suggested = lookup(seen, related, "product_id", "inner").select(
-        "customer_id", F.col("related_id").alias("product_id"), F.col("share").alias("score")
-    )
-    unseen = (
-        union_all([suggested, _popular_fillers(seen, chart, k), seen])
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.count("first_seen").alias("times_seen"))
-        .where(F.col("times_seen") == 0)
-    )
-    best = top_k(unseen, ["customer_id"], [F.desc("score"), "product_id"], k)
-    return best.select("customer_id", "rank", "product_id", "score")
+def fit_factors(seen: DataFrame, rank: int = 16, iterations: int = 5) -> list[DataFrame]:
+    """The ``factors`` of every ``customer_id`` and of every ``product_id``, whose dot product is an affinity.
 
+    They are fitted to all stored pairs by alternating least squares for implicit feedback (Hu, Koren and
+    Volinsky, "Collaborative filtering for implicit feedback datasets", 2008).
+    """
 
-def _viewers(seen: DataFrame) -> DataFrame:
-    return seen.groupBy("product_id").agg(F.count("*").alias("viewers"))
+    def numbered(name: str) -> DataFrame:
+        return materialize(number_rows(seen.select(name).distinct(), [], [name]).withColumnRenamed("rank", "id"))
 
+    def named(factors: DataFrame, names: DataFrame) -> DataFrame:
+        return materialize(names.join(factors, "id").withColumn("factors", F.col("features").cast("array<double>")))
+
+    spark, blocks = seen.sparkSession, 1 + seen.count() // _PAIRS_PER_BLOCK
+    customers, products = concurrently(spark, lambda: numbered("customer_id"), lambda: numbered("product_id"))
+    pairs = lookup(seen, customers.withColumnRenamed("id", "user"), "customer_id", "inner")
+    pairs = lookup(pairs, products.withColumnRenamed("id", "item"), "product_id", "inner")
+    learner = ALS(rank=rank, maxIter=iterations, regParam=1.0, implicitPrefs=True, alpha=10.0, seed=7)
+    model = learner.setNumBlocks(blocks).fit(pairs.withColumn("rating", F.lit(1.0)))
+    return [named(model.userFactors, customers), named(model.itemFactors, products)]
+
+
+def recommend_unseen(seen: DataFrame, k: int = 5) -> DataFrame:
+    """For each customer in ``seen``, the ``k`` likeliest products that others have seen and they have not.
+
+    A ``score`` is the affinity, scaled for each customer to lie between -1 and 1.
+    """
+    seen = materialize(seen)
+    if seen.isEmpty():
+        return seen.sparkSession.createDataFrame([], _RESULT)
+    customers, products = fit_factors(seen)
 
-def _popular_fillers(seen: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """The ``n + k`` most viewed products for a customer who has seen ``n``: at least ``k`` are new to them."""
-    last_in_block = F.least(F.col("block") + _PLACES_PER_BLOCK - 1, "depth")
-    places = (
-        seen.groupBy("customer_id")
-        .agg((F.count("*") + k).alias("depth"))
-        .withColumn("block", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_BLOCK))))
-        .repartition("customer_id", "block")
-        .select("customer_id", F.explode(F.sequence("block", last_in_block)).alias("rank"))
+    # One more coordinate gives all products the same length, so the largest affinity has the largest cosine.
+    squares = dot("factors", "factors")
+    longest = products.agg(F.max(squares)).first()[0]
+    padded = unit(F.array_append("factors", F.sqrt(longest - squares)))
+    items = materialize(products.select(F.col("product_id").alias("item_id"), padded.alias("vector")))
+    history = seen.groupBy("customer_id").agg(F.collect_list("product_id").alias("excluded"))
+    tastes = customers.join(history, "customer_id").select(
+        F.col("customer_id").alias("query_id"), unit(F.array_append("factors", 0.0)).alias("vector"), "excluded"
     )
-    fillers = lookup(places, chart.select("rank", "product_id"), "rank", "inner")
-    return fillers.select("customer_id", "product_id", (_POPULARITY_WEIGHT / F.col("rank")).alias("score"))
+    centers = fit_centers(items)
+    found = nearest(materialize(tastes), place_in_cells(items, centers), centers, k)
+    return found.select("query_id", "rank", "item_id", "score").toDF("customer_id", "rank", "product_id", "score")

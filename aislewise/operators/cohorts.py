@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.algorithms.joins import lookup
+from aislewise.algorithms.joins import lookup, union_all
 from aislewise.algorithms.ranking import first_per_group, reaches_percent_rank, with_percent_rank
 from aislewise.clock import date_before
 from aislewise.operators.events import recent_events
-from aislewise.operators.intent import strongest_interest
+from aislewise.operators.intent import strongest_interest, top_interests
 from aislewise.operators.offers import unexpired
 from aislewise.sources.scratch import materialize
 
@@ -74,6 +74,28 @@ def lapsed_top_browsers(
     return cohort.select(*COHORT_COLUMNS).orderBy(F.desc("ltv_score"), "customer_id")
 
 
+def watch_list(
+    profiles: DataFrame,
+    purchases: DataFrame,
+    events: DataFrame,
+    silver: DataFrame,
+    interests: DataFrame,
+    as_of: datetime,
+) -> DataFrame:
+    """The customers of ``churn_risk`` or ``lapsed_top_browsers``, with their spend, recent intent and top interest."""
+    lists = {"is_churn_risk": churn_risk, "is_lapsed_top_browser": lapsed_top_browsers}
+    members = union_all(find(profiles, events, as_of).withColumn("list", F.lit(name)) for name, find in lists.items())
+    watched = members.groupBy("customer_id", "first_name", "last_name", "ltv_score").agg(
+        *(F.bool_or(F.col("list") == name).alias(name) for name in lists)
+    )
+    spend = purchases.groupBy("customer_id").agg(F.sum("total_amount").alias("lifetime_value"))
+    recent = recent_events(silver, as_of, 2).groupBy("customer_id").agg(F.sum("intent_score").alias("recent_score"))
+    first = top_interests(interests, 1).select("customer_id", F.col("category").alias("top_interest"), "updated_at")
+    for details in (spend, recent, first):
+        watched = watched.join(details, "customer_id", "left")
+    return watched.fillna({"recent_score": 0.0})
+
+
 def reengagement_campaign(
     at_risk: DataFrame, interests: DataFrame, offers: DataFrame, products: DataFrame, as_of: datetime
 ) -> DataFrame:

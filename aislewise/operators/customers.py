@@ -11,7 +11,7 @@ from aislewise.functions.text import dollars, empty_to_null, plain_decimal, stri
 from aislewise.operators.events import filled
 from aislewise.operators.governance import MASK, Roles, flag_high_value, is_masked_reader, masked_view
 from aislewise.operators.intent import strongest_interest
-from aislewise.operators.offers import unexpired
+from aislewise.operators.offers import offer_summary, unexpired
 from aislewise.operators.spending import purchase_summary
 from aislewise.sources.scratch import materialize
 
@@ -140,3 +140,24 @@ def portal_snapshot(
         .join(offer_status, "customer_id", "left")
         .fillna({"active_offers": 0})
     )
+
+
+def portal_overview(
+    snapshot: DataFrame,
+    interests: DataFrame,
+    events: DataFrame,
+    recommendations: DataFrame,
+    offers: DataFrame,
+    as_of: datetime,
+) -> DataFrame:
+    """Each customer's ``portal_snapshot`` with the gist of their intent, history, product and offer pages."""
+    scores = interests.where(F.col("rank") == 1).select("customer_id", F.col("intent_score").alias("top_intent_score"))
+    last_events = events.groupBy("customer_id").agg(F.max("event_time").alias("last_event_time"))
+    products = recommendations.select("customer_id", F.array_join("products.product_id", "|").alias("product_ids"))
+    codes = F.array_join(F.sort_array(F.collect_list("offer_code")), "|").alias("offer_codes")
+    held = offer_summary(offers, as_of, codes).select("customer_id", "offer_codes", "avg_relevance")
+    shown = ("loyalty_tier", "loyalty_points", "total_orders", "total_spend", "top_interest")
+    overview = snapshot.select("customer_id", *shown)
+    for page in (scores, last_events, products, held):
+        overview = overview.join(page, "customer_id", "left")
+    return overview.fillna({"offer_codes": ""})

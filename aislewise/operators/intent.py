@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import union_all
 from aislewise.algorithms.ranking import top_k
-from aislewise.clock import days_before, midnight_before
+from aislewise.clock import date_before, days_before, midnight_before
 from aislewise.functions.aggregates import sum_or_zero
 from aislewise.functions.scoring import DEFAULT_SCORING, Scoring, highest_first
+from aislewise.functions.times import utc_date
 from aislewise.operators.events import (
     enrich_events,
     filled,
@@ -58,6 +59,16 @@ def silver_events(
     return score_intent(weighted, as_of, scoring).select(*SILVER_COLUMNS)
 
 
+def with_event_week(silver: DataFrame) -> DataFrame:
+    """Add ``event_week``, the Monday by which the silver table is partitioned."""
+    return silver.withColumn("event_week", F.trunc(utc_date("event_time"), "week"))
+
+
+def recent_weeks(silver: DataFrame, as_of: datetime, days: int = INTEREST_DAYS) -> DataFrame:
+    """The partitions of the stored silver table that hold the last ``days``."""
+    return silver.where(F.col("event_week") >= F.trunc(F.lit(date_before(as_of, days)), "week"))
+
+
 def category_intent(
     silver: DataFrame, as_of: datetime, days: int = INTEREST_DAYS, rescore: Scoring | None = None
 ) -> DataFrame:

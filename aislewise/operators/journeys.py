@@ -2,11 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.graph import page_rank
-from aislewise.algorithms.joins import lookup, union_all
+from aislewise.algorithms.joins import join_in_blocks, lookup, union_all
 from aislewise.algorithms.ranking import top_k
 from aislewise.algorithms.running import total_before
 from aislewise.algorithms.temporal import asof_join
@@ -132,7 +132,7 @@ def cart_conversions(carts: DataFrame, purchases: DataFrame, within_seconds: int
     reaching = carts.withColumn("period", F.explode(F.array(period, period + 1)))
     placed = purchases.withColumn("period", period_number("purchase_date", within_seconds))
     return (
-        reaching.join(placed, [*_SHOPPER_AND_PRODUCT, "period"])
+        join_in_blocks(reaching, placed, [*_SHOPPER_AND_PRODUCT, "period"], "event_id")
         .where(seconds_between("event_time", "purchase_date").between(0, within_seconds))
         .select("event_id", "transaction_id", *_SHOPPER_AND_PRODUCT, "event_time", "purchase_date", "total_amount")
     )
@@ -153,16 +153,19 @@ def visit_fragments(events: DataFrame) -> DataFrame:
     )
 
 
-def with_visit_start(fragments: DataFrame) -> DataFrame:
-    """Add ``visit_start`` to fragments or whole visits; those with no long pause between them share it.
+def merge_visits(fragments: DataFrame) -> DataFrame:
+    """Visits from fragments or whole visits; those with no long pause between them become one.
 
-    A customer's window holds at most a few rows per half hour, however many events they sent.
+    A customer's timeline is worked on a day at a time, however long it is.
     """
-    timeline = Window.partitionBy("customer_id").orderBy("started_at")
-    seen_before = F.max("last_seen").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    continues = seconds_between(seen_before, "started_at") <= IDLE_TIME.seconds
-    marked = fragments.withColumn("visit_start", F.when(continues, None).otherwise(F.col("started_at")))
-    return marked.withColumn("visit_start", F.max("visit_start").over(timeline))
+    along = {"groups": ["customer_id"], "slices": period_number("started_at", DAY_SECONDS)}
+    compared = total_before(fragments, "seen_before", F.max, "last_seen", order=["started_at"], **along)
+    continues = seconds_between("seen_before", "started_at") <= IDLE_TIME.seconds
+    marked = materialize(compared.withColumn("opens", F.when(continues, None).otherwise(F.col("started_at"))))
+    placed = total_before(marked, "opened", F.max, "opens", order=["started_at", F.desc("opens")], **along)
+    return placed.groupBy("customer_id", F.coalesce("opens", "opened").alias("started_at")).agg(
+        F.max("last_seen").alias("last_seen"), *(F.sum(name).alias(name) for name in ("event_count", "cart_events"))
+    )
 
 
 def browse_links(events: DataFrame, products: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def parse_keeping_faults(lines: DataFrame, schema: StructType) -> DataFrame:
+    """``parse_lines``, after which only the faulty lines still have their text."""
+    return parse_lines(lines, schema).withColumn("line_text", faulty_text())
+
+
 def _split_once() -> Column:
     # Splitting in a generator keeps the optimizer from repeating it in every filter on a field.
     return F.explode(F.array(split_fields(F.col("line_text"))))

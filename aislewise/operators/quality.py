@@ -11,6 +11,7 @@ from aislewise.functions.times import seconds_between, utc_date
 from aislewise.operators.events import filled, first_deliveries
 from aislewise.operators.governance import MASK, tagged_columns
 from aislewise.schemas import CATEGORIES, CHANNELS, DEVICE_TYPES, EVENT_TYPES, LOYALTY_TIERS, PERSONAL_COLUMNS
+from aislewise.sources.scratch import materialize
 
 # The documented keys, none of which a table enforces.
 PRIMARY_KEYS = {
@@ -32,20 +33,25 @@ def check_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int
     )
 
 
-def audit_pii(stored: DataFrame, masked: DataFrame, expected: Sequence[str] = PERSONAL_COLUMNS) -> DataFrame:
+def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows that are alone with their ``key``, and those whose key is null or shared."""
+    distinct = materialize(rows.distinct())
+    alone = distinct.groupBy(key).count().where(F.col("count") == 1)
+    return distinct.join(alone, key, "semi"), distinct.join(alone, key, "anti")
+
+
+def audit_pii(stored: DataFrame, masked: DataFrame | None, expected: Sequence[str] = PERSONAL_COLUMNS) -> DataFrame:
     """Whether just the expected profile columns are tagged (else a warning) and none of their values leaks.
 
-    ``masked`` is the table as a masked reader gets it.
+    ``masked`` is the table as a masked reader gets it. If it cannot be read at all, its check fails.
     """
-    tagged = tagged_columns(stored)
+    tagged, no_rows = tagged_columns(stored), stored.limit(0)
     tags_agree = F.lit(set(tagged) == set(expected))
+    tags = _finding(no_rows, "pii_tags", "customer_profiles", F.lit(len(tagged)), tags_agree, "warn")
+    if masked is None:
+        return tags.unionByName(_finding(no_rows, "mask", "customer_profiles", F.lit(None), F.lit(False)))
     leaks = sum(F.count_if(~F.col(column).eqNullSafe(MASK)) for column in expected)
-    return union_all(
-        [
-            _finding(stored.limit(0), "pii_tags", "customer_profiles", F.lit(len(tagged)), tags_agree, "warn"),
-            _finding(masked, "mask", "customer_profiles", leaks, F.col("observed") == 0),
-        ]
-    )
+    return tags.unionByName(_finding(masked, "mask", "customer_profiles", leaks, F.col("observed") == 0))
 
 
 def high_value_percent(profile_rows: Column) -> Column:

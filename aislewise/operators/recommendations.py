@@ -1,15 +1,23 @@
 """From a customer's interests to five products and the reasons for them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions import strict_json
 from aislewise.functions.aggregates import ranked_list
 from aislewise.functions.text import empty_to_null, strip_space
-from aislewise.operators.embedding import Embedder
 from aislewise.operators.events import filled
 from aislewise.operators.generation import TextGenerator
-from aislewise.operators.retrieval import SYNCED_COLUMNS, TOP_PRODUCTS, product_lists, search, with_products
+from aislewise.operators.retrieval import (
+    MATCH_COLUMNS,
+    SYNCED_COLUMNS,
+    TOP_PRODUCTS,
+    ProductIndex,
+    product_lists,
+    with_products,
+)
 from aislewise.sources.scratch import materialize
 
 # The categories assumed for a customer without interests, and the words that end every search text.
@@ -35,30 +43,50 @@ def interest_queries(customers: DataFrame, interests: DataFrame) -> DataFrame:
 def recommend(
     customers: DataFrame,
     interests: DataFrame,
-    index: DataFrame,
-    embedder: Embedder,
+    index: ProductIndex,
     generator: TextGenerator | None = None,
     k: int = TOP_PRODUCTS,
 ) -> DataFrame:
     """One row per customer with ``query_text``, the list of ``products`` and the JSON ``document`` for the portal.
 
     Customers with the same interests share one search and one set of reasons, so the calls to a costly
-    ``generator`` do not grow with the number of customers. Products already bought stay eligible.
+    ``generator`` do not grow with the number of customers. With one, each product says in ``reasoned_by``
+    whether its reason is the ``model``'s or, where that gave none, ``stock``. Products already bought stay eligible.
     """
     queries = materialize(interest_queries(customers, interests))
-    matches = search(queries, index, embedder, k, answer_all=True)
-    reason = _stock_reason()
+    matches, fields = index.search(queries, k, answer_all=True), DOCUMENT_FIELDS
     if generator:
-        request = F.format_string(
-            "In one sentence, tell a shopper who asked for '%s' why this product suits them: %s",
-            "query_text",
-            strict_json.render(F.struct(*SYNCED_COLUMNS)),
-        )
-        matches = matches.withColumn("reasoning", generator.answer(request))
-        reason = F.coalesce(empty_to_null(strip_space("reasoning")), reason)
-    lists = product_lists(matches.withColumn("reasoning", reason)).withColumn("document", _document())
+        matches, fields = _with_model_reasons(matches, generator), (*fields, "reasoned_by")
+    else:
+        matches = matches.withColumn("reasoning", _stock_reason())
+    lists = product_lists(matches).withColumn("document", _document(fields))
     # An empty catalog leaves no lists, but every customer still gets a document.
-    return with_products(queries, lists).withColumn("document", F.coalesce("document", _document()))
+    return with_products(queries, lists).withColumn("document", F.coalesce("document", _document(fields)))
+
+
+def compare_lists(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """The products of one result of ``recommend``, with each one's search text and rank in an earlier one."""
+    before = previous.select(
+        "customer_id", F.col("query_text").alias("previous_query_text"), F.col("products.product_id").alias("listed")
+    )
+    rank = F.nullif(F.array_position("listed", F.col("product_id")), F.lit(0)).cast("int")
+    return (
+        current.join(before, "customer_id", "left")
+        .select("customer_id", "query_text", "previous_query_text", "listed", F.inline("products"))
+        .select("customer_id", "rank", "query_text", *MATCH_COLUMNS, "previous_query_text", rank.alias("previous_rank"))
+    )
+
+
+def _with_model_reasons(matches: DataFrame, generator: TextGenerator) -> DataFrame:
+    request = F.format_string(
+        "In one sentence, tell a shopper who asked for '%s' why this product suits them: %s",
+        "query_text",
+        strict_json.render(F.struct(*SYNCED_COLUMNS)),
+    )
+    answer = empty_to_null(strip_space("reasoning"))
+    author = F.when(answer.isNull(), "stock").otherwise("model")
+    answered = matches.withColumn("reasoning", generator.answer(request))
+    return answered.withColumns({"reasoning": F.coalesce(answer, _stock_reason()), "reasoned_by": author})
 
 
 def _stock_reason() -> Column:
@@ -79,6 +107,6 @@ def only_fields(records: Column | str, *fields: str) -> Column:
     return F.transform(records, lambda record: F.struct(*(record[name].alias(name) for name in fields)))
 
 
-def _document() -> Column:
-    products = only_fields("products", *DOCUMENT_FIELDS).alias("recommended_products")
+def _document(fields: Sequence[str]) -> Column:
+    products = only_fields("products", *fields).alias("recommended_products")
     return strict_json.render(F.struct(products, stock_summary().alias("reasoning")))

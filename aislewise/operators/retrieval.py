@@ -1,12 +1,13 @@
 """The product vector index, and searching it for many texts at once."""
 
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup, union_all
-from aislewise.algorithms.neighbors import SCORE_DECIMALS, nearest
+from aislewise.algorithms.neighbors import EXACT, SCORE_DECIMALS, nearest
 from aislewise.algorithms.ranking import top_k
 from aislewise.clock import days_before
 from aislewise.functions.aggregates import ranked_list
@@ -21,9 +22,6 @@ MATCH_COLUMNS = ("product_id", *SYNCED_COLUMNS, "score")
 
 TOP_PRODUCTS = 5
 
-# The share of the true neighbors that approximate searches aim to find.
-TARGET_RECALL = 0.97
-
 
 def description_hash() -> Column:
     """A digest by which the index can tell whether a description has changed."""
@@ -36,9 +34,11 @@ def build_index(products: DataFrame, embedder: Embedder) -> DataFrame:
     return embedder.embed(hashed, "description", ["product_id", *SYNCED_COLUMNS, "description_hash"])
 
 
-def decisive_changes(changes: DataFrame) -> DataFrame:
-    """The rows of the catalog's change feed that say what became of a product, not what it was before."""
-    return changes.where(F.col("change_type").isin("insert", "update_postimage", "delete"))
+def is_current(index: DataFrame, products: DataFrame) -> bool:
+    """Whether the index holds just these products, with their descriptions and synced columns."""
+    wanted = products.select("product_id", F.struct(*SYNCED_COLUMNS, description_hash()).alias("wanted"))
+    held = index.select("product_id", F.struct(*SYNCED_COLUMNS, "description_hash").alias("held"))
+    return wanted.join(held, "product_id", "full").where(~F.col("wanted").eqNullSafe(F.col("held"))).isEmpty()
 
 
 def reindex(products: DataFrame, index: DataFrame, embedder: Embedder) -> DataFrame:
@@ -69,32 +69,34 @@ def probe_index(index: DataFrame, text: str, embedder: Embedder) -> DataFrame:
     probe = index.sparkSession.range(0, 1, numPartitions=1).select(F.lit(text).alias("query_text"))
     vector = embedder.embed(probe, "query_text", ["query_text"]).select("vector").scalar()
     scored = index.withColumn("probe", vector).withColumn("vector", F.round(dot("vector", "probe"), SCORE_DECIMALS))
-    return scored.withColumnRenamed("vector", "test_score").drop("probe", "description_hash")
-
-
-def search(
-    queries: DataFrame,
-    index: DataFrame,
-    embedder: Embedder,
-    k: int = TOP_PRODUCTS,
-    *,
-    recall: float | None = None,
-    answer_all: bool = False,
-) -> DataFrame:
-    """The ``k`` nearest products for each distinct ``query_text``, by cosine and then by product id.
-
-    A text with no known word matches nothing, unless ``answer_all`` asks for products at any score.
-    ``recall`` allows an approximate search; scores are true cosines either way.
-    """
-    texts = queries.groupBy(F.col("query_text").alias("query_id")).agg(F.count("*").alias("weight"))
-    vectors = embedder.embed(texts, "query_id", ["query_id", "weight"]).drop("known_tokens")
-    found = nearest(vectors if answer_all else vectors.where(is_nonzero("vector")), _items(index), k, recall=recall)
-    # One product may top many lists. Both sides come from a shuffle, so adaptive execution splits its rows.
-    return (
-        found.withColumnsRenamed({"query_id": "query_text", "item_id": "product_id"})
-        .join(index.select("product_id", *SYNCED_COLUMNS), "product_id")
-        .select("query_text", "rank", *MATCH_COLUMNS)
-    )
+    return scored.withColumnRenamed("vector", "test_score").drop("probe", "description_hash", "cell", "angle")
+
+
+@dataclass(frozen=True)
+class ProductIndex:
+    """Index ``rows`` placed in the cells of ``centers``, and the embedder that made their vectors."""
+
+    rows: DataFrame
+    centers: DataFrame
+    embedder: Embedder
+
+    def nearest(self, queries: DataFrame, k: int = TOP_PRODUCTS, reach: float = EXACT) -> DataFrame:
+        """``(query_id, product_id, score, rank)`` for queries that already have their vectors."""
+        items = self.rows.withColumnRenamed("product_id", "item_id")
+        return nearest(queries, items, self.centers, k, reach).withColumnRenamed("item_id", "product_id")
+
+    def search(
+        self, queries: DataFrame, k: int = TOP_PRODUCTS, *, reach: float = EXACT, answer_all: bool = False
+    ) -> DataFrame:
+        """The ``k`` nearest products for each distinct ``query_text``, by cosine and then by product id.
+
+        A text with no known word matches nothing, unless ``answer_all`` asks for products at any score.
+        """
+        texts = queries.select(F.col("query_text").alias("query_id")).distinct()
+        vectors = self.embedder.embed(texts, "query_id", ["query_id"])
+        found = self.nearest(vectors if answer_all else vectors.where(is_nonzero("vector")), k, reach)
+        described = lookup(found, self.rows.select("product_id", *SYNCED_COLUMNS), "product_id", "inner")
+        return described.select(F.col("query_id").alias("query_text"), "rank", *MATCH_COLUMNS)
 
 
 def product_lists(matches: DataFrame) -> DataFrame:
@@ -115,24 +117,17 @@ def product_rows(customers: DataFrame) -> DataFrame:
     return rows.select(*leading, *(name for name in rows.columns if name not in leading))
 
 
-def match_customers(
-    queries: DataFrame, index: DataFrame, embedder: Embedder, k: int = TOP_PRODUCTS, recall: float | None = None
-) -> DataFrame:
-    """``search`` for each customer's ``query_text``. A text that many share is searched once."""
-    return product_rows(with_products(queries, product_lists(search(queries, index, embedder, k, recall=recall))))
+def match_customers(queries: DataFrame, index: ProductIndex, k: int = TOP_PRODUCTS, reach: float = EXACT) -> DataFrame:
+    """The products nearest to each customer's ``query_text``. A text that many share is searched once."""
+    return product_rows(with_products(queries, product_lists(index.search(queries, k, reach=reach))))
 
 
-def product_neighbors(index: DataFrame, k: int = TOP_PRODUCTS, recall: float | None = TARGET_RECALL) -> DataFrame:
+def product_neighbors(index: ProductIndex, k: int = TOP_PRODUCTS, reach: float = EXACT) -> DataFrame:
     """The ``k`` other products most like each product, among those whose description has a known word."""
-    items = _items(index.where(is_nonzero("vector")))
-    queries = items.withColumnRenamed("item_id", "query_id").withColumn("weight", F.lit(1))
-    found = nearest(queries, items, k + 1, recall=recall).where(F.col("query_id") != F.col("item_id"))
-    ranked = top_k(found.drop("rank"), ["query_id"], [F.desc("score"), "item_id"], k)
-    return ranked.select(F.col("query_id").alias("product_id"), "rank", F.col("item_id").alias("neighbor_id"), "score")
-
-
-def _items(index: DataFrame) -> DataFrame:
-    return index.select(F.col("product_id").alias("item_id"), "vector")
+    known = replace(index, rows=index.rows.where(is_nonzero("vector")))
+    itself = F.array("product_id").alias("excluded")
+    found = known.nearest(known.rows.select(F.col("product_id").alias("query_id"), "vector", itself), k, reach)
+    return found.select("query_id", "rank", "product_id", "score").toDF("product_id", "rank", "neighbor_id", "score")
 
 
 def recent_searches(events: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:

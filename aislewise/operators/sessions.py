@@ -83,40 +83,35 @@ def event_contributions(events: DataFrame) -> DataFrame:
     )
 
 
-def stored_contributions(sessions: DataFrame) -> DataFrame:
-    """Sessions from ``merge_sessions`` taken apart again, so that further events can be merged in."""
-    lines = F.inline_outer(F.from_json("cart_items", CART_SCHEMA))
-    return sessions.select("session_id", "last_event", "last_page", lines).drop("price")
+def sum_contributions(contributions: DataFrame, *by: str) -> DataFrame:
+    """Contributions reduced to one for each session, product and value of ``by``."""
+    return contributions.groupBy("session_id", "product_id", *by).agg(*_latest(), F.sum("quantity").alias("quantity"))
 
 
-def merge_sessions(contributions: DataFrame, products: DataFrame, snapshots: DataFrame) -> DataFrame:
+def merge_sessions(contributions: DataFrame, products: DataFrame) -> DataFrame:
     """One row per session. Only sums and maxima are taken, so the order of arrival does not matter."""
-    latest = F.max("last_event").alias("last_event"), F.max("last_page").alias("last_page")
-    lines = contributions.groupBy("session_id", "product_id").agg(*latest, F.sum("quantity").alias("quantity"))
     cart_line = F.when(F.col("product_id").isNotNull(), F.struct("product_id", "quantity", "price"))
-    sessions = (
-        lookup(lines, products.select("product_id", "price"), "product_id")
+    return (
+        lookup(sum_contributions(contributions), products.select("product_id", "price"), "product_id")
         .groupBy("session_id")
-        .agg(*latest, F.sort_array(F.collect_list(cart_line)).alias("cart"))
-        .withColumn("customer_id", F.col("last_event.customer_id"))
-    )
-    return lookup(sessions, snapshots, "customer_id").select(
-        "session_id",
-        "customer_id",
-        F.col("last_event.event_time").alias("last_seen"),
-        F.col("last_page.category").alias("current_category"),
-        strict_json.render("cart").alias("cart_items"),
-        F.coalesce("intent_snapshot", F.lit(_EMPTY_LIST)).alias("intent_snapshot"),
-        "last_event",
-        "last_page",
+        .agg(*_latest(), F.sort_array(F.collect_list(cart_line)).alias("cart"))
+        .select(
+            "session_id",
+            "last_event.customer_id",
+            F.col("last_event.event_time").alias("last_seen"),
+            F.col("last_page.category").alias("current_category"),
+            strict_json.render("cart").alias("cart_items"),
+        )
     )
 
 
-def keep_first_snapshots(merged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give sessions back the snapshot they were stored with, unless another customer has taken them over."""
-    kept = stored.select("session_id", "customer_id", F.col("intent_snapshot").alias("first_snapshot"))
-    joined = merged.join(kept, ["session_id", "customer_id"], "left")
-    return joined.withColumn("intent_snapshot", F.coalesce("first_snapshot", "intent_snapshot")).drop("first_snapshot")
+def _latest() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("last_event", "last_page")]
+
+
+def with_snapshots(sessions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Give each session its customer's ``intent_snapshot``, in place of any that it had."""
+    return lookup(sessions.drop("intent_snapshot"), snapshots, "customer_id").fillna({"intent_snapshot": _EMPTY_LIST})
 
 
 def describe_sessions(sessions: DataFrame, as_of: datetime) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shopper intent, computed in batch from the whole clickstream."""
+"""Shopper intent, in batch."""
 
 from datetime import datetime
 
@@ -8,9 +8,10 @@ from aislewise.clock import SNAPSHOT_TIME, date_before
 from aislewise.operators import intent, intent_history
 from aislewise.operators.customers import for_customer
 from aislewise.operators.events import recent_events, recent_identified_events
-from aislewise.sources.tables import Source, read_tables
-from aislewise.sources.warehouse import Target, open_warehouse
+from aislewise.sources.tables import Source, read_tables, stored_in
+from aislewise.sources.warehouse import Target, Warehouse, open_warehouse
 
+SILVER_TABLE = "clickstream_silver"
 INTERESTS_TABLE = "customer_current_interests"
 
 
@@ -32,18 +33,42 @@ def category_intent(spark: SparkSession, source: Source, *, as_of: datetime = SN
 def current_interests(
     spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME, warehouse: Target = None
 ) -> DataFrame:
-    """Rebuild the stored table of each customer's top three categories from raw events."""
-    interests = intent.interests_from_events(*_events_and_catalog(spark, source), as_of)
-    return open_warehouse(spark, warehouse).replace(INTERESTS_TABLE, interests, ["customer_id"])
+    """Rebuild the stored table of each customer's top three categories.
+
+    They come from the warehouse's silver table if a stream keeps one, and otherwise from the source's events.
+    """
+    warehouse = open_warehouse(spark, warehouse)
+    if warehouse.has(SILVER_TABLE):
+        return store_interests(warehouse, interests_from_silver(warehouse, as_of))
+    return store_interests(warehouse, intent.interests_from_events(*_events_and_catalog(spark, source), as_of))
+
+
+def interests_from_silver(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Each customer's top categories by the scores that the stored events were ingested with."""
+    return intent.current_interests(intent.recent_weeks(warehouse.read(SILVER_TABLE), as_of), as_of)
+
+
+def store_interests(warehouse: Warehouse, interests: DataFrame) -> DataFrame:
+    """Replace and publish the interests table."""
+    return warehouse.replace_published(INTERESTS_TABLE, interests, ["customer_id"])
+
+
+def recent_silver(spark: SparkSession, source: Source, as_of: datetime, days: int) -> DataFrame:
+    """The scored events of the last ``days``: from the source's silver table or, without one, scored now."""
+    if (silver := stored_in(source, SILVER_TABLE)) is not None:
+        return recent_events(intent.recent_weeks(silver, as_of, days), as_of, days)
+    events, products = _events_and_catalog(spark, source)
+    return intent.silver_events(recent_events(events, as_of, days), products, as_of)
 
 
 def top_interests(
     spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME, customer_id: str | None = None
 ) -> DataFrame:
-    """The top three categories of every customer, or of one, without storing anything."""
-    events, products = _events_and_catalog(spark, source)
-    interests = intent.interests_from_events(for_customer(events, customer_id), products, as_of)
-    return intent.top_interests(interests, customer_id=customer_id).drop("updated_at")
+    """The top three categories of every customer, or of one: from the source's interests table, if it has one."""
+    if (interests := stored_in(source, INTERESTS_TABLE)) is None:
+        events, products = _events_and_catalog(spark, source)
+        interests = intent.interests_from_events(for_customer(events, customer_id), products, as_of)
+    return intent.top_interests(interests, customer_id=customer_id)
 
 
 def current_interests_with_ties(spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -58,9 +83,7 @@ def category_intent_rescored(spark: SparkSession, source: Source, *, as_of: date
 
 def recent_interest_48h(spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Each customer's intent per category over the last 48 hours."""
-    events, products = _events_and_catalog(spark, source)
-    silver = intent.silver_events(recent_events(events, as_of, days=2), products, as_of)
-    return intent.recent_interest(silver, as_of, hours=48)
+    return intent.recent_interest(recent_silver(spark, source, as_of, days=2), as_of, hours=48)
 
 
 def stitch_anonymous_intent(spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -12,10 +12,9 @@ from aislewise.clock import SNAPSHOT_TIME
 from aislewise.operators import cohorts, parsing, quality
 from aislewise.operators.governance import MASKED_ROLE, tagged_columns
 from aislewise.plans.profiles import PROFILES_TABLE, read_as, store_governed
-from aislewise.schemas import CLUSTER_KEYS, CORE_TABLES, LANDING_SCHEMAS
+from aislewise.schemas import CLUSTER_KEYS, CORE_TABLES, LANDING_SCHEMAS, TABLE_SCHEMAS
 from aislewise.session import concurrently
-from aislewise.sources.landing import read_lines, with_line_numbers
-from aislewise.sources.scratch import materialize
+from aislewise.sources.landing import data_lines, read_lines
 from aislewise.sources.warehouse import Target, Warehouse, open_warehouse
 
 
@@ -53,20 +52,36 @@ def load_purchase_history(
 
 
 def load_clickstream_events(
-    spark: SparkSession, landing: str, *, warehouse: Target = None, strict: bool = False
+    spark: SparkSession,
+    landing: str,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse: Target = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Load the clickstream's CSV files into a typed table."""
-    return load_dataset(open_warehouse(spark, warehouse), landing, "clickstream_events", strict=strict).loaded
+    """Load the clickstream's CSV files into a typed table, where they count as landed at ``as_of``."""
+    load = load_dataset(open_warehouse(spark, warehouse), landing, "clickstream_events", as_of=as_of, strict=strict)
+    return load.loaded.drop("landed_at")
 
 
-def foundation_setup(spark: SparkSession, landing: str, *, warehouse: Target = None, strict: bool = False) -> DataFrame:
+def foundation_setup(
+    spark: SparkSession,
+    landing: str,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse: Target = None,
+    strict: bool = False,
+    word_vectors: str | None = None,
+) -> DataFrame:
     """Set up a warehouse: load the four core tables, govern the profiles and check what was stored.
 
-    A failed check is reported in the result. Every step replaces its own output, so the job can be run
-    again after a stop at any point.
+    The Parquet table at ``word_vectors`` is stored too, for searches. A failed check is reported in the result.
+    Every step replaces its own output, so the job can be run again after a stop at any point.
     """
     warehouse = open_warehouse(spark, warehouse)
-    loads = _load_governed(warehouse, landing, CORE_TABLES, strict)
+    if word_vectors:
+        warehouse.replace("token_vectors", spark.read.schema(TABLE_SCHEMAS["token_vectors"]).parquet(word_vectors))
+    loads = _load_governed(warehouse, landing, CORE_TABLES, as_of, strict)
     return warehouse.replace("foundation_report", union_all(_report(load) for load in loads))
 
 
@@ -75,7 +90,7 @@ def landing_to_marketing_cohort(
 ) -> DataFrame:
     """From CSV files to the lapsed top customers who browse denim, as marketing may see them."""
     warehouse = open_warehouse(spark, warehouse)
-    _, events = _load_governed(warehouse, landing, (PROFILES_TABLE, "clickstream_events"), strict=False)
+    _, events = _load_governed(warehouse, landing, (PROFILES_TABLE, "clickstream_events"), as_of, strict=False)
     return cohorts.lapsed_top_browsers(read_as(warehouse, MASKED_ROLE), events.loaded, as_of)
 
 
@@ -84,6 +99,7 @@ def load_dataset(
     landing: str,
     dataset: str,
     *,
+    as_of: datetime = SNAPSHOT_TIME,
     strict: bool = False,
     govern: bool = False,
     line_end: str = "\n",
@@ -94,31 +110,32 @@ def load_dataset(
     profiles are tagged and flagged on the way. Nothing is trimmed, so ``line_end`` must be the files' own.
     """
     spark = warehouse.spark
-    parsed = parsing.parse_lines(read_lines(spark.read, f"{landing}/{dataset}", line_end), LANDING_SCHEMAS[dataset])
-    # Parsing is the costly step and feeds both tables. Only faulty lines need their text afterwards.
-    lines = materialize(parsed.withColumn("line_text", parsing.faulty_text()))
-    data_lines = lines.where("is_data")
-    rejects = with_line_numbers(parsing.faulty_lines(data_lines), lines).select(
-        "file_name", "line_no", "reason", "column_name", "line_text"
+    lines = data_lines(
+        read_lines(spark.read, f"{landing}/{dataset}", line_end),
+        partial(parsing.parse_keeping_faults, schema=LANDING_SCHEMAS[dataset]),
     )
+    rejects = parsing.faulty_lines(lines).select("file_name", "line_no", "reason", "column_name", "line_text")
     if strict and (fault := rejects.orderBy("file_name", "line_no").first()):
         detail = f" in {fault.column_name}" if fault.column_name else ""
         raise RejectedLineError(f"{fault.file_name}, line {fault.line_no}: {fault.reason}{detail}")
 
     def store_records() -> DataFrame:
-        records = parsing.sound_records(data_lines)
+        records = parsing.sound_records(lines)
+        if "landed_at" in TABLE_SCHEMAS[dataset].names:
+            records = records.withColumn("landed_at", F.lit(as_of))
         if govern:
             return store_governed(warehouse, records)
-        warehouse.replace(dataset, records, CLUSTER_KEYS[dataset])
-        return spark.table(warehouse.publish(dataset))
+        return warehouse.replace_published(dataset, records, CLUSTER_KEYS[dataset])
 
     loaded, quarantined = concurrently(spark, store_records, partial(warehouse.replace, f"{dataset}_rejects", rejects))
-    return Load(dataset, data_lines, loaded, quarantined)
+    return Load(dataset, lines, loaded, quarantined)
 
 
-def _load_governed(warehouse: Warehouse, landing: str, datasets: tuple[str, ...], strict: bool) -> list[Load]:
+def _load_governed(
+    warehouse: Warehouse, landing: str, datasets: tuple[str, ...], as_of: datetime, strict: bool
+) -> list[Load]:
     steps = (
-        partial(load_dataset, warehouse, landing, dataset, strict=strict, govern=dataset == PROFILES_TABLE)
+        partial(load_dataset, warehouse, landing, dataset, as_of=as_of, strict=strict, govern=dataset == PROFILES_TABLE)
         for dataset in datasets
     )
     return concurrently(warehouse.spark, *steps)

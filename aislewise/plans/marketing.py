@@ -1,32 +1,43 @@
 """Marketing cohorts and reports."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.clock import SNAPSHOT_TIME, date_before
 from aislewise.operators import activity, cohorts, events, intent, spending
+from aislewise.operators.governance import masked_view
+from aislewise.plans.interests import recent_silver
 from aislewise.sources.tables import Source, read_table, read_tables
 from aislewise.sources.warehouse import Target, open_warehouse
 
 
 def lapsed_top_browsers(
-    spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME, category: str = "Denim"
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    category: str = "Denim",
+    roles: Sequence[str] = (),
 ) -> DataFrame:
     """The best tenth of customers who have not bought for 30 days but browse the category."""
     profiles, clicks = read_tables(spark, source, "customer_profiles", "clickstream_events")
-    return cohorts.lapsed_top_browsers(profiles, clicks, as_of, category)
+    return cohorts.lapsed_top_browsers(masked_view(profiles, roles), clicks, as_of, category)
 
 
-def churn_risk(spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def churn_risk(
+    spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME, roles: Sequence[str] = ()
+) -> DataFrame:
     """Valuable customers who have not bought for 30 days but browsed this week."""
-    return cohorts.churn_risk(*read_tables(spark, source, "customer_profiles", "clickstream_events"), as_of)
+    profiles, clicks = read_tables(spark, source, "customer_profiles", "clickstream_events")
+    return cohorts.churn_risk(masked_view(profiles, roles), clicks, as_of)
 
 
 def churn_risk_silver(spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The churn list without personal data, for analysts who see only scored events."""
-    profiles, clicks, products = read_tables(spark, source, "customer_profiles", "clickstream_events", "products")
-    at_risk = cohorts.churn_risk(profiles, intent.silver_events(clicks, products, as_of), as_of)
+    profiles = read_table(spark, source, "customer_profiles")
+    at_risk = cohorts.churn_risk(profiles, recent_silver(spark, source, as_of, days=7), as_of)
     return at_risk.select("customer_id", "ltv_score", "last_purchase_date")
 
 

@@ -9,8 +9,9 @@ from aislewise.clock import SNAPSHOT_TIME
 from aislewise.operators import customers, journeys, spending
 from aislewise.operators.customers import for_customer
 from aislewise.plans.recommendations import Recommender
+from aislewise.plans.state_store import OFFERS_TABLE
 from aislewise.sources.tables import Source, read_table, read_tables
-from aislewise.sources.warehouse import Target, open_warehouse
+from aislewise.sources.warehouse import Target, Warehouse, open_warehouse
 
 
 def lookup_customers_by_id(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,10 +60,16 @@ def customer_portal_snapshot(
 ) -> DataFrame:
     """Store the portal's front page for every customer, laid out for lookup by id."""
     warehouse = open_warehouse(spark, warehouse)
-    profiles, purchases, offers = read_tables(
-        spark, source, "customer_profiles", "purchase_history", "personalized_offers"
-    )
     recommender = Recommender.refresh(spark, source, as_of, warehouse)
-    recommended = recommender.recommend(profiles)
-    snapshot = customers.portal_snapshot(profiles, purchases, recommender.interests, recommended, offers, as_of)
+    recommended = recommender.recommend(read_table(spark, source, "customer_profiles"))
+    return store_snapshot(warehouse, source, recommender.interests, recommended, as_of)
+
+
+def store_snapshot(
+    warehouse: Warehouse, source: Source, interests: DataFrame, recommended: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Replace the portal's serving table. The offers are the warehouse's own, once it has any table of them."""
+    profiles, purchases = read_tables(warehouse.spark, source, "customer_profiles", "purchase_history")
+    offers = read_table(warehouse.spark, warehouse if warehouse.has(OFFERS_TABLE) else source, OFFERS_TABLE)
+    snapshot = customers.portal_snapshot(profiles, purchases, interests, recommended, offers, as_of)
     return warehouse.replace("customer_portal_snapshot", snapshot, ["customer_id"])

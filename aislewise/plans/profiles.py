@@ -47,8 +47,6 @@ def sync_last_purchase_dates(
     table = _profile_table(warehouse)
     before = table.read() if table.exists() else initial
     after = table.replace(profiles.advance_last_purchase_dates(before, purchases))
-    if warehouse.is_published(PROFILES_TABLE):
-        warehouse.publish(PROFILES_TABLE)
     return profiles.last_purchase_changes(before, after, as_of)
 
 
@@ -60,8 +58,15 @@ def golden_customer_records(spark: SparkSession, source: Source) -> DataFrame:
 def store_governed(
     warehouse: Warehouse, rows: DataFrame, roles: Sequence[str] = READER_ROLES, *, exact: bool = False
 ) -> DataFrame:
-    """Store governed profiles, and give SQL users the function ``mask_pii`` and one view per role."""
+    """Store the profiles tagged and flagged, and publish them under their masks."""
     stored = _profile_table(warehouse).replace(governance.govern_profiles(rows, exact=exact))
+    publish_masked(warehouse, roles)
+    return stored
+
+
+def publish_masked(warehouse: Warehouse, roles: Sequence[str] = READER_ROLES) -> None:
+    """Give SQL users the stored profiles, the function ``mask_pii`` and one view per role."""
+    stored = warehouse.read(PROFILES_TABLE)
     table, mask = warehouse.publish(PROFILES_TABLE), f"{warehouse.namespace}.mask_pii"
     warehouse.spark.sql(
         f"CREATE OR REPLACE FUNCTION {mask}(value STRING, roles ARRAY<STRING>) RETURNS STRING "
@@ -74,7 +79,6 @@ def store_governed(
             for name in stored.columns
         )
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_view_name(warehouse, role)} AS SELECT {columns} FROM {table}")
-    return stored
 
 
 def read_as(warehouse: Warehouse, role: str) -> DataFrame:

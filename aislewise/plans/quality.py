@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import union_all
 from aislewise.operators import quality
 from aislewise.operators.governance import MASKED_ROLE
-from aislewise.plans.profiles import PROFILES_TABLE, read_as, store_governed
+from aislewise.plans.profiles import PROFILES_TABLE, publish_masked, read_as, store_governed
+from aislewise.schemas import PERSONAL_COLUMNS
 from aislewise.sources.tables import Source, read_table
-from aislewise.sources.warehouse import Target, open_warehouse
+from aislewise.sources.warehouse import Target, Warehouse, open_warehouse
 
 # The size of each table after the retailer's initial load.
 INITIAL_ROW_COUNTS = {
@@ -33,17 +35,18 @@ def validate_foundation(
     expected_rows: Mapping[str, int] = INITIAL_ROW_COUNTS,
     strict: bool = False,
 ) -> DataFrame:
-    """Govern the profiles, then check row counts, personal-data tags, the mask and the high-value share.
+    """Check row counts, personal-data tags, the mask and the high-value share.
 
+    Profiles are governed first only if they never were. Governed ones, and their views, are checked as they are.
     With ``strict``, as in a scheduled run, a failed check raises ``FailedCheckError``. A warning never does.
     """
     warehouse = open_warehouse(spark, warehouse)
-    governed = store_governed(warehouse, read_table(spark, source, PROFILES_TABLE), exact=True)
+    governed = _governed_profiles(warehouse, source)
     tables = {name: read_table(spark, source, name) for name in expected_rows} | {PROFILES_TABLE: governed}
     findings = union_all(
         [
             quality.check_row_counts(tables, expected_rows),
-            quality.audit_pii(governed, read_as(warehouse, MASKED_ROLE)),
+            quality.audit_pii(governed, _masked_profiles(warehouse)),
             quality.check_segment_share(governed),
         ]
     )
@@ -52,6 +55,24 @@ def validate_foundation(
     return findings
 
 
+def _governed_profiles(warehouse: Warehouse, source: Source) -> DataFrame:
+    is_stored = warehouse.has(PROFILES_TABLE)
+    rows = read_table(warehouse.spark, warehouse if is_stored else source, PROFILES_TABLE)
+    if not (is_stored and "is_high_value" in rows.columns):
+        return store_governed(warehouse, rows, exact=True)
+    # A catalog that lives in memory starts each application without any views.
+    if not warehouse.is_published(PROFILES_TABLE):
+        publish_masked(warehouse)
+    return rows
+
+
+def _masked_profiles(warehouse: Warehouse) -> DataFrame | None:
+    try:
+        return read_as(warehouse, MASKED_ROLE).select(*PERSONAL_COLUMNS)
+    except AnalysisException:
+        return None
+
+
 def check_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Count missing, repeated and dangling values in the documented keys."""
     return quality.check_keys({name: read_table(spark, source, name) for name in quality.PRIMARY_KEYS})

@@ -13,23 +13,24 @@ from aislewise.operators import assistant_log, intent, recommendations, retrieva
 from aislewise.operators.embedding import Embedder
 from aislewise.operators.events import identified
 from aislewise.operators.generation import TextGenerator
-from aislewise.operators.retrieval import TOP_PRODUCTS
+from aislewise.operators.retrieval import TOP_PRODUCTS, ProductIndex
 from aislewise.operators.spending import last_purchases
 from aislewise.plans.interests import current_interests
-from aislewise.plans.search import index_table, word_embedder
+from aislewise.plans.search import StoredIndex
 from aislewise.session import concurrently
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import Source, read_table, read_tables
 from aislewise.sources.warehouse import Target, Warehouse, open_warehouse
 
+RECOMMENDATIONS_TABLE = "customer_recommendations"
+
 
 @dataclass(frozen=True)
 class Recommender:
     """The stored interests and product index that recommendations are made from."""
 
     interests: DataFrame
-    index: DataFrame
-    embedder: Embedder
+    index: ProductIndex
 
     @classmethod
     def refresh(
@@ -40,21 +41,19 @@ class Recommender:
         warehouse: Warehouse,
         embedder: Embedder | None = None,
     ) -> Recommender:
-        """Rebuild both tables from the source."""
-        embedder = embedder or word_embedder(spark, source)
-        products = read_table(spark, source, "products")
+        """Rebuild the interests, and bring the index in line with the catalog and its synced changes."""
         interests, index = concurrently(
             spark,
             lambda: current_interests(spark, source, as_of=as_of, warehouse=warehouse),
-            lambda: index_table(warehouse).replace(retrieval.build_index(products, embedder)),
+            StoredIndex.open(spark, source, warehouse, embedder).refresh,
         )
-        return cls(interests, index, embedder)
+        return cls(interests, index)
 
     def recommend(
         self, customers: DataFrame, generator: TextGenerator | None = None, k: int = TOP_PRODUCTS
     ) -> DataFrame:
         """One row for each of the distinct ``customers``, with their search text and list of products."""
-        return recommendations.recommend(customers, self.interests, self.index, self.embedder, generator, k)
+        return recommendations.recommend(customers, self.interests, self.index, generator, k)
 
 
 def interest_queries(spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -76,7 +75,7 @@ def recommend_all_customers(
     warehouse = open_warehouse(spark, warehouse)
     recommender = Recommender.refresh(spark, source, as_of, warehouse, embedder)
     recommended = recommender.recommend(read_table(spark, source, "customer_profiles"), generator)
-    return retrieval.product_rows(warehouse.replace("customer_recommendations", recommended))
+    return retrieval.product_rows(warehouse.replace(RECOMMENDATIONS_TABLE, recommended))
 
 
 def recommendation_context(

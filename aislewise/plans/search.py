@@ -1,24 +1,106 @@
 """Building the product index and searching it. Each job embeds with the source's word vectors by default."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.algorithms.cells import fit_centers, place_in_cells
 from aislewise.algorithms.clustering import assign_clusters, cluster_centers
 from aislewise.algorithms.joins import lookup
+from aislewise.algorithms.neighbors import APPROXIMATE
+from aislewise.algorithms.ranking import last_per_group
 from aislewise.clock import SNAPSHOT_TIME
 from aislewise.functions.vectors import is_nonzero, squared_distance
-from aislewise.operators import retrieval
+from aislewise.operators import catalog, retrieval
 from aislewise.operators.embedding import Embedder, TokenEmbedder
+from aislewise.operators.retrieval import ProductIndex
 from aislewise.session import concurrently
 from aislewise.sources.scratch import materialize
-from aislewise.sources.tables import Source, read_table, read_tables
+from aislewise.sources.tables import Source, read_table
 from aislewise.sources.warehouse import Table, Target, Warehouse, open_warehouse
 
 # The search with which a freshly built or synced index is tried out.
 PROBE_TEXT = "casual summer denim"
 
+_CENTERS_TABLE = "product_search_centers"
+
+
+@dataclass(frozen=True)
+class StoredIndex:
+    """A warehouse's index of the source's products, with all changes applied that it has taken from the feed.
+
+    Centers are only ever added, and the index's rows name theirs, so a stop between two writes is harmless.
+    """
+
+    warehouse: Warehouse
+    source: Source
+    embedder: Embedder
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, source: Source, warehouse: Target, embedder: Embedder | None = None
+    ) -> StoredIndex:
+        """The index in ``warehouse`` or, without one, in the source if that is a warehouse."""
+        home = warehouse or (source if isinstance(source, Warehouse) else None)
+        embedder = embedder or TokenEmbedder(read_table(spark, source, "token_vectors"))
+        return cls(open_warehouse(spark, home), source, embedder)
+
+    @property
+    def table(self) -> Table:
+        return self.warehouse.table("product_index", key=["product_id"])
+
+    def catalog(self) -> DataFrame:
+        """The products that the index is to hold."""
+        products = read_table(self.warehouse.spark, self.source, "products")
+        return catalog.with_changes(products, self._changes.read()) if self._changes.exists() else products
+
+    def read(self) -> ProductIndex:
+        """The index as it is stored, built first if there is none."""
+        if not self.table.exists():
+            return self.rebuild()
+        return ProductIndex(self.table.read(), self.warehouse.read(_CENTERS_TABLE), self.embedder)
+
+    def rebuild(self) -> ProductIndex:
+        """Embed the whole catalog and fit new cells to it."""
+        rows = materialize(retrieval.build_index(self.catalog(), self.embedder))
+        self.table.replace(place_in_cells(rows, self._new_centers(rows)))
+        return self.read()
+
+    def refresh(self) -> ProductIndex:
+        """Bring the index in line with the catalog, embedding only new text. An index that is in line stays."""
+        if not self.table.exists():
+            return self.rebuild()
+        products, held = self.catalog(), self.table.read()
+        if not retrieval.is_current(held, products):
+            self.table.replace(self._placed(retrieval.reindex(products, held, self.embedder)))
+        return self.read()
+
+    def apply_changes(self, feed: DataFrame, batch_id: int | None) -> None:
+        """Take in one batch of the change feed. A replay finds the same last changes."""
+        arrived = materialize(last_per_group(catalog.decisive_changes(feed), ["product_id"], ["change_id"]))
+        self._changes.upsert(arrived, batch_id)
+        last = materialize(self._changes.read().join(arrived, "product_id", "semi"))
+        rows = retrieval.reindex(catalog.surviving(last), self.table.read(), self.embedder)
+        self.table.upsert(self._placed(rows), batch_id, last.where(F.col("change_type") == "delete"))
+
+    @property
+    def _changes(self) -> Table:
+        return self.warehouse.table("product_index_changes", key=["product_id"], precedence=["change_id"])
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        index, rows = self.read(), materialize(rows)
+        in_use = materialize(index.centers.join(index.rows.select("cell").distinct(), "cell", "semi"))
+        return place_in_cells(rows, self._new_centers(rows) if in_use.isEmpty() else in_use)
+
+    def _new_centers(self, rows: DataFrame) -> DataFrame:
+        centers = fit_centers(rows)
+        self.warehouse.table(_CENTERS_TABLE, key=["cell"]).upsert(centers)
+        return centers
+
 
 def build_product_index(
     spark: SparkSession,
@@ -28,75 +110,79 @@ def build_product_index(
     embedder: Embedder | None = None,
     text: str = PROBE_TEXT,
 ) -> DataFrame:
-    """Store the vector of every product's description, and score the products against a trial search."""
-    embedder = embedder or word_embedder(spark, source)
-    index = retrieval.build_index(read_table(spark, source, "products"), embedder)
-    return retrieval.probe_index(index_table(open_warehouse(spark, warehouse)).replace(index), text, embedder)
+    """Store the vector and cell of every product's description, and score the products against a trial search."""
+    index = StoredIndex.open(spark, source, warehouse, embedder).rebuild()
+    return retrieval.probe_index(index.rows, text, index.embedder)
 
 
 def similar_products(
-    spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME, embedder: Embedder | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse: Target = None,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
     """The exact five nearest products for everything that was searched this week."""
-    embedder = embedder or word_embedder(spark, source)
-    events, products = read_tables(spark, source, "clickstream_events", "products")
-    terms = retrieval.recent_searches(events, as_of).select(F.col("search_term").alias("query_text"))
-    matches = retrieval.search(terms, _scratch_index(products, embedder), embedder)
+    searches = retrieval.recent_searches(read_table(spark, source, "clickstream_events"), as_of)
+    index = StoredIndex.open(spark, source, warehouse, embedder).refresh()
+    matches = index.search(searches.select(F.col("search_term").alias("query_text")))
     return matches.withColumnRenamed("query_text", "search_term")
 
 
 def search_term_matches(
-    spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME, embedder: Embedder | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse: Target = None,
+    embedder: Embedder | None = None,
+    reach: float = APPROXIMATE,
 ) -> DataFrame:
     """Five products with the feel of each customer's latest searches, by approximate search."""
-    embedder = embedder or word_embedder(spark, source)
-    events, products = read_tables(spark, source, "clickstream_events", "products")
     queries, index = concurrently(
         spark,
-        lambda: materialize(retrieval.search_term_queries(events, as_of)),
-        lambda: _scratch_index(products, embedder),
+        lambda: materialize(retrieval.search_term_queries(read_table(spark, source, "clickstream_events"), as_of)),
+        StoredIndex.open(spark, source, warehouse, embedder).refresh,
     )
-    return retrieval.match_customers(queries, index, embedder, recall=retrieval.TARGET_RECALL)
+    return retrieval.match_customers(queries, index, reach=reach)
 
 
 def new_arrival_matches(
-    spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME, embedder: Embedder | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse: Target = None,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
     """The five new arrivals nearest to each customer's stated categories."""
-    embedder = embedder or word_embedder(spark, source)
-    profiles, products = read_tables(spark, source, "customer_profiles", "products")
-    index = _scratch_index(retrieval.new_arrivals(products, as_of), embedder)
-    return retrieval.match_customers(retrieval.preference_queries(profiles), index, embedder).drop("query_text")
+    stored = StoredIndex.open(spark, source, warehouse, embedder)
+    index = stored.refresh()
+    arrivals = index.rows.join(retrieval.new_arrivals(stored.catalog(), as_of), "product_id", "semi")
+    queries = retrieval.preference_queries(read_table(spark, source, "customer_profiles"))
+    return retrieval.match_customers(queries, replace(index, rows=arrivals)).drop("query_text")
 
 
-def approx_product_neighbors(spark: SparkSession, source: Source, *, embedder: Embedder | None = None) -> DataFrame:
+def approx_product_neighbors(
+    spark: SparkSession,
+    source: Source,
+    *,
+    warehouse: Target = None,
+    embedder: Embedder | None = None,
+    reach: float = APPROXIMATE,
+) -> DataFrame:
     """Five similar products for every product, by approximate search."""
-    embedder = embedder or word_embedder(spark, source)
-    return retrieval.product_neighbors(_scratch_index(read_table(spark, source, "products"), embedder))
+    return retrieval.product_neighbors(StoredIndex.open(spark, source, warehouse, embedder).refresh(), reach=reach)
 
 
 def product_index_cells(
     spark: SparkSession, source: Source, *, warehouse: Target = None, embedder: Embedder | None = None, cells: int = 16
 ) -> DataFrame:
     """Store the index divided into cells of similar products, with each product's distance to its cell's center."""
-    warehouse = open_warehouse(spark, warehouse)
-    embedder = embedder or word_embedder(spark, source)
-    index = _scratch_index(read_table(spark, source, "products"), embedder).where(is_nonzero("vector"))
-    divided = warehouse.replace("product_index_by_cell", assign_clusters(index, cells, "cell"), ["cell"])
-    centers = warehouse.replace("product_index_centers", cluster_centers(divided, "cell"))
+    stored = StoredIndex.open(spark, source, warehouse, embedder)
+    index = stored.refresh().rows.drop("cell", "angle").where(is_nonzero("vector"))
+    divided = stored.warehouse.replace("product_index_by_cell", assign_clusters(index, cells, "cell"), ["cell"])
+    centers = stored.warehouse.replace("product_index_centers", cluster_centers(divided, "cell"))
     distance = squared_distance("vector", "center").alias("distance")
     return lookup(divided, centers, "cell").select("product_id", "cell", distance)
-
-
-def word_embedder(spark: SparkSession, source: Source) -> TokenEmbedder:
-    """The embedder made of the source's ``token_vectors``."""
-    return TokenEmbedder(read_table(spark, source, "token_vectors"))
-
-
-def index_table(warehouse: Warehouse) -> Table:
-    """Where the warehouse keeps the product index."""
-    return warehouse.table("product_index", key=["product_id"])
-
-
-def _scratch_index(products: DataFrame, embedder: Embedder) -> DataFrame:
-    return materialize(retrieval.build_index(products, embedder))

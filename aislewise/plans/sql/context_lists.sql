@@ -1,7 +1,7 @@
 -- What goes into each customer's prompt.
 WITH interests AS (
     SELECT customer_id, string_agg(coalesce(category, 'null'), '|' ORDER BY rank) AS listed
-    FROM {{top_interests}} GROUP BY customer_id
+    FROM {{ranked_interests}} GROUP BY customer_id
 ), purchases AS (
     SELECT customer_id, string_agg(product_id, '|' ORDER BY rank) AS listed
     FROM {{last_purchases}} GROUP BY customer_id

@@ -1,2 +1,2 @@
 SELECT *, TIMESTAMPTZ '2024-01-31 12:00:00+00' AS updated_at
-FROM {{top_interests}}
+FROM {{ranked_interests}}

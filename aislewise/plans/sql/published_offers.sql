@@ -4,7 +4,7 @@ WITH proposed AS (
            translate(category, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') || '20' AS offer_code,
            arg_min(product_id, rank) AS product_id, least(greatest(max(score), 0), 1) AS relevance_score
     FROM {{recommended_products}}
-    SEMI JOIN {{top_interests}} USING (customer_id)
+    SEMI JOIN {{ranked_interests}} USING (customer_id)
     WHERE category IS NOT NULL
     GROUP BY ALL
 )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # The default timestamp encoding carries no statistics, so time filters could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A hot key's partition is split even if the next step must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows an object to repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams accept rows however late, so their state must be free to outgrow the heap.
@@ -24,7 +27,6 @@ JOB_SETTINGS = {
 # Further settings of a session that the library starts itself.
 APPLICATION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -51,5 +53,5 @@ def prepare(spark: SparkSession) -> SparkSession:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that don't depend on each other at once, so that one's stragglers don't idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

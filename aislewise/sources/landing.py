@@ -1,20 +1,18 @@
 """Folders of landing CSV files: every file starts with a header, and every further line is one record."""
 
 import uuid
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
+from aislewise.algorithms.joins import lookup
 from aislewise.functions.csv_fields import format_value, parse_value
 from aislewise.schemas import TEXT
 from aislewise.sources.files import SharedPath
+from aislewise.sources.scratch import materialize
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -26,44 +24,28 @@ _CSV_OPTIONS = {
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str = "\n") -> DataFrame:
-    """Every line of a folder's files, in batch or as a stream, for strict parsing.
-
-    Spark reads a large file in blocks. A line's place is its ``file_name``, the ``block_start`` in bytes
-    and its ``block_line`` from 1. ``is_data`` is false for headers and empty lines.
-    """
-    lines = reader.text(folder, lineSep=line_end).select(
+    """Every line of a folder's files, in batch or as a stream, with its file and the start of its block there."""
+    return reader.text(folder, lineSep=line_end).select(
         F.col("_metadata.file_name"),
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
     )
-    placed = lines.mapInArrow(
-        _number_within_blocks, "file_name string, block_start long, line_text string, block_line long"
-    )
-    is_header = (F.col("block_start") == 0) & (F.col("block_line") == 1)
-    return placed.withColumn("is_data", ~is_header & (F.col("line_text") != ""))
-
-
-def _number_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count lines as they pass: the text source has no row index, and a window would shuffle all text."""
-    lines_seen: Counter[int] = Counter()
-    for batch in batches:
-        runs = pc.run_end_encode(batch.column("block"))
-        numbers, start = np.empty(batch.num_rows, np.int64), 0
-        for block, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            numbers[start:end] = lines_seen[block] + np.arange(1, end - start + 1)
-            lines_seen[block] += end - start
-            start = end
-        yield batch.drop_columns(["block"]).append_column("block_line", pa.array(numbers))
-
-
-def with_line_numbers(chosen: DataFrame, all_lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, counted from the start of the file, to some of the lines from ``read_lines``."""
-    blocks = all_lines.groupBy("file_name", "block_start").agg(F.max("block_line").alias("lines"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-    offsets = blocks.select("file_name", "block_start", (lines_so_far - F.col("lines")).alias("offset"))
-    placed = chosen.join(offsets, ["file_name", "block_start"])
-    return placed.withColumn("line_no", F.col("offset") + F.col("block_line")).drop("offset")
+
+
+def data_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+    """A batch from ``read_lines``, parsed once and stored, with ``line_no`` and without headers and empty lines.
+
+    The text source has no row index, and a window would shuffle all text. But Spark's increasing ids run
+    through each block without gaps, so the last id and size of every block give all the numbers.
+    """
+    placed = lines.withColumns({"place": F.monotonically_increasing_id(), "is_empty": F.col("line_text") == ""})
+    stored, block = materialize(parse(placed)), ["file", "block_start"]
+    blocks = stored.groupBy(block).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("block_start"))
+    shifts = materialize(blocks.select(*block, (lines_so_far - F.col("last")).alias("shift")))
+    numbered = lookup(stored.where(~F.col("is_empty")), shifts, block).withColumn("line_no", F.expr("place + shift"))
+    return numbered.where(F.col("line_no") > 1).drop(*block, "place", "shift", "is_empty")
 
 
 def write_csv(rows: DataFrame, folder: str, *, single_file: bool = False) -> None:

@@ -23,6 +23,11 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
+def stored_in(source: Source, name: str) -> DataFrame | None:
+    """A table that another job has stored, if the source is a warehouse that has it."""
+    return source.read(name) if isinstance(source, Warehouse) and source.has(name) else None
+
+
 def table_files(spark: SparkSession, source: Source, name: str) -> str:
     """A path under which a stream finds a table's files, whether it is one file or a growing folder."""
     if isinstance(source, Warehouse):

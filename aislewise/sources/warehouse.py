@@ -1,220 +1,188 @@
-"""Where jobs keep their tables.
+"""Where jobs keep their tables, as plain Parquet folders with a catalog view over each.
 
-Plain Parquet cannot be replaced while it is read, and cannot be updated at all. So a table here is a folder
-of numbered Parquet commits. A commit is written under a hidden name and then renamed: readers see all of it
-or none of it, and a job that stops halfway leaves the table as it was. Like Spark's streaming checkpoints,
-this needs a file system that renames atomically, and one writer per table.
+- Replacing a table writes a new folder ``version=N`` and repoints its view.
+- A stateless stream appends to that folder through Spark's file sink.
+- Any other append or upsert adds a partition ``_batch=K``. The view of a keyed table picks each key's latest row.
 
-No commit is ever changed or removed, so a ``DataFrame`` read from a table stays valid.
-``Table.superseded`` names the folders that the storage's own retention rules may clear.
+Folders are written under a hidden name and then renamed, so a job that stops halfway leaves the table as it
+was. Like Spark's streaming checkpoints, this needs atomic renames and one writer per table. Nothing is ever
+changed or removed; ``Table.superseded`` names the versions that the storage's retention rules may clear.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from aislewise.session import prepare
 from aislewise.sources.files import SharedPath
-from aislewise.sources.scratch import materialize, scratch_folder
+from aislewise.sources.scratch import scratch_folder
 
-_MANIFEST = "_manifest.json"
+_BATCH = "_batch"
 _DELETED = "_deleted"
-
-# Upserts that readers may have to apply before they are folded together.
-MAX_PENDING_UPSERTS = 16
+_SCHEMA_FILE = "_schema.json"
 
 
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Arrange rows so that each written file holds one sorted range of ``keys``, for lookups to skip by.
+    """Arrange rows so that each written file holds one range of ``keys``, for lookups to skip by.
 
     The partition that a row came from breaks ties, which spreads one very common key over adjacent files.
+    The files are also sorted, except those of a stream, which cannot be.
     """
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin")
-    return spread.drop("_origin").sortWithinPartitions(*keys)
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    """A table's state after one commit."""
-
-    live: list[int]
-    key: list[str]
-    batch_id: int | None
-    schema: dict
+    if not keys:
+        return rows
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin").drop("_origin")
+    return ranged if rows.isStreaming else ranged.sortWithinPartitions(*keys)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One without a ``key`` grows by ``append``, one with a ``key`` by ``upsert``.
+    """A stored table. One without a ``key`` grows by ``append`` or ``sink``, one with a ``key`` by ``upsert``.
 
-    Both take the ``batch_id`` of a stream and ignore a batch that they have already stored, which makes
-    a replay after a restart harmless.
+    A key's current row is its last by the columns in ``precedence``, and then the last written. With a
+    precedence, a late row can be written without a look at what is stored. A table takes its appends and
+    upserts either from one stream, with their ``batch_id``, or from batch jobs.
     """
 
-    spark: SparkSession
-    folder: SharedPath
+    warehouse: Warehouse
+    name: str
     key: Sequence[str] = ()
+    precedence: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
+    @property
+    def folder(self) -> SharedPath:
+        return self.warehouse.folder / self.name
+
     @property
     def progress_folder(self) -> SharedPath:
         """Where the stream that feeds this table keeps its checkpoint and schema, so that they go with it."""
         return self.folder / "_progress"
 
     def exists(self) -> bool:
-        return bool(self.folder.numbered("commit"))
+        return bool(self.folder.numbered("version"))
+
+    def current_folder(self) -> SharedPath:
+        """The Parquet folder of the newest version."""
+        return _newest_version(self.folder)
+
+    def superseded(self) -> list[str]:
+        """The version folders that new readers no longer need."""
+        return [f"{self.folder}/version={number}" for number in self.folder.numbered("version")[:-1]]
 
     def read(self) -> DataFrame:
-        """The table's current rows."""
-        manifest = self._required_manifest()
-        base, *later = manifest.live
-        columns = StructType.fromJson(manifest.schema).names
-        if not (manifest.key and later):
-            return self._scan(manifest, manifest.live).select(*columns)
-        changes = _newest(self._scan(manifest, later), manifest.key, columns)
-        return _apply(self._scan(manifest, [base]).select(*columns), changes, manifest.key)
+        """The table's current rows. The result stays the same when the table changes."""
+        folder = self.current_folder()
+        schema = _stored_schema(folder)
+        rows = self.spark.read.schema(schema).parquet(str(folder))
+        if _DELETED in schema.names:
+            if len(folder.numbered(_BATCH)) > 1:
+                rows = rows.selectExpr("*", _age(schema)).where("_age = 1")
+            rows = rows.where(~F.col(_DELETED))
+        return rows.select(*_visible(schema).names)
 
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
-        schema = StructType.fromJson(self._required_manifest().schema)
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/commit=*")
+        folder = self.current_folder()
+        files = f"{folder}/{_BATCH}=*" if folder.numbered(_BATCH) else str(folder)
+        return self.spark.readStream.schema(_stored_schema(folder)).parquet(files)
+
+    def select_statement(self) -> str:
+        """Plain Spark SQL for the current rows, which stays true until the table is replaced or gets its first file."""
+        folder = self.current_folder()
+        schema, files = _stored_schema(folder), f"parquet.{_quoted(str(folder))}"
+        if not self.read().inputFiles():
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in _visible(schema))
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        if _DELETED in schema.names:
+            files = f"(SELECT *, {_age(schema)} FROM {files}) WHERE _age = 1 AND NOT {_DELETED}"
+        return f"SELECT {', '.join(map(_quoted, _visible(schema).names))} FROM {files}"
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may be derived from this table, its whole content. Returns what is stored."""
-        manifest = self._manifest()
-        self._commit(self._laid_out(rows), manifest, kept=[], batch_id=None)
+        """Make ``rows`` the whole content, and return what is stored. Given its own rows, this compacts a table."""
+        # Going on with the last batch's number lets a stream still recognize a replay.
+        self._add_version(clustered(self._flagged(rows), self._layout), max(self._last_batch(), 0))
+        if self.warehouse.is_published(self.name):
+            self.warehouse.publish(self.name)
         return self.read()
 
-    def read_or_seed(self, initial: DataFrame) -> DataFrame:
-        """The table's current rows, after storing ``initial`` if there is no table yet."""
-        return self.read() if self.exists() else self.replace(initial)
+    def read_or_seed(self, initial: Callable[[], DataFrame]) -> DataFrame:
+        """The table's current rows, after storing ``initial()`` if there is no table yet."""
+        return self.read() if self.exists() else self.replace(initial())
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        """Spark's file sink, set to append a stateless stream to this table exactly once."""
+        if not self.exists():
+            _write_version(self.folder, lambda draft: (draft / _SCHEMA_FILE).write_text(stream.schema.json()))
+        writer = clustered(stream, self._layout).writeStream.format("parquet").partitionBy(*self.partition_by)
+        return writer.option("path", str(self.current_folder()))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table, unless their batch is stored already."""
         if self.key:
             raise ValueError(f"{self.folder} has a key, so it is changed by upsert")
-        manifest = self._manifest()
-        if not self._has_batch(manifest, batch_id):
-            self._commit(self._laid_out(rows), manifest, manifest.live if manifest else [], batch_id)
+        self._add_batch(clustered(rows, self._layout), batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, delete: DataFrame | None = None) -> None:
-        """Insert or overwrite ``rows`` by key, and remove the other keys listed in ``delete``.
-
-        Keys must be distinct. Only the changes are written; readers apply them until there are enough
-        to be worth folding in.
-        """
+        """Insert or overwrite ``rows``, whose keys are distinct, and remove the other keys listed in ``delete``."""
         if not self.key:
             raise ValueError(f"{self.folder} has no key to upsert by")
-        manifest = self._manifest()
-        if self._has_batch(manifest, batch_id):
-            # A stateful stream saves its state only when the batch is computed in full.
-            rows.write.format("noop").mode("append").save()
-            return
-        if manifest is None:
-            self._commit(self._laid_out(rows, shuffle=False), None, [], batch_id)
-            return
-
-        changes = rows.withColumn(_DELETED, F.lit(False))
+        changes = self._flagged(rows)
         if delete is not None:
-            removals = delete.select(*self.key, F.lit(True).alias(_DELETED))
+            removals = delete.select(*self.key, *self.precedence, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if len(manifest.live) <= MAX_PENDING_UPSERTS:
-            self._commit(self._laid_out(changes, shuffle=False), manifest, manifest.live, batch_id)
-        else:
-            # Folding reads the changes several times, and a stateful stream's batch must run only once.
-            self._fold(materialize(changes), manifest, batch_id)
+        if self.partition_by:
+            changes = changes.hint("rebalance", *self.partition_by)
+        self._add_batch(changes.sortWithinPartitions(*self._layout) if self._layout else changes, batch_id)
 
-    def snapshot_folder(self) -> str:
-        """The one Parquet folder that holds a replaced table, for other tools to read."""
-        live = self._required_manifest().live
-        if len(live) > 1:
-            raise ValueError(f"{self.folder} has several live commits; replace it with its own rows first")
-        return str(self._commit_folder(live[0]))
+    @property
+    def _layout(self) -> list[str]:
+        return [*self.partition_by, *self.cluster_by]
 
-    def superseded(self) -> list[str]:
-        """The commit folders that new readers no longer need."""
-        stored, live = self.folder.numbered("commit"), set(self._required_manifest().live)
-        return [str(self._commit_folder(number)) for number in stored if number not in live]
-
-    def _has_batch(self, manifest: _Manifest | None, batch_id: int | None) -> bool:
-        if batch_id is None or manifest is None or manifest.batch_id is None:
-            return False
-        if batch_id < manifest.batch_id:
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        rule = {"key": list(self.key), "order": [*self.precedence, _BATCH]}
+        return rows.select("*", F.lit(False).alias(_DELETED, metadata=rule)) if self.key else rows
+
+    def _last_batch(self) -> int:
+        return max(self.current_folder().numbered(_BATCH), default=-1) if self.exists() else -1
+
+    def _add_version(self, rows: DataFrame, batch: int) -> None:
+        def write(draft: SharedPath) -> None:
+            rows.write.partitionBy(*self.partition_by).parquet(f"{draft}/{_BATCH}={batch}")
+            (draft / _SCHEMA_FILE).write_text(rows.schema.json())
+
+        _write_version(self.folder, write)
+
+    def _add_batch(self, rows: DataFrame, batch_id: int | None) -> None:
+        last = self._last_batch()
+        number = 1 + (last if batch_id is None else batch_id)
+        if number < last:
             raise RuntimeError(f"{self.folder} is ahead of its stream; was the stream's checkpoint lost?")
-        return batch_id == manifest.batch_id
-
-    def _fold(self, changes: DataFrame, manifest: _Manifest, batch_id: int | None) -> None:
-        """Fold the pending upserts into one, and into the base once they reach a quarter of its size."""
-        base, *pending = manifest.live
-        columns = StructType.fromJson(manifest.schema).names
-        numbered = changes.withColumn("commit", F.lit(pending[-1] + 1))
-        changes = _newest(self._scan(manifest, pending).unionByName(numbered), self.key, columns)
-        if 4 * sum(self._commit_folder(number).size() for number in pending) < self._commit_folder(base).size():
-            self._commit(changes, manifest, [base], batch_id)
+        if number == last:
+            # A stateful stream saves its state only when the replayed batch is computed in full.
+            rows.write.format("noop").mode("append").save()
+        elif last < 0:
+            self._add_version(rows, number)
         else:
-            rows = _apply(self._scan(manifest, [base]).select(*columns), changes, self.key)
-            self._commit(self._laid_out(rows), manifest, [], batch_id)
-
-    def _laid_out(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
-        keys = [*self.partition_by, *self.cluster_by]
-        if not keys:
-            return rows
-        return clustered(rows, keys) if shuffle else rows.sortWithinPartitions(*keys)
-
-    def _commit(self, rows: DataFrame, last: _Manifest | None, kept: list[int], batch_id: int | None) -> None:
-        number = last.live[-1] + 1 if last else 0
-        if batch_id is None and last:
-            batch_id = last.batch_id
-        schema = StructType([field for field in rows.schema if field.name != _DELETED])
-        if kept:
-            offered, schema = schema, StructType.fromJson(last.schema)
-            if {field.simpleString() for field in offered} != {field.simpleString() for field in schema}:
-                raise ValueError(f"{offered.simpleString()} differs from the schema of {self.folder}")
-        manifest = _Manifest([*kept, number], list(self.key), batch_id, schema.jsonValue())
-        draft = self.folder.draft()
-        rows.write.partitionBy(*self.partition_by).parquet(str(draft))
-        (draft / _MANIFEST).write_text(json.dumps(asdict(manifest)))
-        draft.rename(self._commit_folder(number))
-
-    def _commit_folder(self, number: int) -> SharedPath:
-        return self.folder / f"commit={number}"
-
-    def _manifest(self) -> _Manifest | None:
-        commits = self.folder.numbered("commit")
-        if not commits:
-            return None
-        return _Manifest(**json.loads((self._commit_folder(commits[-1]) / _MANIFEST).read_text()))
-
-    def _required_manifest(self) -> _Manifest:
-        manifest = self._manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"no table is stored at {self.folder}")
-        return manifest
-
-    def _scan(self, manifest: _Manifest, commits: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema).add(_DELETED, "boolean").add("commit", "integer")
-        reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
-        return reader.parquet(*(f"{self.folder}/commit={number}" for number in commits))
-
-
-def _newest(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    values = F.struct(*(name for name in columns if name not in key), _DELETED)
-    return changes.groupBy(*key).agg(F.max_by(values, "commit").alias("_values")).select(*key, "_values.*")
-
-
-def _apply(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in key))
-    untouched = base.join(changed, [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key], "anti")
-    return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
+            folder = self.current_folder()
+            if {f.simpleString() for f in rows.schema} != {f.simpleString() for f in _stored_schema(folder)}:
+                raise ValueError(f"{rows.schema.simpleString()} differs from the schema of {self.folder}")
+            draft = self.folder.draft()
+            rows.write.partitionBy(*self.partition_by).parquet(str(draft))
+            draft.rename(folder / f"{_BATCH}={number}")
 
 
 class Warehouse:
@@ -230,16 +198,13 @@ class Warehouse:
         if not (self.namespace.isascii() and self.namespace.isidentifier()):
             raise ValueError(f"a namespace is letters, digits and underscores, not {self.namespace!r}")
 
-    def table(
-        self,
-        name: str,
-        *,
-        key: Sequence[str] = (),
-        cluster_by: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> Table:
-        """The table of that name, stored or not. The options matter only for writing."""
-        return Table(self.spark, self.folder / name, key, cluster_by, partition_by)
+    def table(self, name: str, **layout: Sequence[str]) -> Table:
+        """The table of that name, stored or not. The fields of ``Table`` in ``layout`` matter only for writing."""
+        return Table(self, name, **layout)
+
+    def has(self, name: str) -> bool:
+        """Whether a table of that name is stored."""
+        return self.table(name).exists()
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a stored table."""
@@ -249,40 +214,36 @@ class Warehouse:
         """Create or replace a table, and return what is stored."""
         return self.table(name, cluster_by=cluster_by).replace(rows)
 
+    def replace_published(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+        """``replace`` for a table that SQL users are to find by name."""
+        stored = self.replace(name, rows, cluster_by)
+        if not self.is_published(name):
+            self.publish(name)
+        return stored
+
     def is_published(self, name: str) -> bool:
-        """Whether the catalog has a table of that name in this warehouse's namespace."""
-        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
+        """Whether ``namespace.name`` in the catalog shows this warehouse's table."""
+        catalog, view = self.spark.catalog, f"{self.namespace}.{name}"
+        return catalog.tableExists(view) and catalog.getTable(view).description == str(self.folder / name)
 
     def publish(self, name: str) -> str:
-        """Point ``namespace.name`` in the catalog at a replaced table's content, and return that name."""
-        table, qualified = self.table(name), f"{self.namespace}.{name}"
-        catalog = self.spark.catalog
-        location = str(self.folder / "_namespace").replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION '{location}'")
-        if self.is_published(name):
-            # Dropping an external table leaves its files; dropping a managed one would destroy them.
-            if catalog.getTable(qualified).tableType != "EXTERNAL":
-                raise ValueError(f"{qualified} exists and was not published from a warehouse")
-            self.spark.sql(f"DROP TABLE {qualified}")
-        catalog.createTable(qualified, table.snapshot_folder(), "parquet", table.read().schema)
-        return qualified
+        """Point the view ``namespace.name`` at a table, in one statement, and return that name.
+
+        From then on the view follows the table's changes. If publishing fails, the view stays as it was.
+        """
+        view, statement = f"{self.namespace}.{name}", self.table(name).select_statement()
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {_literal(self.folder / '_namespace')}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_literal(self.folder / name)} AS {statement}")
+        return view
 
     def save_model(self, name: str, model: MLWritable | None) -> None:
         """Store a fitted model, if there is one, as the newest version of ``name``."""
         if model is not None:
-            versions = self.folder / f"_models/{name}"
-            draft = versions.draft()
-            model.save(str(draft))
-            number = max(versions.numbered("version"), default=-1) + 1
-            draft.rename(versions / f"version={number}")
+            _write_version(self.folder / f"_models/{name}", lambda draft: model.save(str(draft)))
 
     def model_folder(self, name: str) -> str:
         """Where the newest version of a model lies, for its class's ``load``."""
-        versions = self.folder / f"_models/{name}"
-        numbers = versions.numbered("version")
-        if not numbers:
-            raise FileNotFoundError(f"no model is stored at {versions}")
-        return f"{versions}/version={numbers[-1]}"
+        return str(_newest_version(self.folder / f"_models/{name}"))
 
 
 # Where a job stores its results: a warehouse, a warehouse's folder, or ``None`` for a temporary one.
@@ -292,3 +253,39 @@ Target = Warehouse | str | None
 def open_warehouse(spark: SparkSession, warehouse: Target) -> Warehouse:
     """The warehouse that a job was pointed at."""
     return warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
+
+
+def _write_version(folder: SharedPath, write: Callable[[SharedPath], None]) -> None:
+    draft = folder.draft()
+    write(draft)
+    draft.rename(folder / f"version={max(folder.numbered('version'), default=-1) + 1}")
+
+
+def _newest_version(folder: SharedPath) -> SharedPath:
+    versions = folder.numbered("version")
+    if not versions:
+        raise FileNotFoundError(f"nothing is stored at {folder}")
+    return folder / f"version={versions[-1]}"
+
+
+def _stored_schema(version: SharedPath) -> StructType:
+    return StructType.fromJson(json.loads((version / _SCHEMA_FILE).read_text()))
+
+
+def _visible(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name != _DELETED])
+
+
+def _age(schema: StructType) -> str:
+    """Numbers each key's rows from the current one."""
+    rule = schema[_DELETED].metadata
+    key, order = ", ".join(map(_quoted, rule["key"])), ", ".join(f"{_quoted(name)} DESC" for name in rule["order"])
+    return f"row_number() OVER (PARTITION BY {key} ORDER BY {order}, {_DELETED}) AS _age"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(path: SharedPath) -> str:
+    return "'" + str(path).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,17 +1,22 @@
-"""Tables that follow the clickstream as it arrives."""
+"""Tables that follow the clickstream as it arrives. Each trigger sees the catalog and profiles as they then are."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.algorithms.joins import lookup, union_all
+from aislewise.algorithms.joins import union_all
 from aislewise.clock import SNAPSHOT_TIME
+from aislewise.functions.times import DAY_SECONDS, seconds_between
 from aislewise.operators import activity, cohorts, journeys
 from aislewise.operators.events import first_deliveries, recent_events
+from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import read_table
 from aislewise.sources.warehouse import Target, open_warehouse
-from aislewise.streaming.triggers import ONCE, Pace, run_stream, stored_rows_for, stream_table
+from aislewise.streaming.triggers import ONCE, Pace, read_weeks, run_stream, stream_table, week_of, weeks_near
+
+# Visits of over a day can reach any week, so they lie in this partition, which every trigger reads.
+_LONG_VISITS = 2**31 - 1
 
 
 def stream_dedupe_events(spark: SparkSession, source: str, *, warehouse: Target = None, pace: Pace = ONCE) -> DataFrame:
@@ -27,29 +32,42 @@ def stream_category_trends(
 ) -> DataFrame:
     """Keep a table of interest per category in one-hour windows that start every quarter of an hour."""
     warehouse = open_warehouse(spark, warehouse)
-    table = warehouse.table("category_trends", key=["window_start", "category"])
-    events = stream_table(spark, source, "clickstream_events", pace)
-    windows = activity.sliding_category_interest(events, read_table(spark, source, "products"))
-    return run_stream(table, windows, table.upsert, pace)
+    trends = warehouse.table("category_trends", key=["week", "window_start", "category"], partition_by=["week"])
+
+    def store(events: DataFrame, batch_id: int | None) -> None:
+        windows = activity.sliding_category_interest(events, read_table(spark, source, "products"))
+        windows = windows.withColumn("week", week_of("window_start"))
+        if trends.exists():
+            added = materialize(windows).withColumn("is_new", F.lit(True))
+            sums = (F.sum(name).alias(name) for name in ("event_count", "interest"))
+            both = union_all([added, read_weeks(trends, weeks_near(added, "window_start"))]).groupBy(*trends.key)
+            windows = both.agg(*sums, F.bool_or("is_new").alias("is_new")).where("is_new").drop("is_new")
+        trends.upsert(windows, batch_id)
+
+    return run_stream(trends, stream_table(spark, source, "clickstream_events", pace), store, pace).drop("week")
 
 
 def stream_churn_alerts(
     spark: SparkSession, source: str, *, as_of: datetime = SNAPSHOT_TIME, warehouse: Target = None, pace: Pace = ONCE
 ) -> DataFrame:
     """Store one alert for each lapsed, valuable customer as soon as they show up again."""
-    warehouse = open_warehouse(spark, warehouse)
-    alerts = warehouse.table("churn_alerts", key=["customer_id"])
-    shown = ["customer_id", "ltv_score", "last_purchase_date"]
-    watched = cohorts.lapsed_valuable(read_table(spark, source, "customer_profiles"), as_of).select(shown)
-    events = recent_events(stream_table(spark, source, "clickstream_events", pace), as_of, days=7)
-    sightings = lookup(events, watched, "customer_id", "inner")
-    first_sightings = sightings.groupBy(shown).agg(F.min("landed_at").alias("first_landed_at"))
-
-    def store(seen: DataFrame, batch_id: int | None) -> None:
-        news = seen.join(alerts.read(), ["customer_id", "first_landed_at"], "anti") if alerts.exists() else seen
+    alerts, clock = open_warehouse(spark, warehouse).table("churn_alerts", key=["customer_id"]), pace.clock(as_of)
+
+    def store(events: DataFrame, batch_id: int | None) -> None:
+        time = clock()
+        watched = cohorts.lapsed_valuable(read_table(spark, source, "customer_profiles"), time)
+        sightings = recent_events(events, time, days=7).groupBy("customer_id")
+        news = watched.select("customer_id", "ltv_score", "last_purchase_date").join(
+            sightings.agg(F.min("landed_at").alias("first_landed_at")), "customer_id"
+        )
+        if alerts.exists():
+            raised = alerts.read().select("customer_id", F.col("first_landed_at").alias("raised"))
+            is_earlier = F.col("raised").isNull() | (F.col("first_landed_at") < F.col("raised"))
+            news = news.join(raised, "customer_id", "left").where(is_earlier).drop("raised")
         alerts.upsert(news, batch_id)
 
-    return run_stream(alerts, first_sightings, store, pace)
+    events = stream_table(spark, source, "clickstream_events", pace).select("customer_id", "event_time", "landed_at")
+    return run_stream(alerts, events, store, pace)
 
 
 def stream_customer_visits(
@@ -59,22 +77,23 @@ def stream_customer_visits(
 
     Spark's session windows would need a watermark, and would gather a customer's events in one task.
     """
+    key, idle = ["week", "customer_id", "started_at"], journeys.IDLE_TIME.seconds
     warehouse = open_warehouse(spark, warehouse)
-    visits = warehouse.table("customer_visits", key=["customer_id", "started_at"], cluster_by=["customer_id"])
+    visits = warehouse.table("customer_visits", key=key, partition_by=["week"], cluster_by=["customer_id"])
+    is_long = seconds_between("started_at", "last_seen") > DAY_SECONDS
 
     def store(events: DataFrame, batch_id: int | None) -> None:
-        fragments = journeys.visit_fragments(events).withColumn("is_new", F.lit(True))
+        fragments, known = materialize(journeys.visit_fragments(events)), None
         if visits.exists():
-            known = stored_rows_for(visits, events, ["customer_id"]).withColumn("is_new", F.lit(False))
-            fragments = union_all([fragments, known])
-        grouped = journeys.with_visit_start(fragments)
-        merged = grouped.groupBy("customer_id", F.col("visit_start").alias("started_at")).agg(
-            F.max("last_seen").alias("last_seen"),
-            F.sum("event_count").alias("event_count"),
-            F.sum("cart_events").alias("cart_events"),
-            F.bool_or("is_new").alias("has_changed"),
-        )
-        absorbed = grouped.where(~F.col("is_new") & (F.col("started_at") != F.col("visit_start")))
-        visits.upsert(merged.where("has_changed").drop("has_changed"), batch_id, delete=absorbed)
-
-    return run_stream(visits, stream_table(spark, source, "clickstream_events", pace), store, pace)
+            weeks = [*weeks_near(fragments, "started_at", DAY_SECONDS + idle, 2 * idle), _LONG_VISITS]
+            known = materialize(read_weeks(visits, weeks).join(fragments, "customer_id", "semi"))
+            fragments = fragments.unionByName(known.drop("week"))
+        week = F.when(is_long, _LONG_VISITS).otherwise(week_of("started_at"))
+        merged = journeys.merge_visits(fragments).withColumn("week", week)
+        if known is None:
+            visits.upsert(merged, batch_id)
+        else:
+            visits.upsert(merged.join(known, merged.columns, "anti"), batch_id, known.join(merged, key, "anti"))
+
+    events = stream_table(spark, source, "clickstream_events", pace).select("customer_id", "event_time", "event_type")
+    return run_stream(visits, events, store, pace).drop("week")

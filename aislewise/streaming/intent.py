@@ -8,27 +8,26 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from threading import Event
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from aislewise.clock import SNAPSHOT_TIME, midnight_before, now
+from aislewise.clock import SNAPSHOT_TIME, now
 from aislewise.functions.scoring import DEFAULT_SCORING, Scoring
-from aislewise.functions.times import utc_date
 from aislewise.operators import intent, parsing
-from aislewise.plans.interests import INTERESTS_TABLE
+from aislewise.plans.interests import SILVER_TABLE, interests_from_silver, store_interests
 from aislewise.schemas import LANDING_SCHEMAS, TABLE_SCHEMAS
-from aislewise.sources.landing import read_lines
+from aislewise.sources.landing import data_lines, read_lines
+from aislewise.sources.scratch import scratch_scope
 from aislewise.sources.tables import Source, read_table, table_files
 from aislewise.sources.warehouse import Target, Warehouse, open_warehouse
-from aislewise.streaming.triggers import ONCE, Pace, pinned_schema, run_stream
+from aislewise.streaming.triggers import ONCE, Pace, append_stream, pinned_schema, run_stream
 
 BRONZE_TABLE = "clickstream_bronze"
-SILVER_TABLE = "clickstream_silver"
 
 _EVENTS = "clickstream_events"
 
@@ -52,15 +51,15 @@ class EventFiles:
         bronze = warehouse.table(BRONZE_TABLE, cluster_by=["customer_id"])
         schema = pinned_schema(bronze, lambda: self._first_schema(warehouse.spark))
         reader = pace.reader(warehouse.spark)
-        if self.format == "csv":
-            lines = self._data_lines(reader)
-            events = parsing.rescued_records(parsing.parse_lines(lines, schema))
-        else:
-            events = reader.schema(schema).parquet(self.folder)
-        return run_stream(bronze, events, bronze.append, pace)
+        if self.format == "parquet":
+            return append_stream(bronze, reader.schema(schema).parquet(self.folder), pace)
+
+        # Telling a header from a record takes line numbers, which only a batch can have.
+        def store(lines: DataFrame, batch_id: int | None) -> None:
+            parsed = data_lines(lines, partial(parsing.parse_keeping_faults, schema=schema))
+            bronze.append(parsing.rescued_records(parsed), batch_id)
 
-    def _data_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return read_lines(reader, self.folder, self.line_end).where("is_data")
+        return run_stream(bronze, read_lines(reader, self.folder, self.line_end), store, pace)
 
     def _first_schema(self, spark: SparkSession) -> StructType:
         if self.format == "parquet":
@@ -68,7 +67,7 @@ class EventFiles:
         declared = self.schema or LANDING_SCHEMAS[_EVENTS]
         if not self.infer_types:
             return declared
-        lines = self._data_lines(spark.read).withColumn("dataset", F.lit(_EVENTS))
+        lines = data_lines(read_lines(spark.read, self.folder, self.line_end)).withColumn("dataset", F.lit(_EVENTS))
         return parsing.inferred_schema(parsing.infer_column_types(lines, {_EVENTS: declared}), _EVENTS)
 
 
@@ -107,10 +106,7 @@ def refresh_current_interests(
     repeats until the process is stopped, its clock running on from ``as_of``.
     """
     flow = IntentFlow(open_warehouse(spark, warehouse), source, _event_files(spark, source, landing), pace.max_files)
-    if pace.every:
-        behind = now() - as_of
-        return flow.keep_updating(pace.every, clock=lambda: now() - behind)
-    return flow.update(as_of)
+    return flow.keep_updating(pace.every, pace.clock(as_of)) if pace.every else flow.update(as_of)
 
 
 @dataclass(frozen=True)
@@ -125,9 +121,8 @@ class IntentFlow:
 
     def update(self, as_of: datetime) -> DataFrame:
         """Bring all three up to date. Interests are rebuilt even without new files, because events age out."""
-        first_week = _week_of(F.lit(midnight_before(as_of, intent.INTEREST_DAYS)))
-        recent = self.score_new_events(as_of).where(F.col("event_week") >= first_week)
-        return self.warehouse.replace(INTERESTS_TABLE, intent.current_interests(recent, as_of), ["customer_id"])
+        self.score_new_events(as_of)
+        return store_interests(self.warehouse, interests_from_silver(self.warehouse, as_of))
 
     def keep_updating(
         self, every: timedelta, clock: Callable[[], datetime] = now, stop: Event | None = None
@@ -145,19 +140,14 @@ class IntentFlow:
         self.files.append_to_bronze(warehouse, Pace(max_files=self.max_files))
         products = read_table(warehouse.spark, self.catalog_source, "products")
         silver = warehouse.table(SILVER_TABLE, partition_by=["event_week"], cluster_by=["customer_id", "category"])
-
-        def store(events: DataFrame, batch_id: int | None) -> None:
-            scored = intent.silver_events(events, products, as_of, self.scoring)
-            silver.append(scored.withColumn("event_week", _week_of(F.col("event_time"))), batch_id)
-
-        return run_stream(silver, warehouse.table(BRONZE_TABLE).stream(), store)
+        with scratch_scope(warehouse.spark):
+            scored = intent.silver_events(warehouse.table(BRONZE_TABLE).stream(), products, as_of, self.scoring)
+            stored = append_stream(silver, intent.with_event_week(scored))
+        warehouse.publish(SILVER_TABLE)
+        return stored
 
 
 def _event_files(spark: SparkSession, source: Source, landing: EventFiles | str | None) -> EventFiles:
     if landing is None:
         return EventFiles(table_files(spark, source, _EVENTS), "parquet")
     return landing if isinstance(landing, EventFiles) else EventFiles(f"{landing}/{_EVENTS}")
-
-
-def _week_of(instant: Column) -> Column:
-    return F.trunc(utc_date(instant), "week")

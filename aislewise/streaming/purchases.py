@@ -1,20 +1,20 @@
 """Tables that follow the purchases as they are booked."""
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import union_all
-from aislewise.functions.times import DAY_SECONDS, plus_seconds
+from aislewise.functions.times import DAY_SECONDS
 from aislewise.operators.events import filled, identified
 from aislewise.operators.journeys import cart_conversions
 from aislewise.session import concurrently
 from aislewise.sources.scratch import materialize
 from aislewise.sources.warehouse import Target, open_warehouse
-from aislewise.streaming.triggers import ONCE, Pace, run_stream, stream_table
+from aislewise.streaming.triggers import ONCE, Pace, read_weeks, run_stream, stream_table, week_of, weeks_near
+
+_CART = ("customer_id", "product_id", "event_time")
 
 
 def stream_lifetime_value(
@@ -24,10 +24,11 @@ def stream_lifetime_value(
     warehouse = open_warehouse(spark, warehouse)
     table = warehouse.table("customer_totals", key=["customer_id"], cluster_by=["customer_id"])
     booked = identified(stream_table(spark, source, "purchase_history", pace)).select(
-        "transaction_id", "customer_id", "total_amount", "purchase_date"
+        "transaction_id", "customer_id", "total_amount", "purchase_date", F.spark_partition_id().alias("origin")
     )
     totals = (
-        booked.mapInArrow(_without_nearby_copies, booked.schema)
+        # A stream has no partial deduplication, so a flood of copies is first thinned out over many tasks.
+        booked.dropDuplicates(["transaction_id", "origin"])
         .dropDuplicates(["transaction_id"])
         .groupBy("customer_id")
         .agg(
@@ -39,13 +40,6 @@ def stream_lifetime_value(
     return run_stream(table, totals, table.upsert, pace)
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle. A stream's ``dropDuplicates`` would send them all to one task."""
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-
 def stream_cart_conversions(
     spark: SparkSession, source: str, *, warehouse: Target = None, pace: Pace = ONCE
 ) -> DataFrame:
@@ -55,40 +49,43 @@ def stream_cart_conversions(
     then kept in tables rather than in a stream-stream join, which could not withdraw a pair when an
     earlier delivery of its event turns out to say something else.
     """
-    warehouse = open_warehouse(spark, warehouse)
-    carts = warehouse.table("cart_conversions_carts", key=["event_id"], cluster_by=["event_time"])
-    sales = warehouse.table("cart_conversions_sales", key=["transaction_id"], cluster_by=["purchase_date"])
-    pairs = warehouse.table("cart_conversions", key=["event_id", "transaction_id"])
+    weekly = partial(open_warehouse(spark, warehouse).table, partition_by=["week"])
+    carts = weekly("cart_conversions_carts", key=["week", "event_id", *_CART])
+    sales = weekly("cart_conversions_sales", key=["week", "transaction_id"])
+    pairs = weekly("cart_conversions", key=["week", "event_id", "transaction_id"])
+
+    def dated(rows: DataFrame, time: str = "event_time") -> DataFrame:
+        return filled(rows, "customer_id", "product_id", time).withColumn("week", week_of(time))
+
+    def with_stored_sales(some_carts: DataFrame) -> DataFrame:
+        return cart_conversions(some_carts, read_weeks(sales, weeks_near(some_carts, "event_time", 0, DAY_SECONDS)))
 
     def store(arrivals: DataFrame, batch_id: int | None) -> None:
         arrivals = materialize(arrivals, spark)
-        touched = filled(arrivals, "event_id")
-        new_carts = filled(touched, "cart").select("event_id", "cart.*")
-        new_sales = filled(arrivals, "sale").select("transaction_id", "sale.*")
+        new_carts = dated(arrivals.select("event_id", "cart.*"))
+        outdated = dated(arrivals.select("event_id", F.inline(F.array_except("versions", F.array("cart")))))
+        new_sales = dated(arrivals.select("transaction_id", "sale.*"), "purchase_date")
         concurrently(
-            spark,
-            partial(carts.upsert, new_carts, batch_id, delete=touched.where(F.col("cart").isNull())),
-            partial(sales.upsert, new_sales, batch_id),
+            spark, partial(carts.upsert, new_carts, batch_id, outdated), partial(sales.upsert, new_sales, batch_id)
         )
         if not pairs.exists():
-            pairs.upsert(cart_conversions(new_carts, new_sales), batch_id)
+            pairs.upsert(dated(cart_conversions(new_carts, new_sales)), batch_id)
             return
-        earlier_carts = _near(carts.read(), "event_time", new_sales, "purchase_date").join(touched, "event_id", "anti")
-        all_sales = _near(sales.read(), "purchase_date", new_carts, "event_time")
-        found = union_all([cart_conversions(new_carts, all_sales), cart_conversions(earlier_carts, new_sales)])
-        withdrawn = pairs.read().join(touched, "event_id", "semi").join(found, list(pairs.key), "anti")
-        pairs.upsert(found, batch_id, delete=withdrawn)
+        near_sales = read_weeks(carts, weeks_near(new_sales, "purchase_date", DAY_SECONDS))
+        earlier_carts = near_sales.join(new_carts, "event_id", "anti")
+        found = with_stored_sales(new_carts).unionByName(cart_conversions(earlier_carts, new_sales))
+        pairs.upsert(dated(found), batch_id, None if outdated.isEmpty() else dated(with_stored_sales(outdated)))
 
     events, purchases = (stream_table(spark, source, name, pace) for name in ("clickstream_events", "purchase_history"))
-    return run_stream(pairs, _distinct_carts_and_sales(events, purchases), store, pace)
+    return run_stream(pairs, _distinct_carts_and_sales(events, purchases), store, pace).drop("week")
 
 
 def _distinct_carts_and_sales(events: DataFrame, purchases: DataFrame) -> DataFrame:
     """One stream of each transaction's ``sale`` and of each event that any delivery called a cart addition.
 
-    ``cart`` is null if the event's earliest delivery says otherwise.
+    ``versions`` are what those deliveries said. ``cart`` is what the earliest says, null if it is no addition.
     """
-    cart = F.when(F.col("event_type") == "add_to_cart", F.struct("customer_id", "product_id", "event_time"))
+    cart = F.when(F.col("event_type") == "add_to_cart", F.struct(*_CART))
     sale = F.struct("customer_id", "product_id", "purchase_date", "total_amount")
     deliveries = events.select("event_id", "landed_at", cart.alias("cart"))
     return (
@@ -96,15 +93,8 @@ def _distinct_carts_and_sales(events: DataFrame, purchases: DataFrame) -> DataFr
         .groupBy("event_id", "transaction_id")
         .agg(
             F.min_by("cart", "landed_at").alias("cart"),
+            F.collect_set("cart").alias("versions"),
             F.first("sale").alias("sale"),
-            F.bool_or(F.col("cart").isNotNull() | F.col("sale").isNotNull()).alias("matters"),
         )
-        .where("matters")
+        .where((F.size("versions") > 0) | F.col("sale").isNotNull())
     )
-
-
-def _near(stored: DataFrame, time: str, batch: DataFrame, batch_time: str) -> DataFrame:
-    """The stored rows within a day of a batch's span of time. Literal bounds let the scan skip older files."""
-    low, high = batch.agg(F.unix_micros(F.min(batch_time)), F.unix_micros(F.max(batch_time))).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in (low, high))
-    return stored.where(F.col(time).between(plus_seconds(first, -DAY_SECONDS), plus_seconds(last, DAY_SECONDS)))

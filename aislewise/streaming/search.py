@@ -1,4 +1,4 @@
-"""Streams that maintain or search the product index."""
+"""Streams that maintain or search the product index. Each trigger searches the stored index as it then is."""
 
 from datetime import datetime
 
@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup
-from aislewise.clock import SNAPSHOT_TIME
-from aislewise.operators import offers, retrieval
+from aislewise.algorithms.neighbors import APPROXIMATE
+from aislewise.algorithms.ranking import last_per_group
+from aislewise.clock import SNAPSHOT_TIME, midnight_before
+from aislewise.operators import offers, recommendations, retrieval, suggestions
 from aislewise.operators.embedding import Embedder
 from aislewise.operators.events import identified
+from aislewise.operators.intent import INTEREST_DAYS
 from aislewise.operators.journeys import EVENT_ORDER
 from aislewise.operators.offers import DEFAULT_TERMS, OfferTerms
-from aislewise.plans.search import PROBE_TEXT, index_table, word_embedder
+from aislewise.plans.recommendations import RECOMMENDATIONS_TABLE, Recommender
+from aislewise.plans.search import PROBE_TEXT, StoredIndex
+from aislewise.session import concurrently
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import read_table
-from aislewise.sources.warehouse import Target, open_warehouse
-from aislewise.streaming.triggers import ONCE, Pace, newer_than_stored, run_stream, stream_table
+from aislewise.sources.warehouse import Target
+from aislewise.streaming.intent import EventFiles, refresh_current_interests
+from aislewise.streaming.triggers import ONCE, Pace, run_stream, stream_table, week_of
 
 
 def sync_product_index(
@@ -24,25 +30,40 @@ def sync_product_index(
 ) -> DataFrame:
     """Apply the catalog's change feed to the stored index, which is first built if there is none.
 
-    The last change applied to each product is remembered, also for deleted ones, so that an older change
-    that arrives late has no effect.
+    The last change of each product is remembered, also for deleted ones. So an older change that arrives late
+    has no effect, and no later rebuild or refresh of the index undoes the feed.
     """
-    warehouse = open_warehouse(spark, warehouse)
-    embedder = embedder or word_embedder(spark, source)
-    products = read_table(spark, source, "products")
-    index, applied = index_table(warehouse), warehouse.table("product_index_changes", key=["product_id"])
-    index.read_or_seed(retrieval.build_index(products, embedder))
+    stored = StoredIndex.open(spark, source, warehouse, embedder)
+    synced = retrieval.with_sync_state(_follow_feed(stored, pace), read_table(spark, source, "products"))
+    return retrieval.probe_index(synced, PROBE_TEXT, stored.embedder)
 
-    def store(feed: DataFrame, batch_id: int | None) -> None:
-        changes = materialize(newer_than_stored(applied, retrieval.decisive_changes(feed), ["change_id"]))
-        is_delete = F.col("change_type") == "delete"
-        rows = retrieval.reindex(changes.where(~is_delete), index.read(), embedder)
-        # In this order, a stop between the two writes repeats the batch with the same changes.
-        index.upsert(rows, batch_id, delete=changes.where(is_delete))
-        applied.upsert(changes.select("product_id", "change_id"), batch_id)
 
-    synced = run_stream(index, stream_table(spark, source, "product_changes", pace), store, pace)
-    return retrieval.probe_index(retrieval.with_sync_state(synced, products), PROBE_TEXT, embedder)
+def refresh_recommendations(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse: Target = None,
+    landing: EventFiles | str | None = None,
+    embedder: Embedder | None = None,
+    sync: bool = True,
+) -> DataFrame:
+    """Take in new events and, with ``sync``, new catalog changes, then store everybody's recommendations anew.
+
+    Each product is listed with its ``previous_rank`` and the customer's ``previous_query_text``, from the
+    recommendations that this update replaced.
+    """
+    stored = StoredIndex.open(spark, source, warehouse, embedder)
+    warehouse = stored.warehouse
+    interests, _ = concurrently(
+        spark,
+        lambda: refresh_current_interests(spark, source, as_of=as_of, warehouse=warehouse, landing=landing),
+        lambda: _follow_feed(stored) if sync else stored.read(),
+    )
+    before = warehouse.read(RECOMMENDATIONS_TABLE) if warehouse.has(RECOMMENDATIONS_TABLE) else None
+    recommended = Recommender(interests, stored.read()).recommend(read_table(spark, source, "customer_profiles"))
+    after = warehouse.replace(RECOMMENDATIONS_TABLE, recommended)
+    return recommendations.compare_lists(after, after.limit(0) if before is None else before)
 
 
 def stream_live_offers(
@@ -57,19 +78,18 @@ def stream_live_offers(
 ) -> DataFrame:
     """Answer each search with an offer for the product that matches it best.
 
-    Each batch searches the stored index as it then is. A customer holds one offer per product, from their
-    latest search that led to it.
+    A customer holds one offer per product, from their latest search that led to it.
     """
-    warehouse = open_warehouse(spark, warehouse)
-    embedder = embedder or word_embedder(spark, source)
-    index = index_table(warehouse)
-    index.read_or_seed(retrieval.build_index(read_table(spark, source, "products"), embedder))
-    live = warehouse.table("live_offers", key=["customer_id", "product_id"], cluster_by=["customer_id"])
-
-    def store(searches: DataFrame, batch_id: int | None) -> None:
-        best = retrieval.search(searches, index.read(), embedder, k=1).select("query_text", "product_id", "score")
-        made = lookup(searches, materialize(best), "query_text", "inner").select(
-            *live.key,
+    stored, clock = StoredIndex.open(spark, source, warehouse, embedder), pace.clock(as_of)
+    key, precedence = ["customer_id", "product_id"], ["created_at", "event_id", "landed_at"]
+    live = stored.warehouse.table("live_offers", key=key, precedence=precedence, cluster_by=["customer_id"])
+
+    def store(events: DataFrame, batch_id: int | None) -> None:
+        recent = retrieval.recent_searches(events, clock(), terms.valid_days)
+        searches = recent.withColumnRenamed("search_term", "query_text")
+        best = stored.read().search(searches, k=1).select("query_text", "product_id", "score")
+        made = lookup(searches, best, "query_text", "inner").select(
+            *key,
             offers.relevance("score").alias("relevance_score"),
             "session_id",
             F.col("event_time").alias("created_at"),
@@ -77,9 +97,45 @@ def stream_live_offers(
             "event_id",
             "landed_at",
         )
-        live.upsert(newer_than_stored(live, made, ["created_at", "event_id", "landed_at"]), batch_id)
+        live.upsert(last_per_group(made, key, precedence), batch_id)
 
+    # The clock never runs back, so what is too old at the start need not leave the scan.
     events = identified(stream_table(spark, source, "clickstream_events", pace))
-    recent = retrieval.recent_searches(events, as_of, terms.valid_days)
-    searches = recent.select("customer_id", "session_id", *EVENT_ORDER, F.col("search_term").alias("query_text"))
+    events = retrieval.recent_searches(events, as_of, terms.valid_days)
+    searches = events.select("customer_id", "session_id", "event_type", "search_term", *EVENT_ORDER)
     return run_stream(live, searches, store, pace).drop("event_id", "landed_at")
+
+
+def stream_session_recommendations(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse: Target = None,
+    embedder: Embedder | None = None,
+    reach: float = APPROXIMATE,
+    pace: Pace = ONCE,
+) -> DataFrame:
+    """Keep five suggestions for each session, signed in or not: products like those it touched this week."""
+    stored, clock = StoredIndex.open(spark, source, warehouse, embedder), pace.clock(as_of)
+    table = stored.warehouse.table("session_recommendations", key=["session_id", "rank"], cluster_by=["session_id"])
+    touches = stored.warehouse.table("session_touches", partition_by=["week"], cluster_by=["session_id"])
+
+    def store(events: DataFrame, batch_id: int | None) -> None:
+        since = midnight_before(clock(), INTEREST_DAYS)
+        added = materialize(suggestions.daily_touches(events, since).withColumn("week", week_of("day")))
+        touches.append(added, batch_id)
+        active = added.select("session_id").distinct()
+        recent = touches.read().where((F.col("week") >= week_of(F.lit(since))) & (F.col("day") >= since))
+        suggested = suggestions.suggest_untouched(recent.join(active, "session_id", "semi"), stored.read(), reach)
+        places = active.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(retrieval.TOP_PRODUCTS))))
+        table.upsert(suggested, batch_id, places if table.exists() else None)
+
+    events = stream_table(spark, source, "clickstream_events", pace)
+    return run_stream(table, events.select("session_id", "product_id", "event_type", "event_time"), store, pace)
+
+
+def _follow_feed(stored: StoredIndex, pace: Pace = ONCE) -> DataFrame:
+    stored.read()
+    feed = stream_table(stored.warehouse.spark, stored.source, "product_changes", pace)
+    return run_stream(stored.table, feed, stored.apply_changes, pace)

@@ -4,17 +4,21 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import union_all
+from aislewise.algorithms.ranking import last_per_group
 from aislewise.clock import SNAPSHOT_TIME
 from aislewise.operators import intent, sessions
 from aislewise.operators.constraints import accepted, rejected
+from aislewise.operators.events import filled
+from aislewise.plans.interests import INTERESTS_TABLE
 from aislewise.schemas import SESSION_COLUMNS
 from aislewise.session import concurrently
 from aislewise.sources.scratch import materialize
-from aislewise.sources.tables import read_tables
+from aislewise.sources.tables import read_table, read_tables
 from aislewise.sources.warehouse import Target, open_warehouse
-from aislewise.streaming.triggers import ONCE, Pace, newer_than_stored, run_stream, stored_rows_for, stream_table
+from aislewise.streaming.triggers import ONCE, Pace, listed_weeks, read_weeks, run_stream, stream_table, week_of
 
 
 def maintain_active_sessions(
@@ -22,30 +26,41 @@ def maintain_active_sessions(
 ) -> DataFrame:
     """Keep each browsing session's last activity, category, cart and interest snapshot current.
 
-    A session's snapshot is its customer's interests at the start of the run that first saw them in it.
+    Snapshots come from the warehouse's interests table. Without one, which suits only a single run, they are
+    computed from the source's events. A stored session has the snapshot of its last update, and the result has
+    the current one. Stream state remembers the weeks in which each session has events, and a trigger reads
+    only those.
     """
-    warehouse = open_warehouse(spark, warehouse)
+    warehouse, clock = open_warehouse(spark, warehouse), pace.clock(as_of)
     table = warehouse.table("active_sessions", key=["session_id"], cluster_by=["session_id"])
-    history, products = read_tables(spark, source, "clickstream_events", "products")
-    snapshots = materialize(sessions.intent_snapshots(intent.interests_from_events(history, products, as_of)))
+    activity = warehouse.table("active_sessions_activity", partition_by=["week"], cluster_by=["session_id"])
+
+    def snapshots(time: datetime) -> DataFrame:
+        if warehouse.has(INTERESTS_TABLE):
+            return sessions.intent_snapshots(warehouse.read(INTERESTS_TABLE))
+        history, products = read_tables(spark, source, "clickstream_events", "products")
+        return sessions.intent_snapshots(intent.interests_from_events(history, products, time))
 
-    def store(contributions: DataFrame, batch_id: int | None) -> None:
-        if not table.exists():
-            table.upsert(sessions.merge_sessions(contributions, products, snapshots), batch_id)
-            return
-        known = materialize(stored_rows_for(table, contributions, ["session_id"]))
-        combined = union_all([contributions, sessions.stored_contributions(known)])
-        merged = sessions.merge_sessions(combined, products, snapshots)
-        table.upsert(sessions.keep_first_snapshots(merged, known), batch_id)
+    def store(arrivals: DataFrame, batch_id: int | None) -> None:
+        arrivals = materialize(arrivals, spark)
+        activity.append(sessions.sum_contributions(filled(arrivals, "week"), "week"), batch_id)
+        touched = filled(arrivals, "weeks")
+        known = read_weeks(activity, listed_weeks(touched, "weeks")).join(touched, "session_id", "semi")
+        merged = sessions.merge_sessions(known, read_table(spark, source, "products"))
+        table.upsert(sessions.with_snapshots(merged, snapshots(clock())), batch_id)
 
-    arriving = sessions.event_contributions(stream_table(spark, source, "clickstream_events", pace))
-    return sessions.describe_sessions(run_stream(table, arriving, store, pace), as_of)
+    contributions = sessions.event_contributions(stream_table(spark, source, "clickstream_events", pace))
+    dated = contributions.withColumn("week", week_of("last_event.event_time"))
+    weeks = dated.groupBy("session_id").agg(F.collect_set("week").alias("weeks"))
+    stored = run_stream(table, union_all([dated, weeks]), store, pace)
+    return sessions.describe_sessions(sessions.with_snapshots(stored, snapshots(clock())), clock())
 
 
 def upsert_session_store(spark: SparkSession, source: str, *, warehouse: Target = None, pace: Pace = ONCE) -> DataFrame:
     """Keep each portal session's latest valid write, and quarantine the invalid ones."""
     warehouse = open_warehouse(spark, warehouse)
-    table = warehouse.table("portal_sessions", key=["session_id"], cluster_by=["session_id"])
+    key, precedence = ["session_id"], ["last_seen", "write_id"]
+    table = warehouse.table("portal_sessions", key=key, precedence=precedence, cluster_by=key)
     quarantine = warehouse.table("portal_session_rejects")
 
     def store(writes: DataFrame, batch_id: int | None) -> None:
@@ -53,7 +68,7 @@ def upsert_session_store(spark: SparkSession, source: str, *, warehouse: Target
         valid = accepted(checked).select("write_id", *SESSION_COLUMNS)
         concurrently(
             spark,
-            partial(table.upsert, newer_than_stored(table, valid, ["last_seen", "write_id"]), batch_id),
+            partial(table.upsert, last_per_group(valid, key, precedence), batch_id),
             partial(quarantine.append, rejected(checked), batch_id),
         )
 

@@ -20,7 +20,7 @@ WITH events AS (
     GROUP BY session_id
 ), snapshots AS (
     SELECT customer_id, string_agg(category, '|' ORDER BY rank) AS categories
-    FROM {{top_interests}}
+    FROM {{ranked_interests}}
     GROUP BY customer_id
 )
 SELECT sessions.*, coalesce(listed, '') AS cart, coalesce(total, 0) AS cart_value,

@@ -1,12 +1,4 @@
-WITH decided AS (
-    FROM product_changes
-    WHERE change_type IN ('insert', 'update_postimage', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY change_id DESC) = 1
-), catalog AS (
-    FROM products ANTI JOIN decided USING (product_id)
-    UNION ALL BY NAME
-    FROM decided WHERE change_type <> 'delete'
-), queries(query_text) AS (
+WITH catalog AS {{final_catalog}}, queries(query_text) AS (
     VALUES ('casual summer denim')
 )
 SELECT c.product_id, c.name, c.category, c.price, known_tokens, score AS test_score, CASE

@@ -1,16 +1,17 @@
 """Opening streams and running them into warehouse tables."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from aislewise.algorithms.ranking import first_per_group
+from aislewise.clock import now
+from aislewise.functions.times import DAY_SECONDS, period_number, plus_seconds
 from aislewise.schemas import TABLE_SCHEMAS
 from aislewise.session import prepare
 from aislewise.sources.scratch import scratch_scope
@@ -33,6 +34,11 @@ class Pace:
         reader = prepare(spark).readStream.option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
 
+    def clock(self, as_of: datetime) -> Callable[[], datetime]:
+        """The clock for each trigger. It stands at ``as_of`` in a single run, and otherwise runs on from there."""
+        behind = now() - as_of
+        return lambda: now() - behind if self.every else as_of
+
 
 ONCE = Pace()
 
@@ -42,35 +48,44 @@ def stream_table(spark: SparkSession, source: str, name: str, pace: Pace = ONCE)
     return pace.reader(spark).schema(TABLE_SCHEMAS[name]).parquet(table_files(spark, source, name))
 
 
+def append_stream(table: Table, stream: DataFrame, pace: Pace = ONCE) -> DataFrame:
+    """Append a stateless stream to ``table``, going on from its last run, and return the table."""
+    _run(table.sink(stream), table, pace)
+    return table.read()
+
+
 def run_stream(
     table: Table, stream: DataFrame, store: Callable[[DataFrame, int | None], None], pace: Pace = ONCE
 ) -> DataFrame:
-    """Run the stream that feeds ``table``, going on from its last run, and return the table.
+    """Run the stream that feeds ``table``, going on from its last run, and return the table, which is published.
 
     ``store`` gets each batch of new or changed rows with its id. After a stop the last batch may come again
     under the same id, which warehouse tables then ignore. If no file has ever arrived, ``store`` gets an
     empty batch without an id, so that readers find an empty table rather than none.
     """
+    view_has_files = False
 
     def store_batch(batch: DataFrame, batch_id: int | None) -> None:
+        nonlocal view_has_files
         with scratch_scope(table.spark):
             store(batch, batch_id)
+        if not view_has_files:
+            table.warehouse.publish(table.name)
+            view_has_files = bool(table.read().inputFiles())
+
+    _run(stream.writeStream.outputMode("update").foreachBatch(store_batch), table, pace)
+    if not table.exists():
+        store_batch(table.spark.createDataFrame([], stream.schema).limit(0), None)
+    return table.read()
+
 
+def _run(writer: DataStreamWriter, table: Table, pace: Pace) -> None:
     trigger = {"processingTime": f"{pace.every.total_seconds()} seconds"} if pace.every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(store_batch)
-        .option("checkpointLocation", str(table.progress_folder / "checkpoint"))
-        .trigger(**trigger)
-        .start()
-    )
+    query = writer.option("checkpointLocation", str(table.progress_folder / "checkpoint")).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not table.exists():
-        store_batch(table.spark.createDataFrame([], stream.schema).limit(0), None)
-    return table.read()
 
 
 def pinned_schema(table: Table, first_schema: Callable[[], StructType]) -> StructType:
@@ -83,16 +98,22 @@ def pinned_schema(table: Table, first_schema: Callable[[], StructType]) -> Struc
     return StructType.fromJson(json.loads(file.read_text()))
 
 
-def stored_rows_for(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that share ``keys`` with a batch. For a small batch the table is not shuffled."""
-    return table.read().join(batch.select(*keys).distinct(), list(keys), "semi")
+def week_of(instant: Column | str) -> Column:
+    """The ``week`` by which merging streams partition their tables, so that a trigger reads only what it touches."""
+    return period_number(instant, 7 * DAY_SECONDS).cast("int")
 
 
-def newer_than_stored(table: Table, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """Of each key's rows the last by ``precedence``, unless the table already holds one at least as late."""
-    newest = first_per_group(rows, table.key, [F.desc(column) for column in precedence])
-    if not table.exists():
-        return newest
-    held = stored_rows_for(table, rows, table.key).select(*table.key, F.struct(*precedence).alias("_held"))
-    is_newer = F.col("_held").isNull() | (F.struct(*precedence) > F.col("_held"))
-    return newest.join(held, list(table.key), "left").where(is_newer).select(rows.columns)
+def weeks_near(batch: DataFrame, time: str, seconds_before: int = 0, seconds_after: int = 0) -> list[int]:
+    """The weeks within reach of a batch's rows. A row with a wild clock adds its own, not all in between."""
+    first, last = (week_of(plus_seconds(time, seconds)) for seconds in (-seconds_before, seconds_after))
+    return listed_weeks(batch, F.sequence(first, last))
+
+
+def listed_weeks(batch: DataFrame, weeks: Column | str) -> list[int]:
+    """The distinct members of an array column of weeks."""
+    return [week for (week,) in batch.select(F.explode(weeks)).distinct().collect()]
+
+
+def read_weeks(table: Table, weeks: Iterable[int]) -> DataFrame:
+    """The stored rows of these weeks; no other partition is read."""
+    return table.read().where(F.col("week").isin(list(weeks)))

@@ -28,6 +28,8 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def sample_tables(size: str) -> str:
     """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], size))
 
 
@@ -140,10 +142,10 @@ def stopping_before(write: str, table_name: str) -> Iterator[None]:
     """Make a job stop just before it calls the method ``write`` on that table."""
     original = getattr(Table, write)
 
-    def stop_or_write(table: Table, *arguments, **options) -> None:
-        if table.folder.name == table_name:
+    def stop_or_write(table: Table, *arguments, **options):
+        if table.name == table_name:
             raise Stopped
-        original(table, *arguments, **options)
+        return original(table, *arguments, **options)
 
     with mock.patch.object(Table, write, stop_or_write):
         yield
@@ -153,6 +155,19 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of every query that ran in it."""
+    store, bus, plans = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus(), []
+    bus.waitUntilEmpty()
+    last = store.executionsList().last().executionId() if store.executionsCount() else -1
+    yield plans
+    bus.waitUntilEmpty()
+    executions = store.executionsList().reverseIterator()
+    while executions.hasNext() and (execution := executions.next()).executionId() > last:
+        plans.append(execution.physicalPlanDescription())
+
+
 def _same_value(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)

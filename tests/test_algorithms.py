@@ -9,17 +9,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.algorithms.cells import fit_centers, place_in_cells
 from aislewise.algorithms.cooccurrence import top_partners
 from aislewise.algorithms.graph import connected_components, page_rank
-from aislewise.algorithms.joins import lookup
-from aislewise.algorithms.neighbors import SearchSizes, nearest
+from aislewise.algorithms.joins import join_in_blocks, lookup
+from aislewise.algorithms.neighbors import APPROXIMATE, nearest
 from aislewise.algorithms.ranking import exact_percentile, number_rows, reaches_percent_rank, with_percent_rank
 from aislewise.algorithms.running import total_before
 from aislewise.algorithms.temporal import asof_join, covering_join
 from tests.support import NO_BROADCAST, ago, assert_same_rows, physical_plan, rows_of, settings
 
-SMALL_CELLS = SearchSizes(broadcast_queries=10, items_per_cell=50, rows_per_block=60, sampled_queries=150)
-
 
 @pytest.fixture
 def draw():
@@ -47,6 +46,27 @@ def test_a_lookup_broadcasts_only_what_is_small_and_otherwise_spreads_the_hot_ke
         assert max(count for _, count in rows_of(per_task)) < 10_000
 
 
+def test_a_lookup_in_a_large_aggregate_has_its_skew_split_without_a_first_pass(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    facts = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 2 = 0, NULL, id) AS key", "xxhash64(id) AS v")
+    totals = spark.range(90_000).groupBy(F.xxhash64("id").alias("key")).count()
+    limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with settings(spark, {**NO_BROADCAST, **{f"spark.sql.adaptive.{name}": "16k" for name in limits}}):
+        joined = lookup(facts.mapInArrow(counted, facts.schema), totals, "key")
+        assert len(joined.toArrow()) == 90_000 and passes.value == 8
+    assert "skew=true" in physical_plan(joined)
+
+
+def test_a_join_in_blocks_equals_a_plain_join(spark, draw):
+    left, right = (table(spark, [(draw.choice([1, 1, 2, None, n]), n) for n in range(60)], "key", row) for row in "ab")
+    assert rows_of(join_in_blocks(left, right, ["key"], "a", block_rows=4)) == rows_of(left.join(right, "key"))
+
+
 def test_running_sums_cross_slices_and_treat_null_as_a_group(spark, draw):
     rows = [(draw.choice(["a", "a", "b", None]), place, draw.choice([None, 1, 5])) for place in range(200)]
     summed = total_before(
@@ -177,14 +197,16 @@ def clustered_vectors(count: int, seed: int) -> np.ndarray:
 
 
 def search(spark, queries: np.ndarray, items: np.ndarray, k: int, **options) -> list[tuple]:
-    asked = table(spark, [(f"{n:04}", v.tolist(), 1) for n, v in enumerate(queries)], "query_id", "vector", "weight")
+    asked = table(spark, [(f"{n:04}", v.tolist()) for n, v in enumerate(queries)], "query_id", "vector")
     offered = table(spark, [(f"{n:04}", v.tolist()) for n, v in enumerate(items)], "item_id", "vector")
-    found = rows_of(nearest(asked, offered, k, **options), "query_id", "rank", "item_id", "score")
+    centers = fit_centers(offered)
+    matches = nearest(asked, place_in_cells(offered, centers), centers, k, **options)
+    found = rows_of(matches, "query_id", "rank", "item_id", "score")
     return [(int(query), rank, int(item), score) for query, rank, item, score in found]
 
 
-@pytest.mark.parametrize(("sizes", "item_count"), [(SearchSizes(), 900), (SMALL_CELLS, 900), (SMALL_CELLS, 3)])
-def test_exact_search_equals_brute_force(spark, sizes, item_count):
+@pytest.mark.parametrize(("block_rows", "item_count"), [(20_000, 9_000), (60, 900), (60, 3)])
+def test_exact_search_equals_brute_force(spark, block_rows, item_count):
     queries, items = clustered_vectors(200, 1), clustered_vectors(item_count, 2)
     queries[50:70] *= -1
     scores = np.round(queries @ items.T, 9)
@@ -193,15 +215,15 @@ def test_exact_search_equals_brute_force(spark, sizes, item_count):
         for query in range(len(queries))
         for rank, item in enumerate(np.argsort(-scores[query], kind="stable")[:5], 1)
     ]
-    assert_same_rows(search(spark, queries, items, 5, sizes=sizes), expected)
+    assert_same_rows(search(spark, queries, items, 5, block_rows=block_rows), expected)
 
 
-@pytest.mark.parametrize("item_count", [2_000, 12])
+@pytest.mark.parametrize("item_count", [20_000, 2_000, 12])
 def test_approximate_search_gives_full_lists_true_scores_and_its_recall(spark, item_count):
     queries, items = clustered_vectors(600, 3), clustered_vectors(item_count, 4)
     scores = np.round(queries @ items.T, 9)
     fifth_best = np.sort(scores, axis=1)[:, -5]
-    found = search(spark, queries, items, 5, recall=0.95, sizes=SMALL_CELLS)
+    found = search(spark, queries, items, 5, reach=APPROXIMATE)
     assert [row[:2] for row in found] == list(itertools.product(range(600), range(1, 6)))
     assert all(score == pytest.approx(scores[query, item], abs=1e-12) for query, _, item, score in found)
     assert np.mean([score >= fifth_best[query] for query, _, _, score in found]) >= 0.9

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislewise.operators import customers, governance, quality
 from aislewise.plans import profiles
@@ -27,7 +28,7 @@ def test_roles_read_the_same_stored_table_differently_also_after_a_rerun(spark,
         ("c3", "marketing_role", *masks, None, None),
         ("c3", "support_role", *[None] * 6),
     ]
-    from_files = spark.read.parquet(warehouse.table("customer_profiles").snapshot_folder())
+    from_files = spark.read.parquet(str(warehouse.table("customer_profiles").current_folder()))
     assert governance.tagged_columns(from_files) == list(PERSONAL_COLUMNS)
     assert from_files.columns.count("is_high_value") == 1
     mask = f"{warehouse.namespace}.mask_pii"
@@ -66,6 +67,24 @@ def test_strict_validation_raises_only_on_a_failed_check(spark, tmp_path):
         validate_foundation(spark, str(tmp_path), expected_rows={"customer_profiles": 26}, strict=True)
 
 
+def test_validation_leaves_governed_profiles_alone_and_notices_what_was_lost(spark, tmp_path, warehouse):
+    def statuses():
+        sizes = {"customer_profiles": 1}
+        findings = validate_foundation(spark, str(tmp_path), warehouse=warehouse, expected_rows=sizes)
+        return dict(rows_of(findings.where("check_name <> 'high_value_share'"), "check_name", "status"))
+
+    deliver(tmp_path, "customer_profiles", ANN)
+    assert set(statuses().values()) == {"pass"}
+    changed = warehouse.read("customer_profiles").withColumn("email", F.lit("new@x.example"))
+    warehouse.replace("customer_profiles", changed)
+    view = f"{warehouse.namespace}.customer_profiles_for_marketing_role"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {warehouse.namespace}.customer_profiles")
+    assert statuses() == {"row_count": "pass", "pii_tags": "warn", "mask": "fail"}
+    spark.sql(f"DROP VIEW {view}")
+    assert statuses()["mask"] == "fail"
+    assert rows_of(warehouse.read("customer_profiles")) == rows_of(changed)
+
+
 def test_syncing_dates_twice_changes_nothing_and_keeps_governance(spark, tmp_path, warehouse):
     deliver(tmp_path, "customer_profiles", ANN, {**AARON, "last_purchase_date": date(2023, 12, 31)})
     deliver(tmp_path, "purchase_history", {"transaction_id": "t", "customer_id": "c1", "purchase_date": ago(days=1)})

@@ -142,7 +142,8 @@ def test_a_customer_who_has_seen_nearly_everything_gets_the_rest(spark):
     others = [event(product_id="p27"), event(customer_id="d", product_id="p28")]
     events = frame(spark, "clickstream_events", *kiosk, *others)
     lists = collaborative.recommend_unseen(collaborative.seen_products(events, products, ago(days=0)))
-    assert rows_of(lists.where("customer_id = 'kiosk'"), "rank", "product_id") == [(1, "p27"), (2, "p28")]
+    ranks, offered = zip(*rows_of(lists.where("customer_id = 'kiosk'"), "rank", "product_id"))
+    assert ranks == (1, 2) and set(offered) == {"p27", "p28"}
 
 
 def test_categories_of_new_products_are_mostly_right_and_the_stored_model_agrees(spark, source, warehouse):

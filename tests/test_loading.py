@@ -1,15 +1,28 @@
 """Loading landing folders. The people, card digits and damaged lines are made up for the tests."""
 
 import gzip
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from aislewise.operators.governance import tagged_columns
-from aislewise.plans import loading, marketing, upkeep
+from aislewise.plans import application, interests, journeys, loading, marketing, portal, quality, search, upkeep
 from aislewise.schemas import CORE_TABLES, PERSONAL_COLUMNS
-from tests.support import deliver_csv, rows_of, sample_tables, settings
+from aislewise.streaming.intent import stream_bronze_ingest
+from aislewise.streaming.purchases import stream_lifetime_value
+from tests.support import (
+    ago,
+    deliver,
+    deliver_catalog,
+    deliver_csv,
+    executed_plans,
+    rows_of,
+    sale,
+    sample_tables,
+    settings,
+)
 
 JEANS = 'p1,Jeans,Denim,,19.5,"","say ""hi"", \\ é",a||a,2024-01-02T03:04:05.25'
 
@@ -77,6 +90,36 @@ def test_setup_gives_the_same_usable_warehouse_after_a_partial_run(spark, landin
     assert rows_of(marketing.churn_risk(spark, warehouse), "customer_id") == [("c95",), ("c99",)]
 
 
+def test_one_warehouse_goes_from_csv_to_the_portal_and_then_feeds_other_jobs(spark, landing, warehouse):
+    def run():
+        vectors = str(landing / "token_vectors.parquet")
+        return application.landing_to_portal(spark, str(landing), word_vectors=vectors, warehouse=warehouse)
+
+    deliver_catalog(landing)
+    twins = ["p4,One,Tops,,1,,denim,,", "p4,Other,Tops,,1,,denim,,", ",Nameless,Tops,,1,,denim,,"]
+    deliver_csv(landing, "products", JEANS, "p3,Vest,Tops,,5,,denim,,", *twins)
+    shown = run()
+    pages = rows_of(shown.where("customer_id IN ('c1', 'c5')"), "top_interest", "product_ids", "offer_codes")
+    assert pages == [(None, "p3|p1", ""), ("Denim", "p3|p1", "DENIM20|TOPS20")]
+    assert rows_of(run()) == rows_of(shown) and warehouse.read("products_conflicts").count() == 3
+    assert tagged_columns(warehouse.read("customer_profiles")) == list(PERSONAL_COLUMNS)
+
+    for job in (portal.browsing_history, journeys.session_funnel, quality.ingest_freshness, search.build_product_index):
+        assert job(spark, warehouse).count()
+    for job in (interests.top_interests, interests.recent_interest_48h):
+        assert rows_of(job(spark, warehouse, as_of=ago(hours=-1))) == rows_of(job(spark, warehouse)) != []
+    assert rows_of(marketing.churn_risk_silver(spark, warehouse), "customer_id") == [("c95",), ("c99",)]
+    assert set(rows_of(marketing.churn_risk(spark, warehouse, roles=["marketing_role"]), "last_name")) == {("****",)}
+
+
+def test_loads_bronze_and_running_totals_stay_in_the_jvm(spark, landing):
+    deliver(landing, "purchase_history", sale("t"))
+    with executed_plans(spark) as plans:
+        for job in (loading.load_products, stream_bronze_ingest, stream_lifetime_value):
+            job(spark, str(landing))
+    assert plans and not re.search("EvalPython|InArrow|InPandas", "".join(plans))
+
+
 def test_the_cohort_from_csv_is_masked_and_best_first(spark, landing):
     cohort = loading.landing_to_marketing_cohort(spark, str(landing)).collect()
     assert [row[:3] for row in cohort] == [("c99", "****", "****"), ("c95", "****", "****")]

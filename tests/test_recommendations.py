@@ -1,8 +1,10 @@
 """Recommendation documents, prompts and callers' models. All requests and answers are made up for the tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aislewise.operators.embedding import ModelEmbedder
@@ -32,6 +34,7 @@ def test_every_customer_gets_a_valid_document_with_the_caller_s_reasons(spark, s
     }
     document = json.loads(dict(rows_of(warehouse.read("customer_recommendations"), "customer_id", "document"))["c"])
     shirt, hat, jeans = document["recommended_products"]
+    assert [product.pop("reasoned_by") for product in (shirt, jeans)] == ["stock", "model"]
     assert jeans == {"product_id": "jeans", "name": "Jeans", "category": "Denim", "price": 50, "reasoning": "For you."}
     assert (hat["name"], hat["price"]) == (ODD_NAME, None)
     assert "Tops" in shirt["reasoning"] and "Tops" in document["reasoning"]
@@ -78,11 +81,22 @@ def test_a_failing_model_is_retried_and_then_given_up_on(spark, failures, answer
 
         return complete
 
-    model = TextGenerator(load, prompts_per_call=2, attempts=3, first_pause_seconds=0)
+    model = TextGenerator(load, prompts_per_call=2, attempts=3, first_pause_seconds=0, fall_back=True)
     answered = spark.range(0, 3, numPartitions=1).select("id", model.answer(F.col("id").cast("string")))
     assert rows_of(answered) == list(enumerate(answers))
 
 
+def test_a_model_s_outage_fails_the_job_unless_stock_reasons_were_asked_for(spark, source):
+    def complete(prompts):
+        raise TimeoutError("the model is down")
+
+    down = TextGenerator(lambda: complete, attempts=1)
+    with pytest.raises(PySparkException, match="the model is down"):
+        recommendations.recommend_all_customers(spark, source, generator=down)
+    listed = recommendations.recommend_all_customers(spark, source, generator=replace(down, fall_back=True))
+    assert set(rows_of(listed, "reasoned_by")) == {("stock",)}
+
+
 def test_request_text_is_only_ever_data(spark, source, tmp_path):
     hostile = "c' OR '1'='1"
     body = json.dumps({"input": [{"role": "user", "content": hostile}]})

@@ -11,13 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup
 from aislewise.plans import upkeep
 from aislewise.schemas import CLUSTER_KEYS, CORE_TABLES, LANDING_SCHEMAS
-from aislewise.sources import warehouse as warehouse_module
 from aislewise.sources.landing import read_csv
 from aislewise.sources.scratch import materialize, scratch_scope, shared_folder
 from aislewise.sources.tables import read_table
@@ -42,10 +41,10 @@ def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, warehouse):
     warehouse.replace("numbers", first.select((F.col("id") + 10).alias("more")))
     assert rows_of(Warehouse(spark, str(warehouse.folder)).read("numbers"), "more") == [(10,), (11,), (12,)]
     assert rows_of(first) == [(0,), (1,), (2,)]
-    assert warehouse.table("numbers").superseded() == [f"{warehouse.folder}/numbers/commit=0"]
+    assert warehouse.table("numbers").superseded() == [f"{warehouse.folder}/numbers/version=0"]
 
 
-def test_a_table_carries_on_without_its_superseded_commits(spark, warehouse, tmp_path):
+def test_a_table_carries_on_without_its_superseded_versions(spark, warehouse, tmp_path):
     for size in (1, 2, 3):
         warehouse.replace("numbers", spark.range(size))
     cleared = [local(folder).name for folder in warehouse.table("numbers").superseded()]
@@ -87,46 +86,49 @@ def test_a_replayed_batch_is_appended_once_and_a_stray_one_refused(spark, wareho
 
 
 @pytest.mark.parametrize("base_rows", [3, 50_000])
-def test_upserts_and_deletes_act_like_a_dictionary_through_folding(spark, warehouse, monkeypatch, base_rows):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_and_deletes_act_like_a_dictionary_also_in_sql_and_after_compaction(spark, warehouse, base_rows):
     table = warehouse.table("state", key=["key"])
     table.replace(spark.range(base_rows).select(F.col("id").alias("key"), F.lit(-1).cast("long").alias("value")))
-    expected, draw = dict.fromkeys(range(base_rows), -1), random.Random(3)
+    view, expected, draw = warehouse.publish("state"), dict.fromkeys(range(base_rows), -1), random.Random(3)
     for batch_id in range(7):
         *written, deleted = draw.sample([None, *range(5)], 3)
         rows = spark.createDataFrame(pa.table({"key": [*written, deleted], "value": [batch_id, batch_id, None]}))
         table.upsert(rows.dropna(subset="value"), batch_id, delete=rows.where(F.col("value").isNull()))
         expected |= dict.fromkeys(written, batch_id)
         expected.pop(deleted, None)
-    table.upsert(rows, batch_id=6)
-    stored = rows_of(table.read())
-    assert dict(stored) == expected and len(stored) == len(expected)
-    assert (f"{table.folder}/commit=0" in table.superseded()) == (base_rows == 3)
+        if batch_id == 3:
+            table.replace(table.read())
+        table.upsert(rows, batch_id)
+    for stored in (rows_of(table.read()), rows_of(spark.newSession().table(view))):
+        assert dict(stored) == expected and len(stored) == len(expected)
 
 
-def test_folding_computes_its_batch_only_once(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 1)
-    passes = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        passes.add(1)
-        yield from batches
-
-    table = warehouse.table("state", key=["id"], cluster_by=["id"])
-    rows = spark.range(0, 3, numPartitions=1).selectExpr("id", "-id AS value")
-    for batch_id in range(3):
-        table.upsert(rows.mapInArrow(counted, rows.schema), batch_id)
-    assert len(table.superseded()) == 2 and passes.value == 3
+def test_with_a_precedence_a_late_row_changes_nothing(spark, warehouse):
+    table = warehouse.table("state", key=["id"], precedence=["time"])
+    for time, value in ((2, "first"), (1, "late"), (2, "tied")):
+        table.upsert(spark.range(1).withColumns({"time": F.lit(time), "value": F.lit(value)}))
+        assert rows_of(table.read(), "value") == [("tied" if value == "tied" else "first",)]
 
 
 def test_publishing_follows_replacements_and_spares_other_tables(spark, warehouse):
-    for size in (2, 5):
-        warehouse.replace("numbers", spark.range(size))
-        assert spark.table(warehouse.publish("numbers")).count() == size
+    warehouse.replace("numbers", spark.range(2))
+    view = warehouse.publish("numbers")
+    warehouse.replace("numbers", spark.range(5))
+    Warehouse(spark, namespace=warehouse.namespace).replace("numbers", spark.range(7))
+    assert spark.table(view).count() == 5
+
     spark.range(1).write.saveAsTable(f"{warehouse.namespace}.managed")
     warehouse.replace("managed", spark.range(9))
-    with pytest.raises(ValueError, match="not published"):
+    with pytest.raises(AnalysisException):
         warehouse.publish("managed")
+    assert spark.table(f"{warehouse.namespace}.managed").count() == 1
+
+
+def test_a_failed_publish_keeps_the_old_table(spark, warehouse):
+    warehouse.replace_published("numbers", spark.range(2))
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, namespace=warehouse.namespace).publish("numbers")
+    assert spark.table(f"{warehouse.namespace}.numbers").count() == 2
 
 
 def test_missing_tables_and_unsafe_namespaces_are_refused(spark, warehouse):

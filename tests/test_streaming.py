@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -14,16 +15,21 @@ from aislewise.clock import SNAPSHOT_TIME
 from aislewise.functions.scoring import DEFAULT_SCORING
 from aislewise.operators.embedding import ModelEmbedder
 from aislewise.operators.intent import category_intent, recent_interest
+from aislewise.plans import recommendations
+from aislewise.plans.interests import current_interests
+from aislewise.plans.search import build_product_index
 from aislewise.schemas import LANDING_SCHEMAS
 from aislewise.sources.warehouse import Table
-from aislewise.streaming import clickstream, intent, purchases, search, sessions
+from aislewise.streaming import catalog, clickstream, intent, purchases, search, sessions
 from aislewise.streaming.triggers import Pace
 from tests.support import (
+    Stopped,
     ago,
     deliver,
     deliver_catalog,
     deliver_csv,
     event,
+    executed_plans,
     physical_plan,
     rows_of,
     sale,
@@ -75,7 +81,7 @@ def test_a_stream_refuses_a_source_without_its_table(run):
         run(clickstream.stream_dedupe_events)
 
 
-def test_scores_stay_as_ingested_and_customers_age_out(run, arrive, warehouse):
+def test_scores_stay_as_ingested_and_customers_age_out(spark, run, arrive):
     def interests(as_of):
         return run(intent.refresh_current_interests, as_of=as_of)
 
@@ -83,13 +89,14 @@ def test_scores_stay_as_ingested_and_customers_age_out(run, arrive, warehouse):
     assert rows_of(interests(ago(days=2)), "customer_id", "intent_score") == [("c", 5), ("old", 0.125)]
 
     arrive(event(product_id="shirt"))
-    with stopping_before("append", intent.SILVER_TABLE), pytest.raises(StreamingQueryException):
+    with stopping_before("sink", intent.SILVER_TABLE), pytest.raises(Stopped):
         interests(SNAPSHOT_TIME)
     current = interests(SNAPSHOT_TIME)
     assert rows_of(current) == [("c", "Denim", 5, 1, SNAPSHOT_TIME), ("c", "Tops", 1, 2, SNAPSHOT_TIME)]
     assert rows_of(recent_interest(current, SNAPSHOT_TIME, time_column="updated_at"), "recent_score") == [(1,), (5,)]
 
-    silver = warehouse.read(intent.SILVER_TABLE)
+    assert rows_of(spark.table("aislewise.customer_current_interests")) == rows_of(current)
+    silver = spark.table("aislewise.clickstream_silver")
     assert rows_of(category_intent(silver, SNAPSHOT_TIME, rescore=DEFAULT_SCORING), "intent_score") == [(1,), (2.5,)]
     assert "PartitionFilters: [isnotnull(event_week" in physical_plan(silver.where("event_week > '2024-01-01'"))
     assert rows_of(interests(ago(days=-9))) == []
@@ -166,7 +173,7 @@ def test_a_customer_is_alerted_once_across_restarts(spark, run, arrive, tmp_path
     for hours in (2, 1):
         arrive(event(landed_at=ago(hours=hours)))
         assert rows_of(run(clickstream.stream_churn_alerts)) == [(*lapsed.values(), ago(hours=2))]
-    assert spark.read.parquet(f"{warehouse.folder}/churn_alerts/commit=1").isEmpty()
+    assert spark.read.parquet(f"{warehouse.folder}/churn_alerts/version=0/_batch=2").isEmpty()
 
 
 def test_cart_pairs_form_from_either_side_and_follow_the_earliest_delivery(run, arrive, tmp_path):
@@ -185,10 +192,11 @@ def test_cart_pairs_form_from_either_side_and_follow_the_earliest_delivery(run,
     assert pairs() == [("e2", "t2")]
 
 
-def test_across_restarts_a_session_s_cart_grows_and_its_snapshot_stays(run, arrive, warehouse):
+def test_across_restarts_a_session_s_cart_grows_and_its_snapshot_is_the_stored_interests(run, arrive, warehouse):
     arrive(event("2", event_type="add_to_cart", product_id="jeans", category=None))
+    run(current_interests)
     run(sessions.maintain_active_sessions)
-    arrive(event("1", event_type="add_to_cart", product_id="jeans", customer_id="before", event_time=ago(days=1)))
+    arrive(event("1", event_type="add_to_cart", product_id="jeans", customer_id="before", event_time=ago(days=400)))
     arrive(event("3", session_id=None, category="Tops"))
     state = ("s", "c", SNAPSHOT_TIME, "Denim", "jeans:2", 100, "Denim", True)
     assert rows_of(run(sessions.maintain_active_sessions)) == [state]
@@ -197,6 +205,66 @@ def test_across_restarts_a_session_s_cart_grows_and_its_snapshot_stays(run, arri
     assert json.loads(snapshot) == [{"category": "Denim", "intent_score": 5, "rank": 1}]
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_sessions_do_not_depend_on_the_order_of_files_across_a_restart(run, arrive, direction):
+    for one in [event("1"), event("2", session_id="s2", category="Tops", event_type="search")][::direction]:
+        arrive(one)
+        final = run(sessions.maintain_active_sessions)
+    assert rows_of(final, "session_id", "intent_snapshot") == [("s", "Tops|Denim"), ("s2", "Tops|Denim")]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        clickstream.stream_customer_visits,
+        clickstream.stream_category_trends,
+        sessions.maintain_active_sessions,
+        purchases.stream_cart_conversions,
+    ],
+)
+def test_a_small_batch_with_a_year_old_event_reads_only_the_weeks_it_touches(spark, run, arrive, tmp_path, job):
+    def cart(name: str, days: int) -> dict:
+        added = {"event_type": "add_to_cart", "product_id": "jeans"}
+        return event(name, session_id=f"s{days}", event_time=ago(days=days), **added)
+
+    arrive(*(cart(f"e{days}", days) for days in range(0, 365, 28)))
+    deliver(tmp_path, "purchase_history", *(sale(f"t{n}", purchase_date=ago(days=n)) for n in range(0, 365, 28)))
+    run(job)
+    arrive(cart("new", 0), cart("late", 364))
+    with executed_plans(spark) as plans:
+        run(job)
+    scans = re.findall(r"version=0\]\n(.*)", "".join(plans))
+    assert scans and all(scan.startswith("PartitionFilters") for scan in scans)
+    this_week = int(SNAPSHOT_TIME.timestamp()) // (7 * 86_400)
+    ages = {this_week - int(week) for scan in scans for week in re.findall(r"[ (,](\d{4})\b", scan)}
+    assert {0, 52} <= ages <= {-1, 0, 51, 52}
+
+
+def test_a_running_stream_sees_profiles_that_came_after_its_start(spark, run, arrive, tmp_path, warehouse):
+    deliver(tmp_path, "customer_profiles", {"customer_id": "other"})
+    arrive(event())
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run, clickstream.stream_churn_alerts, pace=Pace(every=timedelta(milliseconds=200)))
+        try:
+            while not (warehouse.has("churn_alerts") or job.done()):
+                time.sleep(0.2)
+            lapsed = {"customer_id": "c", "ltv_score": 99.0, "last_purchase_date": ago(days=99).date()}
+            deliver(tmp_path, "customer_profiles", lapsed)
+            arrive(event())
+            time.sleep(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(job.result(), "customer_id") == [("c",)]
+
+
+def test_the_clock_runs_on_only_in_a_stream_that_keeps_running():
+    standing, running = (Pace(every).clock(SNAPSHOT_TIME) for every in (None, timedelta(seconds=1)))
+    time.sleep(0.01)
+    assert standing() == SNAPSHOT_TIME < running() < ago(minutes=-1)
+
+
 def test_late_and_bad_session_writes_never_reach_the_store(run, tmp_path, warehouse):
     def write(write_id: int, **columns) -> dict:
         usual = {"session_id": "s", "customer_id": "c", "last_seen": SNAPSHOT_TIME, "unset_columns": []}
@@ -228,7 +296,7 @@ def test_syncing_embeds_only_new_text_and_a_late_change_revives_nothing(run, tmp
     repriced = change(6, "update_postimage", "jeans", description="denim", price=1.0)
     added = change(7, "insert", "hat", description="felt")
     deliver(tmp_path, "product_changes", change(4, "insert", "shirt"), repriced, added)
-    with stopping_before("upsert", "product_index_changes"), pytest.raises(StreamingQueryException):
+    with stopping_before("upsert", "product_index"), pytest.raises(StreamingQueryException):
         sync()
     assert log.read_text() == "felt\n"
     assert rows_of(sync(), "product_id", "price", "sync_state") == [("hat", None, "added"), ("jeans", 1, "updated")]
@@ -238,3 +306,49 @@ def test_a_late_search_never_overwrites_a_newer_offer(run, arrive):
     for session_id, hours, kept in (("middle", 2, "middle"), ("older", 3, "middle"), ("newer", 1, "newer")):
         arrive(event(session_id=session_id, event_type="search", search_term="Denim!", event_time=ago(hours=hours)))
         assert rows_of(run(search.stream_live_offers), "product_id", "session_id") == [("jeans", kept)]
+
+
+def test_neither_recommending_nor_rebuilding_undoes_a_sync(run, arrive, tmp_path):
+    deliver(tmp_path, "customer_profiles", {"customer_id": "c"})
+    arrive(event(category="Tops"))
+    deliver(tmp_path, "product_changes", change(1, "delete", "shirt"), change(2, "insert", "hat", description="tops"))
+    synced = rows_of(run(search.sync_product_index))
+    for job in (recommendations.recommend_all_customers, build_product_index):
+        assert rows_of(run(job), "product_id") == [("hat",), ("jeans",)]
+        assert rows_of(run(search.sync_product_index)) == synced
+
+    deliver(tmp_path, "products", {"product_id": "belt"})
+    deliver(tmp_path, "product_changes", change(3, "delete", "jeans"))
+    assert rows_of(run(search.refresh_recommendations), "product_id", "previous_rank") == [("hat", 1)]
+    assert rows_of(run(recommendations.recommend_all_customers), "product_id") == [("belt",), ("hat",)]
+
+
+def test_a_session_s_suggestions_shrink_as_it_touches_products_also_across_a_stop(run, arrive, tmp_path):
+    def suggested():
+        return rows_of(run(search.stream_session_recommendations), "rank", "product_id", "event_count")
+
+    deliver(tmp_path, "products", {"product_id": "vest", "description": "denim tops"})
+    arrive(event(product_id="jeans", customer_id=None), event(product_id="unknown"))
+    assert suggested() == [(1, "vest", 1), (2, "shirt", 1)]
+    arrive(event(product_id="vest"), event(product_id="shirt", event_time=ago(days=8)))
+    with stopping_before("upsert", "session_recommendations"), pytest.raises(StreamingQueryException):
+        suggested()
+    assert suggested() == [(1, "shirt", 2)]
+
+
+def test_a_late_change_takes_its_place_in_the_history_and_the_catalog_follows(run, tmp_path, warehouse):
+    def priced(change_id: int, price: float) -> dict:
+        return change(change_id, "update_postimage", "jeans", price=price, changed_at=ago(seconds=change_id))
+
+    deliver(tmp_path, "product_changes", priced(900_000, 9), change(1, "delete", "shirt", changed_at=SNAPSHOT_TIME))
+    run(catalog.maintain_catalog_history)
+    deliver(tmp_path, "product_changes", priced(5, 5), priced(7, 9), priced(7, 9))
+    with stopping_before("upsert", "products"), pytest.raises(StreamingQueryException):
+        run(catalog.maintain_catalog_history)
+    assert rows_of(run(catalog.maintain_catalog_history), "product_id", "version", "price", "valid_to") == [
+        ("jeans", 1, 50, ago(seconds=5)),
+        ("jeans", 2, 5, ago(seconds=7)),
+        ("jeans", 3, 9, None),
+        ("shirt", 1, 20, SNAPSHOT_TIME),
+    ]
+    assert rows_of(warehouse.read("products"), "product_id", "price") == [("jeans", 9)]
