@@ -1,5 +1,22 @@
 """What the jobs compute, as plain DuckDB SQL over views of the corpus tables, where SQL can state it."""
 
+TEXTS_WITHOUT_BOILERPLATE = """
+WITH lines AS (
+    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
+    FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)
+), judged AS (
+    SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 10 AS is_boilerplate
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines)
+), cleaned AS (
+    SELECT doc_id, count(*) FILTER (is_boilerplate) AS removed,
+        coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT is_boilerplate), '') AS text
+    FROM judged
+    GROUP BY doc_id
+)
+SELECT doc_id, cleaned.text, coalesce(removed, 0) AS n_removed
+FROM documents LEFT JOIN cleaned USING (doc_id)
+"""
+
 ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest

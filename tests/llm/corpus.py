@@ -2,9 +2,10 @@
 
 import random
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aislewise.llm.jobs import TABLE_SCHEMAS
-from tests.support import sample_tables
+from tests.support import assert_matches_sql, sample_tables
 
 ODD_TEXTS = [None, "", " ", "\n\n", " \t\r\n\x0b\x0c", "a", "é", "\x00", "一二三 四 五　六 😀", "x" * 70_000]
 
@@ -46,6 +47,14 @@ def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Callable, source: str, statement: str) -> None:
+    """The job returns what the statement gives over the same tables."""
+    with duckdb.connect() as connection:
+        for name in TABLE_SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
+        assert_matches_sql(job(spark, source), connection, statement)
+
+
 def with_odd_rows(texts: Iterable[str | None]) -> list[tuple]:
     """Numbered texts and ``ODD_TEXTS``, then the first again as a repeated row and as a row without an id."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))

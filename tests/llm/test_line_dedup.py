@@ -2,8 +2,10 @@
 
 from collections import Counter, defaultdict
 
+from aislewise.llm import jobs, plain_sql
 from aislewise.llm.line_dedup import boilerplate_lines, drop_boilerplate, remove_boilerplate
-from tests.llm.corpus import bag, prose, table, with_odd_rows
+from tests.llm.corpus import assert_job_matches_sql, bag, prose, table, with_odd_rows
+from tests.support import sample_tables
 
 BLANKS = " \t\v\f\r"
 
@@ -52,3 +54,7 @@ def test_a_reprinted_text_survives_once_and_emptied_documents_go(spark):
     assert set(bag(kept, "doc_id", "text", "n_chars", "row")) == {
         (*row, "extra") for row in [(1, "news", 4), (2, "menu", 4), (3, "\nown", 4), (None, "more", 4), (5, None, 7)]
     }
+
+
+def test_the_job_returns_what_its_statement_says(spark):
+    assert_job_matches_sql(spark, jobs.line_dedup, sample_tables("sf0.1"), plain_sql.TEXTS_WITHOUT_BOILERPLATE)

@@ -43,7 +43,8 @@ def edited(draw, text: str, edits: int) -> str:
 
 def test_registers_agree_as_often_as_the_exact_similarity_says(draw):
     text = prose(draw, 200)
-    texts = [text, edited(draw, text, 3), f"{text} {text[:300] * 4}", "", *(" ".join(draw.choices("ab", k=n)) for n in (9, 60, 900))]
+    texts = [text, edited(draw, text, 3), f"{text} {text[:300] * 4}", ""]
+    texts += [" ".join(draw.choices("ab", k=n)) for n in (9, 60, 900)]
     shingles = weighted_shingles(pa.array(texts), 5)
     signatures = prob_min_hash(shingles, 4_096)
     for one, other in itertools.combinations_with_replacement(range(len(texts)), 2):

@@ -1,10 +1,10 @@
-"""The stages together, and every job on empty tables."""
+"""The stages together, and every job on empty and odd tables."""
 
 import pytest
 
 import corpus_pipeline
 from aislewise.llm import jobs
-from tests.llm.corpus import ODD_TEXTS, bag, prose, write_corpus
+from tests.llm.corpus import ODD_TEXTS, bag, prose, table, with_odd_rows, write_corpus
 
 
 def test_every_stage_takes_effect(spark, tmp_path, draw):
@@ -34,5 +34,17 @@ def test_every_stage_takes_effect(spark, tmp_path, draw):
         corpus_pipeline.run,
     ],
 )
-def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
+def test_empty_tables_and_tables_of_nulls_give_a_result(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+    nulls = {name: [(None,), (1,), (2,)] for name in jobs.TABLE_SCHEMAS}
+    assert len(job(spark, write_corpus(tmp_path, **nulls)).collect()) == (0 if job is corpus_pipeline.run else 3)
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"), [("quality_rules", 3), ("line_dedup", 13), ("near_dedup", 7), ("decontamination", 13)]
+)
+def test_a_filtering_stage_passes_odd_rows_and_clashing_columns_on_unchanged(spark, tmp_path, draw, name, kept):
+    docs = table(spark, with_odd_rows([prose(draw, 30)]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path))
+    rows = bag(result)
+    assert result.dtypes == docs.dtypes and rows.total() == kept and rows <= bag(docs)

@@ -17,9 +17,10 @@ def test_the_sum_of_squares_identity_equals_summing_all_pairs():
     noise = np.random.default_rng(1)
     machine = Machine(0.3, noise.normal(size=20), noise.normal(size=(4, 20)))
     rows = SparseRows(noise.permutation(20), noise.normal(size=20), np.array([0, 1, 8, 20]))
+    strengths = machine.factors.T @ machine.factors
     for logit, (start, end) in zip(machine.logits(rows)[0], itertools.pairwise(rows.offsets)):
         row = list(zip(rows.features[start:end], rows.values[start:end]))
-        pairs = sum(machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in itertools.combinations(row, 2))
+        pairs = sum(strengths[i, j] * x * y for (i, x), (j, y) in itertools.combinations(row, 2))
         assert logit == pytest.approx(0.3 + sum(machine.weights[i] * x for i, x in row) + pairs)
 
 

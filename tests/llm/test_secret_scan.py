@@ -33,8 +33,9 @@ def made_up_token(prefix: str, body: str) -> str:
 
 
 def test_the_prefilter_loses_no_match(spark, draw):
-    pieces = ["password", "PassWD", "secret", "oken", "token", "api_key", "APIKEY", "AKIA", "akia", "=", " = ", ":", '"']
-    pieces += ["'", " ", "\n", "😀", "é", "ſecret", "abc", "0123456789abcdef", "deadbeef" * 4, "ABCDEF12", "Z", "x.y"]
+    pieces = ["password", "PassWD", "secret", "oken", "token", "api_key", "APIKEY", "AKIA", "akia", "=", " = ", ":"]
+    pieces += ['"', "'", " ", "\n", "😀", "é", "ſecret", "abc", "0123456789abcdef", "deadbeef" * 4, "ABCDEF12", "Z"]
+    pieces += ["x.y"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(80))) for _ in range(1_500)]
     rows = with_odd_rows([*texts, "token=a" * 9_000, "f" * 200_000]) + sample_rows("sf0.01")
     found = find_secrets(table(spark, rows), BASE_RULES)

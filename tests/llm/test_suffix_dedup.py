@@ -60,7 +60,10 @@ def test_removal_equals_a_table_of_all_windows(spark, draw, length, sizes):
         start = draw.randrange(len(stock))
         return stock[start : start + draw.choice([30, 48, 49, 50, 51, 200])]
 
-    texts = ["".join(draw.choice([borrowed(), prose(draw, 4)]) for _ in range(draw.randrange(1, 7))) for _ in range(150)]
+    def patchwork() -> str:
+        return "".join(draw.choice([borrowed(), prose(draw, 4)]) for _ in range(draw.randrange(1, 7)))
+
+    texts = [patchwork() for _ in range(150)]
     texts += ["ab" * 200, "ba" * 30, "x" * 49, "x" * 50, "\x00" * 60, "\x00" * 51, *texts[:10]]
     rows = [*with_odd_rows([stock[:400], *texts]), (-5, stock[600:700]), (3, stock[700:]), (None, prose(draw, 30))]
     draw.shuffle(rows)

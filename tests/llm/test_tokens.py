@@ -19,8 +19,8 @@ from aislewise.llm.token_counts import count_tokens
 from tests.llm.corpus import bag, prose, sample_rows, table, with_odd_rows
 from tests.support import sample_tables
 
-PIECES = ["the", "Word", "ΟΔΟΣ", "İ", "é", "́", "12", "'s", "'", "'ll", ".", "...", ",", "!?", "-", "😀", "語"]
-PIECES += [" ", " ", "  ", "\n", "\n\n", "\t", "\x0b", "\x1c", "\x00", "\u0085", " ", " ", "　", "᠎"]
+PIECES = ["the", "Word", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "12", "'s", "'", "'ll", ".", "...", ",", "!?", "-", "😀", "語"]
+PIECES += [" ", " ", "  ", "\n", "\n\n", "\t", "\x0b", "\x1c", "\x00", "\u0085", "\u00a0", "\u2003", "\u3000", "\u180e"]
 PIECES += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "»", "é", "ß"]
 
 
@@ -35,7 +35,8 @@ def whole_ids(file: str, text: str | None) -> list[int]:
 
 @pytest.fixture
 def awkward_rows(draw):
-    return with_odd_rows([prose(draw, 5_000), *("".join(draw.choices(PIECES, k=draw.randrange(60))) for _ in range(600))])
+    jumbles = ("".join(draw.choices(PIECES, k=draw.randrange(60))) for _ in range(600))
+    return with_odd_rows([prose(draw, 5_000), *jumbles])
 
 
 @pytest.mark.parametrize("max_common", [0, 30, 500_000])
@@ -60,7 +61,7 @@ def test_a_tokenizer_that_cuts_would_disturb_is_refused(spark, tmp_path):
 
 def test_sequences_give_back_every_document(spark, awkward_rows):
     packed = pack_pieces(split_documents(table(spark, awkward_rows), jobs.PACKING_TOKENIZER, 64), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in assemble_sequences(packed).collect()}
     assert max(map(len, sequences.values())) <= 64
     found = Counter(
         (row.doc_id, row.piece, row.start, tuple(sequences[row.sequence_id][row.offset : row.offset + row.length]))
@@ -91,7 +92,7 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     best = {0: (0, capacity)}
     for subset in range(1, 1 << len(sizes)):
         steps = ((*best[subset ^ 1 << item], size) for item, size in enumerate(sizes) if subset >> item & 1)
-        best[subset] = min((bins, used + size) if used + size <= capacity else (bins + 1, size) for bins, used, size in steps)
+        best[subset] = min((n, used + size) if used + size <= capacity else (n + 1, size) for n, used, size in steps)
     return best[(1 << len(sizes)) - 1][0]
 
 

@@ -4,14 +4,12 @@ import gzip
 import zlib
 from collections import Counter
 
-import duckdb
 import pytest
 
 from aislewise.llm import jobs, plain_sql
 from aislewise.llm.warc import read_warc, resolve_revisits, write_warc
 from aislewise.llm.warc_format import chunked_response, format_record, response_payload
-from tests.llm.corpus import bag, prose, sample_rows, table, with_odd_rows, write_corpus
-from tests.support import assert_matches_sql
+from tests.llm.corpus import assert_job_matches_sql, bag, prose, sample_rows, table, with_odd_rows, write_corpus
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
@@ -26,8 +24,9 @@ def test_pages_survive_segments_spread_over_many_files(spark, tmp_path, draw):
     assert len(files) > 8
     assert all(zlib.decompressobj(31).decompress(file.read_bytes()).count(b"WARC-Record-ID") == 1 for file in files)
     captures = resolve_revisits(read_warc(spark, str(tmp_path / "out")), "payload")
+    escaped = "http://a.example/%C3%A9%0D%0AX:%20y"
     assert bag(captures, "page_id", "url", "payload", "refers_to", "status") == Counter(
-        (i, "http://a.example/%C3%A9%0D%0AX:%20y" if url else "about:blank", (html or "").encode(), None if i is not None else 0, "ok")
+        (i, escaped if url else "about:blank", (html or "").encode(), 0 if i is None else None, "ok")
         for i, url, html in rows
     )
 
@@ -87,6 +86,4 @@ def test_the_job_returns_what_its_statement_says(spark, tmp_path):
     largest = max((html for *_, html in pages), key=len)
     copies = [(-n, None, html) for n, html in enumerate([largest] * 90 + ["é" * 50, "a" * 99, None, ""] * 2, 1)]
     source = write_corpus(tmp_path, pages=pages + copies)
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW pages AS FROM '{source}/pages.parquet'")
-        assert_matches_sql(jobs.warc_round_trip(spark, source), connection, plain_sql.ARCHIVED_PAGES)
+    assert_job_matches_sql(spark, jobs.warc_round_trip, source, plain_sql.ARCHIVED_PAGES)
