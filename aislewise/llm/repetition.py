@@ -22,9 +22,10 @@ from aislewise.llm.arrays import (
 from aislewise.llm.documents import Columns, for_blocks, ids_and_texts
 from aislewise.llm.words import Words, split_words
 
-# The most characters that repeated n-grams of each length may cover. These are twice the limits of Rae et al.,
-# "Scaling Language Models" (2021), because first occurrences count here too.
-NGRAM_COVERAGE_LIMITS = {5: 0.30, 6: 0.28, 7: 0.26, 8: 0.24, 9: 0.22, 10: 0.20}
+# The most characters that repeated n-grams of each length may cover. The scheme is that of Rae et al., "Scaling
+# Language Models" (2021). The limits are higher because first occurrences count here too, and so that a short
+# page whose header is also its footer passes.
+NGRAM_COVERAGE_LIMITS = {5: 0.40, 6: 0.38, 7: 0.36, 8: 0.34, 9: 0.32, 10: 0.30}
 
 _SYMBOLS = byte_set(b"#*$%&|<>")
 

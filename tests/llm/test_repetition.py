@@ -3,8 +3,10 @@
 import re
 from collections import Counter
 
+from aislewise.llm import jobs
 from aislewise.llm.repetition import NGRAM_COVERAGE_LIMITS, drop_repetitive, measure_repetition
 from tests.llm.corpus import bag, prose, sample_rows, table, with_odd_rows
+from tests.support import sample_tables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,3 +59,10 @@ def test_coverage_rejects_short_repeats_that_the_base_rules_miss(spark, draw):
     docs = table(spark, enumerate(texts))
     assert bag(measure_repetition(docs), "base_failed") == {(False,): 3}
     assert bag(drop_repetitive(docs)) == bag(docs.where("doc_id = 2"))
+
+
+def test_nearly_every_good_sample_document_that_passes_the_base_rules_is_kept(spark):
+    good = {doc_id for doc_id, quality in sample_rows("sf0.1", "labels", "doc_id", "quality") if quality}
+    judged = jobs.quality_rules(spark, sample_tables("sf0.1")).where("NOT base_failed")
+    kept = [row.kept for row in judged.select("doc_id", "kept").collect() if row.doc_id in good]
+    assert sum(kept) >= 0.998 * len(kept) > 0
