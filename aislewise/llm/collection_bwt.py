@@ -1,7 +1,7 @@
 """The Burrows-Wheeler transform and longest common prefixes of string collections, built column by column.
 
-Each round inserts one more symbol of every string, from the last to the first (Bauer, Cox, Rosone and
-Sciortino, "Lightweight LCP construction for next-generation sequencing datasets", 2012). Between rounds the
+Each pass inserts one more symbol of every string, from the last to the first (Bauer, Cox, Rosone and
+Sciortino, "Lightweight LCP construction for next-generation sequencing datasets", 2012). Between passes the
 partial transforms lie in a file that is read and written strictly in sequence, so only one is ever in memory.
 """
 
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 from pyarrow.fs import FileSystem
 
-# An entry of a round's file holds a suffix's preceding symbol in its low byte, and in its high byte the
+# An entry of such a file holds a suffix's preceding symbol in its low byte, and in its high byte the
 # length of the prefix that the suffix shares with the one before it.
 _ENTRY = np.dtype("<u2")
 MAX_WIDTH = 255
@@ -46,8 +46,8 @@ class Transform(NamedTuple):
 def build_transforms(collections: Sequence[np.ndarray], folder: str) -> Iterator[tuple[int, Transform]]:
     """Yield each collection's number and transform when it is complete.
 
-    A collection is a byte matrix with one string to a row, at most ``MAX_WIDTH`` wide. The rounds' files get
-    fresh names in ``folder``, a URI that PyArrow can open, and each is removed after the next round.
+    A collection is a byte matrix with one string to a row, at most ``MAX_WIDTH`` wide. The passes' files get
+    fresh names in ``folder``, a URI that PyArrow can open, and each is removed after the next pass.
     """
     files, root = FileSystem.from_uri(folder)
     places = {number: np.arange(len(strings)) for number, strings in enumerate(collections)}

@@ -69,7 +69,7 @@ def prob_min_hash(shingles: Shingles, registers: int) -> np.ndarray:
     ids, shares, texts, _ = shingles
     clocks, drawn = np.zeros(len(ids)), 0
     while len(ids):
-        # The shingles of short texts need many arrivals each, so later rounds draw several at once.
+        # The shingles of short texts need many arrivals each, so later passes draw several at once.
         steps = np.arange(drawn, drawn + drawn // 3 + 1, dtype=np.uint64)
         bits = mix(ids + (steps[:, None] + 1) * GOLDEN)
         waits = -np.log(((bits >> 32).view(np.int64) + 0.5) * 2.0**-32)
