@@ -40,6 +40,14 @@ def test_every_customer_gets_a_valid_document_with_the_caller_s_reasons(spark, s
     assert "Tops" in shirt["reasoning"] and "Tops" in document["reasoning"]
 
 
+def test_with_an_empty_catalog_every_customer_gets_an_empty_document(spark, tmp_path, warehouse):
+    for name in ("products", "clickstream_events", "token_vectors"):
+        deliver(tmp_path, name)
+    deliver(tmp_path, "customer_profiles", {"customer_id": "c"})
+    assert recommendations.recommend_all_customers(spark, str(tmp_path), warehouse=warehouse).isEmpty()
+    assert json.loads(warehouse.read("customer_recommendations").first().document)["recommended_products"] == []
+
+
 def test_a_prompt_holds_three_json_lists_and_no_personal_data(spark, source):
     prompts = dict(rows_of(recommendations.recommendation_context(spark, source), "customer_id", "prompt"))
     lists = {name: [json.loads(line) for line in text.split("\n") if line[:1] == "["] for name, text in prompts.items()}
