@@ -4,13 +4,13 @@ The packing is global. Spark counts the pieces of each length, the sequences are
 ``capacity`` counts, and each piece finds its slot in the plan by its rank among pieces of its length.
 """
 
-import struct
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,16 +20,15 @@ from aislewise.algorithms.sizing import shuffle_partitions
 from aislewise.llm.arrays import binary_array, bytes_of, enumerated, offsets_of
 from aislewise.llm.bin_patterns import best_fit_patterns, dominant_patterns
 from aislewise.llm.documents import Columns, ids_and_texts, map_blocks
-from aislewise.llm.pretokens import encode, load_tokenizer, share_tokenizer, split_pretokens
+from aislewise.llm.pretokens import ID, encode, load_tokenizer, share_tokenizer, split_pretokens
 from aislewise.sources.scratch import materialize
 
 CAPACITY = 2_048
 
-_ID = np.dtype("<u4")
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 6 << 20
 
-# A task forgets the ids of the pre-tokens that it has met once there are this many.
-_REMEMBERED_PRETOKENS = 600_000
+# A task remembers the pre-tokens that it meets first, which include the common ones, up to this size.
+_REMEMBERED_BYTES = 32 << 20
 
 _SLOT_FIELDS = "size", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset", "dominant"
 
@@ -45,10 +44,10 @@ def split_documents(
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def split(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer, remembered = None, {}
+        encoder = None
         for block in blocks:
-            tokenizer = tokenizer or load_tokenizer(definition.value)
-            ids, offsets = _encode_block(block["text"], tokenizer, remembered)
+            encoder = encoder or _Encoder(load_tokenizer(definition.value))
+            ids, offsets = encoder.encode(block["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             rows, pieces = enumerated(-(-totals // capacity))
             lengths = np.minimum(totals[rows] - pieces * capacity, capacity)
@@ -57,7 +56,7 @@ def split_documents(
                 "piece": pieces,
                 "start": pieces * capacity,
                 "length": lengths,
-                "ids": binary_array(ids, offsets_of(lengths) * _ID.itemsize),
+                "ids": binary_array(ids, offsets_of(lengths) * ID.itemsize),
             }
 
     fields = "doc_id long, piece int, start long, length long, ids binary"
@@ -106,16 +105,25 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", joined.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 
-def _encode_block(texts: pa.Array, tokenizer: Tokenizer, remembered: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and each text's offsets. Only pre-tokens not ``remembered`` are encoded."""
-    if len(remembered) > _REMEMBERED_PRETOKENS:
-        remembered.clear()
-    distinct, codes, offsets = split_pretokens(texts)
-    pretokens = distinct.to_numpy(zero_copy_only=False).tolist()
-    new = [pretoken for pretoken in pretokens if pretoken not in remembered]
-    remembered.update(zip(new, (struct.pack(f"<{len(ids)}I", *ids) for ids in encode(tokenizer, new))))
-    data, bounds = bytes_of(pa.array([remembered[pretoken] for pretoken in pretokens], pa.large_binary()).take(codes))
-    return data.view(_ID), bounds[offsets] // _ID.itemsize
+class _Encoder:
+    """Encodes one task's blocks of texts, asking the tokenizer only about pre-tokens that it has not met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets of each text's."""
+        distinct, codes, offsets = split_pretokens(texts)
+        places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        known, ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._ids, encode(self._tokenizer, new)])
+        if known.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._ids = known, ids
+        data, bounds = bytes_of(ids.take(places[codes]))
+        return data.view(ID), bounds[offsets] // ID.itemsize
 
 
 def _plan_slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:

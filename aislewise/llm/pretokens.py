@@ -1,31 +1,42 @@
 """Cutting texts into pre-tokens, across which a byte-pair tokenizer never merges, and encoding those alone.
 
 A cut is made only where the bytes prove a boundary: before white space that follows anything else, and
-before sentence punctuation that follows an ASCII letter or digit. Any finer boundary is left to the
+before common punctuation that follows an ASCII letter or digit. Any finer boundary is left to the
 tokenizer's own splitter, so the ids are exactly the library's, whatever its version of Unicode.
 """
 
+import functools
+import itertools
 import json
+import operator
 import os
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from aislewise.llm.arrays import binary_array, bytes_of, owners
+from aislewise.llm.arrays import binary_array, bytes_of, offsets_of, owners
 from aislewise.llm.words import is_space
 
-_PUNCTUATION = b".,;:!?"
+ID = np.dtype("<u4")
+
+_PUNCTUATION = b".,;:!?#$%&*"
+
+_SEPARATOR = " ~"
+_CHAINABLE = r"\A[ \n][^~]*[\pL\pN.,]\z"
+_WORDS_PER_CHAIN = 48
 
 # A tokenizer must encode this the same whole and in pre-tokens.
 _PROBE = "It's 12.5 km,  isn't it?\n\nYes; café \t no!"
 
 # The library's results are bulky, so it is asked for this many at a time.
-_ENCODED_AT_ONCE = 4_096
+_AT_ONCE = 64
 
 
 class PreTokens(NamedTuple):
@@ -50,7 +61,7 @@ def split_pretokens(texts: pa.Array) -> PreTokens:
     may_end_space[1:] |= data[:-1] == 0xC2
     may_end_space[2:] |= data[:-2] - np.uint8(0xE1) < 3
     alphanumeric = ((data | 32) - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
-    punctuation = np.logical_or.reduce([data == mark for mark in _PUNCTUATION])
+    punctuation = functools.reduce(operator.ior, (data == mark for mark in _PUNCTUATION))
 
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (space[1:] & ~may_end_space[:-1]) | (punctuation[1:] & alphanumeric[:-1])
@@ -69,8 +80,8 @@ def share_tokenizer(spark: SparkSession, file: str | Path) -> Broadcast:
     tokenizer = load_tokenizer(definition)
     probe = " ".join([_PROBE, *(added["content"] for added in json.loads(definition)["added_tokens"]), _PROBE])
     parts = split_pretokens(pa.array([probe]))
-    apart = encode(tokenizer, parts.distinct.take(parts.codes).to_pylist())
-    if [token for tokens in apart for token in tokens] != encode(tokenizer, [probe])[0]:
+    apart = encode(tokenizer, parts.distinct).take(parts.codes)
+    if b"".join(apart.to_pylist()) != _encode_each(tokenizer, [probe])[0].tobytes():
         raise ValueError(f"{file} does not split texts at white space and punctuation before it merges")
     return spark.sparkContext.broadcast(definition)
 
@@ -84,10 +95,30 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(tokenizer: Tokenizer, strings: list[str]) -> list[list[int]]:
-    """The ids of each string, with no special token added."""
-    return [
-        encoding.ids
-        for first in range(0, len(strings), _ENCODED_AT_ONCE)
-        for encoding in tokenizer.encode_batch_fast(strings[first : first + _ENCODED_AT_ONCE], add_special_tokens=False)
-    ]
+def encode(tokenizer: Tokenizer, pretokens: pa.Array) -> pa.Array:
+    """The ids of each pre-token, as bytes in the form of ``ID``, with no special token added.
+
+    A call costs the library as much as a word does. So words are encoded in chains, with a separator that
+    stands between two cuts and therefore is a token by itself.
+    """
+    is_word = pc.match_substring_regex(pretokens, _CHAINABLE).to_numpy(zero_copy_only=False)
+    words = pretokens.filter(is_word).to_numpy(zero_copy_only=False)
+    chains = (_SEPARATOR.join(chain) + _SEPARATOR for chain in _portions(words, _WORDS_PER_CHAIN))
+    ids, _ = _encode_each(tokenizer, [_SEPARATOR, *chains])
+    separators = np.flatnonzero(ids == ids[0])
+    if len(separators) != len(words) + 1:
+        raise ValueError("the tokenizer does not split texts at white space before it merges")
+    chained = np.delete(ids, separators), separators - np.arange(len(separators))
+    alone = _encode_each(tokenizer, pretokens.filter(~is_word).to_pylist())
+    encoded = pa.concat_arrays([binary_array(ids, offsets * ID.itemsize) for ids, offsets in (chained, alone)])
+    return encoded.take(np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1)
+
+
+def _encode_each(tokenizer: Tokenizer, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    batches = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in _portions(strings, _AT_ONCE))
+    lists = [encoding.ids for batch in batches for encoding in batch]
+    return np.fromiter(itertools.chain.from_iterable(lists), ID), offsets_of(np.fromiter(map(len, lists), np.int64))
+
+
+def _portions(values: Sequence, size: int) -> Iterator[Sequence]:
+    return (values[first : first + size] for first in range(0, len(values), size))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aislewise.algorithms.sizing import spread_out
 from aislewise.llm.arrays import list_array, row_sums
 from aislewise.llm.documents import Columns, ids_and_texts, map_blocks
-from aislewise.llm.pretokens import encode, load_tokenizer, share_tokenizer, split_pretokens
+from aislewise.llm.pretokens import ID, encode, load_tokenizer, share_tokenizer, split_pretokens
 from aislewise.sources.scratch import materialize
 
 # Large blocks repay building the hash table of the common pre-tokens.
@@ -70,7 +70,7 @@ def _with_pieces(pretokens: DataFrame, tokenizer: Broadcast) -> DataFrame:
         loaded = None
         for batch in batches:
             loaded = loaded or load_tokenizer(tokenizer.value)
-            yield pa.array(map(len, encode(loaded, batch.to_pylist())), pa.int64())
+            yield pc.divide(pc.binary_length(encode(loaded, batch)), ID.itemsize)
 
     return pretokens.withColumn("pieces", pieces("pretoken"))
 
