@@ -108,25 +108,22 @@ def resolve_revisits(captures: DataFrame, *columns: str) -> DataFrame:
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
-    """Whole records from segments. Copies of a segment are merged first, so a group is no larger than its record."""
-    described = ["record_type", "page_id", "url", "revisits", "digest"]
-    distinct = segments.groupBy("record_id", "number", "total", "block", *described).agg(
-        F.min("file").alias("file"), F.count("*").alias("copies")
-    )
-    head = F.when(F.col("number") == 1, F.struct("file", "copies", *described))
-    records = distinct.groupBy("record_id").agg(
-        F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
-        F.collect_list(head).alias("heads"),
+    """Whole records from segments. Every task merges copies of a segment, so a group is no larger than its record."""
+    head = F.when(F.col("number") == 1, F.struct("file", "record_type", "page_id", "url", "revisits", "digest"))
+    records = segments.groupBy("record_id").agg(
+        F.sort_array(F.collect_set(F.struct("number", "block"))).alias("parts"),
+        F.min(head).alias("head"),
+        F.count(head).cast("int").alias("copies"),
         F.max("total").alias("total"),
     )
-    ordered = records.withColumn("parts", F.array_distinct("parts"))
-    block = F.aggregate("parts.block", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
+    # The casts keep every byte; only strings can be joined in one pass.
+    block = F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary")
     complete = F.col("total").isNotNull() & (F.col("parts.number") == F.sequence(F.lit(1), F.size("parts")))
     status = F.when(~complete, "broken_segments").when(F.length("block") != F.col("total"), "wrong_length")
     return (
-        ordered.withColumn("block", block)
-        .select("record_id", "total", "block", status.alias("status"), F.inline_outer("heads"))
-        .withColumn("number", F.explode_outer(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
+        records.withColumn("block", block)
+        .select("record_id", "head.*", "total", "block", status.alias("status"), "copies")
+        .withColumn("number", F.explode_outer(F.array_repeat(F.lit(1), "copies")))
         .drop("copies")
     )
 
