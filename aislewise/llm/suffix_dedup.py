@@ -1,6 +1,6 @@
 """Removing every passage that an earlier document already holds, exactly, by sorting suffixes.
 
-Building a transform column by column takes a round for each symbol of the longest string, so it suits many
+Building a transform column by column takes a pass for each symbol of the longest string, so it suits many
 short strings. Documents are therefore hashed into *shards* and cut into excerpts, and each excerpt goes to
 the *bucket* of its anchor, where it meets all excerpts that could share a window with it.
 
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import binary_array, bytes_of, enumerated, hash_slices, list_array, offsets_of, run_offsets
@@ -43,6 +43,9 @@ _STRINGS_PER_COLLECTION = 2_000
 # Less text than this is not worth a task of its own.
 _MIN_SHARD_BYTES = 256 << 10
 
+# With more shards than this, a task works through several in turn.
+_MAX_TASKS = 100_000
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -71,30 +74,35 @@ def remove_repeats(
     folder = work_folder or str(scratch_folder(spark).absolute()).replace("s3a://", "s3://")
     steps = _Steps(min_bytes, parts, min(crowd, np.iinfo(np.uint16).max - 1), folder)
 
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
-    parcel = "shard long, bucket long, {} binary".format
-    anchors = _for_each("shard", shards, steps.send_anchors, parcel("anchors"))
-    standings = _for_each("bucket", anchors, steps.count_anchors, parcel("standings"))
-    excerpts = _with_answers(shards, standings, steps.send_excerpts, parcel("excerpts"))
-    repeats = _for_each("bucket", excerpts, steps.find_repeats, parcel("repeats"))
+    def by(key: str, rows: DataFrame) -> GroupedData:
+        # Dealing by number rather than by hash gives every task the same share.
+        return rows.repartitionById(min(parts, _MAX_TASKS), key).groupBy(key)
+
+    shards = by("shard", texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")))
+    parcel = "shard int, bucket int, {} binary".format
+    anchors = _for_each(shards, steps.send_anchors, parcel("anchors"))
+    standings = _for_each(by("bucket", anchors), steps.count_anchors, parcel("standings"))
+    excerpts = _with_answers(shards, by("shard", standings), steps.send_excerpts, parcel("excerpts"))
+    repeats = _for_each(by("bucket", excerpts), steps.find_repeats, parcel("repeats"))
+    answers = by("shard", standings.unionByName(repeats, allowMissingColumns=True))
     fields = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
-    return _with_answers(shards, standings.unionByName(repeats, allowMissingColumns=True), steps.cut_repeats, fields)
+    return _with_answers(shards, answers, steps.cut_repeats, fields)
 
 
-def _for_each(key: str, rows: DataFrame, step: Callable[[pa.Table], pa.Table], fields: str) -> DataFrame:
+def _for_each(groups: GroupedData, step: Callable[[pa.Table], pa.Table], fields: str) -> DataFrame:
     def apply(group: pa.Table) -> pa.Table:
         return step(group)
 
-    return rows.groupBy(key).applyInArrow(apply, fields)
+    return groups.applyInArrow(apply, fields)
 
 
 def _with_answers(
-    shards: DataFrame, answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], fields: str
+    shards: GroupedData, answers: GroupedData, step: Callable[[pa.Table, pa.Table], pa.Table], fields: str
 ) -> DataFrame:
     def apply(shard: pa.Table, its_answers: pa.Table) -> pa.Table:
         return step(shard, its_answers)
 
-    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(apply, fields)
+    return shards.cogroup(answers).applyInArrow(apply, fields)
 
 
 @dataclass(frozen=True)
@@ -251,7 +259,7 @@ def _passed_on(repeats: np.ndarray, distinct: np.ndarray, records: np.ndarray, c
 
 
 def _addressed(docs: pa.Table, name: str, records: np.ndarray, routes: np.ndarray) -> pa.Table:
-    buckets = (routes >> 32).astype(np.int64)
+    buckets = (routes >> 32).astype(np.int32)
     offsets = run_offsets(buckets)
     sender = pa.repeat(docs["shard"][0], len(offsets) - 1)
     return pa.table({"shard": sender, "bucket": buckets[offsets[:-1]], name: wrap(records, offsets)})
