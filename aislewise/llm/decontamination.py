@@ -4,6 +4,9 @@ Both sides become templates: lower-case words with a typed placeholder for each
 Windows of the templates are joined by hash. The windows that line up in one document then say which value
 fills each of the item's slots, and a true copy fills them consistently: where the item says "Tom" three
 times, it says "Ana" three times. Everything here is a built-in Spark expression.
+
+A stock phrase may stand in thousands of items and in much of the corpus. It never pairs the two by itself:
+it is only looked up for the documents and items that some more telling window has brought together.
 """
 
 from dataclasses import dataclass
@@ -33,9 +36,10 @@ _WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%°$€£¥]"
 class Matching:
     """When an item counts as found.
 
-    ``window`` words must agree at a stretch, at least ``min_literals`` of them as words rather than as
-    placeholders. Stretches with consistent slots must cover ``min_words`` of the item, or all of a shorter
-    one. Up to ``broadcast_windows`` eight-byte hashes of the benchmark are broadcast; more are joined by shuffle.
+    ``window`` words must agree at a stretch. With fewer than ``min_literals`` words beside its placeholders, a
+    template would fit any list of names or numbers, so such a window must agree in its values too. Stretches
+    with consistent slots must cover ``min_words`` of the item, or all of a shorter one. Up to
+    ``broadcast_windows`` eight-byte hashes of the benchmark are broadcast; more are joined by shuffle.
     """
 
     window: int = 8
@@ -56,7 +60,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     items = _item_windows(benchmark, matching)
     hashes = items.select("hash")
     known = F.broadcast(hashes) if items.count() <= matching.broadcast_windows else hashes
-    windows = _windows(ids_and_texts(docs).select(document_key(), "text"), matching.window)
+    windows = _windows(ids_and_texts(docs).select(document_key(), "text"), matching)
     hits = materialize(windows.drop("template").join(known, "hash", "semi"))
 
     pairs = F.posexplode(F.arrays_zip("item_words", "words", "slots")).alias("step", "pair")
@@ -68,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     # Windows at one distance from their place in the item are one stretch, which holds at most the item's words.
     item = ["document", "item_id", "item", "needed"]
     stretches = (
-        hits.join(items, "hash")
+        _beside_items(hits, items)
         .select("*", pairs)
         .groupBy(*item, F.col("start") - F.col("item_start"))
         .agg(F.collect_set(word).alias("aligned"))
@@ -89,7 +93,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and by which ``item_ids``, in order.
 
-    ``matched_words`` and ``changed_slots`` are summed over those items. A null or empty text is clean.
+    ``matched_words`` and ``changed_slots`` are summed over those items. A null or empty text is clean, as is
+    every text if the benchmark is empty. Texts are searched whole, repeated rows and those without an id each
+    get a result, other columns are not read, and an empty table gives no rows.
     """
     totals = ["matched_words", "changed_slots"]
     leaks = find_leaks(docs, benchmark, matching).groupBy("document")
@@ -127,10 +133,13 @@ def template_of(words: Column) -> Column:
     return F.zip_with(words, F.transform(words, lambda word: F.lower(word)), canonical)
 
 
-def _windows(rows: DataFrame, width: int) -> DataFrame:
+def _windows(rows: DataFrame, matching: Matching) -> DataFrame:
     """Replace ``text`` by its windows: ``start``, ``hash``, ``words``, ``template``, and the text's ``length``."""
     others = [name for name in rows.columns if name != "text"]
-    start, template = F.col("start"), F.col("template")
+    start, template, width = F.col("start"), F.col("template"), matching.window
+    canonical, spelled = ([F.get(words, start + step) for step in range(width)] for words in ("template", "words"))
+    literals = sum((~word.startswith("<")).cast("int") for word in canonical)
+    by_template = F.when(literals >= matching.min_literals, F.xxhash64(*canonical))
     return (
         rows.select(*others, F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
         .withColumn("template", template_of(F.col("words")))
@@ -140,7 +149,7 @@ def _windows(rows: DataFrame, width: int) -> DataFrame:
         .select(
             *others,
             start,
-            F.xxhash64(*(F.get(template, start + step) for step in range(width))).alias("hash"),
+            by_template.otherwise(F.xxhash64(*map(F.lower, spelled))).alias("hash"),
             F.slice("words", start + 1, width).alias("words"),
             F.slice(template, start + 1, width).alias("template"),
             F.size(template).alias("length"),
@@ -151,7 +160,7 @@ def _windows(rows: DataFrame, width: int) -> DataFrame:
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     # A copy all in one case shows no names, so each item is also indexed without them.
     forms = F.explode(F.array(text_of(), F.lower(text_of()))).alias("text")
-    windows = _windows(benchmark.select("item_id", F.xxhash64("text").alias("item"), forms), matching.window)
+    windows = _windows(benchmark.select("item_id", F.xxhash64("text").alias("item"), forms), matching)
     described = windows.select(
         "item_id",
         "item",
@@ -161,7 +170,28 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         F.transform("template", lambda word: word.isin(NUMBER, NAME, UNIT)).alias("slots"),
         F.least("length", F.lit(matching.min_words)).alias("needed"),
     )
-    return materialize(described.where(F.size(F.array_remove("slots", True)) >= matching.min_literals).distinct())
+    return materialize(_mark_stock(materialize(described.distinct()), matching.window))
+
+
+def _mark_stock(windows: DataFrame, width: int) -> DataFrame:
+    """Mark each item's most widely shared windows as ``stock``, as far as they cover fewer words than it needs.
+
+    So every leak has a window that is not stock.
+    """
+    item = ["item", "needed"]
+    shared = windows.join(windows.groupBy("hash").agg(F.count_distinct("item").alias("spread")), "hash")
+    places = F.explode(F.sequence("item_start", F.col("item_start") + width - 1)).alias("place")
+    words = shared.select(*item, "spread", places).groupBy(*item, "place").agg(F.max("spread").alias("spread"))
+    commonest_first = F.sort_array(F.collect_list("spread"), asc=False)
+    bars = words.groupBy(*item).agg(F.get(commonest_first, F.col("needed") - 1).alias("bar"))
+    return shared.join(bars, item).withColumn("stock", F.col("spread") > F.col("bar")).drop("spread", "bar")
+
+
+def _beside_items(hits: DataFrame, items: DataFrame) -> DataFrame:
+    """The hits beside the item windows that they equal, for every document and item that could be a leak."""
+    telling = hits.join(items.where(~F.col("stock")), "hash")
+    suspects = telling.select("document", "item", "needed").distinct()
+    return telling.unionByName(suspects.join(items.where("stock"), ["item", "needed"]).join(hits, ["document", "hash"]))
 
 
 def _consistency(aligned: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from aislewise.llm import jobs
+from aislewise.llm import decontamination, jobs
 from aislewise.llm.decontamination import Matching, drop_contaminated, flag_contaminated
 from tests.llm.corpus import bag, prose, sample_rows, table, with_odd_rows
 from tests.support import NO_BROADCAST, sample_tables, settings
@@ -24,6 +24,7 @@ def test_consistently_refilled_items_are_found_and_others_are_not(spark, draw, m
         f"{REWORDED}\n{ITEM}": (True, 11),
         ITEM.upper().replace(" ", " ,\n "): (True, 0),
         ITEM.lower(): (True, 0),
+        ITEM.title(): (True, 0),
         " ".join(ITEM.split()[-13:]): (True, 0),
         " ".join(ITEM.split()[-12:]): (False, 0),
         SCRAMBLED: (False, 0),
@@ -39,6 +40,31 @@ def test_consistently_refilled_items_are_found_and_others_are_not(spark, draw, m
     assert sorted(found.elements(), key=repr) == sorted([(*row, (7,) if row[1] else ()) for row in verdicts], key=repr)
 
 
+def test_items_of_little_but_names_and_numbers_are_found_by_their_values(spark, draw):
+    heading, other_heading = (prose(draw, 15).title() for _ in range(2))
+    total, other_total = (f"add {' + '.join(map(str, draw.sample(range(999), 14)))}" for _ in range(2))
+    texts = [f"{prose(draw, 9)} {text} {prose(draw, 9)}" for text in (heading, total, other_heading, other_total)]
+    flagged = flag_contaminated(table(spark, enumerate(texts)), table(spark, [(7, heading), (8, total)], "benchmark"))
+    found = bag(flagged, "doc_id", "item_ids", "matched_words")
+    assert set(found) == {(0, (7,), 15), (1, (8,), 15), (2, (), 0), (3, (), 0)}
+
+
+def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_towards_a_leak(spark, draw, monkeypatch):
+    phrase, endings = prose(draw, 12), [prose(draw, 10) for _ in range(200)]
+    texts = [f"{phrase} {endings[0].split()[0]}", *(f"{phrase} {prose(draw, 20)} {phrase}" for _ in range(300))]
+    items = table(spark, [(n, f"{phrase} {ending}") for n, ending in enumerate(endings)], "benchmark")
+    join, joined = decontamination._beside_items, []
+
+    def join_and_keep(*sides):
+        joined.append(join(*sides))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "_beside_items", join_and_keep)
+    leaks = decontamination.find_leaks(table(spark, enumerate(texts)), items)
+    assert bag(leaks, "document.doc_id", "item_id", "matched_words") == {(0, 0, 13): 1}
+    assert bag(joined[0], "document.doc_id", "item_id") == {(0, 0): 6}
+
+
 def test_dropping_tells_rows_with_one_id_apart(spark, draw):
     docs = table(spark, [(1, ITEM), (1, prose(draw, 30)), (None, REWORDED), (None, None), (2, ""), (2, "")])
     kept = drop_contaminated(docs, table(spark, [(None, ITEM)], "benchmark"))
