@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import binary_array, bytes_of, enumerated, hash_slices, list_array, offsets_of, run_offsets
@@ -31,7 +31,7 @@ from aislewise.llm.collection_bwt import MAX_WIDTH, build_transforms
 from aislewise.llm.documents import text_of
 from aislewise.llm.excerpts import Excerpts, cut_excerpts, max_windows
 from aislewise.llm.parcels import unwrap, wrap
-from aislewise.sources.scratch import scratch_folder
+from aislewise.sources.scratch import materialize, scratch_folder
 
 _ALONE, _SHARED, _CROWDED = range(3)
 _ANCHOR = np.dtype([("anchor", "<u4"), ("excerpts", "<u2")])
@@ -60,16 +60,17 @@ def remove_repeats(
     the ``kept`` bytes, which may end inside a character. Texts are UTF-8, matches never cross documents, and
     all are judged on the input. Repeats within a document stay, as do those between rows with one id. A null id
     counts as the largest. A null text is empty, and a text shorter than ``min_bytes`` loses nothing.
+    Repeated rows get equal results, other columns are not read, and an empty table gives no rows.
 
-    A task holds about ``shard_bytes`` of text, or the excerpts of as much. An anchor with more than ``crowd``
-    excerpts is crowded. The transforms' files go to ``work_folder``, by default in the shared scratch space.
-    None of these three changes the result.
+    A task holds about ``shard_bytes`` of text, or one longer text, or the excerpts of as much. An anchor with more
+    than ``crowd`` excerpts is crowded. The transforms' files go to ``work_folder``, by default in the shared
+    scratch space. None of these three changes the result.
     """
     if min_bytes < 1 or min_bytes + max_windows(min_bytes) - 1 > MAX_WIDTH:
         raise ValueError(f"cannot index windows of {min_bytes} bytes")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
-    total = texts.agg(F.sum(F.length("text") + min_bytes)).first()[0] or 1
+    drawn, total = _with_draws(texts, F.length("text") + min_bytes, shard_bytes)
     parts = max(math.ceil(total / shard_bytes), min(spark.sparkContext.defaultParallelism, total // _MIN_SHARD_BYTES))
     folder = work_folder or str(scratch_folder(spark).absolute()).replace("s3a://", "s3://")
     steps = _Steps(min_bytes, parts, min(crowd, np.iinfo(np.uint16).max - 1), folder)
@@ -78,7 +79,7 @@ def remove_repeats(
         # Dealing by number rather than by hash gives every task the same share.
         return rows.repartitionById(min(parts, _MAX_TASKS), key).groupBy(key)
 
-    shards = by("shard", texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")))
+    shards = by("shard", drawn.select("doc_id", "text", F.pmod("draw", F.lit(parts)).cast("int").alias("shard")))
     parcel = "shard int, bucket int, {} binary".format
     anchors = _for_each(shards, steps.send_anchors, parcel("anchors"))
     standings = _for_each(by("bucket", anchors), steps.count_anchors, parcel("standings"))
@@ -89,6 +90,23 @@ def remove_repeats(
     return _with_answers(shards, answers, steps.cut_repeats, fields)
 
 
+def _with_draws(texts: DataFrame, size: Column, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``draw`` that spreads them evenly and is the same when a task runs again, and their total size.
+
+    The draw is a row's hash, unless the row is repeated so often that it would fill a shard. Those repeats get
+    a draw each, and are stored with it.
+    """
+    hashed = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
+    groups = hashed.groupBy("draw").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+    fills_shard = (F.col("rows") > 1) & (F.col("size") > shard_bytes)
+    total, any_full = groups.agg(F.sum("size"), F.bool_or(fills_shard)).first()
+    if any_full:
+        full = materialize(groups.where(fills_shard).select("draw"))
+        apart = hashed.join(full, "draw", "semi").withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+        hashed = hashed.join(full, "draw", "anti").unionByName(materialize(apart))
+    return hashed, total or 1
+
+
 def _for_each(groups: GroupedData, step: Callable[[pa.Table], pa.Table], fields: str) -> DataFrame:
     def apply(group: pa.Table) -> pa.Table:
         return step(group)

@@ -70,6 +70,16 @@ def test_removal_equals_a_table_of_all_windows(spark, draw, length, sizes):
     assert bag(remove_repeats(table(spark, rows), length, **sizes)) == by_hand(rows, length)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_repeated_in_most_of_the_table_is_spread_over_the_tasks(spark, draw, doc_id):
+    hot = prose(draw, 40)
+    rows = [(1, hot[:90]), (9, hot[-90:]), *((n, prose(draw, 40)) for n in range(10, 40)), *[(doc_id, hot)] * 300]
+    found = remove_repeats(table(spark, rows), shard_bytes=20_000).selectExpr("*", "spark_partition_id()")
+    placed = list(bag(found).elements())
+    assert Counter(row[:-1] for row in placed) == by_hand(rows)
+    assert max(Counter(row[-1] for row in placed).values()) < 100
+
+
 def test_matches_never_cross_documents(spark, draw):
     text = prose(draw, 20).replace("é", "e")[:80]
     assert bag(remove_repeats(table(spark, enumerate([text[:40], text[40:], text]))), "spans") == {((),): 3}
