@@ -3,11 +3,14 @@
 import hashlib
 import re
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+
 from aislewise.llm import jobs
-from aislewise.llm.secret_scan import BASE_RULES, find_secrets
+from aislewise.llm.secret_scan import BASE_RULES, RULES, Rule, _scan_block, find_secrets
 from tests.llm.corpus import bag, sample_rows, table, with_odd_rows, write_corpus
 
 PLAIN = [
@@ -42,6 +45,21 @@ def test_the_prefilter_loses_no_match(spark, draw):
     assert bag(found, "doc_id", "spans") == Counter((i, plain_spans(text)) for i, text in rows)
 
 
+def test_a_hex_dump_is_scanned_in_a_few_times_its_size():
+    dump = pa.array(["0123456789abcdef" * 10_000])
+    tracemalloc.start()
+    try:
+        assert _scan_block(dump, RULES)["spans"] == [[("hex", 0, 160_000)]]
+        assert tracemalloc.get_traced_memory()[1] < 8 * dump.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_leftmost_match_wins_when_one_keyword_lies_inside_another():
+    rule = Rule("key", ("key", "my_key_is"), r"(?:my_key_is|key)\w+")
+    assert _scan_block(pa.array(["my_key_is_this"]), [rule])["spans"] == [[("key", 0, 14)]]
+
+
 def test_only_a_right_checksum_makes_a_secret(spark):
     good = made_up_token("ghp_", "MadeUpForThisTestOnlyNotReal12")
     cases = {
