@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from aislewise.algorithms.sizing import spread_out
 from aislewise.clock import SNAPSHOT_TIME
 from aislewise.llm.documents import text_of
-from aislewise.llm.warc_format import chunked_response, format_record, parse_records, response_payload
+from aislewise.llm.warc_format import chunked_response, format_record, header_number, parse_records, response_payload
 from aislewise.sources.files import SharedPath
 from aislewise.sources.scratch import materialize
 
@@ -33,6 +33,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _ROWS_PER_BATCH = 256
 
+# The columns that hold a header's number, each with that header and the column's bits.
+_NUMBERS = ("page_id", "page-id", 64), ("number", "warc-segment-number", 32), ("total", "warc-segment-total-length", 64)
+
 _DESCRIPTION = "file string, record_id string, record_type string, page_id long, url string, revisits string"
 _RECORD = f"{_DESCRIPTION}, digest string, number int, total long, block binary, status string"
 _CAPTURE = f"{_DESCRIPTION}, payload binary, status string"
@@ -51,7 +54,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, those with the smallest id are responses
     and the others revisit them; a page without an id is never revisited. Null html is an empty payload, a null
     url is ``about:blank``, and what a URI may not hold is percent-encoded. Every row is written, also a
-    repeated one. A record holds at most ``segment_bytes``, and the blocks of a file at most ``file_bytes``.
+    repeated one. A record holds at most ``segment_bytes``, and the blocks of a file at most ``file_bytes``,
+    so a very long page spans files. Other columns are not read, and an empty table gives an empty archive.
     """
     if not 0 < segment_bytes <= 8 << 20:
         raise ValueError("a segment holds from 1 byte to 8 MiB")
@@ -182,10 +186,11 @@ def _parse_file(file: dict, segmented: bool) -> Iterator[dict]:
     stream = io.BytesIO(file["content"])
     if file["content"].startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
-    numbers = {"page_id": "page-id", "number": "warc-segment-number", "total": "warc-segment-total-length"}
     try:
         for headers, block in parse_records(stream):
             kind = headers.get("warc-type")
+            # Read for skipped records too, so that both passes over a file stop at the same damage.
+            numbers = {name: header_number(headers[key], bits) for name, key, bits in _NUMBERS if key in headers}
             if kind in ("response", "revisit", "continuation") and segmented == ("warc-segment-number" in headers):
                 yield {
                     "file": file["path"],
@@ -195,7 +200,7 @@ def _parse_file(file: dict, segmented: bool) -> Iterator[dict]:
                     "revisits": headers.get("warc-refers-to"),
                     "digest": headers.get("warc-payload-digest"),
                     "block": block,
-                    **{name: int(headers[header]) for name, header in numbers.items() if header in headers},
+                    **numbers,
                 }
     except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
         if not segmented:

@@ -28,13 +28,21 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         while header := stream.readline().rstrip(b"\r\n"):
             name, _, value = header.decode(errors="replace").partition(":")
             headers[name.lower()] = value.strip(" \t")
-        length = int(headers.get("content-length", ""))
+        length = header_number(headers.get("content-length", ""), 32)
         block = stream.read(max(length, 0))
         if len(block) != length:
             raise ValueError("a record is cut short")
         yield headers, block
 
 
+def header_number(value: str, bits: int) -> int:
+    """The number in a header. Raises ``ValueError`` unless it fits a signed integer of ``bits``."""
+    number = int(value)
+    if number >> (bits - 1) not in (0, -1):
+        raise ValueError(f"{value} does not fit {bits} bits")
+    return number
+
+
 def chunked_response(payload: bytes) -> bytes:
     """An HTTP response that carries the payload in chunked transfer framing."""
     chunks = (payload[start : start + _CHUNK_BYTES] for start in range(0, len(payload), _CHUNK_BYTES))

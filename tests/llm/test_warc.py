@@ -67,6 +67,17 @@ def test_every_kind_of_damage_is_named(spark, tmp_path, draw):
     }
 
 
+def test_a_number_too_large_for_its_column_is_damage(spark, tmp_path):
+    sound = format_record({"WARC-Type": "response"}, chunked_response(b"hello"))
+    headers = ("Page-ID", "WARC-Segment-Number", "WARC-Segment-Total-Length")
+    absurd = [format_record({"WARC-Type": "response", "WARC-Segment-Number": 1, name: 10**30}, b"") for name in headers]
+    absurd.append(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % 10**15)
+    for number, record in enumerate(absurd):
+        (tmp_path / f"{number}.warc.gz").write_bytes(gzip.compress(sound + record + sound))
+    found = bag(read_warc(spark, str(tmp_path)), "status", "payload")
+    assert found == {("ok", b"hello"): 4, ("unreadable", None): 4}
+
+
 @pytest.mark.parametrize(
     ("response", "payload"),
     [
