@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.sizing import spread_out
@@ -35,7 +35,11 @@ class QualityModel:
     metadata: Sequence[Column | str] = ()
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id`` and ``score`` from 0 to 1. A null text scores as an empty one; nothing is shuffled."""
+        """Each row's ``doc_id`` and ``score`` from 0 to 1, from its whole text; nothing is shuffled.
+
+        A null text scores as an empty one. Repeated rows and those without an id each get a score, columns
+        outside the metadata are not read, and an empty table gives no rows.
+        """
         parameters = docs.sparkSession.sparkContext.broadcast(tuple(self.machine))
 
         def scores(texts: pa.Array, metadata: pa.Array) -> Columns:
@@ -44,6 +48,20 @@ class QualityModel:
         scored = for_blocks(scores, "score double", "text", F.col("metadata"))["score"]
         return ids_and_texts(docs, _hashed(self.metadata)).select("doc_id", scored.alias("score"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the machine as Parquet to the new ``folder``, so that later corpora are scored alike."""
+        bias, weights, factors = self.machine
+        row = {"bias": bias, "weights": weights.tolist(), "factors": factors.tolist(), "metadata": len(self.metadata)}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, metadata: Sequence[Column | str] = ()) -> "QualityModel":
+        """A saved model, given the ``metadata`` it was fitted with. Another number of those raises ``ValueError``."""
+        saved = spark.read.parquet(folder).first()
+        if saved.metadata != len(metadata):
+            raise ValueError(f"the model in {folder} was fitted with {saved.metadata} metadata expressions")
+        return cls(Machine(saved.bias, np.array(saved.weights), np.array(saved.factors)), metadata)
+
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, metadata: Sequence[Column | str] = (), max_examples: int = 10_000

@@ -8,7 +8,7 @@ import pytest
 
 from aislewise.llm import jobs
 from aislewise.llm.factorization import Machine, SparseRows, fit_machine
-from aislewise.llm.quality_model import fit_quality_model
+from aislewise.llm.quality_model import QualityModel, fit_quality_model
 from tests.llm.corpus import bag, prose, sample_rows, table, with_odd_rows, write_corpus
 from tests.support import sample_tables
 
@@ -58,3 +58,12 @@ def test_odd_rows_and_labels_get_scores(spark, draw):
     assert all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[1] < 0.5 < dict(scores)[0] == pytest.approx(dict(scores)[None])
     assert bag(fit_quality_model(docs, labels.limit(0)).score(docs), "score") == {(0.5,): len(rows)}
+
+
+def test_a_saved_model_scores_as_the_fitted_one(spark, tmp_path, draw):
+    docs, folder = table(spark, enumerate([prose(draw, 40), "spam " * 50, None])), str(tmp_path / "model")
+    fitted = fit_quality_model(docs, spark.range(2).selectExpr("id AS doc_id", "1 - id AS label"), metadata=["lang"])
+    fitted.save(spark, folder)
+    assert bag(QualityModel.load(spark, folder, ["lang"]).score(docs)) == bag(fitted.score(docs))
+    with pytest.raises(ValueError, match="1 metadata"):
+        QualityModel.load(spark, folder)
