@@ -11,7 +11,8 @@ from aislewise.llm.jobs import packing_layout, read_corpus
 from aislewise.llm.line_dedup import drop_boilerplate
 from aislewise.llm.near_dedup import drop_near_duplicates
 from aislewise.llm.repetition import drop_repetitive
-from aislewise.sources.scratch import materialize
+from aislewise.sources.files import SharedPath
+from aislewise.sources.scratch import scratch_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +55,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, writing each result as Parquet in the shared scratch space."""
+def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Take the documents of ``sf_dir`` through all stages, writing each result as Parquet to ``folder/<stage>``.
+
+    A result gets its name only when it is complete, and a stage whose result is there is skipped. So a run that
+    was stopped goes on where it was, and other input needs another folder. Without ``folder``, the results lie in
+    the shared scratch space and last as long as the application. A stage's own scratch files go when it ends.
+    """
+    results = SharedPath(spark, folder) if folder else scratch_folder(spark)
     rows = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+    for name, stage in STAGES:
+        result, draft = results / name, results.draft()
+        if not result.exists():
+            with scratch_scope(spark):
+                stage(spark, rows, sf_dir).write.parquet(str(draft))
+            draft.rename(result)
+        rows = spark.read.parquet(str(result))
     return rows

@@ -1,6 +1,7 @@
 """The stages together, and every job on empty and odd tables."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from aislewise.llm import jobs
@@ -18,6 +19,20 @@ def test_every_stage_takes_effect(spark, tmp_path, draw):
     assert bag(corpus_pipeline.run(spark, source)) == bag(jobs.packing_layout(clean))
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_it_did_not_finish(spark, tmp_path, monkeypatch):
+    source, folder = write_corpus(tmp_path, documents=[(n, "text") for n in range(4)]), str(tmp_path / "results")
+
+    def run(**conditions: str):
+        stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, source, folder=folder)
+
+    failing = "assert_true(doc_id < 3) IS NULL"
+    with pytest.raises(PySparkException):
+        run(first="doc_id > 0", second=failing)
+    assert bag(run(first=failing, second="doc_id < 3"), "doc_id") == {(1,): 1, (2,): 1}
+
+
 @pytest.mark.parametrize(
     "job",
     [
