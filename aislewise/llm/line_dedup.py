@@ -42,7 +42,8 @@ def remove_boilerplate(
     With ``keep_first``, a line stays in the document with the smallest id that has it, so that an article
     that many sites reprint survives once. A document without an id is never the first. A text that loses
     nothing is returned as it is, null included; one that loses every line is empty. Repeated rows add no
-    site, and are cleaned alike.
+    site, and are cleaned alike. Texts are cleaned whole, other columns stay inside ``row`` whatever their names,
+    and an empty table gives no rows.
     """
     lines = _lines(docs, site)
     hits = lines.join(materialize(_widespread(lines, min_sites, sketch_bits)), "line")

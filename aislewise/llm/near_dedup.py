@@ -49,7 +49,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Words lie between ASCII white space and compare in lower case; a shingle weighs as often as it occurs. A text
     of fewer words than a shingle is near only to the same words, and null, empty and blank texts are one class.
     A row is a duplicate unless its id is the class's. Rows without an id are classed by their text like any
-    other; a class of only those has a null id. Repeated rows get equal results.
+    other; a class of only those has a null id. Repeated rows get equal results. Texts are compared whole, a pair
+    exactly at the threshold is near, other columns are not read, and an empty table gives no rows.
     """
     sketches = _sketches(docs, likeness)
     return sketches.join(_classes(docs, sketches, likeness), "digest").select(

@@ -40,6 +40,8 @@ def split_documents(
 
     A row is ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit integers. A null or empty text is one piece that holds only ``end_id``.
+    Repeated rows and those without an id each get their pieces, other columns are not read, and an empty table
+    gives no rows.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 

@@ -52,7 +52,8 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules
     - ``base_failed``: too few words, or too many repeated ones. ``kept``: no rule of either kind is broken.
       A measure exactly at its limit passes.
 
-    A null or empty text measures zero throughout and fails for its length.
+    A null or empty text measures zero throughout and fails for its length. Texts are measured whole, repeated
+    rows and those without an id each get a result, other columns are not read, and an empty table gives no rows.
     """
     return ids_and_texts(docs).select("doc_id", _measures(rules).alias("found")).select("doc_id", "found.*")
 

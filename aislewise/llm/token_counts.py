@@ -33,6 +33,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, max_common: int =
 
     No special token is added, and a special string inside a text counts as the library's default has it.
     A null or empty text has no tokens. At most ``max_common`` pre-tokens are broadcast; that changes no count.
+    Repeated rows and those without an id each get a count, other columns are not read, and an empty table gives
+    no rows.
     """
     spark = docs.sparkSession
     tokenizer, texts = share_tokenizer(spark, tokenizer_file), ids_and_texts(docs)
