@@ -112,7 +112,7 @@ class Table:
         return f"SELECT {', '.join(map(_quoted, _visible(schema).names))} FROM {files}"
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content, and return what is stored. Given its own rows, this compacts a table."""
+        """Make ``rows`` the whole content, and return what is stored."""
         # Going on with the last batch's number lets a stream still recognize a replay.
         self._add_version(clustered(self._flagged(rows), self._layout), max(self._last_batch(), 0))
         if self.warehouse.is_published(self.name):
@@ -154,7 +154,8 @@ class Table:
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
         rule = {"key": list(self.key), "order": [*self.precedence, _BATCH]}
-        return rows.select("*", F.lit(False).alias(_DELETED, metadata=rule)) if self.key else rows
+        layout = {"cluster_by": list(self.cluster_by), "partition_by": list(self.partition_by)}
+        return rows.select("*", F.lit(False).alias(_DELETED, metadata=rule | layout)) if self.key else rows
 
     def _last_batch(self) -> int:
         return max(self.current_folder().numbered(_BATCH), default=-1) if self.exists() else -1
@@ -221,6 +222,18 @@ class Warehouse:
             self.publish(name)
         return stored
 
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite a keyed table as just its current rows, keeping its key and layout, and return them.
+
+        Its stream must be stopped meanwhile, and then goes on where it was.
+        """
+        schema = _stored_schema(self.table(name).current_folder())
+        if _DELETED not in schema.names:
+            raise ValueError(f"{self.folder / name} has no key, so none of its rows is outdated")
+        layout = dict(schema[_DELETED].metadata)
+        *precedence, _ = layout.pop("order")
+        return self.table(name, precedence=precedence, **layout).replace(self.read(name))
+
     def is_published(self, name: str) -> bool:
         """Whether ``namespace.name`` in the catalog shows this warehouse's table."""
         catalog, view = self.spark.catalog, f"{self.namespace}.{name}"

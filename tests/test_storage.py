@@ -110,6 +110,26 @@ def test_with_a_precedence_a_late_row_changes_nothing(spark, warehouse):
         assert rows_of(table.read(), "value") == [("tied" if value == "tied" else "first",)]
 
 
+def test_compacting_by_name_keeps_the_key_the_layout_and_the_place_of_the_stream(spark, warehouse):
+    table = warehouse.table("state", key=["week", "id"], precedence=["time"], partition_by=["week"])
+
+    def write(time: int, batch_id: int) -> None:
+        table.upsert(spark.range(2).selectExpr("id", f"{time} AS time", "int(id) AS week"), batch_id)
+
+    write(1, batch_id=0)
+    write(5, batch_id=1)
+    view = warehouse.publish("state")
+    warehouse.compact("state")
+    assert spark.read.parquet(str(table.current_folder())).count() == 2
+    write(9, batch_id=1)
+    write(3, batch_id=2)
+    assert rows_of(spark.table(view), "week", "time") == rows_of(table.read(), "week", "time") == [(0, 5), (1, 5)]
+
+    warehouse.replace("numbers", spark.range(2))
+    with pytest.raises(ValueError, match="no key"):
+        warehouse.compact("numbers")
+
+
 def test_publishing_follows_replacements_and_spares_other_tables(spark, warehouse):
     warehouse.replace("numbers", spark.range(2))
     view = warehouse.publish("numbers")
