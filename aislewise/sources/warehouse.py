@@ -225,7 +225,7 @@ class Warehouse:
     def compact(self, name: str) -> DataFrame:
         """Rewrite a keyed table as just its current rows, keeping its key and layout, and return them.
 
-        Its stream must be stopped meanwhile, and then goes on where it was.
+        Its stream must be stopped meanwhile, and then goes on where it was. Deleted keys are forgotten.
         """
         schema = _stored_schema(self.table(name).current_folder())
         if _DELETED not in schema.names:
