@@ -27,6 +27,10 @@ _WORD_BYTES = b"".join(byte.lower() if (byte := bytes([code])).isalnum() else b"
 class Embedder(Protocol):
     """Anything that can embed a column of text."""
 
+    @property
+    def name(self) -> str:
+        """Equal for two embedders only if their vectors can be compared."""
+
     def embed(self, rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, which identify a row, with ``known_tokens`` and a ``vector`` of length 1 or 0."""
 
@@ -41,6 +45,11 @@ class TokenEmbedder:
 
     token_vectors: DataFrame
 
+    @cached_property
+    def name(self) -> str:
+        """Changes with any word or vector, but not with the order of the table's rows."""
+        return f"word vectors {self.token_vectors.agg(F.hex(F.bit_xor(F.xxhash64('token', 'embedding')))).first()[0]}"
+
     def embed(self, rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
         if self._vocabulary is None:
             return self._embed_by_join(rows, text, keep)
@@ -100,10 +109,12 @@ class ModelEmbedder:
 
     ``load_model`` runs once in each task and returns a function from a list of texts to one vector each.
     Missing text is passed as the empty string. ``known_tokens`` is null, since only the model could tell.
+    Give each model and version its own ``name``, so that a stored index refuses all but the one that built it.
     """
 
     load_model: Callable[[], Callable[[list[str]], Sequence[Sequence[float]]]]
     texts_per_call: int = 256
+    name: str = "unnamed model"
 
     def embed(self, rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
         load_model, step = self.load_model, self.texts_per_call

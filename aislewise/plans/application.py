@@ -44,7 +44,7 @@ def landing_to_portal(
     interests, index = concurrently(
         spark,
         partial(refresh_current_interests, spark, warehouse, as_of=as_of, warehouse=warehouse, landing=landing),
-        StoredIndex.open(spark, warehouse, warehouse).refresh,
+        StoredIndex.open(spark, warehouse, warehouse).rebuild,
     )
     recommended = warehouse.replace(RECOMMENDATIONS_TABLE, Recommender(interests, index).recommend(profiles))
     merge_recommended(warehouse, recommended.join(interests, "customer_id", "semi"), as_of)

@@ -79,10 +79,16 @@ def recommend_all_customers(
 
 
 def recommendation_context(
-    spark: SparkSession, source: Source, *, as_of: datetime = SNAPSHOT_TIME, warehouse: Target = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse: Target = None,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
     """Every customer's prompt for a language model: interests, recent purchases and candidate products."""
-    return stylist.describe_context(_context(spark, source, as_of, open_warehouse(spark, warehouse), TOP_PRODUCTS))
+    warehouse = open_warehouse(spark, warehouse)
+    return stylist.describe_context(_context(spark, source, as_of, warehouse, embedder, TOP_PRODUCTS))
 
 
 def generate_recommendation_reasons(
@@ -91,6 +97,7 @@ def generate_recommendation_reasons(
     *,
     as_of: datetime = SNAPSHOT_TIME,
     warehouse: Target = None,
+    embedder: Embedder | None = None,
     generator: TextGenerator = stylist.RULE_BASED_STYLIST,
     candidates: int = TOP_PRODUCTS,
 ) -> DataFrame:
@@ -99,7 +106,7 @@ def generate_recommendation_reasons(
     The raw answers are stored before they are read, so the model is asked once and can be audited.
     """
     warehouse = open_warehouse(spark, warehouse)
-    context = _context(spark, source, as_of, warehouse, candidates)
+    context = _context(spark, source, as_of, warehouse, embedder, candidates)
     # A model's time per row dwarfs the row's size, so all cores take part however small the input is.
     spread = context.repartition(shuffle_partitions(context), "customer_id")
     return stylist.accept_answers(warehouse.replace("stylist_answers", stylist.ask_stylist(spread, generator)))
@@ -111,6 +118,7 @@ def answer_assistant_requests(
     *,
     as_of: datetime = SNAPSHOT_TIME,
     warehouse: Target = None,
+    embedder: Embedder | None = None,
     generator: TextGenerator | None = None,
 ) -> DataFrame:
     """Store a response with five products for every logged request."""
@@ -118,7 +126,7 @@ def answer_assistant_requests(
     requests, recommender = concurrently(
         spark,
         lambda: materialize(assistant_log.parse_requests(read_table(spark, source, "assistant_calls"))),
-        lambda: Recommender.refresh(spark, source, as_of, warehouse),
+        lambda: Recommender.refresh(spark, source, as_of, warehouse, embedder),
     )
     recommended = recommender.recommend(identified(requests).select("customer_id").distinct(), generator)
     return warehouse.replace("assistant_responses", assistant_log.respond(requests, recommended))
@@ -134,8 +142,10 @@ def audit_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     return assistant_log.audit_recommendations(*read_tables(spark, source, "assistant_calls", "products"))
 
 
-def _context(spark: SparkSession, source: Source, as_of: datetime, warehouse: Warehouse, k: int) -> DataFrame:
+def _context(
+    spark: SparkSession, source: Source, as_of: datetime, warehouse: Warehouse, embedder: Embedder | None, k: int
+) -> DataFrame:
     profiles, purchases, products = read_tables(spark, source, "customer_profiles", "purchase_history", "products")
-    recommender = Recommender.refresh(spark, source, as_of, warehouse)
+    recommender = Recommender.refresh(spark, source, as_of, warehouse, embedder)
     candidates = recommender.recommend(profiles, k=k)
     return stylist.with_context(candidates, recommender.interests, last_purchases(purchases, products))

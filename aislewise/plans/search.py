@@ -34,6 +34,7 @@ class StoredIndex:
     """A warehouse's index of the source's products, with all changes applied that it has taken from the feed.
 
     Centers are only ever added, and the index's rows name theirs, so a stop between two writes is harmless.
+    The index records its embedder's name. With another embedder, all but ``rebuild`` raise ``ValueError``.
     """
 
     warehouse: Warehouse
@@ -62,35 +63,49 @@ class StoredIndex:
         """The index as it is stored, built first if there is none."""
         if not self.table.exists():
             return self.rebuild()
-        return ProductIndex(self.table.read(), self.warehouse.read(_CENTERS_TABLE), self.embedder)
+        return ProductIndex(self._rows(), self.warehouse.read(_CENTERS_TABLE), self.embedder)
 
     def rebuild(self) -> ProductIndex:
         """Embed the whole catalog and fit new cells to it."""
         rows = materialize(retrieval.build_index(self.catalog(), self.embedder))
-        self.table.replace(place_in_cells(rows, self._new_centers(rows)))
+        self._store(place_in_cells(rows, self._new_centers(rows)))
         return self.read()
 
     def refresh(self) -> ProductIndex:
         """Bring the index in line with the catalog, embedding only new text. An index that is in line stays."""
         if not self.table.exists():
             return self.rebuild()
-        products, held = self.catalog(), self.table.read()
+        products, held = self.catalog(), self._rows()
         if not retrieval.is_current(held, products):
-            self.table.replace(self._placed(retrieval.reindex(products, held, self.embedder)))
+            self._store(self._placed(retrieval.reindex(products, held, self.embedder)))
         return self.read()
 
     def apply_changes(self, feed: DataFrame, batch_id: int | None) -> None:
         """Take in one batch of the change feed. A replay finds the same last changes."""
+        held = self._rows()
         arrived = materialize(last_per_group(catalog.decisive_changes(feed), ["product_id"], ["change_id"]))
         self._changes.upsert(arrived, batch_id)
         last = materialize(self._changes.read().join(arrived, "product_id", "semi"))
-        rows = retrieval.reindex(catalog.surviving(last), self.table.read(), self.embedder)
+        rows = retrieval.reindex(catalog.surviving(last), held, self.embedder)
         self.table.upsert(self._placed(rows), batch_id, last.where(F.col("change_type") == "delete"))
 
     @property
     def _changes(self) -> Table:
         return self.warehouse.table("product_index_changes", key=["product_id"], precedence=["change_id"])
 
+    def _rows(self) -> DataFrame:
+        rows = self.table.read()
+        built_with = rows.schema["vector"].metadata.get("embedder", self.embedder.name)
+        if built_with != self.embedder.name:
+            raise ValueError(
+                f"{self.table.folder} was embedded with {built_with}, not {self.embedder.name}; "
+                "pass that embedder, or run build_product_index with this one"
+            )
+        return rows
+
+    def _store(self, rows: DataFrame) -> None:
+        self.table.replace(rows.withMetadata("vector", {"embedder": self.embedder.name}))
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         index, rows = self.read(), materialize(rows)
         in_use = materialize(index.centers.join(index.rows.select("cell").distinct(), "cell", "semi"))

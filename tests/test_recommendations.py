@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from aislewise.operators.embedding import ModelEmbedder
+from aislewise.operators.embedding import ModelEmbedder, TokenEmbedder
 from aislewise.operators.generation import TextGenerator
 from aislewise.plans import recommendations, search
 from tests.support import ago, deliver, deliver_catalog, event, rows_of
@@ -121,3 +121,20 @@ def test_the_index_can_be_rebuilt_with_the_caller_s_model(spark, source, warehou
     probed = search.build_product_index(spark, source, warehouse=warehouse, embedder=letters, text="d")
     assert rows_of(probed, "product_id", "test_score") == [("hat", 0), ("jeans", 0.6), ("shirt", 0)]
     assert dict(rows_of(warehouse.read("product_index"), "product_id", "vector"))["jeans"] == [0.6, 0.8]
+
+
+def test_the_index_is_searched_only_with_the_embedder_that_built_it(spark, source, warehouse):
+    lengths = ModelEmbedder(lambda: lambda texts: [[len(text), 1] for text in texts], name="lengths")
+    search.build_product_index(spark, source, warehouse=warehouse, embedder=lengths)
+    warehouse.compact("product_index")
+    for other in (None, replace(lengths, name="retrained")):
+        with pytest.raises(ValueError, match="was embedded with lengths"):
+            search.similar_products(spark, source, warehouse=warehouse, embedder=other)
+    assert recommendations.recommendation_context(spark, source, warehouse=warehouse, embedder=lengths).count() == 2
+
+
+def test_word_vectors_are_named_by_their_content(spark):
+    def name(*rows: tuple) -> str:
+        return TokenEmbedder(spark.createDataFrame(list(rows), "token string, embedding array<float>")).name
+
+    assert name(("a", [1.0]), ("b", [2.0])) == name(("b", [2.0]), ("a", [1.0])) != name(("a", [2.0]), ("b", [1.0]))
