@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return their input's columns, extra ones
-included, and give an empty table for an empty one.
+included, and give an empty table for an empty one. Hand this file to ``spark-submit`` to run them all.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.llm.decontamination import drop_contaminated
@@ -11,6 +14,7 @@ from aislewise.llm.jobs import packing_layout, read_corpus
 from aislewise.llm.line_dedup import drop_boilerplate
 from aislewise.llm.near_dedup import drop_near_duplicates
 from aislewise.llm.repetition import drop_repetitive
+from aislewise.session import build_session
 from aislewise.sources.files import SharedPath
 from aislewise.sources.scratch import scratch_folder, scratch_scope
 
@@ -59,10 +63,11 @@ def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataF
     """Take the documents of ``sf_dir`` through all stages, writing each result as Parquet to ``folder/<stage>``.
 
     A result gets its name only when it is complete, and a stage whose result is there is skipped. So a run that
-    was stopped goes on where it was, and other input needs another folder. Without ``folder``, the results lie in
-    the shared scratch space and last as long as the application. A stage's own scratch files go when it ends.
+    was stopped goes on where it was. A folder that was begun with input from another place or of another size
+    raises ``ValueError``. Without ``folder``, the results lie in the shared scratch space and last as long as the
+    application. A stage's own scratch files go when it ends.
     """
-    results = SharedPath(spark, folder) if folder else scratch_folder(spark)
+    results = _results_folder(spark, sf_dir, folder) if folder else scratch_folder(spark)
     rows = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         result, draft = results / name, results.draft()
@@ -72,3 +77,32 @@ def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataF
             draft.rename(result)
         rows = spark.read.parquet(str(result))
     return rows
+
+
+def _results_folder(spark: SparkSession, sf_dir: str, folder: str) -> SharedPath:
+    """The folder, with a note of the input that its results are made from."""
+    results, source = SharedPath(spark, folder), SharedPath(spark, sf_dir).absolute()
+    tables = (source / f"{name}.parquet" for name in ("documents", "benchmark"))
+    note, described = results / "_input.txt", "".join(f"{table}: {table.size()} bytes\n" for table in tables)
+    if not note.exists():
+        draft = results.draft()
+        draft.write_text(described)
+        draft.rename(note)
+    if note.read_text() != described:
+        raise ValueError(f"{folder} holds results for other input:\n{note.read_text()}")
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the stages, and print how many rows each one left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="where each stage's result is stored")
+    given, spark = parser.parse_args(arguments), build_session()
+    run(spark, given.source, folder=given.folder)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{given.folder}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

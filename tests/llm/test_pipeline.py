@@ -33,6 +33,16 @@ def test_a_stopped_run_goes_on_with_the_stage_that_it_did_not_finish(spark, tmp_
     assert bag(run(first=failing, second="doc_id < 3"), "doc_id") == {(1,): 1, (2,): 1}
 
 
+def test_results_are_not_reused_for_other_input(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda _, docs, __: docs)])
+    docs, folder = [(1, "text"), (2, "more")], str(tmp_path / "results")
+    corpus_pipeline.main([write_corpus(tmp_path, documents=docs), folder])
+    assert capsys.readouterr().out == "all 2\n"
+    for tables in ({"documents": docs[:1]}, {"documents": docs, "benchmark": docs}):
+        with pytest.raises(ValueError, match="other input"):
+            corpus_pipeline.run(spark, write_corpus(tmp_path, **tables), folder=folder)
+
+
 @pytest.mark.parametrize(
     "job",
     [
