@@ -88,25 +88,18 @@ def _split(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _insert_column(entries: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Extend the suffixes at ``places`` by their preceding symbols; return all entries and the new ones' places."""
-    bwt, lcp = _split(entries)
     count, size = len(places), len(entries)
+    strings = np.argsort(places)[::-1]
+    here = places[strings]
 
     # Last to first: an extended suffix ranks among the non-empty suffixes as its symbol ranks in the transform.
-    order = np.argsort(bwt, kind="stable")
-    is_longest = np.zeros(size, bool)
-    is_longest[places] = True
-    found = np.flatnonzero(is_longest.take(order))
-    rank_at = np.empty(size, np.int32)
-    rank_at[order[found]] = found
+    ranks, above, below = _rank_symbols(entries, here)
 
     # Its neighbors extend the nearest suffixes on either side that follow the same symbol. It shares with them
     # that symbol and the least common prefix in between. Going backwards, reduceat reads only those ranges.
-    here = np.flatnonzero(is_longest)[::-1]
-    ranks = rank_at[here]
-    above, below = order[np.maximum(ranks - 1, 0)], order[np.minimum(ranks + 1, size - 1)]
-    above, below = np.where(bwt[above] == bwt[here], above, here), np.where(bwt[below] == bwt[here], below, here)
-    least = np.minimum.reduceat(np.append(lcp, np.uint8(0)), np.stack([above, here, below], axis=1).ravel() + 1)
-    shared = (least.reshape(-1, 3).astype(_ENTRY) + 1) << 8
+    lcp = np.append(entries, _ENTRY.type(0)) >> 8
+    least = np.minimum.reduceat(lcp, np.stack([above, here, below], axis=1).ravel() + 1)
+    shared = (least.reshape(-1, 3) + 1) << 8
 
     is_old = np.ones(size + count, bool)
     is_old[count + ranks] = False
@@ -115,4 +108,24 @@ def _insert_column(entries: np.ndarray, places: np.ndarray) -> tuple[np.ndarray,
     following = count + ranks + 1
     grown[following] = grown[following] & 0xFF | shared[:, 1] * (below > here)
     grown[count + ranks] = shared[:, 0] * (above < here)
-    return grown[:-1], count + rank_at[places]
+    moved = np.empty_like(places)
+    moved[strings] = count + ranks
+    return grown[:-1], moved
+
+
+def _rank_symbols(entries: np.ndarray, here: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranks of the entries at ``here`` by symbol and then place, and where that symbol occurs last and next.
+
+    Where it does not, the entry's own place stands in.
+    """
+    # Keys with the symbol above the place sort with vector instructions, which is faster than a stable argsort.
+    key, bits = (np.uint32, 24) if len(entries) <= 1 << 24 else (np.uint64, 56)
+    keys = entries.astype(key)
+    keys <<= bits
+    keys |= np.arange(len(keys), dtype=key)
+    own = keys[here]
+    keys.sort()
+    ranks = keys.searchsorted(own)
+    beside = keys.take([ranks - 1, ranks + 1], mode="clip")
+    above, below = (np.where(beside >> bits == own >> bits, beside, own) & (1 << bits) - 1).astype(np.int64)
+    return ranks, above, below

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from aislewise.llm import jobs
-from aislewise.llm.collection_bwt import build_transforms
+from aislewise.llm.collection_bwt import _rank_symbols, build_transforms
 from aislewise.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import bag, prose, sample_rows, table, with_odd_rows
 from tests.support import sample_tables
@@ -80,6 +80,14 @@ def test_a_row_repeated_in_most_of_the_table_is_spread_over_the_tasks(spark, dra
     assert max(Counter(row[-1] for row in placed).values()) < 100
 
 
+@pytest.mark.parametrize("size", [9, 1 << 24, (1 << 24) + 1])
+def test_symbols_are_ranked_in_a_transform_of_any_size(size):
+    entries, last = np.full(size, 0x0701, "<u2"), size - 1
+    entries[[0, 4, last]] = 0xFFFF
+    ranks, above, below = (found.tolist() for found in _rank_symbols(entries, np.array([last, 4, 1, 0])))
+    assert (ranks, above, below) == ([last, last - 1, 0, last - 2], [4, 0, 1, 0], [last, last, 2, 4])
+
+
 def test_matches_never_cross_documents(spark, draw):
     text = prose(draw, 20).replace("é", "e")[:80]
     assert bag(remove_repeats(table(spark, enumerate([text[:40], text[40:], text]))), "spans") == {((),): 3}
