@@ -7,8 +7,9 @@ the *bucket* of its anchor, where it meets all excerpts that could share a windo
 1. Shards send their anchors, and buckets answer which occur twice. The others' excerpts repeat nothing.
 2. Shards send each distinct remaining excerpt once. The windows of a crowded anchor travel one by one to the
    buckets of their own hashes, so that a passage found everywhere overloads no bucket.
-3. Buckets build the transform and common prefixes of their excerpts, read from them the first document of
-   every window, and answer which windows are repeats.
+3. Buckets set aside the excerpts that share an anchor but no window's hash with another document. They build the
+   transform and common prefixes of the others, read from them the first document of every window, and answer
+   which windows are repeats.
 4. Shards cut those windows out.
 
 Hashes only decide who meets whom; bytes decide what matches. The texts are shuffled once, and each step on
@@ -26,7 +27,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from aislewise.llm.arrays import binary_array, bytes_of, enumerated, hash_slices, list_array, offsets_of, run_offsets
+from aislewise.llm.arrays import (
+    binary_array,
+    bytes_of,
+    enumerated,
+    hash_slices,
+    list_array,
+    offsets_of,
+    rolling_hashes,
+    run_offsets,
+)
 from aislewise.llm.collection_bwt import MAX_WIDTH, build_transforms
 from aislewise.llm.documents import text_of
 from aislewise.llm.excerpts import Excerpts, cut_excerpts, max_windows
@@ -40,6 +50,9 @@ _LAST_ID = np.iinfo(np.int64).max
 # A collection of about this many strings is transformed inside the processor's cache.
 _STRINGS_PER_COLLECTION = 2_000
 
+# The windows of about this many excerpts are hashed and sorted inside the processor's cache.
+_EXCERPTS_AT_ONCE = 400
+
 # Less text than this is not worth a task of its own.
 _MIN_SHARD_BYTES = 256 << 10
 
@@ -160,9 +173,12 @@ class _Steps:
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         received, offsets = unwrap(parcels["excerpts"], self.record)
         excerpts, _, copies = _distinct(received)
-        repeats = np.zeros(len(received), np.uint32)
-        for window, first_ids in enumerate(self._first_documents(excerpts).T):
-            repeats |= (first_ids[copies] < received["doc_id"]).astype(np.uint32) << window
+        rows = np.flatnonzero(self._may_share_window(excerpts))
+        suspects, of_excerpts = _take(excerpts, rows), np.zeros(len(excerpts), np.uint32)
+        if len(suspects):
+            for window, first_ids in enumerate(self._first_documents(suspects).T):
+                of_excerpts[rows] |= (first_ids < suspects["doc_id"]).astype(np.uint32) << window
+        repeats = _passed_on(of_excerpts, excerpts, received, copies)
         return parcels.select(["shard", "bucket"]).append_column("repeats", wrap(repeats, offsets))
 
     def cut_repeats(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -222,6 +238,23 @@ class _Steps:
         parts[single] = windows
         return parts, parents, shifts
 
+    def _may_share_window(self, excerpts: np.ndarray) -> np.ndarray:
+        """Which excerpts, ordered by route, have a window with the same hash as one of another document.
+
+        The larger a corpus, the more of its anchors occur twice by chance, in phrases shorter than a window.
+        """
+        chosen, offsets = np.zeros(len(excerpts), bool), run_offsets(excerpts["route"])
+        for start, end in itertools.pairwise(offsets[run_offsets(offsets[:-1] // _EXCERPTS_AT_ONCE)]):
+            block = excerpts[start:end]
+            rows, windows = enumerated(block["windows"].astype(np.int64))
+            hashes = rolling_hashes(block["bytes"].T.astype(np.uint64, order="C"), self.length)[windows, rows]
+            order = np.argsort(hashes)
+            rows, runs = rows[order], run_offsets(hashes[order])
+            ids = block["doc_id"][rows]
+            several = np.minimum.reduceat(ids, runs[:-1]) < np.maximum.reduceat(ids, runs[:-1])
+            chosen[start + rows[np.repeat(several, np.diff(runs))]] = True
+        return chosen
+
     def _first_documents(self, excerpts: np.ndarray) -> np.ndarray:
         """For each excerpt and window, the smallest id of a document with the same bytes."""
         first_ids = np.full((len(excerpts), max_windows(self.length)), _LAST_ID, order="F")

@@ -7,9 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from aislewise.llm import jobs
+from aislewise.llm import jobs, suffix_dedup
 from aislewise.llm.collection_bwt import _rank_symbols, build_transforms
 from aislewise.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import bag, prose, sample_rows, table, with_odd_rows
@@ -80,6 +81,49 @@ def test_a_row_repeated_in_most_of_the_table_is_spread_over_the_tasks(spark, dra
     assert max(Counter(row[-1] for row in placed).values()) < 100
 
 
+def in_one_shard(rows: list[tuple], folder: str) -> Counter:
+    ids, texts = zip(*rows)
+    docs = pa.table({"doc_id": ids, "text": [text.encode() for text in texts], "shard": [0] * len(rows)})
+    steps = suffix_dedup._Steps(50, 1, 4_096, folder)
+    standings = steps.count_anchors(steps.send_anchors(docs))
+    repeats = steps.find_repeats(steps.send_excerpts(docs, standings))
+    cut = steps.cut_repeats(docs, pa.concat_tables([standings, repeats], promote_options="default"))
+    return Counter(
+        (row["doc_id"], row["n_bytes"], tuple(tuple(span.values()) for span in row["spans"]), row["kept"])
+        for row in cut.to_pylist()
+    )
+
+
+@pytest.fixture
+def phrase_sharers(draw) -> list[tuple]:
+    """Made-up texts: 300 with the same 40 bytes amid random digits, and two that share a longer passage."""
+
+    def digits(count: int) -> str:
+        return "".join(draw.choices("0123456789", k=count))
+
+    phrase, passage = "as the old saying about the weather goes", digits(70)
+    texts = [f"{digits(30)}{n:03}{phrase}{n:03}{digits(30)}" for n in range(300)]
+    return list(enumerate([*texts, f"{digits(40)}a{passage}a{digits(40)}", passage]))
+
+
+def test_a_phrase_shorter_than_a_window_costs_no_transform(phrase_sharers, tmp_path, monkeypatch):
+    transformed = []
+
+    def counting(collections, folder):
+        transformed.extend(map(len, collections))
+        return build_transforms(collections, folder)
+
+    monkeypatch.setattr(suffix_dedup, "build_transforms", counting)
+    assert in_one_shard(phrase_sharers, str(tmp_path)) == by_hand(phrase_sharers)
+    assert 0 < sum(transformed) < 10
+    assert in_one_shard(phrase_sharers[:300], str(tmp_path)) == by_hand(phrase_sharers[:300])
+
+
+def test_windows_with_equal_hashes_match_only_if_their_bytes_do(phrase_sharers, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "rolling_hashes", lambda values, width: np.zeros_like(values[width - 1 :]))
+    assert in_one_shard(phrase_sharers, str(tmp_path)) == by_hand(phrase_sharers)
+
+
 @pytest.mark.parametrize("size", [9, 1 << 24, (1 << 24) + 1])
 def test_symbols_are_ranked_in_a_transform_of_any_size(size):
     entries, last = np.full(size, 0x0701, "<u2"), size - 1
