@@ -22,7 +22,7 @@ PLAIN = [
 
 def plain_spans(text: str | None) -> tuple:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(PLAIN)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -60,6 +60,12 @@ def test_the_leftmost_match_wins_when_one_keyword_lies_inside_another():
     assert _scan_block(pa.array(["my_key_is_this"]), [rule])["spans"] == [[("key", 0, 14)]]
 
 
+def test_an_assignment_spans_from_its_keyword_and_only_its_value_is_masked():
+    found = _scan_block(pa.array(['😀 "API_Key" : "made.up.1" password=short', f"{'f' * 32}apikey=made.up.2"]), RULES)
+    assert found["spans"] == [[("assign", 3, 24)], [("hex", 0, 33), ("assign", 32, 48)]]
+    assert found["redacted"] == ['😀 "API_Key" : "<assign>" password=short', "<hex>pikey=<assign>"]
+
+
 def test_only_a_right_checksum_makes_a_secret(spark):
     good = made_up_token("ghp_", "MadeUpForThisTestOnlyNotReal12")
     cases = {
@@ -76,7 +82,7 @@ def test_only_a_right_checksum_makes_a_secret(spark):
 
 def test_the_job_digests_base_spans_and_lists_all(spark, tmp_path):
     source = write_corpus(tmp_path, documents=[(1, f"é token={'ab' * 16} 4111111111111111"), (2, None)])
-    base = "assign:8:40,hex:8:40"
+    base = "assign:2:40,hex:8:40"
     assert set(bag(jobs.secret_scan(spark, source))) == {
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},card:41:57"),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
