@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,17 @@ from aislewise.sources.scratch import materialize
 MAX_HOT_KEYS = 1_000
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", *, often_null: bool = False
+) -> DataFrame:
     """Join ``facts``, which may be a stateless stream, to a ``dimension`` that has few rows per key.
 
     A dimension that passes the size check is broadcast. Otherwise adaptive execution splits the partitions of
     hot keys, null among them. It does that only for a side that is shuffled for the join, so a computed
     dimension is stored first, which also shows its true size. The facts are computed once, unless the
     session has turned that splitting off; then a first pass finds the hot keys, and they are salted.
+
+    With ``often_null``, a left join does not shuffle the facts without a key, and for that reads the facts twice.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup keeps no unmatched dimension rows, so it cannot be a {how} join")
@@ -28,6 +33,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
         dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    if often_null and how == "left":
+        has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
+        return union_all([lookup(facts.where(has_key), dimension, keys), facts.where(~has_key)])
     if facts.isStreaming or splits_skewed_joins(facts):
         return facts.join(dimension, keys, how)
 

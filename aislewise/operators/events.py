@@ -48,8 +48,11 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 
 def enrich_events(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``product_name`` and prefer the product's category to the page's. No event is dropped."""
-    return _with_catalog(events, products, F.col("name").alias("product_name"))
+    """Add ``product_name`` and prefer the product's category to the page's. No event is dropped.
+
+    Page views name no product. They pass beside the join, in which they would all go to one partition.
+    """
+    return _with_catalog(events, products, F.col("name").alias("product_name"), often_null=True)
 
 
 def with_product_category(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -57,9 +60,9 @@ def with_product_category(events: DataFrame, products: DataFrame) -> DataFrame:
     return _with_catalog(events, products)
 
 
-def _with_catalog(events: DataFrame, products: DataFrame, *extras: Column) -> DataFrame:
+def _with_catalog(events: DataFrame, products: DataFrame, *extras: Column, often_null: bool = False) -> DataFrame:
     catalog = products.select("product_id", F.col("category").alias("_catalog_category"), *extras)
-    joined = lookup(events, catalog, "product_id")
+    joined = lookup(events, catalog, "product_id", often_null=often_null)
     return joined.withColumn("category", F.coalesce("_catalog_category", "category")).drop("_catalog_category")
 
 

@@ -1,9 +1,11 @@
 """Properties of the physical plans that only matter on large tables, and the order of sorted reports."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from aislewise.operators.journeys import browsing_history
 from aislewise.plans import interests, journeys, marketing, portal, state_store
 from tests.support import NO_BROADCAST, physical_plan, sample_tables, settings
 
@@ -50,6 +52,22 @@ def test_one_customer_s_page_filters_at_the_scan(spark, source, job):
     assert {row.customer_id for row in page.collect()} == {"CUST-00001"}
 
 
+def test_events_without_a_product_do_not_meet_in_one_task(spark):
+    events = spark.range(8_000).selectExpr(
+        "string(id) AS event_id",
+        "string(id % 2000) AS customer_id",
+        "if(id < 4000, NULL, string(id)) AS product_id",
+        *(f"timestamp_seconds(id) AS {name}" for name in ("event_time", "landed_at")),
+        *(f"'own' AS {name}" for name in ("event_type", "category", "search_term")),
+    )
+    products = spark.range(6_000).selectExpr("string(id) AS product_id", "'Jeans' AS name", "'Denim' AS category")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = browsing_history(events, products).selectExpr("*", "spark_partition_id() AS task").collect()
+    shown = Counter((row.product_name, row.category) for row in rows)
+    assert shown == {("Jeans", "Denim"): 2_000, (None, "own"): 6_000}
+    assert max(Counter(row.task for row in rows).values()) < 2_000
+
+
 def test_sorted_reports_come_in_their_order(spark, source):
     scores = [row.ltv_score for row in marketing.lapsed_top_browsers(spark, source).collect()]
     assert len(scores) > 1 and scores == sorted(scores, reverse=True)
