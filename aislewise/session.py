@@ -14,6 +14,10 @@ JOB_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A hot key's partition is split even if the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a partition is split only from 256 MB and five times the median. Those are compressed bytes,
+    # and sorting them for a join takes a task five times as many.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # JSON allows an object to repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams accept rows however late, so their state must be free to outgrow the heap.
