@@ -22,6 +22,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A quoted field may span lines, so a task has to read a file whole. This many events are about 30 MB.
+RECORDS_PER_FILE = 250_000
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str = "\n") -> DataFrame:
     """Every line of a folder's files, in batch or as a stream, with its file and the start of its block there."""
@@ -52,14 +55,15 @@ def write_csv(rows: DataFrame, folder: str, *, single_file: bool = False) -> Non
     """Write rows in the landing format, in place of the folder's earlier export.
 
     That export stays readable until the new one is complete, and is then kept in ``_superseded`` beside it.
-    ``single_file`` sends every row through one task, so it suits only small tables.
+    A file holds at most ``RECORDS_PER_FILE`` records, unless ``single_file`` is asked for. That sends every row
+    through one task, so it suits only small tables.
     """
     fields = rows.select(*(format_value(F.col(f.name), f.dataType).alias(f.name) for f in rows.schema))
     if single_file:
         fields = fields.repartition(1)
     target = SharedPath(rows.sparkSession, folder).absolute()
     draft = target.parent.draft()
-    fields.write.options(**_CSV_OPTIONS).csv(str(draft))
+    fields.write.options(**_CSV_OPTIONS, maxRecordsPerFile=0 if single_file else RECORDS_PER_FILE).csv(str(draft))
     if target.exists():
         target.rename(target.parent / f"_superseded/{target.name}-{uuid.uuid4().hex}")
     draft.rename(target)

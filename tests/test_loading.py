@@ -10,6 +10,7 @@ import pytest
 from aislewise.operators.governance import tagged_columns
 from aislewise.plans import application, interests, journeys, loading, marketing, portal, quality, search, upkeep
 from aislewise.schemas import CORE_TABLES, PERSONAL_COLUMNS
+from aislewise.sources.landing import read_csv_text, write_csv
 from aislewise.streaming.intent import stream_bronze_ingest
 from aislewise.streaming.purchases import stream_lifetime_value
 from tests.support import (
@@ -130,3 +131,12 @@ def test_an_inferred_schema_is_stored_and_keeps_card_digits_as_text(spark, wareh
     schema = upkeep.inferred_schema(warehouse, "customer_profiles")
     assert schema.names[0] == "customer_id" and len(schema) == 13
     assert [schema[name].dataType.simpleString() for name in ("credit_card_last4", "ltv_score")] == ["string", "double"]
+
+
+@pytest.mark.parametrize(("single_file", "sizes"), [(False, [10_000, 250_000]), (True, [260_000])])
+def test_a_large_export_is_cut_into_files_unless_one_is_asked_for(spark, tmp_path, single_file, sizes):
+    folder = tmp_path / "export"
+    write_csv(spark.range(0, 260_000, numPartitions=1).selectExpr("string(id)"), str(folder), single_file=single_file)
+    files = [file.read_text().splitlines() for file in folder.glob("*.csv")]
+    assert sorted((lines[0], len(lines) - 1) for lines in files) == [("id", size) for size in sizes]
+    assert read_csv_text(spark, str(folder), ["id"]).distinct().count() == 260_000
