@@ -47,8 +47,12 @@ class EventFiles:
     line_end: str = "\n"
 
     def append_to_bronze(self, warehouse: Warehouse, pace: Pace = ONCE) -> DataFrame:
-        """Append the files that are new to bronze, and return it. A faulty line is kept in ``rescued_line``."""
-        bronze = warehouse.table(BRONZE_TABLE, cluster_by=["customer_id"])
+        """Append the files that are new to bronze, and return it. A faulty line is kept in ``rescued_line``.
+
+        Parsed CSV is published, and laid out by customer for its readers. Parquet is only streamed on into silver,
+        which has a layout of its own, so it stays in the order in which it arrived and is not shuffled.
+        """
+        bronze = warehouse.table(BRONZE_TABLE, cluster_by=["customer_id"] if self.format == "csv" else [])
         schema = pinned_schema(bronze, lambda: self._first_schema(warehouse.spark))
         reader = pace.reader(warehouse.spark)
         if self.format == "parquet":

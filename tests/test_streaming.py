@@ -68,6 +68,13 @@ def test_bronze_takes_each_file_once_and_loses_no_line(run, tmp_path, warehouse)
     assert rows_of(other_schema.append_to_bronze(warehouse), "event_id") == [(None,), ("e1",), ("e1",), ("e2",)]
 
 
+def test_parquet_events_are_laid_out_only_once_on_their_way_into_silver(spark, run, arrive):
+    arrive(event("e1"), event("e2", product_id="jeans"))
+    with executed_plans(spark) as plans:
+        assert rows_of(run(intent.stream_silver_scoring), "event_id") == [("e1",), ("e2",)]
+    assert set(re.findall(r"rangepartitioning\((\w+)", "".join(plans))) == {"event_week"}
+
+
 def test_bronze_can_infer_its_types_once_and_then_rescues_what_does_not_fit(tmp_path, warehouse):
     files = intent.EventFiles(str(tmp_path / "clickstream_events"), infer_types=True)
     for line in ("1,s,c,,search,,Denim,2024-01-31T12:00:00,,", "two,s,c,,search,,Denim,,,"):
