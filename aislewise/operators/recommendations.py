@@ -69,9 +69,11 @@ def compare_lists(current: DataFrame, previous: DataFrame) -> DataFrame:
     before = previous.select(
         "customer_id", F.col("query_text").alias("previous_query_text"), F.col("products.product_id").alias("listed")
     )
+    # The reasons are most of a list's bytes, and Spark would carry them through the join.
+    now = current.select("customer_id", "query_text", only_fields("products", "rank", *MATCH_COLUMNS).alias("products"))
     rank = F.nullif(F.array_position("listed", F.col("product_id")), F.lit(0)).cast("int")
     return (
-        current.join(before, "customer_id", "left")
+        now.join(before, "customer_id", "left")
         .select("customer_id", "query_text", "previous_query_text", "listed", F.inline("products"))
         .select("customer_id", "rank", "query_text", *MATCH_COLUMNS, "previous_query_text", rank.alias("previous_rank"))
     )

@@ -30,6 +30,9 @@ _BATCH = "_batch"
 _DELETED = "_deleted"
 _SCHEMA_FILE = "_schema.json"
 
+# Tables are kept for long and consist mostly of ids, which Spark's default codec hardly shrinks.
+_CODEC = "zstd"
+
 
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Arrange rows so that each written file holds one range of ``keys``, for lookups to skip by.
@@ -128,7 +131,7 @@ class Table:
         if not self.exists():
             _write_version(self.folder, lambda draft: (draft / _SCHEMA_FILE).write_text(stream.schema.json()))
         writer = clustered(stream, self._layout).writeStream.format("parquet").partitionBy(*self.partition_by)
-        return writer.option("path", str(self.current_folder()))
+        return writer.options(path=str(self.current_folder()), compression=_CODEC)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table, unless their batch is stored already."""
@@ -162,7 +165,7 @@ class Table:
 
     def _add_version(self, rows: DataFrame, batch: int) -> None:
         def write(draft: SharedPath) -> None:
-            rows.write.partitionBy(*self.partition_by).parquet(f"{draft}/{_BATCH}={batch}")
+            rows.write.partitionBy(*self.partition_by).parquet(f"{draft}/{_BATCH}={batch}", compression=_CODEC)
             (draft / _SCHEMA_FILE).write_text(rows.schema.json())
 
         _write_version(self.folder, write)
@@ -182,7 +185,7 @@ class Table:
             if {f.simpleString() for f in rows.schema} != {f.simpleString() for f in _stored_schema(folder)}:
                 raise ValueError(f"{rows.schema.simpleString()} differs from the schema of {self.folder}")
             draft = self.folder.draft()
-            rows.write.partitionBy(*self.partition_by).parquet(str(draft))
+            rows.write.partitionBy(*self.partition_by).parquet(str(draft), compression=_CODEC)
             draft.rename(folder / f"{_BATCH}={number}")
 
 

@@ -201,3 +201,11 @@ def test_an_export_reads_back_whole_and_a_rerun_replaces_it(spark, awkward, ware
         scalars = [field.name for field in schema if field.dataType.typeName() != "array"]
         original = read_table(spark, awkward, name).select(scalars).replace("", None)
         assert rows_of(read_csv(spark, str(folder), schema), *scalars) == rows_of(original)
+
+
+def test_a_table_of_ids_takes_far_less_room_than_with_the_default_codec(spark, warehouse, tmp_path):
+    ids = spark.range(0, 20_000, numPartitions=1).selectExpr("md5(string(id)) AS event_id")
+    ids.write.parquet(str(tmp_path / "plain"))
+    assert rows_of(warehouse.replace("ids", ids)) == rows_of(ids)
+    (plain,) = (tmp_path / "plain").glob("*.parquet")
+    assert warehouse.table("ids").current_folder().size() < 0.7 * plain.stat().st_size
