@@ -6,16 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.algorithms.joins import lookup
-from aislewise.algorithms.sizing import fits_broadcast, shuffle_partitions
+from aislewise.algorithms.sizing import shuffle_partitions
 from aislewise.functions.aggregates import sum_or_zero
-from aislewise.sources.scratch import checkpoint, materialize
+from aislewise.sources.scratch import materialize
 
 # The most edges that one task is asked to hold.
 EDGES_PER_TASK = 100_000
 
-# A lost executor costs at most this many steps of an iteration.
-_STEPS_PER_CHECKPOINT = 5
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges ``(node, other)`` as ``(node, component)``; a label is one of its nodes.
@@ -62,18 +59,17 @@ def page_rank(
     """The ``rank`` of every ``node``, given distinct links ``(node, target, weight)`` among them.
 
     A node hands its rank along its links in proportion to their weights or, having none, equally to all.
-    The links are partitioned once and stay in place; only ranks travel.
+    The links are partitioned once and stay in place; only ranks travel, from executor to executor.
     """
     node_count = nodes.count()
     if not node_count:
         return nodes.withColumn("rank", F.lit(0.0))
     links = materialize(links)
     outgoing = links.groupBy("node").agg(F.sum("weight").alias("all_weight"), F.count("*").alias("degree"))
+    outgoing = materialize(outgoing)
     shares = lookup(links, outgoing, "node").withColumn("share", F.col("weight") / F.col("all_weight"))
-    if fits_broadcast(nodes):
-        shares, meet = _keep_by_target(shares, min(links.count() // edges_per_task + 1, shuffle_partitions(links)))
-    else:
-        shares, meet = _keep_by_source(shares, outgoing, edges_per_task)
+    tasks = min(links.count() // edges_per_task + 1, shuffle_partitions(links))
+    shares, meet = _keep_by_source(shares, outgoing, edges_per_task, tasks)
 
     # A node's rank is ``common + damping * received``. Ranks add up to 1, so the common part, which is
     # the random jump plus the gifts of nodes without links, follows from the total received over links.
@@ -83,34 +79,26 @@ def page_rank(
     received, total = nodes.limit(0).withColumn("received", F.lit(0.0)), 0.0
     shares.persist()
     try:
-        for done in range(1, iterations + 1):
+        for _ in range(iterations):
             sent = meet(received).select(F.col("target").alias("node"), (rank(total) * F.col("share")).alias("gift"))
-            previous, summed = received, sent.groupBy("node").agg(F.sum("gift").alias("received"))
-            received = summed.persist() if (iterations - done) % _STEPS_PER_CHECKPOINT else checkpoint(summed)
+            received = materialize(sent.groupBy("node").agg(F.sum("gift").alias("received")))
             total = received.agg(sum_or_zero("received")).first()[0]
-            previous.unpersist()
     finally:
         shares.unpersist()
-    return nodes.join(received, "node", "left").select("node", rank(total).alias("rank"))
-
-
-def _keep_by_target(shares: DataFrame, tasks: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """For few nodes: their values are broadcast, and each target's gifts are summed without a shuffle."""
-    placed = shares.select("node", "target", "share").repartition(tasks, "target")
-    return placed, lambda values: placed.join(F.broadcast(values), "node", "left")
+    return nodes.join(received.hint("merge"), "node", "left").select("node", rank(total).alias("rank"))
 
 
 def _keep_by_source(
-    shares: DataFrame, outgoing: DataFrame, edges_per_task: int
+    shares: DataFrame, outgoing: DataFrame, edges_per_task: int, tasks: int
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """For many nodes: their values are shuffled to their links. A hub's links lie in parts that each get a copy."""
+    """The nodes' values are shuffled to their links. A hub's links lie in parts that each get a copy."""
     parts = F.ceil(F.coalesce("degree", F.lit(1)) / edges_per_task)
     hubs = materialize(outgoing.where(F.col("degree") > edges_per_task).select("node", "degree"))
     split = shares.select("node", F.pmod(F.xxhash64("target"), parts).alias("part"), "target", "share")
-    placed = split.repartition("node", "part").sortWithinPartitions("node", "part")
+    placed = split.repartition(tasks, "node", "part").sortWithinPartitions("node", "part")
 
     def meet(values: DataFrame) -> DataFrame:
         copies = lookup(values, hubs, "node").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        return placed.join(copies.hint("merge"), ["node", "part"], "left")
+        return placed.join(copies.repartition(tasks, "node", "part").hint("merge"), ["node", "part"], "left")
 
     return placed, meet

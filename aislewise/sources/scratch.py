@@ -53,9 +53,3 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = f"{_SCOPE.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration's result with a checkpoint in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

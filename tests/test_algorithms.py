@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,7 +18,7 @@ from aislewise.algorithms.neighbors import APPROXIMATE, nearest
 from aislewise.algorithms.ranking import exact_percentile, number_rows, reaches_percent_rank, with_percent_rank
 from aislewise.algorithms.running import total_before
 from aislewise.algorithms.temporal import asof_join, covering_join
-from tests.support import NO_BROADCAST, ago, assert_same_rows, physical_plan, rows_of, settings
+from tests.support import NO_BROADCAST, ago, assert_same_rows, executed_plans, physical_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -164,6 +165,14 @@ def test_page_rank_equals_power_iteration_also_with_a_hub_split_in_parts(spark,
         assert_same_rows(rows_of(page_rank(nodes, links, iterations=7, edges_per_task=5)), list(enumerate(ranks)))
 
 
+def test_page_rank_sends_no_ranks_through_a_broadcast(spark):
+    links = spark.range(50).selectExpr("id AS node", "(id + 1) % 50 AS target", "1 AS weight")
+    with executed_plans(spark) as plans:
+        ranks = rows_of(page_rank(links.select("node"), links, iterations=3))
+    assert_same_rows(ranks, [(node, 0.02) for node in range(50)])
+    assert plans and not re.search(r"BroadcastExchange\nInput .*received", "".join(plans))
+
+
 @pytest.mark.parametrize("small_basket", [1, 5, 100])
 def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, draw, monkeypatch, small_basket):
     monkeypatch.setattr("aislewise.algorithms.cooccurrence._ITEMS_PER_BLOCK", 7)
